@@ -49,3 +49,13 @@ def cut_lineage(df, spark: SparkSession | None = None):
     spark = spark or df.sparkSession
     checkpoint_dir(spark)
     return df.checkpoint(eager=True)
+
+
+def ship_python_code() -> None:
+    """Send this package's functions to Python workers by value, so tasks
+    that run Python (file decoding, forest fitting) work on executors where
+    the package is not installed."""
+    import tablelens
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(tablelens)
