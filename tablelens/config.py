@@ -15,6 +15,10 @@ MISSING_TOKENS: tuple[str, ...] = (
     "-", "--", "?", "missing", "Missing", " ", "",
 )
 
+# Tokens for raw fields that are not trimmed first: an empty field is
+# missing, a lone space is a value.
+FIELD_TOKENS: tuple[str, ...] = tuple(t for t in MISSING_TOKENS if t != " ")
+
 # Extra tokens a CSV reader also treats as missing in uploaded files.
 CSV_EXTRA_MISSING_TOKENS: tuple[str, ...] = ("#N/A", "<NA>")
 

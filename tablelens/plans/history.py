@@ -64,3 +64,10 @@ def replay_history(spark: SparkSession, root: str, out: str | None = None) -> Da
     r, f, s = H.read_history(spark, target)
     return H.landed_per_run(r, f.join(r.select("run_id"), "run_id", "left_semi"),
                             s.join(r.select("run_id"), "run_id", "left_semi"))
+
+
+def streamed_history(spark: SparkSession, root: str) -> DataFrame:
+    """Land runs, findings and summaries through streams; report per run."""
+    from tablelens.streaming.history_landing import land_history
+
+    return land_history(spark, root, f"{warehouse_dir(spark)}/streams/run_history/{uuid.uuid4().hex}")

@@ -124,3 +124,23 @@ def admissions_zscore_outliers(spark: SparkSession, root: str) -> DataFrame:
 def sales_anomaly_summary(spark: SparkSession, root: str) -> DataFrame:
     """Outlier counts per method and column, capped and in full."""
     return N.anomaly_summary(raw(spark, root, SALES), list(SALES_MEASURES))
+
+
+def accounts_forest_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """The five most isolated accounts by an isolation forest over the
+    numeric columns, with the number flagged at the contamination share."""
+    from tablelens.operators.forest import isolation_forest_outliers
+
+    df = raw(spark, root, ACCOUNTS)
+    return isolation_forest_outliers(df, list(ACCOUNT_MEASURES), keep=["account_no"], limit=5)
+
+
+def sales_load_quality_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Watch the sales feed load: per load day rows, bad amounts, missing
+    regions and repeated rows, through a checkpointed stream."""
+    import uuid
+
+    from tablelens.session import warehouse_dir
+    from tablelens.streaming.sales_monitor import sales_load_quality
+
+    return sales_load_quality(spark, root, f"{warehouse_dir(spark)}/streams/sales_load_quality/{uuid.uuid4().hex}")

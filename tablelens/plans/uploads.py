@@ -3,11 +3,14 @@ columns of comma-separated files, and the per-upload audit."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelens import config
+from tablelens.config import FIELD_TOKENS
 from tablelens.functions.dates import parse_datetime
 from tablelens.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from tablelens.functions.text import null_tokens, standardize
@@ -48,7 +51,7 @@ def workbook_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
     up = _uploads(spark, root).where(U.is_xlsx(F.col("file_name")))
     cells = U.upload_cells(up)
     return cells.select("file_id", "sheet_read", "row_number", "column_name",
-                        null_tokens(F.col("value")).alias("value"))
+                        null_tokens(F.col("value"), FIELD_TOKENS).alias("value"))
 
 
 def csv_column_types(spark: SparkSession, root: str) -> DataFrame:
@@ -180,3 +183,10 @@ def _processed(spark: SparkSession, hist: str) -> DataFrame:
         return spark.read.schema(schema).parquet(f"{hist}/processed")
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+def streamed_upload_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Land every record of each readable CSV upload through a stream."""
+    from tablelens.streaming.upload_landing import land_uploads
+
+    return land_uploads(spark, root, f"{warehouse_dir(spark)}/streams/upload_rows/{uuid.uuid4().hex}")

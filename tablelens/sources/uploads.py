@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.config import CSV_EXTRA_MISSING_TOKENS, MISSING_TOKENS
+from tablelens.config import CSV_EXTRA_MISSING_TOKENS, FIELD_TOKENS
 from tablelens.session import ship_python_code
 from tablelens.sources.filebytes import extension, read_upload, unique_names
 
@@ -29,7 +29,7 @@ CELL_SCHEMA = (
     "column_key string, value string")
 
 # Tokens that mean "missing" in uploaded comma-separated fields.
-CSV_TOKENS = tuple(t for t in MISSING_TOKENS if t.strip()) + CSV_EXTRA_MISSING_TOKENS
+CSV_TOKENS = FIELD_TOKENS + CSV_EXTRA_MISSING_TOKENS
 
 
 def _manifest_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
