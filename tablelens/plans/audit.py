@@ -64,6 +64,7 @@ class AuditResult:
     outlier_rows: int
     digest: list[tuple[str, int, str]] = field(default_factory=list)
     cleaned: DataFrame | None = None
+    measures: list[Row] = field(default_factory=list)
 
     @property
     def anomalies(self) -> int:
@@ -200,11 +201,13 @@ def audit_table(df: DataFrame, table_name: str, domain: str, *, forest: bool = F
             anomaly_total=len(items), issue_total=len(issues),
             worst_outlier=(f"{worst.column_name} = {worst.value} at row {worst.source_row} "
                            f"({worst.method}, score {worst.score})") if worst else None)
+        nums = [r.column_name for r in roles if r.inferred_class == "numerical"][:4]
+        measures = A.numeric_summary(cleaned, nums).collect() if nums else []
         audit = AuditResult(table_name=table_name, domain=domain, run_id=run_id, run_code=run_code,
                             rows_read=rows_read, missing_cells_raw=missing_raw, cleaning=result,
                             classes=classes, roles=roles, choice=choice, items=items, issues=issues,
                             findings=findings, missing_after=missing_after, score=score,
-                            outlier_rows=outlier_rows, digest=digest, cleaned=cleaned)
+                            outlier_rows=outlier_rows, digest=digest, cleaned=cleaned, measures=measures)
         if record:
             base = output_root or warehouse_dir(spark)
             write_parquet(cleaned, f"{base}/cleaned/{table_name}/{run_code}")
@@ -246,6 +249,32 @@ def export_run(spark: SparkSession, root: str, run_id: str, path: str) -> None:
     docs.select("document").coalesce(1).write.mode("overwrite").text(path)
 
 
+def scorecard_row(audit: AuditResult) -> tuple:
+    """Size, score, main measure statistics, top findings, anomaly count and
+    suggested charts of one audited table."""
+    cls = audit.classes
+    nums = [c for c, k in cls.items() if k == "numerical"]
+    cats = [c for c, k in cls.items() if k == "categorical"]
+    times = [c for c, k in cls.items() if k == "datetime"]
+    charts = []
+    if times and nums:
+        charts.append(f"line: {nums[0]} over {times[0]}")
+    if cats and nums:
+        charts.append(f"bar: {nums[0]} by {cats[0]}")
+    if len(nums) >= 2:
+        charts.append(f"heatmap: {', '.join(nums[:8])}")
+    measures = [(m.column_name, m.mean, m.median, m.min, m.max, m.std) for m in audit.measures]
+    top = [f.title for f in audit.findings[:5]]
+    return (audit.table_name, audit.domain, audit.cleaning.rows_after, audit.cleaning.columns_after,
+            audit.score, measures, top, audit.anomalies, charts)
+
+
+SCORECARD_SCHEMA = (
+    "table_name string, domain string, rows bigint, columns int, data_quality_score double, "
+    "measures array<struct<column_name:string, mean:double, median:double, min:double, max:double, std:double>>, "
+    "top_findings array<string>, anomaly_count bigint, suggested_charts array<string>")
+
+
 def audit_summary_frame(spark: SparkSession, audits: list[AuditResult]) -> DataFrame:
     return spark.createDataFrame([a.summary_row() for a in audits], SUMMARY_SCHEMA)
 

@@ -122,6 +122,23 @@ def employee_quality_score(spark: SparkSession, root: str) -> DataFrame:
         "missing bigint, cells bigint, duplicates bigint, rows_before bigint, anomalies bigint, score double")
 
 
+def business_scorecards(spark: SparkSession, root: str) -> DataFrame:
+    """One scorecard row per audited business table."""
+    from tablelens.plans.audit import SCORECARD_SCHEMA, scorecard_row
+
+    rows = []
+    for name in BUSINESS_TABLES:
+        audit = audit_table(raw(spark, root, name), name, DOMAIN_OF[name], record=False)
+        rows.append(scorecard_row(audit))
+    return spark.createDataFrame(rows, SCORECARD_SCHEMA)
+
+
+def sales_run_digest(spark: SparkSession, root: str) -> DataFrame:
+    """The sectioned plain-text digest of a sales audit run."""
+    audit = audit_table(raw(spark, root, SALES), SALES, DOMAIN_OF[SALES], record=False)
+    return spark.createDataFrame(audit.digest, "section string, position int, text string")
+
+
 def _audit_job(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
         audit = audit_table(raw(spark, root, name), name, DOMAIN_OF[name])
