@@ -6,14 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.operators import profile as P
 from tablelens.plans.common import (
+    ACCOUNTS_COLUMNS,
     ADMISSIONS,
+    ADMISSIONS_COLUMNS,
     BUSINESS_TABLES,
     CLINICAL_MEASURES,
     EMPLOYEES,
+    EMPLOYEES_COLUMNS,
     LEDGER,
+    LEDGER_COLUMNS,
     SALES,
+    SALES_COLUMNS,
     raw,
 )
+from tablelens.plans.sqltext import missing_expr, num
 
 
 def sales_missing_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -79,3 +85,52 @@ def admissions_preview(spark: SparkSession, root: str) -> DataFrame:
     """The first 25 admissions rows as stored."""
     return P.preview_rows(raw(spark, root, ADMISSIONS), 25)
 
+
+
+# Reference SQL (DuckDB) for the jobs above whose result SQL can state.
+
+SALES_MISSING_PROFILE_SQL = "SELECT column_name, position, missing_count, " \
+    "CASE WHEN rows = 0 THEN 0.0 ELSE round(100.0 * missing_count / rows, 2) END AS missing_pct FROM (\n" + \
+    "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, CAST({i + 1} AS INTEGER) AS position, "
+        f"CAST(count(*) FILTER (WHERE {missing_expr(c, t)}) AS BIGINT) AS missing_count, "
+        "count(*) AS rows FROM sales_txn" for i, (c, t) in enumerate(SALES_COLUMNS)) + "\n)"
+
+ADMISSIONS_CARDINALITY_SQL = "SELECT column_name, distinct_count, CASE WHEN distinct_count <= 10 THEN 'low' " \
+    "WHEN distinct_count <= 100 THEN 'medium' ELSE 'high' END AS cardinality FROM (\n" + \
+    "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, CAST(count(DISTINCT {c}) FILTER (WHERE NOT {missing_expr(c, t)}) "
+        "AS BIGINT) AS distinct_count FROM admissions" for c, t in ADMISSIONS_COLUMNS) + "\n)"
+
+LEDGER_DUPLICATE_COUNT_SQL = """
+SELECT CAST((SELECT count(*) FROM ledger_entries) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM ledger_entries)
+            - (SELECT count(*) FROM (SELECT DISTINCT * FROM ledger_entries)) AS BIGINT) AS duplicate_rows
+"""
+
+ADMISSIONS_NUMERIC_PROFILE_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{c}' AS column_name, count(v) AS count, round(min(v), 4) AS min, round(max(v), 4) AS max,
+       round(avg(v), 4) AS mean, round(quantile_cont(v, 0.5), 4) AS median,
+       round(CASE WHEN count(v) = 1 THEN 0 ELSE stddev_samp(v) END, 4) AS std,
+       round(CASE WHEN count(v) = 1 THEN 0 ELSE var_samp(v) END, 4) AS variance,
+       round(quantile_cont(v, 0.25), 4) AS q25, round(quantile_cont(v, 0.75), 4) AS q75,
+       round(quantile_cont(v, 0.75) - quantile_cont(v, 0.25), 4) AS iqr,
+       CASE WHEN avg(v) IS NULL THEN NULL WHEN avg(v) = 0 THEN 0.0
+            ELSE round(100.0 * stddev_samp(v) / avg(v), 2) END AS cv_pct,
+       CAST(count(*) FILTER (WHERE v = 0) AS BIGINT) AS zero_count,
+       CAST(count(*) FILTER (WHERE v < 0) AS BIGINT) AS negative_count
+FROM (SELECT {num(c, t == "d")} AS v FROM admissions)""" for c, t in ADMISSIONS_COLUMNS if c in CLINICAL_MEASURES)
+
+_TYPE_NAMES = {"s": "string", "b": "bigint", "d": "double", "t": "timestamp", "D": "date"}
+
+BUSINESS_TABLES_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, '{c}' AS column_name, '{_TYPE_NAMES[t]}' AS data_type, "
+    f"CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count(*) FILTER (WHERE {missing_expr(c, t)}) AS BIGINT) AS missing_count, "
+    f"CAST(count(DISTINCT {c}) FILTER (WHERE NOT {missing_expr(c, t)}) AS BIGINT) AS distinct_count, "
+    f"CASE WHEN count(*) = 0 THEN 0.0 ELSE round(100.0 * count(*) FILTER (WHERE {missing_expr(c, t)}) "
+    f"/ count(*), 2) END AS missing_pct FROM {name}"
+    for name, cols in (("sales_txn", SALES_COLUMNS), ("admissions", ADMISSIONS_COLUMNS),
+                       ("employees", EMPLOYEES_COLUMNS), ("ledger_entries", LEDGER_COLUMNS),
+                       ("accounts", ACCOUNTS_COLUMNS))
+    for c, t in cols)

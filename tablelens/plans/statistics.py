@@ -12,15 +12,19 @@ from tablelens.operators import stats as A
 from tablelens.plans.common import (
     ACCOUNT_MEASURES,
     ACCOUNTS,
+    ACCOUNTS_COLUMNS,
     ADMISSIONS,
+    ADMISSIONS_COLUMNS,
     CLINICAL_MEASURES,
     EMPLOYEES,
     LEDGER,
     SALES,
+    SALES_COLUMNS,
     SALES_MEASURES,
     raw,
     standardized,
 )
+from tablelens.plans.sqltext import missing_expr, num, std
 from tablelens.sources.tables import ROW
 
 
@@ -144,3 +148,145 @@ def sales_load_quality_stream(spark: SparkSession, root: str) -> DataFrame:
     from tablelens.streaming.sales_monitor import sales_load_quality
 
     return sales_load_quality(spark, root, f"{warehouse_dir(spark)}/streams/sales_load_quality/{uuid.uuid4().hex}")
+
+
+# Reference SQL (DuckDB) for the jobs above whose result SQL can state.
+
+ACCOUNTS_NUMERIC_SUMMARY_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{c}' AS column_name, count(v) AS count, round(sum(v), 4) AS sum, round(avg(v), 4) AS mean,
+       round(quantile_cont(v, 0.5), 4) AS median, round(min(v), 4) AS min, round(max(v), 4) AS max,
+       round(max(v) - min(v), 4) AS range,
+       round(CASE WHEN count(v) = 1 THEN 0 ELSE stddev_samp(v) END, 4) AS std,
+       round(CASE WHEN count(v) = 1 THEN 0 ELSE var_samp(v) END, 4) AS variance,
+       round(quantile_cont(v, 0.25), 4) AS q25, round(quantile_cont(v, 0.5), 4) AS q50,
+       round(quantile_cont(v, 0.75), 4) AS q75,
+       round(quantile_cont(v, 0.75) - quantile_cont(v, 0.25), 4) AS iqr,
+       CASE WHEN avg(v) = 0 THEN 0.0 ELSE round(100.0 * stddev_samp(v) / avg(v), 2) END AS cv_pct
+FROM (SELECT {num(c, t == "d")} AS v FROM accounts) HAVING count(v) > 0""" for c, t in ACCOUNTS_COLUMNS
+    if c in ACCOUNT_MEASURES)
+
+_SALES_CATEGORY_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {std(c)} AS value FROM sales_txn" for c in ("region", "category", "channel"))
+
+SALES_CATEGORY_FREQUENCIES_SQL = f"""
+WITH cells AS ({_SALES_CATEGORY_COUNTS}),
+counts AS (SELECT column_name, value, count(*) AS count FROM cells GROUP BY column_name, value),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value ASC NULLS LAST) AS rank,
+         sum(count) OVER (PARTITION BY column_name) AS rows,
+         count(*) OVER (PARTITION BY column_name) AS distinct_count
+  FROM counts)
+SELECT r.column_name, CAST(r.rank AS INTEGER) AS rank, r.value, CAST(r.count AS BIGINT) AS count,
+       round(100.0 * r.count / r.rows, 2) AS pct, CAST(r.distinct_count AS BIGINT) AS distinct_count,
+       t.value AS top_value
+FROM ranked r JOIN ranked t ON t.column_name = r.column_name AND t.rank = 1
+WHERE r.rank <= 5
+"""
+
+_ADMISSION_CELLS = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {std(c)} AS value FROM admissions" for c in ADMISSION_CATEGORIES)
+
+ADMISSIONS_RARE_CATEGORIES_SQL = f"""
+WITH cells AS ({_ADMISSION_CELLS}),
+counts AS (SELECT column_name, value, count(*) AS count FROM cells GROUP BY column_name, value),
+stats AS (SELECT column_name, sum(count) AS rows, count(*) AS n_values FROM counts GROUP BY column_name),
+rare AS (
+  SELECT c.*, s.rows FROM counts c JOIN stats s USING (column_name)
+  WHERE s.n_values > 2 AND c.count * 100.0 / s.rows < 5),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value ASC NULLS LAST)
+                     AS rank FROM rare)
+SELECT column_name, CAST(rank AS INTEGER) AS rank, value, CAST(count AS BIGINT) AS count,
+       round(100.0 * count / rows, 2) AS pct
+FROM ranked WHERE rank <= 5
+"""
+
+SALES_AMOUNT_BY_REGION_SQL = f"""
+WITH t AS (
+  SELECT {std("region")} AS region, {std("sales_amount")} AS amount_text FROM sales_txn),
+v AS (
+  SELECT region, CASE WHEN regexp_full_match(amount_text, '{PLAIN_AMOUNT_PATTERN.strip("^$")}')
+                      THEN TRY_CAST(amount_text AS DOUBLE) END AS amount
+  FROM t WHERE region IS NOT NULL),
+g AS (SELECT region, avg(amount) AS mean, sum(amount) AS sum, count(amount) AS count, min(amount) AS min,
+             max(amount) AS max FROM v GROUP BY region HAVING count(amount) > 0)
+SELECT CAST(row_number() OVER (ORDER BY mean DESC, region ASC) AS INTEGER) AS rank, region, mean, sum,
+       CAST(count AS BIGINT) AS count, min, max
+FROM g ORDER BY mean DESC, region ASC LIMIT 10
+"""
+
+SALARY_DEPARTMENT_EXTREMES_SQL = f"""
+WITH t AS (SELECT {std("department")} AS department, CAST(salary AS DOUBLE) AS salary FROM employees),
+g AS (SELECT department, sum(salary) AS sum, avg(salary) AS mean, count(salary) AS count
+      FROM t WHERE department IS NOT NULL GROUP BY department HAVING count(salary) > 0),
+top AS (SELECT * FROM g ORDER BY mean DESC, department ASC LIMIT 1),
+bottom AS (SELECT * FROM g ORDER BY mean ASC, department ASC LIMIT 1)
+SELECT top.department AS top_group, round(top.sum, 2) AS top_sum, round(top.mean, 2) AS top_mean,
+       CAST(top.count AS BIGINT) AS top_count, bottom.department AS bottom_group,
+       round(bottom.sum, 2) AS bottom_sum, round(bottom.mean, 2) AS bottom_mean,
+       CAST(bottom.count AS BIGINT) AS bottom_count,
+       (SELECT round(avg(salary), 2) FROM t) AS overall_mean
+FROM top CROSS JOIN bottom
+"""
+
+_CLINICAL = [(c, t) for c, t in ADMISSIONS_COLUMNS if c in CLINICAL_MEASURES]
+
+ADMISSIONS_CORRELATIONS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{a}' AS col_a, '{b}' AS col_b, count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS n_pairs,
+       CASE WHEN count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) < 2
+              OR var_pop(x) FILTER (WHERE y IS NOT NULL) = 0
+              OR var_pop(y) FILTER (WHERE x IS NOT NULL) = 0 THEN NULL
+            ELSE round(greatest(-1.0, least(1.0, corr(y, x))), 4) END AS r
+FROM (SELECT {num(a, ta == "d")} AS x, {num(b, tb == "d")} AS y FROM admissions)"""
+    for a, ta in _CLINICAL for b, tb in _CLINICAL)
+
+LEDGER_AMOUNT_TREND_SQL = """
+WITH t AS (SELECT posted_at, amount FROM ledger_entries
+           WHERE posted_at IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)),
+f AS (SELECT posted_at, amount FROM t ORDER BY posted_at ASC LIMIT 1),
+l AS (SELECT posted_at, amount FROM t ORDER BY posted_at DESC LIMIT 1),
+r AS (SELECT (SELECT count(*) FROM t) AS points, f.posted_at AS first_time, f.amount AS first_value,
+             l.posted_at AS last_time, l.amount AS last_value,
+             CASE WHEN f.amount = 0 THEN 0.0 ELSE round(100.0 * (l.amount - f.amount) / f.amount, 2) END
+               AS change_pct
+      FROM f CROSS JOIN l)
+SELECT CAST(points AS BIGINT) AS points, first_time, first_value, last_time, last_value, change_pct,
+       CASE WHEN change_pct > 2 THEN 'Increasing' WHEN change_pct < -2 THEN 'Decreasing' ELSE 'Stable' END
+         AS direction
+FROM r WHERE points >= 2
+"""
+
+SALES_MISSING_ISSUES_SQL = "SELECT column_name, missing_count, missing_pct, " \
+    "CASE WHEN missing_pct > 20 THEN 'High' ELSE 'Medium' END AS severity, 'MISSING_VALUES' AS issue_type " \
+    "FROM (\n" + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE "
+        f"{(std(c) + ' IS NULL') if t == 's' else missing_expr(c, t)}) AS BIGINT) AS missing_count, "
+        f"round(100.0 * count(*) FILTER (WHERE {(std(c) + ' IS NULL') if t == 's' else missing_expr(c, t)}) "
+        "/ count(*), 2) AS missing_pct FROM sales_txn" for c, t in SALES_COLUMNS) + "\n) WHERE missing_count > 0"
+
+ACCOUNTS_CONSTANT_COLUMNS_SQL = "SELECT column_name, value, 'Low' AS severity, 'CONSTANT_COLUMN' AS issue_type " \
+    "FROM (\n" + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, min(v) AS value, count(v) AS n, stddev_samp(v) AS sd "
+        f"FROM (SELECT {num(c, t == 'd')} AS v FROM accounts)" for c, t in ACCOUNTS_COLUMNS
+        if c in ACCOUNT_MEASURES) + \
+    "\n) WHERE n >= 2 AND round(sd, 4) = 0 AND (SELECT count(*) FROM accounts) > 1"
+
+ACCOUNTS_UNIQUE_TEXT_SQL = "SELECT column_name, distinct_count, rows, 'Low' AS severity, " \
+    "'ALL_UNIQUE_TEXT' AS issue_type FROM (\n" + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_count, "
+        "CAST(count(*) AS BIGINT) AS rows FROM accounts" for c, t in ACCOUNTS_COLUMNS
+        if t == "s" and c != "account_no") + "\n) WHERE distinct_count = rows AND rows > 10"
+
+SALES_LOAD_QUALITY_SQL = f"""
+WITH t AS (SELECT * FROM sales_txn),
+d AS (SELECT CAST(loaded_at AS DATE) AS load_day, count(*) AS rows,
+             count(*) FILTER (WHERE {std("sales_amount")} IS NULL
+                              OR NOT regexp_full_match({std("sales_amount")}, '{PLAIN_AMOUNT_PATTERN.strip("^$")}'))
+               AS bad_amount,
+             count(*) FILTER (WHERE {std("region")} IS NULL) AS missing_region
+      FROM t GROUP BY 1),
+u AS (SELECT CAST(loaded_at AS DATE) AS load_day, count(*) AS distinct_rows
+      FROM (SELECT DISTINCT * FROM t) GROUP BY 1)
+SELECT d.load_day, CAST(rows AS BIGINT) AS rows, CAST(bad_amount AS BIGINT) AS bad_amount,
+       CAST(missing_region AS BIGINT) AS missing_region, CAST(rows - distinct_rows AS BIGINT) AS repeats
+FROM d JOIN u USING (load_day)
+"""
