@@ -10,7 +10,18 @@ from tablelens.functions.text import standardize
 from tablelens.operators import charts as V
 from tablelens.operators import clean as C
 from tablelens.operators import profile as P
-from tablelens.plans.common import ACCOUNT_MEASURES, ACCOUNTS, ADMISSIONS, DOMAIN_OF, EMPLOYEES, LEDGER, SALES, raw
+from tablelens.plans.common import (
+    ACCOUNT_MEASURES,
+    ACCOUNTS,
+    ACCOUNTS_COLUMNS,
+    ADMISSIONS,
+    DOMAIN_OF,
+    EMPLOYEES,
+    LEDGER,
+    SALES,
+    raw,
+)
+from tablelens.plans.sqltext import num, std
 from tablelens.sources.tables import ROW, data_columns
 
 
@@ -121,3 +132,63 @@ def sales_auto_charts(spark: SparkSession, root: str) -> DataFrame:
     catalogue, charts = auto_charts(cleaned, DOMAIN_OF[SALES])
     sizes = spark.createDataFrame([(k, v.count()) for k, v in charts.items()], "chart_id string, rows bigint")
     return catalogue.join(sizes, "chart_id", "left")
+
+
+# Reference SQL (DuckDB) for the jobs above whose result SQL can state.
+
+UNITS_BY_CATEGORY_BARS_SQL = f"""
+WITH g AS (SELECT {std("category")} AS x, avg(CAST(units_sold AS DOUBLE)) AS mean_y, count(units_sold) AS count_y
+           FROM sales_txn GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY mean_y DESC, x ASC) AS INTEGER) AS rank, x, mean_y,
+       CAST(count_y AS BIGINT) AS count_y
+FROM g WHERE x IS NOT NULL AND count_y > 0 ORDER BY mean_y DESC, x ASC LIMIT 15
+"""
+
+UNITS_BY_REGION_CHANNEL_BARS_SQL = f"""
+WITH t AS (SELECT {std("region")} AS x, {std("channel")} AS grp, units_sold FROM sales_txn)
+SELECT x, grp, CAST(sum(coalesce(units_sold, 0)) AS BIGINT) AS sum_y
+FROM t WHERE x IS NOT NULL AND grp IS NOT NULL GROUP BY x, grp ORDER BY x, grp LIMIT 35
+"""
+
+PATIENT_AGE_HISTOGRAM_SQL = """
+WITH v AS (SELECT CAST(age AS DOUBLE) AS v FROM admissions WHERE age IS NOT NULL),
+r AS (SELECT min(v) AS lo, max(v) AS hi, count(*) AS n FROM v),
+b AS (SELECT least(CAST(floor((v - lo) / ((hi - lo) / 30)) AS INTEGER) + 1, 30) AS bin, count(*) AS c
+      FROM v CROSS JOIN r WHERE hi > lo GROUP BY 1),
+bins AS (SELECT CAST(i AS INTEGER) AS bin FROM range(1, 31) t(i))
+SELECT bins.bin, lo + (bins.bin - 1) * ((hi - lo) / 30) AS lower, lo + bins.bin * ((hi - lo) / 30) AS upper,
+       CAST(coalesce(c, 0) AS BIGINT) AS count
+FROM bins CROSS JOIN r LEFT JOIN b USING (bin) WHERE hi > lo
+UNION ALL
+SELECT 1, lo, lo, CAST(n AS BIGINT) FROM r WHERE hi = lo AND n > 0
+"""
+
+SALARY_BOX_BY_DEPARTMENT_SQL = f"""
+WITH v AS (SELECT {std("department")} AS x, CAST(salary AS DOUBLE) AS v FROM employees),
+q AS (SELECT x, count(v) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM v WHERE x IS NOT NULL AND v IS NOT NULL GROUP BY x)
+SELECT q.x, CAST(n AS BIGINT) AS count, q1, median, q3, q3 - q1 AS iqr,
+       min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       CAST(count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS BIGINT)
+         AS outlier_count
+FROM q JOIN v ON v.x = q.x AND v.v IS NOT NULL
+GROUP BY q.x, n, q1, median, q3
+"""
+
+_ACCOUNT_NUMERIC = [(c, t) for c, t in ACCOUNTS_COLUMNS if c in ACCOUNT_MEASURES]
+
+ACCOUNTS_HEATMAP_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{a}' AS row_col, '{b}' AS col_col,
+       CASE WHEN count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) < 2
+              OR var_pop(x) FILTER (WHERE y IS NOT NULL) = 0
+              OR var_pop(y) FILTER (WHERE x IS NOT NULL) = 0 THEN NULL
+            ELSE round(greatest(-1.0, least(1.0, corr(y, x))), 4) END AS r
+FROM (SELECT {num(a, ta == "d")} AS x, {num(b, tb == "d")} AS y FROM accounts)"""
+    for a, ta in _ACCOUNT_NUMERIC for b, tb in _ACCOUNT_NUMERIC)
+
+LEDGER_TYPE_PIE_SQL = f"""
+WITH c AS (SELECT {std("txn_type")} AS slice, count(*) AS count FROM ledger_entries GROUP BY 1),
+k AS (SELECT * FROM c WHERE slice IS NOT NULL ORDER BY count DESC, slice ASC LIMIT 10)
+SELECT slice, CAST(count AS BIGINT) AS count, round(100.0 * count / sum(count) OVER (), 2) AS share_pct FROM k
+"""

@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from tablelens.operators import clean as C
 from tablelens.operators import profile as P
+from tablelens.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from tablelens.plans.common import (
     ADMISSIONS,
-    EMPLOYEES,
     EMPLOYEE_MEASURES,
+    EMPLOYEES,
+    EMPLOYEES_COLUMNS,
     LEDGER,
     SALES,
+    SALES_COLUMNS,
     cleaned,
     raw,
     standardized,
 )
+from tablelens.plans.sqltext import num, std
 from tablelens.session import warehouse_dir
 from tablelens.sources.sinks import write_csv
 from tablelens.sources.tables import ROW, data_columns
@@ -114,3 +118,35 @@ def profile_diff(before: DataFrame, after: DataFrame) -> DataFrame:
             .orderBy("_pos")
             .select("column_name", "raw_type", "clean_type", "raw_missing", "clean_missing",
                     "raw_distinct", "clean_distinct", "raw_rows", "clean_rows"))
+
+
+# Reference SQL (DuckDB) for the jobs above whose result SQL can state.
+
+SALES_NUMERIC_CONVERSION_SQL = "SELECT column_name, non_null, numeric_count, " \
+    "CASE WHEN non_null = 0 THEN 0.0 ELSE round(100.0 * numeric_count / non_null, 2) END AS numeric_pct, " \
+    "numeric_count > 0.8 * non_null AS converted, " \
+    "CASE WHEN numeric_count > 0.8 * non_null AND integer_count = numeric_count THEN 'bigint' " \
+    "WHEN numeric_count > 0.8 * non_null THEN 'double' END AS target_type FROM (\n" + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, CAST(count(v) AS BIGINT) AS non_null, "
+        f"CAST(count(*) FILTER (WHERE regexp_full_match(v, '{DECIMAL_PATTERN.strip('^$')}')) AS BIGINT) "
+        "AS numeric_count, "
+        f"count(*) FILTER (WHERE regexp_full_match(v, '{INTEGER_PATTERN.strip('^$')}') "
+        "AND TRY_CAST(v AS BIGINT) IS NOT NULL) AS integer_count "
+        f"FROM (SELECT {std(c)} AS v FROM sales_txn)" for c, t in SALES_COLUMNS if t == "s") + "\n)"
+
+_STAFF_DEDUPED = "SELECT DISTINCT " + ", ".join(
+    (f"{std(c)} AS {c}" if t == "s" else (f"{num(c, True)} AS {c}" if t == "d" else c))
+    for c, t in EMPLOYEES_COLUMNS) + " FROM employees"
+
+EMPLOYEE_MEDIAN_FILLS_SQL = f"WITH d AS ({_STAFF_DEDUPED})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS missing_count, "
+    f"quantile_cont(CAST({c} AS DOUBLE), 0.5) AS fill_value, "
+    f"CAST(CASE WHEN quantile_cont(CAST({c} AS DOUBLE), 0.5) IS NULL THEN 0 "
+    f"ELSE count(*) FILTER (WHERE {c} IS NULL) END AS BIGINT) AS filled_count FROM d"
+    for c in EMPLOYEE_MEASURES)
+
+EMPLOYEE_MODE_FILLS_SQL = f"WITH d AS ({_STAFF_DEDUPED})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS missing_count, "
+    f"coalesce((SELECT {c} FROM d WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} ASC LIMIT 1), "
+    f"'Unknown') AS fill_value, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS filled_count FROM d"
+    for c, t in EMPLOYEES_COLUMNS if t == "s")
\ No newline at end of file

@@ -25,6 +25,7 @@ from tablelens.plans.common import (
     raw,
     standardized,
 )
+from tablelens.plans.sqltext import std
 from tablelens.plans.statistics import ADMISSION_CATEGORIES, _staff_salary
 from tablelens.sources.tables import data_columns
 
@@ -158,3 +159,43 @@ audit_accounts = _audit_job(ACCOUNTS)
 
 __all__ = ["BUSINESS_TABLES", "audit_accounts", "audit_admissions", "audit_employees", "audit_ledger",
            "audit_sales"]
+
+
+# Reference SQL (DuckDB) for the jobs above whose result SQL can state
+# (the wording of titles and descriptions is left out of the comparison).
+
+_STAFF_EXTREMES = f"""
+WITH t AS (SELECT {std("department")} AS department, CAST(salary AS DOUBLE) AS salary FROM employees),
+g AS (SELECT department, avg(salary) AS mean FROM t WHERE department IS NOT NULL GROUP BY department
+      HAVING count(salary) > 0),
+e AS (SELECT (SELECT department FROM g ORDER BY mean DESC, department LIMIT 1) AS top_group,
+             (SELECT round(mean, 2) FROM g ORDER BY mean DESC, department LIMIT 1) AS top_mean,
+             (SELECT department FROM g ORDER BY mean ASC, department LIMIT 1) AS bottom_group,
+             (SELECT round(mean, 2) FROM g ORDER BY mean ASC, department LIMIT 1) AS bottom_mean,
+             (SELECT round(avg(salary), 2) FROM t) AS overall_mean)"""
+
+SALARY_OUTPERFORMER_SQL = _STAFF_EXTREMES + """
+SELECT top_group AS group_value, round(100.0 * (top_mean - overall_mean) / overall_mean, 1) AS pct_above,
+       'COMPARISON' AS finding_type,
+       CASE WHEN round(100.0 * (top_mean - overall_mean) / overall_mean, 1) >= 50 THEN 'High' ELSE 'Medium' END
+         AS severity, 'Performance' AS category, CAST(0.92 AS DOUBLE) AS confidence, ['department', 'salary'] AS source_columns
+FROM e WHERE top_mean > 0 AND overall_mean > 0 AND round(100.0 * (top_mean - overall_mean) / overall_mean, 1) >= 25
+"""
+
+SALARY_DISPARITY_SQL = _STAFF_EXTREMES + """
+SELECT top_group, bottom_group, round(top_mean / bottom_mean, 2) AS ratio, 'COMPARISON' AS finding_type,
+       CASE WHEN round(top_mean / bottom_mean, 2) >= 2.5 THEN 'High' ELSE 'Medium' END AS severity,
+       'Performance' AS category, CAST(0.95 AS DOUBLE) AS confidence, ['department', 'salary'] AS source_columns
+FROM e WHERE bottom_mean > 0 AND round(top_mean / bottom_mean, 2) >= 1.5
+"""
+
+SALES_DOMINANCE_SQL = "WITH cells AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {std(c)} AS value FROM sales_txn" for c in SALES_CATEGORIES) + """),
+counts AS (SELECT column_name, value, count(*) AS n FROM cells GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value ASC NULLS LAST) AS rk,
+                  sum(n) OVER (PARTITION BY column_name) AS rows FROM counts)
+SELECT column_name, value AS top_value, round(100.0 * n / rows, 2) AS pct, 'DOMINANT_CATEGORY' AS finding_type,
+       CASE WHEN round(100.0 * n / rows, 2) >= 60 THEN 'Medium' ELSE 'Info' END AS severity,
+       'Distribution' AS category, CAST(0.98 AS DOUBLE) AS confidence, [column_name] AS source_columns
+FROM ranked WHERE rk = 1 AND round(100.0 * n / rows, 2) >= 40
+"""

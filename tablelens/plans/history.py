@@ -71,3 +71,55 @@ def streamed_history(spark: SparkSession, root: str) -> DataFrame:
     from tablelens.streaming.history_landing import land_history
 
     return land_history(spark, root, f"{warehouse_dir(spark)}/streams/run_history/{uuid.uuid4().hex}")
+
+
+# Reference SQL (DuckDB) for the jobs above whose result SQL can state.
+
+MONTHLY_QUALITY_SCORES_SQL = """
+SELECT domain, CAST(date_trunc('month', created_at) AS DATE) AS month, CAST(count(*) AS BIGINT) AS runs,
+       round(avg(data_quality_score), 2) AS avg_score, min(data_quality_score) AS min_score,
+       max(data_quality_score) AS max_score,
+       CAST(count(*) FILTER (WHERE data_quality_score = 100.0) AS BIGINT) AS constant_100
+FROM audit_runs WHERE status = 'COMPLETED' GROUP BY 1, 2
+"""
+
+FINDING_TYPE_COUNTS_SQL = """
+SELECT finding_type, severity, CAST(count(*) AS BIGINT) AS findings, CAST(count(DISTINCT run_id) AS BIGINT) AS runs,
+       round(100.0 * count(DISTINCT run_id) / (SELECT count(*) FROM audit_runs), 2) AS share_of_runs,
+       round(avg(confidence), 4) AS avg_confidence
+FROM run_findings WHERE run_id IN (SELECT run_id FROM audit_runs) GROUP BY 1, 2
+"""
+
+USER_RUN_ACTIVITY_SQL = """
+WITH r AS (SELECT CASE WHEN username IN (SELECT username FROM app_users) THEN username END AS u, *
+           FROM audit_runs),
+g AS (SELECT u, count(*) AS runs, count(*) FILTER (WHERE status = 'FAILED') AS failed,
+             max(created_at) AS last_run_at, round(avg(data_quality_score), 2) AS avg_score,
+             list_sort(list_distinct(list(domain))) AS domains
+      FROM r GROUP BY u)
+SELECT a.username, CAST(coalesce(g.runs, 0) AS BIGINT) AS runs, CAST(coalesce(g.failed, 0) AS BIGINT) AS failed,
+       g.last_run_at, g.avg_score, coalesce(g.domains, []) AS domains
+FROM app_users a LEFT JOIN g ON g.u = a.username
+UNION ALL
+SELECT NULL, CAST(coalesce(max(runs), 0) AS BIGINT), CAST(coalesce(max(failed), 0) AS BIGINT), max(last_run_at),
+       max(avg_score), coalesce(max(domains), []) FROM g WHERE u IS NULL
+"""
+
+RECENT_RUNS_SQL = """
+WITH page AS (SELECT * FROM audit_runs ORDER BY created_at DESC, run_id ASC LIMIT 50),
+f AS (SELECT run_id, count(*) AS n FROM run_findings GROUP BY run_id),
+s AS (SELECT run_id, arg_max(content, (created_at, record_id)) AS summary FROM run_summaries GROUP BY run_id)
+SELECT CAST(row_number() OVER (ORDER BY created_at DESC, page.run_id ASC) AS INTEGER) AS position, page.run_id,
+       run_code, username, file_name, domain, status, data_quality_score, created_at,
+       CAST(coalesce(f.n, 0) AS BIGINT) AS finding_count, s.summary
+FROM page LEFT JOIN f USING (run_id) LEFT JOIN s USING (run_id)
+"""
+
+STREAMED_HISTORY_SQL = """
+SELECT r.run_id, r.run_code, r.status,
+       CAST((SELECT count(*) FROM run_findings f WHERE f.run_id = r.run_id) AS BIGINT) AS finding_count,
+       CAST((SELECT count(*) FROM run_summaries s WHERE s.run_id = r.run_id) AS BIGINT) AS summary_count,
+       (SELECT max(rank) FROM run_findings f WHERE f.run_id = r.run_id) AS max_rank,
+       (SELECT count(*) FROM run_summaries s WHERE s.run_id = r.run_id) > 0 AS complete
+FROM audit_runs r
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tablelens.plans import profiling, statistics
+from tablelens.plans import charts, cleaning, findings, history, profiling, statistics
 
 from conftest import rows_match
 
@@ -25,6 +25,27 @@ CASES = [
     (statistics.accounts_constant_columns, statistics.ACCOUNTS_CONSTANT_COLUMNS_SQL),
     (statistics.accounts_unique_text_columns, statistics.ACCOUNTS_UNIQUE_TEXT_SQL),
     (statistics.sales_load_quality_stream, statistics.SALES_LOAD_QUALITY_SQL),
+    (cleaning.sales_numeric_conversion, cleaning.SALES_NUMERIC_CONVERSION_SQL),
+    (cleaning.employee_median_fills, cleaning.EMPLOYEE_MEDIAN_FILLS_SQL),
+    (cleaning.employee_mode_fills, cleaning.EMPLOYEE_MODE_FILLS_SQL),
+    (charts.units_by_category_bars, charts.UNITS_BY_CATEGORY_BARS_SQL),
+    (charts.units_by_region_channel_bars, charts.UNITS_BY_REGION_CHANNEL_BARS_SQL),
+    (charts.patient_age_histogram, charts.PATIENT_AGE_HISTOGRAM_SQL),
+    (charts.salary_box_by_department, charts.SALARY_BOX_BY_DEPARTMENT_SQL),
+    (charts.accounts_heatmap, charts.ACCOUNTS_HEATMAP_SQL),
+    (charts.ledger_type_pie, charts.LEDGER_TYPE_PIE_SQL),
+    (history.monthly_quality_scores, history.MONTHLY_QUALITY_SCORES_SQL),
+    (history.finding_type_counts, history.FINDING_TYPE_COUNTS_SQL),
+    (history.user_run_activity, history.USER_RUN_ACTIVITY_SQL),
+    (history.recent_runs, history.RECENT_RUNS_SQL),
+    (history.streamed_history, history.STREAMED_HISTORY_SQL),
+]
+
+# Findings whose SQL leaves out the free wording (title, description).
+WORDED = [
+    (findings.salary_outperformer_finding, findings.SALARY_OUTPERFORMER_SQL),
+    (findings.salary_disparity_finding, findings.SALARY_DISPARITY_SQL),
+    (findings.sales_dominance_findings, findings.SALES_DOMINANCE_SQL),
 ]
 
 
@@ -36,3 +57,13 @@ def test_job_matches_reference_sql(spark, sf001, duck, job, sql):
     assert got.columns == names, f"columns {got.columns} != {names}"
     ok, why = rows_match(got.collect(), expected.fetchall())
     assert ok, why
+
+
+@pytest.mark.parametrize("job,sql", WORDED, ids=[c[0].__name__ for c in WORDED])
+def test_finding_matches_reference_sql(spark, sf001, duck, job, sql):
+    expected = duck.execute(sql)
+    names = [d[0] for d in expected.description]
+    got = job(spark, sf001)
+    assert {"title", "description"} <= set(got.columns)
+    ok, why = rows_match(got.select(*names).collect(), expected.fetchall())
+    assert ok, why
