@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted date formats, tried in this order; the first one that reads a
-# value wins. Each may be followed by a time of day.
+# value wins. Each may be followed by a time of day (HH:mm:ss or HH:mm),
+# and the ISO date also by 'T' and a time.
 DATE_FORMATS: tuple[str, ...] = (
     "yyyy-MM-dd",
     "yyyy/M/d",
@@ -15,29 +16,42 @@ DATE_FORMATS: tuple[str, ...] = (
     "d MMM yyyy",
     "MMM d, yyyy",
 )
-TIME_SUFFIXES: tuple[str, ...] = ("", " HH:mm:ss", " HH:mm")
-ISO_T_FORMATS: tuple[str, ...] = ("yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd'T'HH:mm")
 
-# Cheap shape check before the parsers run: digits, separators, month names.
+_TIME = r"( \d{2}:\d{2}(:\d{2})?)?"
+
+# Each format with the text shape it can read. A value is only tried with
+# the formats whose shape it has, so a value costs one or two parse
+# attempts instead of one per format.
+_SHAPES: tuple[tuple[str, tuple[str, ...]], ...] = (
+    (r"^\d{4}-\d{2}-\d{2}$", ("yyyy-MM-dd",)),
+    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", ("yyyy-MM-dd HH:mm:ss",)),
+    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$", ("yyyy-MM-dd HH:mm",)),
+    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$", ("yyyy-MM-dd'T'HH:mm:ss",)),
+    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}$", ("yyyy-MM-dd'T'HH:mm",)),
+    (r"^\d{4}/\d{1,2}/\d{1,2}$", ("yyyy/M/d",)),
+    (r"^\d{4}/\d{1,2}/\d{1,2} \d{2}:\d{2}:\d{2}$", ("yyyy/M/d HH:mm:ss",)),
+    (r"^\d{4}/\d{1,2}/\d{1,2} \d{2}:\d{2}$", ("yyyy/M/d HH:mm",)),
+    (r"^\d{1,2}/\d{1,2}/\d{4}$", ("M/d/yyyy", "d/M/yyyy")),
+    (r"^\d{1,2}/\d{1,2}/\d{4} \d{2}:\d{2}:\d{2}$", ("M/d/yyyy HH:mm:ss", "d/M/yyyy HH:mm:ss")),
+    (r"^\d{1,2}/\d{1,2}/\d{4} \d{2}:\d{2}$", ("M/d/yyyy HH:mm", "d/M/yyyy HH:mm")),
+    (r"^\d{1,2} [A-Za-z]{3} \d{4}$", ("d MMM yyyy",)),
+    (r"^\d{1,2} [A-Za-z]{3} \d{4} \d{2}:\d{2}:\d{2}$", ("d MMM yyyy HH:mm:ss",)),
+    (r"^\d{1,2} [A-Za-z]{3} \d{4} \d{2}:\d{2}$", ("d MMM yyyy HH:mm",)),
+    (r"^[A-Za-z]{3} \d{1,2}, \d{4}$", ("MMM d, yyyy",)),
+    (r"^[A-Za-z]{3} \d{1,2}, \d{4} \d{2}:\d{2}:\d{2}$", ("MMM d, yyyy HH:mm:ss",)),
+    (r"^[A-Za-z]{3} \d{1,2}, \d{4} \d{2}:\d{2}$", ("MMM d, yyyy HH:mm",)),
+)
+
+# Any accepted shape; values without one skip the parsers entirely.
 DATE_SHAPE = (
     r"^(\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2})?)?"
-    r"|\d{4}/\d{1,2}/\d{1,2}( \d{2}:\d{2}(:\d{2})?)?"
-    r"|\d{1,2}/\d{1,2}/\d{4}( \d{2}:\d{2}(:\d{2})?)?"
-    r"|\d{1,2} [A-Za-z]{3} \d{4}( \d{2}:\d{2}(:\d{2})?)?"
-    r"|[A-Za-z]{3} \d{1,2}, \d{4}( \d{2}:\d{2}(:\d{2})?)?)$"
+    rf"|\d{{4}}/\d{{1,2}}/\d{{1,2}}{_TIME}"
+    rf"|\d{{1,2}}/\d{{1,2}}/\d{{4}}{_TIME}"
+    rf"|\d{{1,2}} [A-Za-z]{{3}} \d{{4}}{_TIME}"
+    rf"|[A-Za-z]{{3}} \d{{1,2}}, \d{{4}}{_TIME})$"
 )
 
 
-def _formats() -> list[str]:
-    out: list[str] = []
-    for fmt in DATE_FORMATS:
-        for suffix in TIME_SUFFIXES:
-            out.append(fmt + suffix)
-        if fmt == "yyyy-MM-dd":
-            out.extend(ISO_T_FORMATS)
-    return out
-
-
 def parse_datetime(col: Column | str) -> Column:
     """Parse text as a wall-clock timestamp (timestamp_ntz), or null.
 
@@ -45,5 +59,9 @@ def parse_datetime(col: Column | str) -> Column:
     is used only to carry the wall-clock value and does not shift it.
     """
     c = F.col(col) if isinstance(col, str) else col
-    tries = [F.try_to_timestamp(c, F.lit(fmt)) for fmt in _formats()]
-    return F.when(c.rlike(DATE_SHAPE), F.coalesce(*tries).cast("timestamp_ntz"))
+    branches = None
+    for shape, formats in _SHAPES:
+        attempt = F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in formats]) if len(formats) > 1 \
+            else F.try_to_timestamp(c, F.lit(formats[0]))
+        branches = F.when(c.rlike(shape), attempt) if branches is None else branches.when(c.rlike(shape), attempt)
+    return F.when(c.rlike(DATE_SHAPE), branches.cast("timestamp_ntz"))
