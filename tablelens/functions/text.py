@@ -16,11 +16,19 @@ WHITESPACE_CLASS = (
 )
 TRIM_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
+# The same characters as a set for Spark's trim, which strips them from both
+# ends without a regular expression.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 
 def trim_unicode(col: Column | str) -> Column:
     """Strip leading and trailing Unicode white space, keeping inner blanks."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, TRIM_PATTERN, "")
+    return F.trim(c, F.lit(WHITESPACE_CHARS))
 
 
 def null_tokens(col: Column | str, tokens=MISSING_TOKENS) -> Column:

@@ -33,10 +33,10 @@ def missing_value_issues(df: DataFrame, columns: Sequence[str] | None = None) ->
         F.lit("MISSING_VALUES").alias("issue_type"), "position")
 
 
-def constant_column_issues(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def constant_column_issues(df: DataFrame, columns: Sequence[str], moments: DataFrame | None = None) -> DataFrame:
     """A Low issue per numeric column with at least two values whose sample
     standard deviation rounds (4 places) to 0."""
-    mom = numeric_moments(df, columns)
+    mom = moments if moments is not None else numeric_moments(df, columns)
     order = df.sparkSession.createDataFrame([(c, i + 1) for i, c in enumerate(columns)],
                                             "column_name string, position int")
     rows = df.count()
@@ -47,13 +47,19 @@ def constant_column_issues(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return out if rows > 1 else out.limit(0)
 
 
-def unique_text_issues(df: DataFrame, columns: Sequence[str], min_rows: int = 10) -> DataFrame:
+def unique_text_issues(df: DataFrame, columns: Sequence[str], min_rows: int = 10,
+                       counts: DataFrame | None = None, rows: int | None = None) -> DataFrame:
     """A Low issue per text column whose values are all different (every row
-    has a distinct non-null value) on more than ``min_rows`` rows."""
-    rows = df.count()
+    has a distinct non-null value) on more than ``min_rows`` rows. ``counts``
+    may pass in the table's value counts."""
+    rows = df.count() if rows is None else rows
     order = df.sparkSession.createDataFrame([(c, i + 1) for i, c in enumerate(columns)],
                                             "column_name string, position int")
-    counts = distinct_counts(df, columns)
+    if counts is None:
+        counts = distinct_counts(df, columns)
+    else:
+        counts = (counts.where(F.col("value").isNotNull() & F.col("column_name").isin(list(columns)))
+                  .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
     return (counts.join(order, "column_name")
             .where((F.col("distinct_count") == F.lit(rows)) & F.lit(rows > min_rows))
             .select("column_name", "distinct_count", F.lit(rows).cast("bigint").alias("rows"),
@@ -79,12 +85,16 @@ def iqr_statistics(df: DataFrame, columns: Sequence[str], factor: float = config
 
 
 def iqr_outliers(df: DataFrame, columns: Sequence[str], *, factor: float = config.IQR_FACTOR,
-                 limit: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
+                 limit: int | None = None, keep: Sequence[str] = (), stats: DataFrame | None = None) -> DataFrame:
     """Values strictly outside the IQR fences, with score |v - median| / IQR
     and evidence. ``limit`` keeps the first hits per column in row order
-    (``hit_order``); ``None`` keeps all of them."""
+    (``hit_order``); ``None`` keeps all of them. ``stats`` may pass in the
+    shared statistics frame (column_name, count, q25, median, q75)."""
     cells = _cells(df, columns, keep)
-    stats = iqr_statistics(df, columns, factor, cells.select("column_name", "value"))
+    if stats is None:
+        stats = iqr_statistics(df, columns, factor, cells.select("column_name", "value"))
+    else:
+        stats = fences_from(stats, factor)
     hits = (cells.join(F.broadcast(stats), "column_name")
             .where((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))))
     score = round_half_up(F.abs(F.col("value") - F.col("median")) / F.col("iqr"), 2)
@@ -100,23 +110,31 @@ def iqr_outliers(df: DataFrame, columns: Sequence[str], *, factor: float = confi
     return _cap(out, limit)
 
 
+def fences_from(stats: DataFrame, factor: float = config.IQR_FACTOR) -> DataFrame:
+    """IQR fences from a statistics frame, for columns with 3 values and IQR > 0."""
+    iqr = F.col("q75") - F.col("q25")
+    return (stats.where((F.col("count") >= 3) & (iqr > 0))
+            .select("column_name", F.col("count").alias("n"), "q25", "median", "q75", iqr.alias("iqr"),
+                    (F.col("q25") - factor * iqr).alias("lower"), (F.col("q75") + factor * iqr).alias("upper")))
+
+
 def _cap(hits: DataFrame, limit: int | None) -> DataFrame:
     w = Window.partitionBy("column_name").orderBy("source_row")
     ranked = hits.withColumn("hit_order", F.row_number().over(w).cast("int"))
     return ranked if limit is None else ranked.where(F.col("hit_order") <= limit)
 
 
-def zscore_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    mom = numeric_moments(df, columns)
+def zscore_statistics(df: DataFrame, columns: Sequence[str], moments: DataFrame | None = None) -> DataFrame:
+    mom = moments if moments is not None else numeric_moments(df, columns)
     return mom.where((F.col("count") >= 3) & (F.col("std") > 0)).select("column_name", "mean", "std")
 
 
 def zscore_outliers(df: DataFrame, columns: Sequence[str], *,
                     threshold: float = config.ZSCORE_THRESHOLD, limit: int | None = None,
-                    keep: Sequence[str] = ()) -> DataFrame:
+                    keep: Sequence[str] = (), stats: DataFrame | None = None) -> DataFrame:
     """Values with |z| strictly above ``threshold`` (sample std), score |z|."""
     cells = _cells(df, columns, keep)
-    stats = zscore_statistics(df, columns)
+    stats = zscore_statistics(df, columns, stats)
     z = (F.col("value") - F.col("mean")) / F.col("std")
     hits = cells.join(F.broadcast(stats), "column_name").where(F.abs(z) > threshold)
     out = hits.select(
@@ -137,13 +155,14 @@ ITEM_SCHEMA = ("method string, column_name string, source_row bigint, value doub
 
 
 def anomaly_items(df: DataFrame, columns: Sequence[str], *, iqr_limit: int | None = config.IQR_ITEM_LIMIT,
-                  z_limit: int | None = config.ZSCORE_ITEM_LIMIT) -> DataFrame:
+                  z_limit: int | None = config.ZSCORE_ITEM_LIMIT, stats: DataFrame | None = None) -> DataFrame:
     """The anomaly report's items: IQR hits, then z-score hits, capped per
-    column in row order (``None`` for no cap)."""
-    iqr = iqr_outliers(df, columns, limit=iqr_limit).select(
+    column in row order (``None`` for no cap). ``stats`` may pass in the
+    shared statistics frame of ``numeric_statistics``."""
+    iqr = iqr_outliers(df, columns, limit=iqr_limit, stats=stats).select(
         F.lit("iqr").alias("method"), "column_name", "source_row", "value", "score", "anomaly_type",
         "hit_order")
-    z = zscore_outliers(df, columns, limit=z_limit).select(
+    z = zscore_outliers(df, columns, limit=z_limit, stats=stats).select(
         F.lit("zscore").alias("method"), "column_name", "source_row", "value", "score", "anomaly_type",
         "hit_order")
     return iqr.unionByName(z).withColumn("severity", severity_of_score(F.col("score")))
@@ -168,16 +187,19 @@ def issue_frame_schema() -> T.StructType:
                          T.StructField("position", T.IntegerType())])
 
 
-def quality_issues(df_std: DataFrame, numeric: Sequence[str], texts: Sequence[str]) -> DataFrame:
+def quality_issues(df_std: DataFrame, numeric: Sequence[str], texts: Sequence[str], *,
+                   stats: DataFrame | None = None, counts: DataFrame | None = None,
+                   rows: int | None = None) -> DataFrame:
     """Missing, constant and all-unique issues of a standardised table, in
-    column order, then issue order within a column."""
+    column order, then issue order within a column. ``stats`` and
+    ``counts`` may pass in the shared statistics and value counts."""
     order = {"MISSING_VALUES": 1, "CONSTANT_COLUMN": 2, "ALL_UNIQUE_TEXT": 3}
     miss = missing_value_issues(df_std).select("issue_type", "column_name", "severity", "position",
                                                F.col("missing_pct").alias("measure"))
-    const = constant_column_issues(df_std, numeric).select(
+    const = constant_column_issues(df_std, numeric, stats).select(
         "issue_type", "column_name", "severity", F.lit(0).alias("position"),
         F.col("value").alias("measure"))
-    uniq = unique_text_issues(df_std, texts).select(
+    uniq = unique_text_issues(df_std, texts, counts=counts, rows=rows).select(
         "issue_type", "column_name", "severity", F.lit(0).alias("position"),
         F.col("distinct_count").cast("double").alias("measure"))
     cols = [c for c in df_std.columns if c != ROW]

@@ -56,25 +56,30 @@ def standardize_text(df: DataFrame, *, nan_as_null: bool = False) -> DataFrame:
 
 def conversion_rates(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per text column: non-null values, plain numbers, whole numbers, and
-    values that parse as dates with their range. One wide aggregate."""
+    values that parse as dates with their range.
+
+    The text cells are unpivoted first, so each cell is parsed once and the
+    aggregate is grouped by column name with a map-side combine."""
     columns = list(columns) if columns is not None else string_columns(df)
     if not columns:
         return df.sparkSession.createDataFrame(
             [], "column_name string, non_null bigint, numeric_count bigint, integer_count bigint, "
                 "parsed bigint, min_ts timestamp_ntz, max_ts timestamp_ntz")
-    aggs = []
-    for i, c in enumerate(columns):
-        v = q(c)
-        ts = parse_datetime(v)
-        aggs += [F.count(v).alias(f"n{i}"), F.count_if(v.rlike(DECIMAL_PATTERN)).alias(f"d{i}"),
-                 F.count_if(v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull()).alias(f"i{i}"),
-                 F.count(ts).alias(f"p{i}"), F.min(ts).alias(f"lo{i}"), F.max(ts).alias(f"hi{i}")]
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("non_null"),
-                               F.col(f"d{i}").alias("numeric_count"), F.col(f"i{i}").alias("integer_count"),
-                               F.col(f"p{i}").alias("parsed"), F.col(f"lo{i}").alias("min_ts"),
-                               F.col(f"hi{i}").alias("max_ts"))
-                      for i, c in enumerate(columns)])
-    return df.agg(*aggs).select(F.inline(cells))
+    cells = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), q(c).alias("v"))
+                                         for c in columns])))
+    v = F.col("v")
+    feats = cells.select("column_name", "v", parse_datetime(v).alias("ts"), v.rlike(DECIMAL_PATTERN).alias("d"),
+                         (v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull()).alias("i"))
+    rates = feats.groupBy("column_name").agg(
+        F.count("v").alias("non_null"), F.count_if("d").alias("numeric_count"),
+        F.count_if("i").alias("integer_count"), F.count("ts").alias("parsed"),
+        F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts"))
+    order = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _pos int")
+    return order.join(rates, "column_name", "left").orderBy("_pos").select(
+        "column_name", F.coalesce("non_null", F.lit(0)).alias("non_null"),
+        F.coalesce("numeric_count", F.lit(0)).alias("numeric_count"),
+        F.coalesce("integer_count", F.lit(0)).alias("integer_count"),
+        F.coalesce("parsed", F.lit(0)).alias("parsed"), "min_ts", "max_ts")
 
 
 def numeric_decision(rates: DataFrame) -> DataFrame:
@@ -241,12 +246,13 @@ def iqr_fences(df: DataFrame, columns: Sequence[str], factor: float = config.IQR
 
 
 def flag_outlier_rows(df: DataFrame, columns: Sequence[str] | None = None,
-                      factor: float = config.IQR_FACTOR) -> DataFrame:
+                      factor: float = config.IQR_FACTOR, fences: dict | None = None) -> DataFrame:
     """Add ``outlier_columns`` (checked columns strictly outside their IQR
     fences, in schema order) and ``is_outlier``. Nothing is removed. The
-    fences are one small row per column, inlined into the projection."""
+    fences are one small row per column, inlined into the projection;
+    ``fences`` may pass them in when already computed."""
     checked = outlier_fence_columns(df, columns)
-    fences = iqr_fences(df, checked, factor)
+    fences = fences if fences is not None else iqr_fences(df, checked, factor)
     flags = [F.when((q(c).cast("double") < lo) | (q(c).cast("double") > hi), F.lit(c))
              for c, (lo, hi) in ((c, fences[c]) for c in checked if c in fences)]
     names = F.filter(F.array(*flags), lambda x: x.isNotNull()) if flags else F.array().cast("array<string>")

@@ -282,13 +282,13 @@ def identifier_named(name: str, domain: config.Domain | None = None) -> bool:
 
 
 def column_facts(df: DataFrame, domain: config.Domain | None = None,
-                 columns: Sequence[str] | None = None) -> DataFrame:
+                 columns: Sequence[str] | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Per column: rows ``n``, distinct non-null values ``u``, whether every
     value is a boolean token, and (for time-named text) the parse rate of
     its first 50 non-null values. The inputs of the semantic classes."""
     columns = list(columns) if columns is not None else data_columns(df)
     dtypes = {f.name: f.dataType for f in df.schema.fields}
-    counts = value_counts(df, columns)
+    counts = counts if counts is not None else value_counts(df, columns)
     per_col = (counts.where(F.col("value").isNotNull())
                .groupBy("column_name")
                .agg(F.count(F.lit(1)).alias("u"),
@@ -345,11 +345,12 @@ def classify_columns(df: DataFrame, domain: str | None = None) -> DataFrame:
                         "position").orderBy("position").drop("position")
 
 
-def column_roles(df: DataFrame, domain: str | None = None, facts: DataFrame | None = None) -> DataFrame:
+def column_roles(df: DataFrame, domain: str | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Role and suitability for grouping, measuring and time series, with the
-    domain's group keywords forcing text and boolean columns to grouping."""
+    domain's group keywords forcing text and boolean columns to grouping.
+    ``counts`` may pass in the table's ``value_counts`` when already known."""
     dom = config.domain_for(domain)
-    facts = facts if facts is not None else column_facts(df, dom)
+    facts = column_facts(df, dom, counts=counts)
     cols = data_columns(df)
     forced = [c for c in cols if any(k in config.normalise_name(c) for k in dom.group_keywords)]
     u = F.col("u")

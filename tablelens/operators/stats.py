@@ -20,10 +20,10 @@ def _r(c: str, digits: int = 4) -> Column:
     return round_half_up(F.col(c), digits)
 
 
-def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def numeric_summary(df: DataFrame, columns: Sequence[str], stats: DataFrame | None = None) -> DataFrame:
     """count, sum, mean, median, min, max, range, std, variance, quartiles,
     IQR (4 places) and CV% (2 places) per numeric column with values."""
-    stats = numeric_statistics(df, columns).where(F.col("count") > 0)
+    stats = (stats if stats is not None else numeric_statistics(df, columns)).where(F.col("count") > 0)
     order = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)],
                                             "column_name string, _pos int")
     return (stats.join(order, "column_name").orderBy("_pos").select(
@@ -35,13 +35,17 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         cv_pct(F.col("std"), F.col("mean")).alias("cv_pct")))
 
 
-def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def category_counts(df: DataFrame, columns: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
     """Rows per ``(column_name, value)`` with null as its own category, plus
-    the table's row count on each row."""
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), q(c).cast("string").alias("value"))
-                      for c in columns])
-    counts = (df.select(F.inline(cells)).groupBy("column_name", "value")
-              .agg(F.count(F.lit(1)).alias("count")))
+    the table's row count on each row. ``counts`` may pass in the table's
+    value counts."""
+    if counts is not None:
+        counts = counts.where(F.col("column_name").isin(list(columns)))
+    else:
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), q(c).cast("string").alias("value"))
+                          for c in columns])
+        counts = (df.select(F.inline(cells)).groupBy("column_name", "value")
+                  .agg(F.count(F.lit(1)).alias("count")))
     return counts.withColumn("rows", F.sum("count").over(Window.partitionBy("column_name")))
 
 
@@ -50,11 +54,12 @@ def _rank_window() -> Window:
         F.col("count").desc(), F.col("value").asc_nulls_last())
 
 
-def category_frequencies(df: DataFrame, columns: Sequence[str], k: int = 5) -> DataFrame:
+def category_frequencies(df: DataFrame, columns: Sequence[str], k: int = 5,
+                         counts: DataFrame | None = None) -> DataFrame:
     """Top ``k`` values per column by count (ties by value, null last) with
     their share of all rows, the distinct count (null included) and the
     leading value."""
-    counts = category_counts(df, columns)
+    counts = category_counts(df, columns, counts)
     per_col = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
     ranked = (counts.withColumn("rank", F.row_number().over(_rank_window()))
               .where(F.col("rank") <= k))
@@ -66,10 +71,10 @@ def category_frequencies(df: DataFrame, columns: Sequence[str], k: int = 5) -> D
 
 
 def rare_categories(df: DataFrame, columns: Sequence[str], share_pct: float = config.RARE_CATEGORY_PCT,
-                    k: int = 5) -> DataFrame:
+                    k: int = 5, counts: DataFrame | None = None) -> DataFrame:
     """Values under ``share_pct`` of all rows, for columns with more than two
     values (null counts as one); the ``k`` most frequent of them per column."""
-    counts = category_counts(df, columns)
+    counts = category_counts(df, columns, counts)
     per_col = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("_distinct"))
     rare = (counts.join(per_col.where(F.col("_distinct") > 2), "column_name")
             .where(F.col("count") * 100.0 / F.col("rows") < share_pct))

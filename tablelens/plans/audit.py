@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -65,6 +66,7 @@ class AuditResult:
     digest: list[tuple[str, int, str]] = field(default_factory=list)
     cleaned: DataFrame | None = None
     measures: list[Row] = field(default_factory=list)
+    timings: dict[str, float] = field(default_factory=dict)
 
     @property
     def anomalies(self) -> int:
@@ -110,10 +112,12 @@ def _rows_frame(spark: SparkSession, rows: list[Row], schema: str) -> DataFrame:
     return spark.createDataFrame([tuple(r) for r in rows], schema)
 
 
-def analyse_cleaned(cleaned: DataFrame, domain_name: str, roles: list[Row], *, forest: bool = False
-                    ) -> tuple[ColumnChoice, list[Row], list[Row], list[DataFrame]]:
+def analyse_cleaned(cleaned: DataFrame, domain_name: str, roles: list[Row], *, forest: bool = False,
+                    counts: DataFrame | None = None, stats: DataFrame | None = None,
+                    rows: int | None = None) -> tuple[ColumnChoice, list[Row], list[Row], list[DataFrame]]:
     """Anomaly items, quality issues and the finding frames of a cleaned
-    table whose column roles are known."""
+    table whose column roles are known. ``counts`` (value counts) and
+    ``stats`` (numeric statistics) are shared inputs when already computed."""
     spark = cleaned.sparkSession
     dom = config.domain_for(domain_name)
     cols = data_columns(cleaned)
@@ -122,16 +126,19 @@ def analyse_cleaned(cleaned: DataFrame, domain_name: str, roles: list[Row], *, f
     categorical = [c for c in cols if cls.get(c) == "categorical"]
     boolean = [c for c in cols if cls.get(c) == "boolean"]
     choice = choose_columns(roles, dom)
+    rows = rows if rows is not None else cleaned.count()
+    if stats is None and numerical:
+        stats = shared_statistics(cleaned, numerical)
 
-    items = N.anomaly_items(cleaned, numerical).select(*ITEM_COLUMNS).collect() if len(numerical) and \
-        cleaned.limit(2).count() > 1 else []
+    items = N.anomaly_items(cleaned, numerical, stats=stats).select(*ITEM_COLUMNS).collect() \
+        if numerical and rows > 1 else []
     if forest and len(numerical) >= 2:
         from tablelens.operators.forest import forest_items
 
         items += forest_items(cleaned, numerical).select(*ITEM_COLUMNS).collect()
     item_df = _rows_frame(spark, items, "method string, column_name string, source_row bigint, value double, "
                                         "score double, anomaly_type string, hit_order int, severity string")
-    issues = N.quality_issues(cleaned, numerical, categorical).collect()
+    issues = N.quality_issues(cleaned, numerical, categorical, stats=stats, counts=counts, rows=rows).collect()
     issue_df = _rows_frame(spark, issues, "issue_type string, column_name string, severity string, "
                                           "measure double, position int")
 
@@ -148,8 +155,8 @@ def analyse_cleaned(cleaned: DataFrame, domain_name: str, roles: list[Row], *, f
     cat_cols = categorical + boolean
     if cat_cols:
         ordered = [c for c in cols if c in cat_cols]
-        frames.append(FND.dominance_findings(A.category_frequencies(cleaned, ordered), ordered))
-        frames.append(FND.rarity_findings(A.rare_categories(cleaned, ordered), ordered))
+        frames.append(FND.dominance_findings(A.category_frequencies(cleaned, ordered, counts=counts), ordered))
+        frames.append(FND.rarity_findings(A.rare_categories(cleaned, ordered, counts=counts), ordered))
     if len(numerical) >= 2:
         frames.append(FND.correlation_findings(A.correlation_matrix(cleaned, numerical), numerical))
     frames.append(FND.anomaly_findings(item_df, cols))
@@ -157,6 +164,13 @@ def analyse_cleaned(cleaned: DataFrame, domain_name: str, roles: list[Row], *, f
     return choice, items, issues, frames
 
 
+def shared_statistics(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Moments and exact quartiles per numeric column, computed once and
+    kept as a small frame (one row per column) for every later step."""
+    frame = P.numeric_statistics(df, columns)
+    return df.sparkSession.createDataFrame(frame.collect(), frame.schema)
+
+
 def audit_table(df: DataFrame, table_name: str, domain: str, *, forest: bool = False,
                 history_root: str | None = None, output_root: str | None = None,
                 username: str | None = None, file_type: str = "parquet", sheet_name: str | None = None,
@@ -168,54 +182,79 @@ def audit_table(df: DataFrame, table_name: str, domain: str, *, forest: bool = F
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     cols = data_columns(df)
     dtypes = {f.name: f.dataType for f in df.schema.fields}
+    timings: dict[str, float] = {}
+    clock = [time.perf_counter()]
+
+    def lap(name: str) -> None:
+        now = time.perf_counter()
+        timings[name] = round(now - clock[0], 3)
+        clock[0] = now
 
     raw_row = df.agg(F.count(F.lit(1)).alias("rows"),
                      *[F.count_if(P.missing_cell(c, dtypes[c])).alias(f"m{i}") for i, c in enumerate(cols)]).first()
     rows_read = int(raw_row["rows"])
     missing_raw = int(sum(raw_row[f"m{i}"] for i in range(len(cols))))
+    lap("raw_profile")
 
     result = C.clean_table(df)
+    lap("clean")
     cleaned = result.cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = P.value_counts(cleaned).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        roles = P.column_roles(cleaned, domain).collect()
-        choice, items, issues, frames = analyse_cleaned(cleaned, domain, roles, forest=forest)
-        findings = FND.rank_findings(frames, domain).collect()
+        roles = P.column_roles(cleaned, domain, counts=counts).collect()
+        lap("cleaned_profile")
         c_cols = data_columns(cleaned)
+        cls = {r.column_name: r.inferred_class for r in roles}
+        nums = [c for c in c_cols if cls.get(c) == "numerical"]
+        checked = C.outlier_fence_columns(cleaned)
+        stat_cols = nums + [c for c in checked if c not in nums]
+        stats = shared_statistics(cleaned, stat_cols) if stat_cols else None
+        lap("statistics")
+        choice, items, issues, frames = analyse_cleaned(cleaned, domain, roles, forest=forest, counts=counts,
+                                                        stats=stats, rows=result.rows_after)
+        lap("anomalies_and_issues")
+        findings = FND.rank_findings(frames, domain).collect()
+        lap("findings")
         missing_after = int(sum(cleaned.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(f"m{i}")
                                               for i, c in enumerate(c_cols)]).first()))
         cells = result.rows_after * len(c_cols)
-        capped = [i for i in items if i.method in ("iqr", "zscore", "forest")]
         score = quality_score_value(missing_after, cells, result.duplicates_removed, result.rows_before,
-                                    len(capped))
-        outlier_rows = C.flag_outlier_rows(cleaned).where("is_outlier").count()
-        classes = {r.column_name: r.inferred_class for r in roles}
-        counts: dict[str, int] = {}
-        for k in classes.values():
-            counts[k] = counts.get(k, 0) + 1
+                                    len(items))
+        fences = {} if stats is None else {
+            r.column_name: (r.q25 - config.IQR_FACTOR * r.iqr, r.q75 + config.IQR_FACTOR * r.iqr)
+            for r in stats.collect() if r.column_name in checked and r.iqr is not None and r.iqr > 0}
+        outlier_rows = C.flag_outlier_rows(cleaned, fences=fences).where("is_outlier").count()
+        counts_by_class: dict[str, int] = {}
+        for k in cls.values():
+            counts_by_class[k] = counts_by_class.get(k, 0) + 1
         worst = max(items, key=lambda r: r.score) if items else None
         digest = digest_lines(
             domain=domain, file_name=table_name, rows_after=result.rows_after, columns_after=len(c_cols),
-            class_counts=counts, duplicates=result.duplicates_removed, missing_handled=result.missing_handled,
-            conversions=len(result.conversions.targets), outlier_rows=outlier_rows,
-            findings=[r.asDict() for r in findings], group_line=None, trend_line=None,
-            anomaly_total=len(items), issue_total=len(issues),
+            class_counts=counts_by_class, duplicates=result.duplicates_removed,
+            missing_handled=result.missing_handled, conversions=len(result.conversions.targets),
+            outlier_rows=outlier_rows, findings=[r.asDict() for r in findings], group_line=None,
+            trend_line=None, anomaly_total=len(items), issue_total=len(issues),
             worst_outlier=(f"{worst.column_name} = {worst.value} at row {worst.source_row} "
                            f"({worst.method}, score {worst.score})") if worst else None)
-        nums = [r.column_name for r in roles if r.inferred_class == "numerical"][:4]
-        measures = A.numeric_summary(cleaned, nums).collect() if nums else []
+        measures = A.numeric_summary(cleaned, nums[:4], stats=stats.where(F.col("column_name").isin(nums[:4]))
+                                     ).collect() if nums else []
+        lap("score_and_digest")
         audit = AuditResult(table_name=table_name, domain=domain, run_id=run_id, run_code=run_code,
                             rows_read=rows_read, missing_cells_raw=missing_raw, cleaning=result,
-                            classes=classes, roles=roles, choice=choice, items=items, issues=issues,
+                            classes=cls, roles=roles, choice=choice, items=items, issues=issues,
                             findings=findings, missing_after=missing_after, score=score,
-                            outlier_rows=outlier_rows, digest=digest, cleaned=cleaned, measures=measures)
+                            outlier_rows=outlier_rows, digest=digest, cleaned=cleaned, measures=measures,
+                            timings=timings)
         if record:
             base = output_root or warehouse_dir(spark)
             write_parquet(cleaned, f"{base}/cleaned/{table_name}/{run_code}")
             record_audit(spark, audit, history_root or f"{base}/history", username=username,
                          file_type=file_type, sheet_name=sheet_name, created=started)
             export_run(spark, history_root or f"{base}/history", run_id, f"{base}/exports/runs/{run_code}")
+            lap("record")
         return audit
     finally:
+        counts.unpersist()
         cleaned.unpersist()
 
 

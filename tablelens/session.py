@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-WAREHOUSE_CONF = "tablelens.warehouse"
+WAREHOUSE_CONF = "spark.tablelens.warehouse"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -29,7 +29,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def warehouse_dir(spark: SparkSession) -> str:
     """Root folder for tables that jobs write: cleaned tables, run history,
-    exports and stream state. ``tablelens.warehouse`` if set, else a folder
+    exports and stream state. ``spark.tablelens.warehouse`` if set, else a folder
     inside the shared checkpoint folder."""
     explicit = spark.conf.get(WAREHOUSE_CONF, None)
     if explicit:

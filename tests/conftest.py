@@ -23,7 +23,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
-               .config("tablelens.warehouse", f"{scratch}/warehouse")
+               .config("spark.tablelens.warehouse", f"{scratch}/warehouse")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
