@@ -33,13 +33,14 @@ def missing_value_issues(df: DataFrame, columns: Sequence[str] | None = None) ->
         F.lit("MISSING_VALUES").alias("issue_type"), "position")
 
 
-def constant_column_issues(df: DataFrame, columns: Sequence[str], moments: DataFrame | None = None) -> DataFrame:
+def constant_column_issues(df: DataFrame, columns: Sequence[str], moments: DataFrame | None = None,
+                           rows: int | None = None) -> DataFrame:
     """A Low issue per numeric column with at least two values whose sample
     standard deviation rounds (4 places) to 0."""
     mom = moments if moments is not None else numeric_moments(df, columns)
     order = df.sparkSession.createDataFrame([(c, i + 1) for i, c in enumerate(columns)],
                                             "column_name string, position int")
-    rows = df.count()
+    rows = df.count() if rows is None else rows
     out = (mom.where((F.col("count") >= 2) & (round_half_up(F.col("std"), 4) == 0))
            .join(order, "column_name")
            .select("column_name", F.col("min").alias("value"), F.lit("Low").alias("severity"),
@@ -196,7 +197,7 @@ def quality_issues(df_std: DataFrame, numeric: Sequence[str], texts: Sequence[st
     order = {"MISSING_VALUES": 1, "CONSTANT_COLUMN": 2, "ALL_UNIQUE_TEXT": 3}
     miss = missing_value_issues(df_std).select("issue_type", "column_name", "severity", "position",
                                                F.col("missing_pct").alias("measure"))
-    const = constant_column_issues(df_std, numeric, stats).select(
+    const = constant_column_issues(df_std, numeric, stats, rows).select(
         "issue_type", "column_name", "severity", F.lit(0).alias("position"),
         F.col("value").alias("measure"))
     uniq = unique_text_issues(df_std, texts, counts=counts, rows=rows).select(

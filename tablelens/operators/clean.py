@@ -167,9 +167,9 @@ class FillPlan:
     rows: int
 
 
-def column_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def column_medians(df: DataFrame, columns: Sequence[str], max_group_size: int | None = None) -> DataFrame:
     long = to_long_numeric(df, columns)
-    return exact_quantiles(long, ["column_name"], "value", [0.5], ["median"])
+    return exact_quantiles(long, ["column_name"], "value", [0.5], ["median"], max_group_size=max_group_size)
 
 
 def column_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -194,7 +194,8 @@ def plan_fills(df: DataFrame) -> FillPlan:
     missing_row = df.agg(F.count(F.lit(1)).alias("_rows"), *[
         F.count_if(q(c).isNull() | (F.isnan(q(c)) if is_floating(dtypes[c]) else F.lit(False)))
         .alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    medians = {r.column_name: r.median for r in column_medians(df, nums).collect()} if nums else {}
+    rows = int(missing_row["_rows"])
+    medians = {r.column_name: r.median for r in column_medians(df, nums, rows).collect()} if nums else {}
     modes = {r.column_name: r.mode for r in column_modes(df, texts).collect()}
     return FillPlan(
         medians={c: medians.get(c) for c in nums},
@@ -308,13 +309,15 @@ def clean_table(df: DataFrame, *, handle_missing: bool = True, remove_duplicates
         steps.append("drop_duplicates")
     if persist:
         work = cut_lineage(work)
-    rows_after = work.count()
     fills = None
     cleaned = work
     if handle_missing:
         fills = plan_fills(work)
         cleaned = apply_fills(work, fills)
         steps.append("impute_missing")
+        rows_after = fills.rows
+    else:
+        rows_after = work.count()
     return CleaningResult(
         cleaned=cleaned, deduplicated=work, rows_before=rows_before, rows_after=rows_after,
         columns_before=len(cols), columns_after=len(cols),

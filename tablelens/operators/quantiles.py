@@ -61,19 +61,24 @@ def _interpolate(pairs: Column, below: Column, n: Column, p: float) -> Column:
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
                     names: Sequence[str] | None = None, *,
-                    max_bracket: int = DEFAULT_MAX_BRACKET) -> DataFrame:
+                    max_bracket: int = DEFAULT_MAX_BRACKET, max_group_size: int | None = None) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per group of ``keys``.
 
     Nulls are skipped. Returns ``keys``, ``n`` (non-null count) and one double
     column per probability (named by ``names``, default ``q0, q1, ...``).
-    Groups with no values are absent.
+    Groups with no values are absent. ``max_group_size`` is an upper bound
+    on the rows of any group (such as the table's row count) when the
+    caller knows one; it saves the counting pass that decides the method.
     """
     keys = list(keys)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     base = (df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v"))
             .where(F.col("_v").isNotNull()))
     counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    largest = counts.agg(F.max("n")).first()[0] or 0
+    if max_group_size is not None and max_group_size <= max_bracket:
+        largest = max_group_size
+    else:
+        largest = counts.agg(F.max("n")).first()[0] or 0
 
     if largest <= max_bracket:
         pairs = (base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
@@ -156,11 +161,12 @@ def _bracketed(base: DataFrame, counts: DataFrame, keys: list[str], probs: Seque
 
 def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
                      names: Sequence[str] | None = None, *,
-                     max_bracket: int = DEFAULT_MAX_BRACKET) -> DataFrame:
+                     max_bracket: int = DEFAULT_MAX_BRACKET, max_group_size: int | None = None) -> DataFrame:
     """Exact quantiles of several numeric columns, one row per column
     (``column_name``, ``n``, quantiles). NaN counts as missing."""
     long = to_long_numeric(df, columns)
-    return exact_quantiles(long, ["column_name"], "value", probs, names, max_bracket=max_bracket)
+    return exact_quantiles(long, ["column_name"], "value", probs, names, max_bracket=max_bracket,
+                           max_group_size=max_group_size)
 
 
 def to_long_numeric(df: DataFrame, columns: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:

@@ -185,29 +185,29 @@ def step_changes(df: DataFrame, time: str, metric: str) -> DataFrame:
     rows = df.where(q(time).isNotNull() & v.isNotNull()
                     & (~F.isnan(v.cast("double")))).select(
         q(time).alias("_t"), v.alias("_v"), F.col(ROW))
-    n = rows.count()
     pairs = consecutive_pairs(rows, ["_t", ROW], ["_t", "_v", ROW])
     base = F.col("prev__v").cast("double")
     change = round_half_up(F.lit(100.0) * (F.col("_v").cast("double") - base) / base, 2)
-    steps = pairs.where(base != 0).select(change.alias("chg"), F.col("prev__t").alias("ft"),
-                                          F.col("_t").alias("tt"), F.col("prev__v").alias("fv"),
-                                          F.col("_v").alias("tv"), F.col("prev__t").alias("ot"),
-                                          F.col(f"prev_{ROW}").alias("orow"))
+    steps = pairs.select(F.when(base != 0, change).alias("chg"), F.col("prev__t").alias("ft"),
+                         F.col("_t").alias("tt"), F.col("prev__v").alias("fv"),
+                         F.col("_v").alias("tv"), F.col("prev__t").alias("ot"),
+                         F.col(f"prev_{ROW}").alias("orow"))
     vtype = dict(rows.dtypes)["_v"]
     item = F.struct("chg", "ft", "tt", "fv", "tv")
     best = steps.agg(
+        F.count(F.lit(1)).alias("_pairs"),
         F.min_by(F.when(F.col("chg") > 0, item), F.when(F.col("chg") > 0, F.struct(
             (-F.col("chg")).alias("c"), F.col("ot"), F.col("orow")))).alias("rise"),
         F.min_by(F.when(F.col("chg") < 0, item), F.when(F.col("chg") < 0, F.struct(
             F.col("chg").alias("c"), F.col("ot"), F.col("orow")))).alias("fall"))
-    out = best.select(
+    # n rows give n - 1 pairs; three rows are needed.
+    return best.where(F.col("_pairs") >= 2).select(
         F.coalesce(F.col("rise.chg"), F.lit(0.0)).alias("rise_pct"),
         F.col("rise.ft").alias("rise_from_time"), F.col("rise.tt").alias("rise_to_time"),
         F.col("rise.fv").cast(vtype).alias("rise_from_value"), F.col("rise.tv").cast(vtype).alias("rise_to_value"),
         F.coalesce(F.col("fall.chg"), F.lit(0.0)).alias("fall_pct"),
         F.col("fall.ft").alias("fall_from_time"), F.col("fall.tt").alias("fall_to_time"),
         F.col("fall.fv").cast(vtype).alias("fall_from_value"), F.col("fall.tv").cast(vtype).alias("fall_to_value"))
-    return out if n >= 3 else out.limit(0)
 
 
 def approx_quantile_profile(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:

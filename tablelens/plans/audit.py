@@ -128,7 +128,7 @@ def analyse_cleaned(cleaned: DataFrame, domain_name: str, roles: list[Row], *, f
     choice = choose_columns(roles, dom)
     rows = rows if rows is not None else cleaned.count()
     if stats is None and numerical:
-        stats = shared_statistics(cleaned, numerical)
+        stats = shared_statistics(cleaned, numerical, rows)
 
     items = N.anomaly_items(cleaned, numerical, stats=stats).select(*ITEM_COLUMNS).collect() \
         if numerical and rows > 1 else []
@@ -164,10 +164,10 @@ def analyse_cleaned(cleaned: DataFrame, domain_name: str, roles: list[Row], *, f
     return choice, items, issues, frames
 
 
-def shared_statistics(df: DataFrame, columns: list[str]) -> DataFrame:
+def shared_statistics(df: DataFrame, columns: list[str], rows: int | None = None) -> DataFrame:
     """Moments and exact quartiles per numeric column, computed once and
     kept as a small frame (one row per column) for every later step."""
-    frame = P.numeric_statistics(df, columns)
+    frame = P.numeric_statistics(df, columns, max_group_size=rows)
     return df.sparkSession.createDataFrame(frame.collect(), frame.schema)
 
 
@@ -208,7 +208,7 @@ def audit_table(df: DataFrame, table_name: str, domain: str, *, forest: bool = F
         nums = [c for c in c_cols if cls.get(c) == "numerical"]
         checked = C.outlier_fence_columns(cleaned)
         stat_cols = nums + [c for c in checked if c not in nums]
-        stats = shared_statistics(cleaned, stat_cols) if stat_cols else None
+        stats = shared_statistics(cleaned, stat_cols, result.rows_after) if stat_cols else None
         lap("statistics")
         choice, items, issues, frames = analyse_cleaned(cleaned, domain, roles, forest=forest, counts=counts,
                                                         stats=stats, rows=result.rows_after)
