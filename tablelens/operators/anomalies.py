@@ -120,9 +120,14 @@ def fences_from(stats: DataFrame, factor: float = config.IQR_FACTOR) -> DataFram
 
 
 def _cap(hits: DataFrame, limit: int | None) -> DataFrame:
+    """Keep the first ``limit`` hits per column in row order, numbered by
+    ``hit_order``; the per-column ``row_number <= limit`` plans as a group
+    limit, so no task holds more than ``limit`` hits of a column. Without a
+    limit every hit is kept and ``hit_order`` is left empty."""
+    if limit is None:
+        return hits.withColumn("hit_order", F.lit(None).cast("int"))
     w = Window.partitionBy("column_name").orderBy("source_row")
-    ranked = hits.withColumn("hit_order", F.row_number().over(w).cast("int"))
-    return ranked if limit is None else ranked.where(F.col("hit_order") <= limit)
+    return hits.withColumn("hit_order", F.row_number().over(w).cast("int")).where(F.col("hit_order") <= limit)
 
 
 def zscore_statistics(df: DataFrame, columns: Sequence[str], moments: DataFrame | None = None) -> DataFrame:
@@ -174,10 +179,13 @@ def anomaly_summary(df: DataFrame, columns: Sequence[str], *, limit: int = confi
     """Hits per method and column, with per-method and overall totals:
     ``capped_count`` counts the first ``limit`` per column in row order,
     ``total_count`` every hit."""
-    items = anomaly_items(df, columns, iqr_limit=None, z_limit=None)
-    return (items.rollup("method", "column_name")
-            .agg(F.count_if(F.col("hit_order") <= limit).alias("capped_count"),
-                 F.count(F.lit(1)).alias("total_count"))
+    every = anomaly_items(df, columns, iqr_limit=None, z_limit=None).select("method", "column_name")
+    capped = anomaly_items(df, columns, iqr_limit=limit, z_limit=limit).select("method", "column_name")
+    tagged = (every.select("method", "column_name", F.lit(0).alias("capped"), F.lit(1).alias("total"))
+              .unionByName(capped.select("method", "column_name", F.lit(1).alias("capped"), F.lit(0).alias("total"))))
+    return (tagged.rollup("method", "column_name")
+            .agg(F.sum("capped").cast("bigint").alias("capped_count"),
+                 F.sum("total").cast("bigint").alias("total_count"))
             .orderBy(F.col("method").asc_nulls_last(), F.col("column_name").asc_nulls_last()))
 
 

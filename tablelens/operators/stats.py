@@ -46,7 +46,10 @@ def category_counts(df: DataFrame, columns: Sequence[str], counts: DataFrame | N
                           for c in columns])
         counts = (df.select(F.inline(cells)).groupBy("column_name", "value")
                   .agg(F.count(F.lit(1)).alias("count")))
-    return counts.withColumn("rows", F.sum("count").over(Window.partitionBy("column_name")))
+    # Row totals per column come from an aggregate (one row per column), not
+    # a window over each column's values, which could hold a whole column.
+    totals = counts.groupBy("column_name").agg(F.sum("count").alias("rows"))
+    return counts.join(F.broadcast(totals), "column_name")
 
 
 def _rank_window() -> Window:

@@ -3,11 +3,11 @@ unparsable amounts, missing regions and rows that repeat an earlier row.
 
 Each micro-batch appends its partial counts to a monitoring table. Repeats
 are found against a table of row fingerprints (SHA-256 of the whole row)
-kept on disk and partitioned by load day, so the check reads only the days
-a batch touches and no state grows in memory. Copies of a row share its
-load time, so a late copy still lands in the same day partition. Batch
-writes overwrite their own batch partition, so a replay after a stop
-counts nothing twice.
+kept on disk, one sorted file set per batch, so the check reads only the
+load days a batch touches (Parquet min/max statistics skip the rest) and no
+state grows in memory. Copies of a row share its load time, so a late copy
+still falls on the same day. Batch writes overwrite their own batch
+partition, so a replay after a stop counts nothing twice.
 """
 
 from __future__ import annotations
@@ -42,9 +42,10 @@ def monitor_batch(batch: DataFrame, batch_id: int, out: str) -> None:
         (amount.isNull() | ~amount.rlike(PLAIN_AMOUNT_PATTERN)).alias("bad_amount"),
         standardize(F.col("region")).isNull().alias("missing_region"))
     days = rows.select("load_day").distinct()
-    earlier = (_seen(spark, f"{out}/fingerprints").where(F.col("batch_id") < batch_id)
-               .join(F.broadcast(days), "load_day", "left_semi").select("load_day", "fp").distinct()
-               .withColumn("_old", F.lit(True)))
+    day_list = [r.load_day for r in days.collect()]
+    earlier = (_seen(spark, f"{out}/fingerprints")
+               .where((F.col("batch_id") < batch_id) & F.col("load_day").isin(day_list))
+               .select("load_day", "fp").distinct().withColumn("_old", F.lit(True)))
     per_fp = rows.groupBy("load_day", "fp").agg(F.count(F.lit(1)).alias("c"))
     flagged = per_fp.join(earlier, ["load_day", "fp"], "left")
     repeats = flagged.groupBy("load_day").agg(F.sum(
@@ -53,7 +54,8 @@ def monitor_batch(batch: DataFrame, batch_id: int, out: str) -> None:
         F.count(F.lit(1)).alias("rows"), F.count_if("bad_amount").alias("bad_amount"),
         F.count_if("missing_region").alias("missing_region"))
     write_batch(counts.join(repeats, "load_day"), f"{out}/daily_counts", batch_id)
-    write_batch(per_fp.select("load_day", "fp"), f"{out}/fingerprints", batch_id, ("load_day",))
+    write_batch(per_fp.select("load_day", "fp").sortWithinPartitions("load_day", "fp"),
+                f"{out}/fingerprints", batch_id)
 
 
 def sales_load_quality(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
