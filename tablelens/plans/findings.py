@@ -125,12 +125,17 @@ def employee_quality_score(spark: SparkSession, root: str) -> DataFrame:
 
 def business_scorecards(spark: SparkSession, root: str) -> DataFrame:
     """One scorecard row per audited business table."""
+    from concurrent.futures import ThreadPoolExecutor
+
     from tablelens.plans.audit import SCORECARD_SCHEMA, scorecard_row
 
-    rows = []
-    for name in BUSINESS_TABLES:
-        audit = audit_table(raw(spark, root, name), name, DOMAIN_OF[name], record=False)
-        rows.append(scorecard_row(audit))
+    def one(name: str) -> tuple:
+        return scorecard_row(audit_table(raw(spark, root, name), name, DOMAIN_OF[name], record=False))
+
+    # The audits are independent, so their jobs are submitted side by side
+    # and share the cluster's cores.
+    with ThreadPoolExecutor(max_workers=len(BUSINESS_TABLES)) as pool:
+        rows = list(pool.map(one, BUSINESS_TABLES))
     return spark.createDataFrame(rows, SCORECARD_SCHEMA)
 
 
