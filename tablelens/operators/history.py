@@ -140,7 +140,9 @@ def run_documents(runs: DataFrame, findings: DataFrame, summaries: DataFrame) ->
     head = F.to_json(F.struct(
         "run_id", "run_code", "username", "file_name", "file_type", "sheet_name", "domain", "row_count",
         "column_count", "data_quality_score", "status",
-        F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("created_at")),
+        F.when(F.date_format("created_at", "SSSSSS") == "000000",
+               F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss"))
+        .otherwise(F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")).alias("created_at")),
         {"ignoreNullFields": "false"})
     valid = F.from_json(F.col("metadata_json"), "map<string,string>").isNotNull() & \
         F.trim(F.col("metadata_json")).startswith("{")

@@ -14,6 +14,7 @@ from tablelens.plans.common import (
     EMPLOYEES,
     EMPLOYEES_COLUMNS,
     LEDGER,
+    LEDGER_COLUMNS,
     SALES,
     SALES_COLUMNS,
     cleaned,
@@ -149,4 +150,7 @@ EMPLOYEE_MODE_FILLS_SQL = f"WITH d AS ({_STAFF_DEDUPED})\n" + "\nUNION ALL\n".jo
     f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS missing_count, "
     f"coalesce((SELECT {c} FROM d WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} ASC LIMIT 1), "
     f"'Unknown') AS fill_value, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS filled_count FROM d"
-    for c, t in EMPLOYEES_COLUMNS if t == "s")
\ No newline at end of file
+    for c, t in EMPLOYEES_COLUMNS if t == "s")
+LEDGER_DEDUPLICATED_SQL = "SELECT CAST(min(source_row) AS BIGINT) AS source_row, " + ", ".join(
+    c for c, _ in LEDGER_COLUMNS) + " FROM (SELECT row_number() OVER () - 1 AS source_row, * FROM ledger_entries) " \
+    "GROUP BY " + ", ".join(c for c, _ in LEDGER_COLUMNS)

@@ -123,3 +123,12 @@ SELECT r.run_id, r.run_code, r.status,
        (SELECT count(*) FROM run_summaries s WHERE s.run_id = r.run_id) > 0 AS complete
 FROM audit_runs r
 """
+
+EARLIEST_RUN_DETAIL_SQL = """
+WITH ref AS (SELECT run_code AS ref FROM audit_runs ORDER BY created_at, run_id LIMIT 1),
+m AS (SELECT * FROM audit_runs WHERE run_id = (SELECT ref FROM ref) OR run_code = (SELECT ref FROM ref))
+SELECT m.run_id, m.run_code, m.username, m.file_name, m.domain, m.status, m.data_quality_score, m.metadata_json,
+       m.created_at, f.rank, f.finding_id, f.finding_type, f.title, f.severity, f.confidence, f.category,
+       f.description
+FROM m LEFT JOIN run_findings f ON f.run_id = m.run_id
+"""

@@ -134,3 +134,8 @@ BUSINESS_TABLES_PROFILE_SQL = "\nUNION ALL\n".join(
                        ("employees", EMPLOYEES_COLUMNS), ("ledger_entries", LEDGER_COLUMNS),
                        ("accounts", ACCOUNTS_COLUMNS))
     for c, t in cols)
+
+ADMISSIONS_PREVIEW_SQL = """
+SELECT * FROM (SELECT CAST(row_number() OVER () - 1 AS BIGINT) AS source_row, * FROM admissions)
+WHERE source_row < 25
+"""

@@ -240,10 +240,11 @@ FROM (SELECT {num(a, ta == "d")} AS x, {num(b, tb == "d")} AS y FROM admissions)
     for a, ta in _CLINICAL for b, tb in _CLINICAL)
 
 LEDGER_AMOUNT_TREND_SQL = """
-WITH t AS (SELECT posted_at, amount FROM ledger_entries
-           WHERE posted_at IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)),
-f AS (SELECT posted_at, amount FROM t ORDER BY posted_at ASC LIMIT 1),
-l AS (SELECT posted_at, amount FROM t ORDER BY posted_at DESC LIMIT 1),
+WITH p AS (SELECT row_number() OVER () - 1 AS r, posted_at, amount FROM ledger_entries),
+t AS (SELECT r, posted_at, amount FROM p
+      WHERE posted_at IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)),
+f AS (SELECT posted_at, amount FROM t ORDER BY posted_at ASC, r ASC LIMIT 1),
+l AS (SELECT posted_at, amount FROM t ORDER BY posted_at DESC, r DESC LIMIT 1),
 r AS (SELECT (SELECT count(*) FROM t) AS points, f.posted_at AS first_time, f.amount AS first_value,
              l.posted_at AS last_time, l.amount AS last_value,
              CASE WHEN f.amount = 0 THEN 0.0 ELSE round(100.0 * (l.amount - f.amount) / f.amount, 2) END
@@ -290,3 +291,70 @@ SELECT d.load_day, CAST(rows AS BIGINT) AS rows, CAST(bad_amount AS BIGINT) AS b
        CAST(missing_region AS BIGINT) AS missing_region, CAST(rows - distinct_rows AS BIGINT) AS repeats
 FROM d JOIN u USING (load_day)
 """
+
+LEDGER_AMOUNT_IQR_OUTLIERS_SQL = """
+WITH t AS (SELECT row_number() OVER () - 1 AS source_row, entry_id,
+                  CASE WHEN isnan(amount) THEN NULL ELSE amount END AS v FROM ledger_entries),
+s AS (SELECT count(v) AS n, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS med,
+             quantile_cont(v, 0.75) AS q75 FROM t),
+f AS (SELECT *, q75 - q25 AS iqr, q25 - 1.5 * (q75 - q25) AS lo, q75 + 1.5 * (q75 - q25) AS hi
+      FROM s WHERE n >= 3 AND q75 - q25 > 0)
+SELECT CAST(source_row AS BIGINT) AS source_row, entry_id, v AS value, round(abs(v - med) / iqr, 2) AS score,
+       CASE WHEN round(abs(v - med) / iqr, 2) >= 2 THEN 'Statistical Anomaly' ELSE 'Unusual Observation' END
+         AS anomaly_type,
+       round(q25, 4) AS q25, round(q75, 4) AS q75, round(lo, 4) AS lower, round(hi, 4) AS upper,
+       round(med, 4) AS median,
+       CASE WHEN med = 0 THEN 0.0 ELSE round(100.0 * abs(v - med) / med, 1) END AS deviation_pct
+FROM t CROSS JOIN f WHERE v < lo OR v > hi
+"""
+
+_SALES_CELLS = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, source_row, {num(c, t == 'd')} AS v FROM t"
+    for c, t in SALES_COLUMNS if c in SALES_MEASURES)
+
+SALES_IQR_OUTLIERS_CAPPED_SQL = f"""
+WITH t AS (SELECT row_number() OVER () - 1 AS source_row, * FROM sales_txn),
+cells AS ({_SALES_CELLS}),
+s AS (SELECT column_name, count(v) AS n, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS med,
+             quantile_cont(v, 0.75) AS q75 FROM cells GROUP BY column_name),
+f AS (SELECT *, q75 - q25 AS iqr FROM s WHERE n >= 3 AND q75 - q25 > 0),
+hits AS (SELECT c.column_name, c.source_row, c.v, round(abs(c.v - f.med) / f.iqr, 2) AS score,
+                row_number() OVER (PARTITION BY c.column_name ORDER BY c.source_row) AS hit_order
+         FROM cells c JOIN f USING (column_name)
+         WHERE c.v < f.q25 - 1.5 * f.iqr OR c.v > f.q75 + 1.5 * f.iqr)
+SELECT column_name, CAST(hit_order AS INTEGER) AS hit_order, CAST(source_row AS BIGINT) AS source_row, v AS value,
+       score, CASE WHEN score >= 2 THEN 'Statistical Anomaly' ELSE 'Unusual Observation' END AS anomaly_type
+FROM hits WHERE hit_order <= 10
+"""
+
+_CLINICAL_CELLS = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, source_row, admission_id, {num(c, t == 'd')} AS v FROM t"
+    for c, t in ADMISSIONS_COLUMNS if c in CLINICAL_MEASURES)
+
+ADMISSIONS_ZSCORE_OUTLIERS_SQL = f"""
+WITH t AS (SELECT row_number() OVER () - 1 AS source_row, * FROM admissions),
+cells AS ({_CLINICAL_CELLS}),
+s AS (SELECT column_name, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS sd FROM cells GROUP BY column_name),
+z AS (SELECT c.*, (c.v - s.mean) / s.sd AS z, s.mean, s.sd FROM cells c JOIN s USING (column_name)
+      WHERE s.n >= 3 AND s.sd > 0)
+SELECT column_name, CAST(source_row AS BIGINT) AS source_row, admission_id, v AS value, round(z, 2) AS z,
+       round(abs(z), 2) AS score, round(mean, 4) AS mean, round(sd, 4) AS std,
+       'Statistical Anomaly' AS anomaly_type
+FROM z WHERE abs(z) > 3
+"""
+
+SALARY_STEP_CHANGES_SQL = """
+WITH t AS (SELECT row_number() OVER () - 1 AS r, join_date, salary FROM employees),
+e AS (SELECT * FROM t WHERE join_date IS NOT NULL AND salary IS NOT NULL),
+p AS (SELECT join_date, salary, r, lag(join_date) OVER w AS pt, lag(salary) OVER w AS pv, lag(r) OVER w AS pr
+      FROM e WINDOW w AS (ORDER BY join_date, r)),
+c AS (SELECT *, round(100.0 * (salary - pv) / pv, 2) AS chg FROM p WHERE pv IS NOT NULL AND pv <> 0),
+rise AS (SELECT * FROM c WHERE chg > 0 ORDER BY chg DESC, pt, pr LIMIT 1),
+fall AS (SELECT * FROM c WHERE chg < 0 ORDER BY chg ASC, pt, pr LIMIT 1)
+SELECT coalesce((SELECT chg FROM rise), 0.0) AS rise_pct, (SELECT pt FROM rise) AS rise_from_time,
+       (SELECT join_date FROM rise) AS rise_to_time, (SELECT pv FROM rise) AS rise_from_value,
+       (SELECT salary FROM rise) AS rise_to_value, coalesce((SELECT chg FROM fall), 0.0) AS fall_pct,
+       (SELECT pt FROM fall) AS fall_from_time, (SELECT join_date FROM fall) AS fall_to_time,
+       (SELECT pv FROM fall) AS fall_from_value, (SELECT salary FROM fall) AS fall_to_value
+WHERE (SELECT count(*) FROM e) >= 3
+"""

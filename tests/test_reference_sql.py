@@ -39,6 +39,13 @@ CASES = [
     (history.user_run_activity, history.USER_RUN_ACTIVITY_SQL),
     (history.recent_runs, history.RECENT_RUNS_SQL),
     (history.streamed_history, history.STREAMED_HISTORY_SQL),
+    (history.run_detail, history.EARLIEST_RUN_DETAIL_SQL),
+    (statistics.ledger_amount_iqr_outliers, statistics.LEDGER_AMOUNT_IQR_OUTLIERS_SQL),
+    (statistics.sales_iqr_outliers_capped, statistics.SALES_IQR_OUTLIERS_CAPPED_SQL),
+    (statistics.admissions_zscore_outliers, statistics.ADMISSIONS_ZSCORE_OUTLIERS_SQL),
+    (statistics.salary_step_changes, statistics.SALARY_STEP_CHANGES_SQL),
+    (profiling.admissions_preview, profiling.ADMISSIONS_PREVIEW_SQL),
+    (cleaning.ledger_deduplicated, cleaning.LEDGER_DEDUPLICATED_SQL),
 ]
 
 # Findings whose SQL leaves out the free wording (title, description).
