@@ -130,10 +130,12 @@ def cardinality_profile(df: DataFrame, columns: Sequence[str] | None = None) ->
 
 
 def approx_cardinality_profile(df: DataFrame, columns: Sequence[str] | None = None,
-                               lg_k: int = 14) -> DataFrame:
+                               lg_k: int = 14, exact_below: int = 200) -> DataFrame:
     """Distinct values per column from HyperLogLog sketches: one scan, a few
-    kilobytes of state per column, no shuffle of values. Small cardinalities
-    are kept as exact coupon lists by the sketch."""
+    kilobytes of state per column, no shuffle of values. Columns whose
+    estimate is under ``exact_below`` are then counted exactly in a second,
+    cheap pass (they have few values), so small cardinalities and the
+    low/medium/high bands are exact."""
     columns = list(columns) if columns is not None else data_columns(df)
     dtypes = {f.name: f.dataType for f in df.schema.fields}
 
@@ -143,14 +145,16 @@ def approx_cardinality_profile(df: DataFrame, columns: Sequence[str] | None = No
             return q(c)
         return as_text(c, dt)
 
-    wide = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(c), lg_k)).alias(f"_d{i}")
-                    for i, c in enumerate(columns)])
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                               F.col(f"_d{i}").cast("bigint").alias("distinct_estimate"))
-                      for i, c in enumerate(columns)])
-    return wide.select(F.inline(cells)).select(
-        "column_name", "distinct_estimate",
-        cardinality_band(F.col("distinct_estimate")).alias("cardinality"))
+    row = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(c), lg_k)).alias(f"_d{i}")
+                   for i, c in enumerate(columns)]).first()
+    estimates = {c: int(row[f"_d{i}"] or 0) for i, c in enumerate(columns)}
+    small = [c for c in columns if estimates[c] < exact_below]
+    if small:
+        estimates.update({r.column_name: r.distinct_count for r in distinct_counts(df, small).collect()})
+    frame = df.sparkSession.createDataFrame([(c, estimates[c]) for c in columns],
+                                            "column_name string, distinct_estimate bigint")
+    return frame.select("column_name", "distinct_estimate",
+                        cardinality_band(F.col("distinct_estimate")).alias("cardinality"))
 
 
 def sample_values(df: DataFrame, columns: Sequence[str] | None = None, k: int = 5) -> DataFrame:

@@ -71,3 +71,35 @@ def test_preview_rows_keeps_table_order(spark):
     df = frame(spark, [(i,) for i in range(40)], "v bigint")
     got = [r.source_row for r in P.preview_rows(df, 25).collect()]
     assert got == list(range(25))
+
+
+def test_quick_cardinality_is_close_and_exact_when_small(spark, sf001):
+    from tablelens.sources import read_table
+
+    df = read_table(spark, sf001, "ledger_entries")
+    approx = {r.column_name: r.distinct_estimate for r in P.approx_cardinality_profile(df).collect()}
+    exact = {r.column_name: r.distinct_count for r in P.distinct_counts(df).collect()}
+    for c, e in exact.items():
+        if e <= 100:
+            assert approx[c] == e, c
+        assert abs(approx[c] - e) <= 0.05 * e, c
+
+
+def test_quick_quartiles_are_within_one_percent_of_rank(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tablelens.operators.stats import approx_quantile_profile
+    from tablelens.sources import read_table
+
+    cols = ["units_sold", "unit_price", "discount_pct", "customer_rating"]
+    df = read_table(spark, sf001, "sales_txn")
+    for r in approx_quantile_profile(df, cols).collect():
+        v = F.when(F.isnan(F.col(r.column_name).cast("double")), None).otherwise(F.col(r.column_name).cast("double"))
+        vals = sorted(x[0] for x in df.select(v.alias("v")).where("v is not null").collect())
+        n = len(vals)
+        assert r["count"] == n
+        for p, got in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            positions = [i + 1 for i, x in enumerate(vals) if x == got]
+            assert positions, (r.column_name, p)
+            slack = max(1, 0.01 * n)
+            assert any(abs(pos - p * n) <= slack for pos in positions), (r.column_name, p, got)
