@@ -126,10 +126,11 @@ def group_extremes(df: DataFrame, group: str, metric: str) -> DataFrame:
         round_half_up(F.col("overall_mean"), 2).alias("overall_mean"))
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def correlation_matrix(df: DataFrame, columns: Sequence[str], pairs_per_pass: int = 64) -> DataFrame:
     """Pearson r for every ordered pair (diagonal included) over rows where
     both values are present, 4 places; null for fewer than 2 rows or a
-    constant column. One aggregate computes every upper-triangle pair."""
+    constant column. Each aggregate covers up to ``pairs_per_pass`` pairs
+    of the upper triangle, so wide tables do not make one huge expression."""
     columns = list(columns)
     dtypes = dict(df.dtypes)
 
@@ -137,26 +138,33 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         x = q(c).cast("double")
         return F.when(F.isnan(x), None).otherwise(x) if dtypes[c] in ("double", "float") else x
 
-    aggs = []
     pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    for i, j in pairs:
-        a, b = v(columns[i]), v(columns[j])
-        both = a.isNotNull() & b.isNotNull()
-        aa, bb = F.when(both, a), F.when(both, b)
-        aggs += [F.count(F.when(both, F.lit(1))).alias(f"n_{i}_{j}"),
-                 F.regr_sxy(bb, aa).alias(f"sxy_{i}_{j}"), F.regr_sxx(bb, aa).alias(f"sxx_{i}_{j}"),
-                 F.regr_syy(bb, aa).alias(f"syy_{i}_{j}")]
-    wide = df.agg(*aggs)
-    cells = []
-    for i, j in pairs:
-        den = F.sqrt(F.col(f"sxx_{i}_{j}") * F.col(f"syy_{i}_{j}"))
-        r = F.when((F.col(f"n_{i}_{j}") >= 2) & (den > 0),
-                   round_half_up(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"sxy_{i}_{j}") / den)), 4))
-        for a, b in {(i, j), (j, i)}:
-            cells.append(F.struct(F.lit(columns[a]).alias("col_a"), F.lit(columns[b]).alias("col_b"),
-                                  F.lit(a * len(columns) + b).alias("_pos"),
-                                  F.col(f"n_{i}_{j}").alias("n_pairs"), r.alias("r")))
-    return wide.select(F.inline(F.array(*cells))).orderBy("_pos").drop("_pos")
+    parts = []
+    for start in range(0, len(pairs), pairs_per_pass):
+        batch = pairs[start:start + pairs_per_pass]
+        aggs = []
+        for i, j in batch:
+            a, b = v(columns[i]), v(columns[j])
+            both = a.isNotNull() & b.isNotNull()
+            aa, bb = F.when(both, a), F.when(both, b)
+            aggs += [F.count(F.when(both, F.lit(1))).alias(f"n_{i}_{j}"),
+                     F.regr_sxy(bb, aa).alias(f"sxy_{i}_{j}"), F.regr_sxx(bb, aa).alias(f"sxx_{i}_{j}"),
+                     F.regr_syy(bb, aa).alias(f"syy_{i}_{j}")]
+        wide = df.agg(*aggs)
+        cells = []
+        for i, j in batch:
+            den = F.sqrt(F.col(f"sxx_{i}_{j}") * F.col(f"syy_{i}_{j}"))
+            r = F.when((F.col(f"n_{i}_{j}") >= 2) & (den > 0),
+                       round_half_up(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"sxy_{i}_{j}") / den)), 4))
+            for a, b in {(i, j), (j, i)}:
+                cells.append(F.struct(F.lit(columns[a]).alias("col_a"), F.lit(columns[b]).alias("col_b"),
+                                      F.lit(a * len(columns) + b).alias("_pos"),
+                                      F.col(f"n_{i}_{j}").alias("n_pairs"), r.alias("r")))
+        parts.append(wide.select(F.inline(F.array(*cells))))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.orderBy("_pos").drop("_pos")
 
 
 def trend_summary(df: DataFrame, time: str, metric: str) -> DataFrame:

@@ -3,6 +3,7 @@ columns of comma-separated files, and the per-upload audit."""
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -109,7 +110,9 @@ def audit_uploads(spark: SparkSession, root: str, history_root: str | None = Non
     its missing-value findings. Files already recorded in the history are
     not audited again, so a stopped job resumes where it left off."""
     base = warehouse_dir(spark)
-    hist = (history_root or f"{base}/upload_history").rstrip("/")
+    # One history per source folder, so resuming never mixes two sources.
+    source_key = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    hist = (history_root or f"{base}/upload_history/{source_key}").rstrip("/")
     up = _uploads(spark, root)
     done = _processed(spark, hist)
     todo = up.join(done.select("file_id"), "file_id", "left_anti")

@@ -10,20 +10,23 @@ WAREHOUSE_CONF = "spark.tablelens.warehouse"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+_LOCAL_FALLBACK: dict[str, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     The setting is read from the session. Only when it is unset (a local test
-    session) a fresh folder under the system temporary directory is taken
-    and registered, so lineage cuts still work there.
+    session) a fresh folder under the system temporary directory is taken,
+    once per process, so lineage cuts still work there.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
         import tempfile
 
-        current = tempfile.mkdtemp(prefix="tablelens-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, current)
-    spark.sparkContext.setCheckpointDir(current)
+        current = _LOCAL_FALLBACK.setdefault("dir", tempfile.mkdtemp(prefix="tablelens-ckpt-"))
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import SALES_SAMPLE, SALES_SCHEMA, frame
 from tablelens.operators import anomalies as N
@@ -98,4 +97,3 @@ def test_anomaly_summary_caps_and_totals(spark):
            for r in N.anomaly_summary(df, ["x"], limit=2).collect()}
     assert got[("iqr", "x")] == (2, 3)
     assert got[(None, None)][1] == got[("iqr", None)][1] + got[("zscore", None)][1]
-    assert F is not None

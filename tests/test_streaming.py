@@ -7,7 +7,6 @@ import glob
 import os
 import shutil
 
-from pyspark.sql import functions as F
 
 from tablelens.streaming.sales_monitor import sales_load_quality
 
@@ -37,4 +36,3 @@ def test_sales_monitor_counts_repeats_across_batches_once(spark, tmp_path):
     assert r2 == {dt.date(2024, 1, 1): (5, 2), dt.date(2024, 1, 2): (1, 0)}
     r3 = {r.load_day: (r.rows, r.repeats) for r in sales_load_quality(spark, folder, out).collect()}
     assert r3 == r2
-    assert F is not None
