@@ -129,8 +129,12 @@ def group_extremes(df: DataFrame, group: str, metric: str) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: Sequence[str], pairs_per_pass: int = 64) -> DataFrame:
     """Pearson r for every ordered pair (diagonal included) over rows where
     both values are present, 4 places; null for fewer than 2 rows or a
-    constant column. Each aggregate covers up to ``pairs_per_pass`` pairs
-    of the upper triangle, so wide tables do not make one huge expression."""
+    constant column.
+
+    A first aggregate finds each column's mean; the second sums products of
+    mean-centred values per pair (plain sums, which codegen well and keep
+    precision). Each aggregate covers up to ``pairs_per_pass`` pairs, so
+    wide tables do not make one huge expression."""
     columns = list(columns)
     dtypes = dict(df.dtypes)
 
@@ -138,24 +142,31 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], pairs_per_pass: in
         x = q(c).cast("double")
         return F.when(F.isnan(x), None).otherwise(x) if dtypes[c] in ("double", "float") else x
 
+    means_row = df.agg(*[F.avg(v(c)).alias(f"m{i}") for i, c in enumerate(columns)]).first()
+    means = [means_row[f"m{i}"] or 0.0 for i in range(len(columns))]
+    centred = [v(c) - F.lit(means[i]) for i, c in enumerate(columns)]
     pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
     parts = []
     for start in range(0, len(pairs), pairs_per_pass):
         batch = pairs[start:start + pairs_per_pass]
         aggs = []
         for i, j in batch:
-            a, b = v(columns[i]), v(columns[j])
-            both = a.isNotNull() & b.isNotNull()
-            aa, bb = F.when(both, a), F.when(both, b)
-            aggs += [F.count(F.when(both, F.lit(1))).alias(f"n_{i}_{j}"),
-                     F.regr_sxy(bb, aa).alias(f"sxy_{i}_{j}"), F.regr_sxx(bb, aa).alias(f"sxx_{i}_{j}"),
-                     F.regr_syy(bb, aa).alias(f"syy_{i}_{j}")]
+            both = centred[i].isNotNull() & centred[j].isNotNull()
+            x, y = F.when(both, centred[i]), F.when(both, centred[j])
+            aggs += [F.count(x).alias(f"n_{i}_{j}"), F.sum(x).alias(f"sx_{i}_{j}"), F.sum(y).alias(f"sy_{i}_{j}"),
+                     F.sum(x * x).alias(f"sxx_{i}_{j}"), F.sum(y * y).alias(f"syy_{i}_{j}"),
+                     F.sum(x * y).alias(f"sxy_{i}_{j}")]
         wide = df.agg(*aggs)
         cells = []
         for i, j in batch:
-            den = F.sqrt(F.col(f"sxx_{i}_{j}") * F.col(f"syy_{i}_{j}"))
-            r = F.when((F.col(f"n_{i}_{j}") >= 2) & (den > 0),
-                       round_half_up(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"sxy_{i}_{j}") / den)), 4))
+            n = F.col(f"n_{i}_{j}").cast("double")
+            sx, sy = F.col(f"sx_{i}_{j}"), F.col(f"sy_{i}_{j}")
+            cxx = F.col(f"sxx_{i}_{j}") - sx * sx / n
+            cyy = F.col(f"syy_{i}_{j}") - sy * sy / n
+            cxy = F.col(f"sxy_{i}_{j}") - sx * sy / n
+            den = F.sqrt(cxx * cyy)
+            r = F.when((n >= 2) & (cxx > 0) & (cyy > 0) & (den > 0),
+                       round_half_up(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cxy / den)), 4))
             for a, b in {(i, j), (j, i)}:
                 cells.append(F.struct(F.lit(columns[a]).alias("col_a"), F.lit(columns[b]).alias("col_b"),
                                       F.lit(a * len(columns) + b).alias("_pos"),

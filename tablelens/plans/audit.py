@@ -164,6 +164,20 @@ def analyse_cleaned(cleaned: DataFrame, domain_name: str, roles: list[Row], *, f
     return choice, items, issues, frames
 
 
+def collect_side_by_side(frames: list[DataFrame]) -> list[DataFrame]:
+    """Run independent small result frames as concurrent Spark jobs and
+    return each as a local frame of its rows (same schema). Each frame is a
+    handful of rows: one per finding, issue or column."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not frames:
+        return []
+    spark = frames[0].sparkSession
+    with ThreadPoolExecutor(max_workers=min(8, len(frames))) as pool:
+        rows = list(pool.map(lambda f: f.collect(), frames))
+    return [spark.createDataFrame(r, f.schema) for r, f in zip(rows, frames)]
+
+
 def shared_statistics(df: DataFrame, columns: list[str], rows: int | None = None) -> DataFrame:
     """Moments and exact quartiles per numeric column, computed once and
     kept as a small frame (one row per column) for every later step."""
@@ -213,7 +227,7 @@ def audit_table(df: DataFrame, table_name: str, domain: str, *, forest: bool = F
         choice, items, issues, frames = analyse_cleaned(cleaned, domain, roles, forest=forest, counts=counts,
                                                         stats=stats, rows=result.rows_after)
         lap("anomalies_and_issues")
-        findings = FND.rank_findings(frames, domain).collect()
+        findings = FND.rank_findings(collect_side_by_side(frames), domain).collect()
         lap("findings")
         missing_after = int(sum(cleaned.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(f"m{i}")
                                               for i, c in enumerate(c_cols)]).first()))
