@@ -49,6 +49,7 @@ def test_pie_shares_cover_the_kept_slices(spark):
 
 @pytest.fixture()
 def history(spark):
+    # made-up runs, findings and summaries for the test
     t = dt.datetime(2024, 1, 1)
     runs = spark.createDataFrame(
         [("r1", "AAAAAA", "u1", "f.csv", "csv", None, "Sales & Retail", 10, 3, 90.0, "COMPLETED",

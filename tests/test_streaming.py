@@ -23,6 +23,7 @@ def _write_sales(spark, folder, rows, name):
 def test_sales_monitor_counts_repeats_across_batches_once(spark, tmp_path):
     d = dt.datetime(2024, 1, 1, 8)
     folder = str(tmp_path / "feed")
+    # made-up sales rows for the test
     first = [("T1", "1.50", "North", d), ("T1", "1.50", "North", d), ("T2", "1,234.00", " ", d),
              ("T3", None, "NA", d + dt.timedelta(days=1))]
     _write_sales(spark, folder, first, "sales_txn")

@@ -45,6 +45,7 @@ def _xlsx(sheets: dict[str, list[list[str | float | None]]]) -> bytes:
 
 
 def test_csv_quotes_line_breaks_and_bom():
+    # made-up file bytes for the test
     data = '﻿a,b\r\n"x, y","he said ""hi"""\r\n"multi\nline",2\r\n'.encode("utf-8")
     t = FB.parse_csv(data)
     assert (t.status, t.encoding, t.header) == ("ok", "utf-8", ["a", "b"])
@@ -74,6 +75,7 @@ def test_duplicate_headers_get_suffixes():
 
 
 def test_manifest_cells_and_encodings(spark):
+    # made-up uploads for the test
     book = _xlsx({"S": [["k", "v"], ["a", 1], [None, None], ["NA", 3]]})
     rows = [(1, "one.csv", None, b"p,q\n1,NA\n1,NA\n"), (2, "two.xlsx", "S", book), (3, "three.pdf", None, b"%PDF"),
             (4, "four.csv", None, b""), (5, "five.csv", None, "x\n\xe9\n".encode("latin-1"))]
