@@ -27,7 +27,7 @@ from tablelens.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, safe_p
 from tablelens.functions.text import standardize
 from tablelens.operators.profile import is_floating, is_numeric, is_temporal, q
 from tablelens.operators.quantiles import exact_quantiles, to_long_numeric
-from tablelens.session import cut_lineage
+from tablelens.session import write_and_reread
 from tablelens.sources.tables import ROW, data_columns
 
 
@@ -308,7 +308,7 @@ def clean_table(df: DataFrame, *, handle_missing: bool = True, remove_duplicates
         work = drop_duplicates(work, cols)
         steps.append("drop_duplicates")
     if persist:
-        work = cut_lineage(work)
+        work = write_and_reread(work)
     fills = None
     cleaned = work
     if handle_missing:

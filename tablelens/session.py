@@ -54,6 +54,16 @@ def cut_lineage(df, spark: SparkSession | None = None):
     return df.checkpoint(eager=True)
 
 
+def write_and_reread(df, spark: SparkSession | None = None):
+    """Write a frame as Parquet under the shared checkpoint folder and
+    continue from the written table: a reliable lineage cut (survives lost
+    executors) whose later scans read only the columns they need."""
+    spark = spark or df.sparkSession
+    path = f"{checkpoint_dir(spark)}/tablelens-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def ship_python_code() -> None:
     """Send this package's functions to Python workers by value, so tasks
     that run Python (file decoding, forest fitting) work on executors where
