@@ -24,9 +24,11 @@ from tablelens.operators.quantiles import exact_quantiles, to_long_numeric
 from tablelens.sources.tables import ROW
 
 
-def missing_value_issues(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """An issue per column with missing cells: High above 20% of rows."""
-    prof = missing_profile(df, columns).where(F.col("missing_count") > 0)
+def missing_value_issues(df: DataFrame, columns: Sequence[str] | None = None,
+                         profile: DataFrame | None = None) -> DataFrame:
+    """An issue per column with missing cells: High above 20% of rows.
+    ``profile`` may pass in the table's ``missing_profile``."""
+    prof = (profile if profile is not None else missing_profile(df, columns)).where(F.col("missing_count") > 0)
     return prof.select(
         "column_name", "missing_count", "missing_pct",
         F.when(F.col("missing_pct") > config.MISSING_HIGH_PCT, "High").otherwise("Medium").alias("severity"),
@@ -164,7 +166,10 @@ def anomaly_items(df: DataFrame, columns: Sequence[str], *, iqr_limit: int | Non
                   z_limit: int | None = config.ZSCORE_ITEM_LIMIT, stats: DataFrame | None = None) -> DataFrame:
     """The anomaly report's items: IQR hits, then z-score hits, capped per
     column in row order (``None`` for no cap). ``stats`` may pass in the
-    shared statistics frame of ``numeric_statistics``."""
+    shared statistics frame of ``numeric_statistics``; then both methods
+    come from one pass over the unpivoted cells."""
+    if stats is not None and iqr_limit is not None and z_limit is not None:
+        return _items_one_pass(df, columns, stats, iqr_limit, z_limit)
     iqr = iqr_outliers(df, columns, limit=iqr_limit, stats=stats).select(
         F.lit("iqr").alias("method"), "column_name", "source_row", "value", "score", "anomaly_type",
         "hit_order")
@@ -174,6 +179,41 @@ def anomaly_items(df: DataFrame, columns: Sequence[str], *, iqr_limit: int | Non
     return iqr.unionByName(z).withColumn("severity", severity_of_score(F.col("score")))
 
 
+def _items_one_pass(df: DataFrame, columns: Sequence[str], stats: DataFrame, iqr_limit: int,
+                    z_limit: int) -> DataFrame:
+    cells = _cells(df, columns, [])
+    iqr = F.col("q75") - F.col("q25")
+    facts = stats.select(
+        "column_name", "median", "mean", "std", iqr.alias("iqr"),
+        F.when((F.col("count") >= 3) & (iqr > 0), F.col("q25") - config.IQR_FACTOR * iqr).alias("lower"),
+        F.when((F.col("count") >= 3) & (iqr > 0), F.col("q75") + config.IQR_FACTOR * iqr).alias("upper"),
+        ((F.col("count") >= 3) & (F.col("std") > 0)).alias("z_ok"))
+    joined = cells.join(F.broadcast(facts), "column_name")
+    v = F.col("value")
+    iqr_hit = (v < F.col("lower")) | (v > F.col("upper"))
+    z = (v - F.col("mean")) / F.col("std")
+    z_hit = F.col("z_ok") & (F.abs(z) > config.ZSCORE_THRESHOLD)
+    iqr_score = round_half_up(F.abs(v - F.col("median")) / F.col("iqr"), 2)
+    z_score = round_half_up(F.abs(z), 2)
+    hits = joined.where(F.coalesce(iqr_hit, F.lit(False)) | F.coalesce(z_hit, F.lit(False))).select(
+        "column_name", F.col(ROW).alias("source_row"), "value",
+        F.filter(F.array(
+            F.when(iqr_hit, F.struct(F.lit("iqr").alias("method"), iqr_score.alias("score"),
+                                     F.when(iqr_score >= 2, "Statistical Anomaly")
+                                     .otherwise("Unusual Observation").alias("anomaly_type"))),
+            F.when(z_hit, F.struct(F.lit("zscore").alias("method"), z_score.alias("score"),
+                                   F.lit("Statistical Anomaly").alias("anomaly_type")))),
+            lambda x: x.isNotNull()).alias("_m"))
+    items = hits.select("column_name", "source_row", "value", F.explode("_m").alias("m")).select(
+        F.col("m.method").alias("method"), "column_name", "source_row", "value",
+        F.col("m.score").alias("score"), F.col("m.anomaly_type").alias("anomaly_type"))
+    w = Window.partitionBy("method", "column_name").orderBy("source_row")
+    limit = F.when(F.col("method") == "iqr", F.lit(iqr_limit)).otherwise(F.lit(z_limit))
+    ranked = items.withColumn("hit_order", F.row_number().over(w).cast("int"))
+    return (ranked.where(F.col("hit_order") <= F.lit(max(iqr_limit, z_limit))).where(F.col("hit_order") <= limit)
+            .withColumn("severity", severity_of_score(F.col("score"))))
+
+
 def anomaly_summary(df: DataFrame, columns: Sequence[str], *, limit: int = config.IQR_ITEM_LIMIT
                     ) -> DataFrame:
     """Hits per method and column, with per-method and overall totals:
@@ -198,12 +238,12 @@ def issue_frame_schema() -> T.StructType:
 
 def quality_issues(df_std: DataFrame, numeric: Sequence[str], texts: Sequence[str], *,
                    stats: DataFrame | None = None, counts: DataFrame | None = None,
-                   rows: int | None = None) -> DataFrame:
+                   rows: int | None = None, missing: DataFrame | None = None) -> DataFrame:
     """Missing, constant and all-unique issues of a standardised table, in
     column order, then issue order within a column. ``stats`` and
     ``counts`` may pass in the shared statistics and value counts."""
     order = {"MISSING_VALUES": 1, "CONSTANT_COLUMN": 2, "ALL_UNIQUE_TEXT": 3}
-    miss = missing_value_issues(df_std).select("issue_type", "column_name", "severity", "position",
+    miss = missing_value_issues(df_std, profile=missing).select("issue_type", "column_name", "severity", "position",
                                                F.col("missing_pct").alias("measure"))
     const = constant_column_issues(df_std, numeric, stats, rows).select(
         "issue_type", "column_name", "severity", F.lit(0).alias("position"),

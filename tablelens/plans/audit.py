@@ -114,7 +114,8 @@ def _rows_frame(spark: SparkSession, rows: list[Row], schema: str) -> DataFrame:
 
 def analyse_cleaned(cleaned: DataFrame, domain_name: str, roles: list[Row], *, forest: bool = False,
                     counts: DataFrame | None = None, stats: DataFrame | None = None,
-                    rows: int | None = None) -> tuple[ColumnChoice, list[Row], list[Row], list[DataFrame]]:
+                    rows: int | None = None, missing: list[Row] | None = None
+                    ) -> tuple[ColumnChoice, list[Row], list[Row], list[DataFrame]]:
     """Anomaly items, quality issues and the finding frames of a cleaned
     table whose column roles are known. ``counts`` (value counts) and
     ``stats`` (numeric statistics) are shared inputs when already computed."""
@@ -138,7 +139,10 @@ def analyse_cleaned(cleaned: DataFrame, domain_name: str, roles: list[Row], *, f
         items += forest_items(cleaned, numerical).select(*ITEM_COLUMNS).collect()
     item_df = _rows_frame(spark, items, "method string, column_name string, source_row bigint, value double, "
                                         "score double, anomaly_type string, hit_order int, severity string")
-    issues = N.quality_issues(cleaned, numerical, categorical, stats=stats, counts=counts, rows=rows).collect()
+    missing_df = spark.createDataFrame(missing, "column_name string, position int, missing_count bigint, "
+                                               "missing_pct double") if missing is not None else None
+    issues = N.quality_issues(cleaned, numerical, categorical, stats=stats, counts=counts, rows=rows,
+                              missing=missing_df).collect()
     issue_df = _rows_frame(spark, issues, "issue_type string, column_name string, severity string, "
                                           "measure double, position int")
 
@@ -221,16 +225,17 @@ def audit_table(df: DataFrame, table_name: str, domain: str, *, forest: bool = F
         cls = {r.column_name: r.inferred_class for r in roles}
         nums = [c for c in c_cols if cls.get(c) == "numerical"]
         checked = C.outlier_fence_columns(cleaned)
+        missing_rows = P.missing_profile(cleaned).collect()
         stat_cols = nums + [c for c in checked if c not in nums]
         stats = shared_statistics(cleaned, stat_cols, result.rows_after) if stat_cols else None
         lap("statistics")
         choice, items, issues, frames = analyse_cleaned(cleaned, domain, roles, forest=forest, counts=counts,
-                                                        stats=stats, rows=result.rows_after)
+                                                        stats=stats, rows=result.rows_after,
+                                                        missing=missing_rows)
         lap("anomalies_and_issues")
         findings = FND.rank_findings(collect_side_by_side(frames), domain).collect()
         lap("findings")
-        missing_after = int(sum(cleaned.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(f"m{i}")
-                                              for i, c in enumerate(c_cols)]).first()))
+        missing_after = int(sum(r.missing_count for r in missing_rows))
         cells = result.rows_after * len(c_cols)
         score = quality_score_value(missing_after, cells, result.duplicates_removed, result.rows_before,
                                     len(items))

@@ -97,3 +97,16 @@ def test_anomaly_summary_caps_and_totals(spark):
            for r in N.anomaly_summary(df, ["x"], limit=2).collect()}
     assert got[("iqr", "x")] == (2, 3)
     assert got[(None, None)][1] == got[("iqr", None)][1] + got[("zscore", None)][1]
+
+
+def test_one_pass_items_equal_the_per_method_items(spark, sf001):
+    from tablelens.operators.profile import numeric_statistics
+    from tablelens.sources import read_table
+
+    cols = ["units_sold", "unit_price", "discount_pct", "customer_rating"]
+    df = read_table(spark, sf001, "sales_txn")
+    stats = numeric_statistics(df, cols)
+    fields = ["method", "column_name", "source_row", "value", "score", "anomaly_type", "hit_order", "severity"]
+    two = sorted(tuple(r) for r in N.anomaly_items(df, cols).select(*fields).collect())
+    one = sorted(tuple(r) for r in N.anomaly_items(df, cols, stats=stats).select(*fields).collect())
+    assert one == two and len(one) > 0
