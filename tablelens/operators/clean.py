@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from tablelens import config
 from tablelens.functions.dates import parse_datetime
 from tablelens.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, safe_pct
-from tablelens.functions.text import standardize
+from tablelens.functions.text import null_tokens, trim_unicode
 from tablelens.operators.profile import is_floating, is_numeric, is_temporal, q
 from tablelens.operators.quantiles import exact_quantiles, to_long_numeric
 from tablelens.session import write_and_reread
@@ -42,16 +42,22 @@ def numeric_columns(df: DataFrame) -> list[str]:
 def standardize_text(df: DataFrame, *, nan_as_null: bool = False) -> DataFrame:
     """Trim every text column of Unicode white space and null the missing
     tokens; case is kept and other columns pass through. With
-    ``nan_as_null`` NaN in floating columns becomes null too."""
+    ``nan_as_null`` NaN in floating columns becomes null too.
+
+    Trimming and the token check are two projections, so each value is
+    trimmed once (the optimizer keeps a non-trivial expression that is read
+    twice in its own projection)."""
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name != ROW}
+    trimmed = df.select(*[(trim_unicode(q(c)).alias(c) if c in texts else q(c)) for c in df.columns])
     out = []
     for f in df.schema.fields:
-        if isinstance(f.dataType, T.StringType) and f.name != ROW:
-            out.append(standardize(q(f.name)).alias(f.name))
+        if f.name in texts:
+            out.append(null_tokens(q(f.name)).alias(f.name))
         elif nan_as_null and is_floating(f.dataType):
             out.append(F.when(F.isnan(q(f.name)), F.lit(None)).otherwise(q(f.name)).alias(f.name))
         else:
             out.append(q(f.name))
-    return df.select(*out)
+    return trimmed.select(*out)
 
 
 def conversion_rates(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
