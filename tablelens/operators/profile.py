@@ -253,6 +253,10 @@ def temporal_profile(df: DataFrame, domain: config.Domain | None = None) -> Data
     """Range of every timestamp column, and parse rate and range of every
     text column whose name suggests a time. All rows, one scan."""
     fields = [f for f in df.schema.fields if f.name != ROW]
+    texts = {f.name for f in fields if isinstance(f.dataType, T.StringType) and time_named(f.name, domain)}
+    # Trim in its own projection: the parser reads each value many times.
+    df = df.select(*[(trim_unicode(q(f.name)).alias(f.name) if f.name in texts else q(f.name)) for f in fields])
+    df = df.select("*", *[parse_datetime(q(f.name)).alias(f"__ts{i}") for i, f in enumerate(fields) if f.name in texts])
     aggs, cells = [], []
     for i, f in enumerate(fields):
         if is_temporal(f.dataType):
@@ -262,9 +266,9 @@ def temporal_profile(df: DataFrame, domain: config.Domain | None = None) -> Data
                                   F.col(f"n{i}").alias("non_null"), F.col(f"n{i}").alias("parsed"),
                                   F.lit(100.0).alias("parse_pct"), F.col(f"lo{i}").alias("min_ts"),
                                   F.col(f"hi{i}").alias("max_ts"), F.lit(True).alias("is_temporal")))
-        elif isinstance(f.dataType, T.StringType) and time_named(f.name, domain):
-            text = trim_unicode(q(f.name))
-            ts = parse_datetime(text)
+        elif f.name in texts:
+            text = q(f.name)
+            ts = F.col(f"__ts{i}")
             aggs += [F.count(text).alias(f"n{i}"), F.count(ts).alias(f"p{i}"),
                      F.min(ts).alias(f"lo{i}"), F.max(ts).alias(f"hi{i}")]
             pct = safe_pct(F.col(f"p{i}"), F.col(f"n{i}"))
