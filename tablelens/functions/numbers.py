@@ -56,3 +56,20 @@ def safe_pct(part: Column, whole: Column, digits: int = 2) -> Column:
     """100 * part / whole rounded, or 0 when the whole is 0."""
     return F.when(whole == 0, F.lit(0.0)).otherwise(
         round_half_up(F.lit(100.0) * part / whole, digits))
+
+
+def float_text(col: Column | str) -> Column:
+    """A double as the shortest decimal text that reads back to the same
+    value, written in positional form between 1e-4 and 1e16 (``4.0``,
+    ``10000000.0``) and as ``1e+16`` / ``1.5e-05`` outside that range."""
+    c = F.col(col) if isinstance(col, str) else col
+    s = c.cast("string")
+    mag = F.abs(c)
+    # Positional digits from the exact decimal of the shortest text.
+    plain = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,20)").cast("string"), "0+$", ""), r"\.$", ".0")
+    mantissa = F.regexp_replace(F.regexp_extract(s, r"^(-?[0-9.]+)E", 1), r"\.0$", "")
+    exponent = F.regexp_extract(s, r"E(-?[0-9]+)$", 1).cast("int")
+    scientific = F.format_string("%se%s%02d", mantissa, F.when(exponent < 0, "-").otherwise("+"), F.abs(exponent))
+    return (F.when(c.isNull() | F.isnan(c) | ~s.contains("E"), s)
+            .when((mag >= 1e-4) & (mag < 1e16), plain)
+            .otherwise(scientific))

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tablelens import config
 from tablelens.functions.dates import parse_datetime
-from tablelens.functions.numbers import round_half_up, safe_pct
+from tablelens.functions.numbers import float_text, round_half_up, safe_pct
 from tablelens.functions.text import trim_unicode
 from tablelens.operators.quantiles import column_quantiles
 from tablelens.sources.tables import ROW, data_columns
@@ -163,6 +163,10 @@ def sample_values(df: DataFrame, columns: Sequence[str] | None = None, k: int =
     ``row_number() <= k`` per column is planned as a group limit, so each task
     keeps at most ``k`` candidates per column before the shuffle."""
     columns = list(columns) if columns is not None else data_columns(df)
+    floats = [f.name for f in df.schema.fields if f.name in columns and is_floating(f.dataType)]
+    if floats:
+        df = df.select(*[(F.when(F.isnan(q(c)), None).otherwise(float_text(q(c))).alias(c) if c in floats
+                          else q(c)) for c in df.columns])
     cells = long_values(df, columns, keep_row=True).where(F.col("value").isNotNull())
     w = Window.partitionBy("column_name").orderBy(ROW)
     firsts = cells.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)

@@ -41,3 +41,12 @@ def test_parse_datetime_formats_and_impossible_dates(spark):
     d = dt.datetime
     assert got == [d(2024, 3, 5), d(2024, 3, 5), d(2024, 3, 5, 10, 20, 30), d(2024, 3, 5), d(2024, 3, 5),
                    d(2024, 3, 5), d(2024, 3, 5, 10, 20, 30), None, None, None, None, None, d(2023, 12, 25)]
+
+
+def test_float_text_matches_shortest_round_trip_text(spark):
+    from tablelens.functions.numbers import float_text
+
+    values = [4.0, 0.1, 5017.705, 1e7, 12345678.25, 1e16, 1.5e-5, 0.00025, -2.5e20, 123.456, 0.0, -0.5]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(float_text("x")).collect()]
+    assert got == [repr(v) for v in values]
