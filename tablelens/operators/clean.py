@@ -7,7 +7,7 @@ conversion, fill values are computed after de-duplication, and the outlier
 fences after filling.
 
 Two small actions decide the plan (conversion rates per text column; fill
-values per column); each returns one row per column to the driver. The
+values per column); each returns one row per column to the Spark driver. The
 de-duplicated table is written once to the checkpoint folder so later
 statistics reread it instead of repeating the shuffle.
 """
