@@ -16,6 +16,8 @@ from tablelens.functions.dates import parse_datetime
 from tablelens.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from tablelens.functions.text import null_tokens, standardize
 from tablelens.plans.common import UPLOADS
+from tablelens.operators.quantiles import exact_quantiles
+from tablelens.operators.summary import quality_score_expr
 from tablelens.session import cut_lineage, warehouse_dir
 from tablelens.sources import uploads as U
 from tablelens.sources.tables import read_table
@@ -104,6 +106,51 @@ def upload_duplicates(cells: DataFrame) -> DataFrame:
             .groupBy("file_id").agg(F.sum(F.col("_c") - 1).cast("bigint").alias("duplicate_rows")))
 
 
+def upload_scores(cells: DataFrame) -> DataFrame:
+    """Per readable upload: the 10-to-100 quality score of its cleaned table,
+    computed for all files together on long cells.
+
+    Rows repeating an earlier row (after cleaning) are dropped, numeric
+    gaps take the column median, text gaps the mode; what stays missing
+    (timestamps) counts against the score, as do the removed duplicates and
+    the first 10 IQR and z-score hits of each numeric column in row order."""
+    clean = cleaned_cells(cells)
+    sig = clean.groupBy("file_id", "row_number").agg(
+        F.to_json(F.array_sort(F.collect_list(F.struct("position", "clean")))).alias("_sig"))
+    first = sig.groupBy("file_id", "_sig").agg(F.min("row_number").alias("row_number"))
+    kept = clean.join(first.select("file_id", "row_number"), ["file_id", "row_number"], "left_semi")
+    nums = kept.where(F.col("target") == "number").select(
+        "file_id", "position", "row_number", F.col("clean").cast("double").alias("v"))
+    med = exact_quantiles(nums, ["file_id", "position"], "v", [0.5], ["median"])
+    filled = (nums.join(med.select("file_id", "position", "median"), ["file_id", "position"], "left")
+              .select("file_id", "position", "row_number", F.coalesce("v", "median").alias("v")))
+    quart = exact_quantiles(filled, ["file_id", "position"], "v", [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
+    moments = filled.groupBy("file_id", "position").agg(F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd"))
+    facts = quart.join(moments, ["file_id", "position"])
+    iqr = F.col("q75") - F.col("q25")
+    flagged = filled.join(facts, ["file_id", "position"]).select(
+        "file_id", "position", "row_number",
+        ((F.col("n") >= 3) & (iqr > 0) & ((F.col("v") < F.col("q25") - 1.5 * iqr)
+                                          | (F.col("v") > F.col("q75") + 1.5 * iqr))).alias("iqr_hit"),
+        ((F.col("n") >= 3) & (F.col("sd") > 0)
+         & (F.abs((F.col("v") - F.col("mean")) / F.col("sd")) > config.ZSCORE_THRESHOLD)).alias("z_hit"))
+    hits = (flagged.where("iqr_hit").select("file_id", "position", "row_number", F.lit("iqr").alias("m"))
+            .unionByName(flagged.where("z_hit").select("file_id", "position", "row_number", F.lit("z").alias("m"))))
+    w = Window.partitionBy("file_id", "position", "m").orderBy("row_number")
+    capped = (hits.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= config.IQR_ITEM_LIMIT)
+              .groupBy("file_id").agg(F.count(F.lit(1)).alias("anomalies")))
+    modes_all_null = kept.groupBy("file_id", "position", "target").agg(F.count("clean").alias("_nn"))
+    left_null = (kept.join(modes_all_null, ["file_id", "position", "target"])
+                 .where(F.col("clean").isNull() & ((F.col("target") == "timestamp")
+                                                   | ((F.col("target") == "number") & (F.col("_nn") == 0))))
+                 .groupBy("file_id").agg(F.count(F.lit(1)).alias("missing")))
+    shape = kept.groupBy("file_id").agg(F.count_distinct("row_number").alias("rows_after"),
+                                        F.count_distinct("position").alias("columns"))
+    return (shape.join(left_null, "file_id", "left").join(capped, "file_id", "left")
+            .select("file_id", "rows_after", "columns", F.coalesce("missing", F.lit(0)).alias("missing"),
+                    F.coalesce("anomalies", F.lit(0)).alias("anomalies")))
+
+
 def audit_uploads(spark: SparkSession, root: str, history_root: str | None = None) -> DataFrame:
     """Audit every upload as the service does per upload: read and check it,
     clean and write each readable table, and record one run per file with
@@ -121,8 +168,13 @@ def audit_uploads(spark: SparkSession, root: str, history_root: str | None = Non
                                      "left_semi"))
     cells = cut_lineage(cells)
     dups = upload_duplicates(cells)
-    per_file = (manifest.join(dups, "file_id", "left").join(todo.select("file_id", "username", "domain"),
-                                                              "file_id")
+    scores = upload_scores(cells)
+    score = quality_score_expr(
+        F.col("missing"), F.col("rows_after") * F.col("columns"), F.coalesce("duplicate_rows", F.lit(0)),
+        F.col("row_count"), F.col("anomalies"))
+    per_file = (manifest.join(dups, "file_id", "left").join(scores, "file_id", "left")
+                .join(todo.select("file_id", "username", "domain"), "file_id")
+                .withColumn("data_quality_score", F.when(F.col("status") == "ok", score))
                 .withColumn("ok", F.col("status") == "ok")
                 .withColumn("run_id", F.when(F.col("ok"), F.expr("uuid()")))
                 .withColumn("run_code", F.when(F.col("ok"), F.upper(F.substring(F.md5(F.col("run_id")), 1, 6)))))
@@ -162,8 +214,8 @@ def audit_uploads(spark: SparkSession, root: str, history_root: str | None = Non
     summaries.write.mode("append").parquet(f"{hist}/summaries")
     runs = ok.select(
         "run_id", "run_code", "username", "file_name", F.upper(F.expr("substring(extension, 2)")).alias("file_type"),
-        F.col("sheet_read").alias("sheet_name"), "domain", F.col("row_count").alias("row_count"),
-        F.col("column_count").cast("int").alias("column_count"), F.lit(None).cast("double").alias("data_quality_score"),
+        F.col("sheet_read").alias("sheet_name"), "domain", F.col("rows_after").alias("row_count"),
+        F.col("column_count").cast("int").alias("column_count"), F.col("data_quality_score").cast("double"),
         F.lit("COMPLETED").alias("status"),
         F.to_json(F.struct("file_id", "size_bytes", "duplicate_rows")).alias("metadata_json"),
         F.localtimestamp().cast("timestamp_ntz").alias("created_at"))

@@ -88,3 +88,17 @@ def test_manifest_cells_and_encodings(spark):
         (1, "k", "a"), (1, "v", "1"), (2, "k", None), (2, "v", None), (3, "k", "NA"), (3, "v", "3")]
     enc = {r.file_id: (r.encoding, r.has_bom, r.non_ascii) for r in U.encoding_report(uploads).collect()}
     assert enc == {1: ("utf-8", False, False), 5: ("latin-1", False, True)}
+
+
+def test_upload_score_from_long_cells(spark):
+    from tablelens.operators.summary import quality_score_value
+    from tablelens.plans.uploads import upload_scores
+
+    # made-up upload: one repeated row, one missing amount, one date that
+    # does not parse and one extreme amount
+    data = (b"name,amount,day\na,1,2024-01-01\nb,2,2024-01-02\nb,2,2024-01-02\nc,,2024-01-03\n"
+            b"d,3,2024-01-04\ne,100,TBD\n")
+    uploads = spark.createDataFrame([(9, "u.csv", None, data)], UPLOAD_SCHEMA)
+    r = upload_scores(U.upload_cells(uploads)).first()
+    assert (r.rows_after, r.columns, r.missing, r.anomalies) == (5, 3, 1, 1)
+    assert quality_score_value(r.missing, r.rows_after * r.columns, 1, 6, r.anomalies) == 34.7
