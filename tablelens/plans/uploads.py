@@ -97,33 +97,33 @@ def cleaned_cells(cells: DataFrame) -> DataFrame:
     return joined.withColumn("clean", canonical)
 
 
-def upload_duplicates(cells: DataFrame) -> DataFrame:
-    """Rows equal to an earlier row of the same file after cleaning."""
-    clean = cleaned_cells(cells)
+def upload_duplicates(clean: DataFrame) -> DataFrame:
+    """Rows equal to an earlier row of the same file after cleaning
+    (``clean`` is the output of ``cleaned_cells``)."""
     rows = clean.groupBy("file_id", "row_number").agg(
         F.to_json(F.array_sort(F.collect_list(F.struct("position", "clean")))).alias("_sig"))
     return (rows.groupBy("file_id", "_sig").agg(F.count(F.lit(1)).alias("_c"))
             .groupBy("file_id").agg(F.sum(F.col("_c") - 1).cast("bigint").alias("duplicate_rows")))
 
 
-def upload_scores(cells: DataFrame) -> DataFrame:
+def upload_scores(clean: DataFrame) -> DataFrame:
     """Per readable upload: the 10-to-100 quality score of its cleaned table,
     computed for all files together on long cells.
 
     Rows repeating an earlier row (after cleaning) are dropped, numeric
     gaps take the column median, text gaps the mode; what stays missing
     (timestamps) counts against the score, as do the removed duplicates and
-    the first 10 IQR and z-score hits of each numeric column in row order."""
-    clean = cleaned_cells(cells)
+    the first 10 IQR and z-score hits of each numeric column in row order.
+    ``clean`` is the output of ``cleaned_cells``."""
     sig = clean.groupBy("file_id", "row_number").agg(
         F.to_json(F.array_sort(F.collect_list(F.struct("position", "clean")))).alias("_sig"))
     first = sig.groupBy("file_id", "_sig").agg(F.min("row_number").alias("row_number"))
-    kept = clean.join(first.select("file_id", "row_number"), ["file_id", "row_number"], "left_semi")
+    kept = cut_lineage(clean.join(first.select("file_id", "row_number"), ["file_id", "row_number"], "left_semi"))
     nums = kept.where(F.col("target") == "number").select(
         "file_id", "position", "row_number", F.col("clean").cast("double").alias("v"))
     med = exact_quantiles(nums, ["file_id", "position"], "v", [0.5], ["median"])
-    filled = (nums.join(med.select("file_id", "position", "median"), ["file_id", "position"], "left")
-              .select("file_id", "position", "row_number", F.coalesce("v", "median").alias("v")))
+    filled = cut_lineage(nums.join(med.select("file_id", "position", "median"), ["file_id", "position"], "left")
+                         .select("file_id", "position", "row_number", F.coalesce("v", "median").alias("v")))
     quart = exact_quantiles(filled, ["file_id", "position"], "v", [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
     moments = filled.groupBy("file_id", "position").agg(F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd"))
     facts = quart.join(moments, ["file_id", "position"])
@@ -166,9 +166,9 @@ def audit_uploads(spark: SparkSession, root: str, history_root: str | None = Non
     manifest = U.upload_manifest(todo)
     cells = U.upload_cells(todo.join(manifest.where(F.col("status") == "ok").select("file_id"), "file_id",
                                      "left_semi"))
-    cells = cut_lineage(cells)
-    dups = upload_duplicates(cells)
-    scores = upload_scores(cells)
+    clean_all = cut_lineage(cleaned_cells(cells))
+    dups = upload_duplicates(clean_all)
+    scores = upload_scores(clean_all)
     score = quality_score_expr(
         F.col("missing"), F.col("rows_after") * F.col("columns"), F.coalesce("duplicate_rows", F.lit(0)),
         F.col("row_count"), F.col("anomalies"))
@@ -182,12 +182,11 @@ def audit_uploads(spark: SparkSession, root: str, history_root: str | None = Non
     ok = per_file.where("ok")
 
     # Cleaned tables, written long (file, row, column, cleaned text).
-    clean = cleaned_cells(cells).select("file_id", "row_number", "position", "column_key",
-                                        F.col("clean").alias("value"))
+    clean = clean_all.select("file_id", "row_number", "position", "column_key", F.col("clean").alias("value"))
     clean.write.mode("append").partitionBy("file_id").parquet(f"{hist}/cleaned_cells")
 
     # Findings: missing values per column of each file, ranked per file.
-    miss = (cleaned_cells(cells).groupBy("file_id", "position", "column_key")
+    miss = (clean_all.groupBy("file_id", "position", "column_key")
             .agg(F.count_if(F.col("clean").isNull()).alias("m"), F.count(F.lit(1)).alias("n"))
             .where(F.col("m") > 0))
     pct = F.round(F.lit(100.0) * F.col("m") / F.col("n"), 2)
