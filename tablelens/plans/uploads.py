@@ -163,7 +163,8 @@ def audit_uploads(spark: SparkSession, root: str, history_root: str | None = Non
     up = _uploads(spark, root)
     done = _processed(spark, hist)
     todo = up.join(done.select("file_id"), "file_id", "left_anti")
-    manifest = U.upload_manifest(todo)
+    # Decoding runs Python over file bytes; keep the manifest once.
+    manifest = cut_lineage(U.upload_manifest(todo))
     cells = U.upload_cells(todo.join(manifest.where(F.col("status") == "ok").select("file_id"), "file_id",
                                      "left_semi"))
     clean_all = cut_lineage(cleaned_cells(cells))
