@@ -153,7 +153,8 @@ def analyse_cleaned(cleaned: DataFrame, domain_name: str, roles: list[Row], *, f
         frames.append(FND.spike_drop_findings(A.step_changes(cleaned, choice.time, choice.trend_metric),
                                               choice.time, choice.trend_metric))
     if choice.group and choice.metric:
-        ext = A.group_extremes(cleaned, choice.group, choice.metric)
+        ext_frame = A.group_extremes(cleaned, choice.group, choice.metric)
+        ext = spark.createDataFrame(ext_frame.collect(), ext_frame.schema)
         frames.append(FND.outperformer_findings(ext, choice.group, choice.metric))
         frames.append(FND.disparity_findings(ext, choice.group, choice.metric))
     cat_cols = categorical + boolean
