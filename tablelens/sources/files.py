@@ -77,7 +77,7 @@ def _typed(df: DataFrame, types: dict[str, str]) -> DataFrame:
         v = F.regexp_replace(F.col(f"`{c}`"), r"^ +| +$", "")
         t = types[c]
         if t == "boolean":
-            cols.append(F.lower(F.col(f"`{c}`")).eqNullSafe("true").alias(c))
+            cols.append((F.lower(F.col(f"`{c}`")) == "true").alias(c))
         elif t in ("bigint", "double"):
             cols.append(v.try_cast(t).alias(c))
         else:

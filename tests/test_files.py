@@ -22,3 +22,18 @@ def test_file_manifest_from_paths(spark, tmp_path):
     got = {r.file_name: (r.status, r.row_count) for r in file_manifest(spark, str(tmp_path)).collect()}
     # Spark's file listing leaves zero-byte files out of a path scan.
     assert got == {"ok.csv": ("ok", 1), "notes.txt": ("unsupported", None)}
+
+
+def test_workbook_sheet_from_path(spark, tmp_path):
+    from test_uploads import _xlsx
+
+    from tablelens.sources.files import read_workbook_table
+
+    # made-up workbook: the requested sheet exists, a token and a gap inside
+    book = _xlsx({"Notes": [["n"]], "Transactions": [["Ref", "Amount", "Paid"], ["R1", 5.5, "true"],
+                                                      ["R2", "NA", "false"], [None, None, None], ["R3", 7, "TRUE"]]})
+    (tmp_path / "book.xlsx").write_bytes(book)
+    table = read_workbook_table(spark, str(tmp_path / "book.xlsx"), "Transactions")
+    assert dict(table.dtypes) == {"Ref": "string", "Amount": "double", "Paid": "boolean", "_row": "bigint"}
+    rows = [(r._row, r.Ref, r.Amount, r.Paid) for r in table.orderBy("_row").collect()]
+    assert rows == [(0, "R1", 5.5, True), (1, "R2", None, False), (2, None, None, None), (3, "R3", 7.0, True)]
