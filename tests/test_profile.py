@@ -103,3 +103,16 @@ def test_quick_quartiles_are_within_one_percent_of_rank(spark, sf001):
             assert positions, (r.column_name, p)
             slack = max(1, 0.01 * n)
             assert any(abs(pos - p * n) <= slack for pos in positions), (r.column_name, p, got)
+
+
+def test_identifier_rules_at_their_boundaries(spark):
+    # 12 rows: a small table needs u >= n - 2; 'sku' is an id name for sales
+    rows = [(f"k{i % 10}", f"s{i}", "yes" if i % 2 else "No", f"t{i % 10}") for i in range(12)]
+    df = frame(spark, rows, "record_key string, sku string, active string, label string")
+    sales = {r.column_name: r.inferred_class for r in P.classify_columns(df, "Sales & Retail").collect()}
+    assert sales == {"record_key": "identifier", "sku": "identifier", "active": "boolean",
+                     "label": "categorical"}
+    plain = {r.column_name: r.inferred_class for r in P.classify_columns(df).collect()}
+    assert plain["sku"] == "categorical"
+    fewer = frame(spark, [(f"k{i % 8}",) for i in range(12)], "record_key string")
+    assert P.classify_columns(fewer).first().inferred_class == "categorical"
