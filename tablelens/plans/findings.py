@@ -26,7 +26,13 @@ from tablelens.plans.common import (
     standardized,
 )
 from tablelens.plans.sqltext import std
-from tablelens.plans.statistics import ADMISSION_CATEGORIES, _staff_salary
+from tablelens.plans.statistics import (
+    ADMISSION_CATEGORIES,
+    ADMISSIONS_RARE_CATEGORIES_SQL,
+    LEDGER_AMOUNT_TREND_SQL,
+    SALARY_STEP_CHANGES_SQL,
+    _staff_salary,
+)
 from tablelens.sources.tables import data_columns
 
 FINDING_OUT = ["finding_type", "severity", "category", "confidence", "source_columns", "title", "description"]
@@ -204,3 +210,31 @@ SELECT column_name, value AS top_value, round(100.0 * n / rows, 2) AS pct, 'DOMI
        'Distribution' AS category, CAST(0.98 AS DOUBLE) AS confidence, [column_name] AS source_columns
 FROM ranked WHERE rk = 1 AND round(100.0 * n / rows, 2) >= 40
 """
+
+LEDGER_TREND_FINDING_SQL = f"""
+WITH t AS ({LEDGER_AMOUNT_TREND_SQL})
+SELECT change_pct, CASE WHEN abs(change_pct) < 25 THEN 'TREND' ELSE 'SIGNIFICANT_CHANGE' END AS finding_type,
+       CASE WHEN abs(change_pct) >= 30 THEN 'High' WHEN abs(change_pct) >= 15 THEN 'Medium' ELSE 'Info' END
+         AS severity,
+       'Temporal' AS category, CAST(0.95 AS DOUBLE) AS confidence, ['posted_at', 'amount'] AS source_columns
+FROM t
+"""
+
+SALARY_SPIKE_DROP_SQL = f"""
+WITH s AS ({SALARY_STEP_CHANGES_SQL})
+SELECT 'spike' AS kind, rise_pct AS change_pct, 'SIGNIFICANT_CHANGE' AS finding_type, 'Medium' AS severity,
+       'Temporal' AS category, CAST(0.9 AS DOUBLE) AS confidence, ['join_date', 'salary'] AS source_columns
+FROM s WHERE rise_pct >= 20
+UNION ALL
+SELECT 'drop', fall_pct, 'SIGNIFICANT_CHANGE', 'High', 'Temporal', CAST(0.9 AS DOUBLE), ['join_date', 'salary']
+FROM s WHERE fall_pct <= -20
+"""
+
+ADMISSIONS_RARITY_SQL = f"""
+WITH r AS ({ADMISSIONS_RARE_CATEGORIES_SQL})
+SELECT column_name, CAST(count(*) AS INTEGER) AS rare_count,
+       array_to_string(list(coalesce(value, 'NULL') ORDER BY rank)[1:3], ', ') AS examples,
+       'DISTRIBUTION' AS finding_type, 'Info' AS severity, 'Distribution' AS category,
+       CAST(0.9 AS DOUBLE) AS confidence, [column_name] AS source_columns
+FROM r GROUP BY column_name
+"""

@@ -53,6 +53,9 @@ WORDED = [
     (findings.salary_outperformer_finding, findings.SALARY_OUTPERFORMER_SQL),
     (findings.salary_disparity_finding, findings.SALARY_DISPARITY_SQL),
     (findings.sales_dominance_findings, findings.SALES_DOMINANCE_SQL),
+    (findings.ledger_trend_finding, findings.LEDGER_TREND_FINDING_SQL),
+    (findings.salary_spike_drop_findings, findings.SALARY_SPIKE_DROP_SQL),
+    (findings.admissions_rarity_findings, findings.ADMISSIONS_RARITY_SQL),
 ]
 
 
