@@ -150,3 +150,53 @@ def pie_shares(df: DataFrame, category: str, value: str | None = None, k: int =
     total = F.sum("count").over(Window.partitionBy(F.lit(1)))
     return slices.select("slice", "count", round_half_up(F.lit(100.0) * F.col("count") / total, 2)
                          .alias("share_pct")).orderBy(F.col("count").desc(), F.col("slice").asc())
+
+
+CHART_TYPES = ("line", "bar", "grouped_bar", "histogram", "box", "scatter", "pie", "donut", "heatmap")
+
+
+def custom_chart(df: DataFrame, chart_type: str, x: str | None = None, y: str | None = None,
+                 group: str | None = None) -> DataFrame:
+    """The data table of a chart the user picks. The request is checked
+    against the schema first: an unknown chart type, a missing or unknown
+    column, a text measure or an empty table is a ``ChartError``."""
+    kind = chart_type.strip().lower().replace(" ", "_").replace("-", "_")
+    if kind not in CHART_TYPES:
+        raise ChartError(f"unknown chart type {chart_type!r}")
+    names = [c for c in df.columns if c != ROW]
+    dtypes = dict(df.dtypes)
+    for role, col in (("x", x), ("y", y), ("group", group)):
+        if col is not None and col not in names:
+            raise ChartError(f"{role} column {col!r} is not in the table")
+    numeric = {c for c in names if dtypes[c] in ("tinyint", "smallint", "int", "bigint", "float", "double")
+               or dtypes[c].startswith("decimal")}
+    needs_x = kind in ("line", "bar", "grouped_bar", "histogram", "scatter", "pie", "donut")
+    needs_y = kind in ("line", "bar", "grouped_bar", "box", "scatter")
+    if needs_x and x is None:
+        raise ChartError(f"a {kind} chart needs an x column")
+    if needs_y and y is None:
+        raise ChartError(f"a {kind} chart needs a y column")
+    if y is not None and needs_y and y not in numeric:
+        raise ChartError(f"the measure {y!r} of a {kind} chart must be numeric")
+    if kind == "scatter" and x not in numeric:
+        raise ChartError(f"the x column {x!r} of a scatter chart must be numeric")
+    if df.limit(1).count() == 0:
+        raise ChartError("the table is empty")
+    if kind == "line":
+        return line_series(df, x, y, group)
+    if kind == "bar":
+        return bar_means(df, x, y)
+    if kind == "grouped_bar":
+        return bar_sums(df, x, y, group)
+    if kind == "histogram":
+        if x not in numeric:
+            return (df.where(q(x).isNotNull()).groupBy(q(x).cast("string").alias("value"))
+                    .agg(F.count(F.lit(1)).alias("count")).orderBy("value"))
+        return histogram(df, x)
+    if kind == "box":
+        return box_stats(df, y, x) if x is not None else box_stats(df.withColumn("_all", F.lit("all")), y, "_all")
+    if kind == "scatter":
+        return scatter_points(df, x, y, group)
+    if kind in ("pie", "donut"):
+        return pie_shares(df, x, y)
+    return correlation_heatmap(df, [c for c in names if c in numeric])

@@ -103,3 +103,17 @@ def test_record_run_writes_children_then_run(spark, tmp_path):
     r, f, s = H.read_history(spark, root)
     got = H.landed_per_run(r, f, s).collect()
     assert [(x.run_id, x.finding_count, x.summary_count, x.complete) for x in got] == [("id1", 1, 1, True)]
+
+
+def test_custom_chart_validates_then_draws(spark):
+    rows = [("a", 1.0, "x"), ("b", 3.0, "y"), ("a", 5.0, "x")]
+    df = frame(spark, rows, "cat string, amount double, tag string")
+    with pytest.raises(V.ChartError, match="numeric"):
+        V.custom_chart(df, "scatter", "cat", "amount")
+    with pytest.raises(V.ChartError, match="unknown chart type"):
+        V.custom_chart(df, "radar", "cat", "amount")
+    with pytest.raises(V.ChartError, match="not in the table"):
+        V.custom_chart(df, "bar", "nope", "amount")
+    bars = [(r.x, r.mean_y) for r in V.custom_chart(df, "Bar", "cat", "amount").collect()]
+    assert bars == [("b", 3.0), ("a", 3.0)] or bars == [("a", 3.0), ("b", 3.0)]
+    assert [r["count"] for r in V.custom_chart(df, "histogram", "tag").collect()] == [2, 1]
