@@ -24,10 +24,6 @@ def is_fractional_type(dtype: DataType) -> bool:
     return isinstance(dtype, (DoubleType, FloatType))
 
 
-def is_numeric_type(dtype: DataType) -> bool:
-    return isinstance(dtype, NumericType)
-
-
 def nan_to_null(col: Column | str, dtype: DataType | None = None) -> Column:
     """Treat NaN as missing in a floating column; other types pass through."""
     c = F.col(col) if isinstance(col, str) else col

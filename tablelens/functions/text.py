@@ -14,8 +14,6 @@ WHITESPACE_CLASS = (
     r"[\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-TRIM_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
-
 # The same characters as a set for Spark's trim, which strips them from both
 # ends without a regular expression.
 WHITESPACE_CHARS = (

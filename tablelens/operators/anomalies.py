@@ -158,10 +158,6 @@ def severity_of_score(score: Column) -> Column:
     return F.when(score > 0.8, "High").when(score > 0.5, "Medium").otherwise("Low")
 
 
-ITEM_SCHEMA = ("method string, column_name string, source_row bigint, value double, score double, "
-               "anomaly_type string, hit_order int")
-
-
 def anomaly_items(df: DataFrame, columns: Sequence[str], *, iqr_limit: int | None = config.IQR_ITEM_LIMIT,
                   z_limit: int | None = config.ZSCORE_ITEM_LIMIT, stats: DataFrame | None = None) -> DataFrame:
     """The anomaly report's items: IQR hits, then z-score hits, capped per
@@ -229,13 +225,6 @@ def anomaly_summary(df: DataFrame, columns: Sequence[str], *, limit: int = confi
             .orderBy(F.col("method").asc_nulls_last(), F.col("column_name").asc_nulls_last()))
 
 
-def issue_frame_schema() -> T.StructType:
-    return T.StructType([T.StructField("issue_type", T.StringType()),
-                         T.StructField("column_name", T.StringType()),
-                         T.StructField("severity", T.StringType()),
-                         T.StructField("position", T.IntegerType())])
-
-
 def quality_issues(df_std: DataFrame, numeric: Sequence[str], texts: Sequence[str], *,
                    stats: DataFrame | None = None, counts: DataFrame | None = None,
                    rows: int | None = None, missing: DataFrame | None = None) -> DataFrame:

@@ -180,10 +180,6 @@ def sample_values(df: DataFrame, columns: Sequence[str] | None = None, k: int =
             .orderBy("position").drop("position"))
 
 
-NUMERIC_STATS = ("count", "min", "max", "mean", "median", "std", "variance", "q25", "q75",
-                 "iqr", "cv_pct", "zero_count", "negative_count")
-
-
 def numeric_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, sum, min, max, mean, sample std and variance, zero and negative
     counts per numeric column (NaN as missing), from one wide aggregate.

@@ -28,7 +28,7 @@ from tablelens.operators import profile as P
 from tablelens.operators import stats as A
 from tablelens.operators.summary import digest_lines, quality_score_value
 from tablelens.session import new_run_code, warehouse_dir
-from tablelens.sources.sinks import write_parquet
+from tablelens.sources.sinks import write_json_documents, write_parquet
 from tablelens.sources.tables import data_columns
 
 ITEM_COLUMNS = ["method", "column_name", "source_row", "value", "score", "anomaly_type", "hit_order",
@@ -305,7 +305,7 @@ def export_run(spark: SparkSession, root: str, run_id: str, path: str) -> None:
     mine = runs.where(F.col("run_id") == run_id)
     docs = H.run_documents(mine, findings.where(F.col("run_id") == run_id),
                            summaries.where(F.col("run_id") == run_id))
-    docs.select("document").coalesce(1).write.mode("overwrite").text(path)
+    write_json_documents(docs.coalesce(1), "document", path)
 
 
 def scorecard_row(audit: AuditResult) -> tuple:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablelens.operators import history as H
 from tablelens.plans.common import FINDINGS, RUNS, SUMMARIES, USERS
 from tablelens.session import warehouse_dir
+from tablelens.sources.sinks import write_json_documents
 from tablelens.sources.tables import read_table
 
 
@@ -48,7 +49,7 @@ def run_json_export(spark: SparkSession, root: str, out: str | None = None) -> D
     """One JSON document per stored run, also written to a folder."""
     docs = H.run_documents(_t(spark, root, RUNS), _t(spark, root, FINDINGS), _t(spark, root, SUMMARIES))
     target = out or f"{warehouse_dir(spark)}/exports/run_documents"
-    docs.select("document").write.mode("overwrite").text(target)
+    write_json_documents(docs, "document", target)
     return docs
 
 

@@ -4,8 +4,6 @@ the shared rules (trimming, missing tokens, plain numbers) once."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from tablelens.config import MISSING_TOKENS
 from tablelens.functions.text import WHITESPACE_CLASS
 
@@ -25,11 +23,5 @@ def num(col: str, floating: bool) -> str:
     return f"CAST({col} AS DOUBLE)"
 
 
-def union_per_column(columns: Sequence[tuple[str, str]], template: str) -> str:
-    """``template`` formatted per column (``{c}`` name, ``{i}`` 1-based
-    position, ``{t}`` type letter) and joined with UNION ALL."""
-    return "\nUNION ALL\n".join(template.format(c=c, i=i + 1, t=t) for i, (c, t) in enumerate(columns))
-
-
 def missing_expr(c: str, t: str) -> str:
     return f"({c} IS NULL OR isnan({c}))" if t == "d" else f"({c} IS NULL)"

@@ -11,7 +11,6 @@ import zipfile
 from dataclasses import dataclass, field
 from xml.etree import ElementTree as ET
 
-BOM = b"\xef\xbb\xbf"
 SUPPORTED_EXTENSIONS = (".csv", ".xlsx", ".xls")
 WORKBOOK_EXTENSIONS = (".xlsx", ".xls")
 
