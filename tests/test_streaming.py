@@ -37,3 +37,13 @@ def test_sales_monitor_counts_repeats_across_batches_once(spark, tmp_path):
     assert r2 == {dt.date(2024, 1, 1): (5, 2), dt.date(2024, 1, 2): (1, 0)}
     r3 = {r.load_day: (r.rows, r.repeats) for r in sales_load_quality(spark, folder, out).collect()}
     assert r3 == r2
+
+
+def test_history_landing_runs_exactly_once(spark, sf001, tmp_path):
+    from tablelens.streaming.history_landing import land_history
+
+    out = str(tmp_path / "history")
+    first = {r.run_id: (r.finding_count, r.summary_count) for r in land_history(spark, sf001, out).collect()}
+    again = {r.run_id: (r.finding_count, r.summary_count) for r in land_history(spark, sf001, out).collect()}
+    runs = spark.read.parquet(f"{sf001}/audit_runs.parquet").count()
+    assert first == again and len(first) == runs
