@@ -6,8 +6,9 @@
 * ``read_csv_table`` reads comma-separated files with Spark's CSV source
   (header, quoted fields with line breaks), nulls the missing tokens, and
   types each column with one aggregate: bigint, double, boolean or text.
-  Files are grouped by header so that files with reordered columns are
-  joined by name, not by position. Each row keeps its table position.
+  Files are grouped by header and encoding (UTF-8, else Latin-1) so that
+  files with reordered columns are joined by name, not by position. Each
+  row keeps its table position.
 * ``read_workbook_table`` reads one sheet of workbooks into a typed table.
 """
 
@@ -93,19 +94,24 @@ def read_csv_table(spark: SparkSession, paths: str | Sequence[str], tokens: Sequ
     task and its rows keep their order; ``_row`` is the file's offset (files
     in path order) plus the row's position in the file."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    # The first line of every file, from one scan of the text: lines are
-    # numbered in read order, so the smallest number of a file is its first.
+    # One scan of the text gives every file's first line (lines are numbered
+    # in read order) and its encoding: UTF-8 when every line is valid UTF-8,
+    # else Latin-1, which reads any bytes.
     lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"), "value",
                                           F.monotonically_increasing_id().alias("_id"))
-    firsts = lines.groupBy("path").agg(F.min_by("value", "_id").alias("line")).collect()
-    by_header: dict[tuple[str, ...], list[str]] = {}
+    firsts = lines.groupBy("path").agg(
+        F.min_by(F.col("value").cast("binary"), "_id").alias("line"),
+        F.bool_and(F.is_valid_utf8("value")).alias("utf8")).collect()
+    groups: dict[tuple[tuple[str, ...], str], list[str]] = {}
     for r in sorted(firsts, key=lambda r: r.path):
-        header = next(csv.reader([(r.line or "").lstrip("\ufeff")]), [])
-        by_header.setdefault(tuple(h.strip() for h in header), []).append(r.path)
+        encoding = "UTF-8" if r.utf8 else "ISO-8859-1"
+        text = bytes(r.line or b"").decode("utf-8" if r.utf8 else "latin-1").lstrip("\ufeff")
+        header = next(csv.reader([text]), [])
+        groups.setdefault((tuple(h.strip() for h in header), encoding), []).append(r.path)
     frames = []
-    for header, files in by_header.items():
+    for (header, encoding), files in groups.items():
         part = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-                .option("mode", "PERMISSIVE").option("encoding", "UTF-8").csv(files))
+                .option("mode", "PERMISSIVE").option("encoding", encoding).csv(files))
         part = part.toDF(*header).select(*[F.col(f"`{c}`") for c in header],
                                          F.col("_metadata.file_path").alias("_file"),
                                          F.monotonically_increasing_id().alias("_id"))

@@ -37,3 +37,11 @@ def test_workbook_sheet_from_path(spark, tmp_path):
     assert dict(table.dtypes) == {"Ref": "string", "Amount": "double", "Paid": "boolean", "_row": "bigint"}
     rows = [(r._row, r.Ref, r.Amount, r.Paid) for r in table.orderBy("_row").collect()]
     assert rows == [(0, "R1", 5.5, True), (1, "R2", None, False), (2, None, None, None), (3, "R3", 7.0, True)]
+
+
+def test_latin1_csv_files_read_with_their_encoding(spark, tmp_path):
+    # made-up files: one in UTF-8, one in Latin-1 with an accented header
+    (tmp_path / "u.csv").write_bytes("nom,prix\ncafé,2\n".encode("utf-8"))
+    (tmp_path / "v.csv").write_bytes("nom,prix\nthé,3\n".encode("latin-1"))
+    table = read_csv_table(spark, str(tmp_path))
+    assert sorted((r.nom, r.prix) for r in table.collect()) == [("café", 2), ("thé", 3)]
