@@ -24,7 +24,7 @@ from tablelens.config import FIELD_TOKENS
 from tablelens.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from tablelens.functions.text import null_tokens
 from tablelens.sources.tables import ROW
-from tablelens.sources.uploads import upload_cells, upload_manifest
+from tablelens.sources.uploads import encoding_report, upload_cells, upload_manifest
 
 
 def read_files(spark: SparkSession, paths: str | Sequence[str], sheet_name: str | None = None) -> DataFrame:
@@ -48,6 +48,13 @@ def file_manifest(spark: SparkSession, paths: str | Sequence[str], sheet_name: s
     return upload_manifest(files).join(files.select("file_id", "path"), "file_id")
 
 
+def file_encodings(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Per comma-separated file under ``paths``: UTF-8 or Latin-1, whether it
+    starts with a byte-order mark, and whether it holds non-ASCII bytes."""
+    files = read_files(spark, paths)
+    return encoding_report(files).join(files.select("file_id", "file_name", "path"), "file_id")
+
+
 def infer_types(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """Type per text column after token nulling: bigint if every value is a
     whole number within 64 bits, else double if every value is a decimal

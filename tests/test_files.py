@@ -45,3 +45,15 @@ def test_latin1_csv_files_read_with_their_encoding(spark, tmp_path):
     (tmp_path / "v.csv").write_bytes("nom,prix\nthé,3\n".encode("latin-1"))
     table = read_csv_table(spark, str(tmp_path))
     assert sorted((r.nom, r.prix) for r in table.collect()) == [("café", 2), ("thé", 3)]
+
+
+def test_file_encodings_from_paths(spark, tmp_path):
+    from tablelens.sources.files import file_encodings
+
+    # made-up files in three encodings
+    (tmp_path / "a.csv").write_bytes(b"x\n1\n")
+    (tmp_path / "b.csv").write_bytes("﻿x\né\n".encode("utf-8"))
+    (tmp_path / "c.csv").write_bytes("x\né\n".encode("latin-1"))
+    got = {r.file_name: (r.encoding, r.has_bom, r.non_ascii) for r in file_encodings(spark, str(tmp_path)).collect()}
+    assert got == {"a.csv": ("utf-8", False, False), "b.csv": ("utf-8", True, True),
+                   "c.csv": ("latin-1", False, True)}
