@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.llm.ragged import Parts, Ragged, cut
+from tablelens.llm.ragged import Parts, Ragged, cut, join, slices
 from tablelens.session import ship_python_code
 
 LONG_PIECE = 256
@@ -67,7 +67,9 @@ class ByteBpe:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """Token ids of each text; a null text has none."""
-        texts = texts.fill_null("")
+        return join([self._encode(part) for part in slices(texts.fill_null(""))])
+
+    def _encode(self, texts: pa.Array) -> Ragged:
         # Between two spaces the split pattern looks at nothing outside, unless white space
         # stands beside a space; such texts are cut by the pattern as they are.
         spaced = pc.match_substring_regex(texts, f"[{SPACE}] | [{SPACE}]").to_numpy(zero_copy_only=False)
@@ -79,10 +81,9 @@ class ByteBpe:
                       np.array([len(p) for p in odd]))
         plain = self._encode_parts(cut(texts.filter(pa.array(~spaced)), " "), lead=True)
         other = self._encode_parts(parts, lead=False)
-        both = Ragged(np.concatenate([plain.values, other.values]), np.concatenate([plain.lengths, other.lengths]))
         place = np.empty(len(texts), dtype=np.int64)
         place[np.concatenate([np.flatnonzero(~spaced), np.flatnonzero(spaced)])] = np.arange(len(texts))
-        return both.take(place)
+        return join([plain, other]).take(place)
 
     def _encode_parts(self, parts: Parts, lead: bool) -> Ragged:
         """Ids of texts from their parts. ``lead``: a space stands before every part but a text's first."""
@@ -100,7 +101,7 @@ class ByteBpe:
         ids = self.merge([p.encode("utf-8", "surrogatepass") for p in known])
         places = np.array([known[p] for parts in pieces for p in parts], dtype=np.int64)
         of_parts = ids.take(places).merge(np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces)))
-        return of_parts.take(index).merge(parts.counts)
+        return Ragged(of_parts.values.astype(np.int32), of_parts.lengths).take(index).merge(parts.counts)
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that token ids stand for."""
@@ -121,8 +122,7 @@ class ByteBpe:
                              else self._merge_batch([pieces[i] for i in part], sizes[part], depth))
         if not order:
             return Ragged(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64))
-        both = Ragged(np.concatenate([f.values for f in found]), np.concatenate([f.lengths for f in found]))
-        return both.take(np.argsort(np.concatenate(order)))
+        return join(found).take(np.argsort(np.concatenate(order)))
 
     def _keys(self, left: np.ndarray, right: np.ndarray, position: np.ndarray, size: int) -> np.ndarray:
         """Tree keys: rank first, then position, so that the minimum is the leftmost lowest pair."""
@@ -213,7 +213,7 @@ def token_ids(text: Column, rank_file: bytes) -> Column:
         for texts in batches:
             ids = bpe.encode(texts)
             offsets = np.concatenate([[0], ids.ends]).astype(np.int32)
-            yield pa.ListArray.from_arrays(offsets, pa.array(ids.values.astype(np.int32)))
+            yield pa.ListArray.from_arrays(offsets, pa.array(ids.values))
 
     return encode(text)
 

@@ -3,6 +3,7 @@ texts as indices into their distinct parts."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,20 @@ class Ragged(NamedTuple):
         return np.split(self.values, self.ends[:-1]) if len(self.lengths) else []
 
 
+def join(lists: list[Ragged]) -> Ragged:
+    """All lists of several ragged arrays, one after the other."""
+    return Ragged(np.concatenate([x.values for x in lists]), np.concatenate([x.lengths for x in lists]))
+
+
+def slices(texts: pa.Array, size: int = 1 << 23) -> Iterator[pa.Array]:
+    """Texts in groups of about ``size`` bytes, so that memory follows neither their number nor their lengths.
+    A longer text is a group of its own; without texts there is one empty group."""
+    before = np.concatenate([[0], np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))])
+    starts = np.flatnonzero(np.diff(before[:-1] // size, prepend=-1)).tolist() or [0]
+    for start, stop in zip(starts, [*starts[1:], len(texts)]):
+        yield texts.slice(start, stop - start)
+
+
 class Parts(NamedTuple):
     """Texts cut into parts: the distinct parts, each place's index into them, and places per text."""
 

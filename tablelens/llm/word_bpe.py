@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.llm.byte_bpe import PYTHON_SPACE, SPACE
-from tablelens.llm.ragged import Ragged, cut
+from tablelens.llm.ragged import Ragged, cut, join, slices
 from tablelens.session import ship_python_code
 
 NO_PAIR = np.iinfo(np.int64).max
@@ -60,8 +60,8 @@ class WordBpe:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """Token ids of each text; a null text has none."""
-        parts = cut(texts, f"[{SPACE}]+")
-        return self._encode_chunks(parts.distinct).take(parts.index).merge(parts.counts)
+        cuts = (cut(part, f"[{SPACE}]+") for part in slices(texts))
+        return join([self._encode_chunks(c.distinct).take(c.index).merge(c.counts) for c in cuts])
 
     def _encode_chunks(self, chunks: list[str]) -> Ragged:
         text = "\n".join([*chunks, ""])
@@ -75,7 +75,7 @@ class WordBpe:
         ids = Ragged(np.concatenate([np.array(sum(marks.values(), []), dtype=np.int64), merged.values]),
                      np.concatenate([np.array([len(x) for x in marks.values()]), merged.lengths]))
         places = np.fromiter(map(index.__getitem__, words), dtype=np.int64, count=len(words))
-        return ids.take(places).merge(np.diff(np.flatnonzero(places == 0), prepend=-1))
+        return Ragged(ids.values.astype(np.int32), ids.lengths).take(places).merge(np.diff(np.flatnonzero(places == 0), prepend=-1))
 
     def _ranks(self, symbols: np.ndarray, at: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Rank of the pair that starts at each place ``at``; pairs across words have none."""
