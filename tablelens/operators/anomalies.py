@@ -212,16 +212,19 @@ def _items_one_pass(df: DataFrame, columns: Sequence[str], stats: DataFrame, iqr
 
 def anomaly_summary(df: DataFrame, columns: Sequence[str], *, limit: int = config.IQR_ITEM_LIMIT
                     ) -> DataFrame:
-    """Hits per method and column, with per-method and overall totals:
-    ``capped_count`` counts the first ``limit`` per column in row order,
-    ``total_count`` every hit."""
-    every = anomaly_items(df, columns, iqr_limit=None, z_limit=None).select("method", "column_name")
-    capped = anomaly_items(df, columns, iqr_limit=limit, z_limit=limit).select("method", "column_name")
-    tagged = (every.select("method", "column_name", F.lit(0).alias("capped"), F.lit(1).alias("total"))
-              .unionByName(capped.select("method", "column_name", F.lit(1).alias("capped"), F.lit(0).alias("total"))))
-    return (tagged.rollup("method", "column_name")
-            .agg(F.sum("capped").cast("bigint").alias("capped_count"),
-                 F.sum("total").cast("bigint").alias("total_count"))
+    """Hits per method and column that have any, with per-method and overall totals:
+    ``capped_count`` counts at most ``limit`` hits of a column, ``total_count`` every one.
+    Totals are there, as zeros, even if nothing is an outlier."""
+    hits = (anomaly_items(df, columns, iqr_limit=None, z_limit=None).groupBy("method", "column_name")
+            .agg(F.count(F.lit(1)).alias("total")).select("method", "column_name", "total"))
+    none = df.sparkSession.createDataFrame([("iqr", None, 0), ("zscore", None, 0)],
+                                           "method string, column_name string, total bigint")
+    counted = hits.unionByName(none).withColumn("capped", F.least("total", F.lit(limit)))
+    sums = [F.sum("capped").cast("bigint").alias("capped_count"), F.sum("total").cast("bigint").alias("total_count")]
+    per_column = counted.where("column_name is not null").groupBy("method", "column_name").agg(*sums)
+    per_method = counted.groupBy("method").agg(*sums).withColumn("column_name", F.lit(None).cast("string"))
+    total = counted.agg(*sums).withColumns({c: F.lit(None).cast("string") for c in ("method", "column_name")})
+    return (per_column.unionByName(per_method).unionByName(total)
             .orderBy(F.col("method").asc_nulls_last(), F.col("column_name").asc_nulls_last()))
 
 

@@ -85,46 +85,55 @@ def bar_sums(df: DataFrame, x: str, y: str, group: str | None = None, k: int = 3
     return sums.orderBy(*order).limit(k)
 
 
-def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
+def histogram(df: DataFrame, column: str, bins: int = 30, group: str | None = None) -> DataFrame:
     """Equal-width bins between the minimum and maximum, empty bins
     included; the maximum falls in the last bin. A constant column gives
-    one bin holding every value."""
-    v = q(column).cast("double")
-    vals = df.select(v.alias("v")).where(_non_nan(F.col("v")))
-    rng = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count("v").alias("n"))
-    width = (F.col("hi") - F.col("lo")) / bins
-    idx = F.least(F.floor((F.col("v") - F.col("lo")) / width).cast("int") + 1, F.lit(bins))
-    counted = (vals.crossJoin(F.broadcast(rng)).where(F.col("hi") > F.col("lo"))
-               .groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("count")))
-    spark = df.sparkSession
-    all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(rng))
-    varied = (all_bins.where(F.col("hi") > F.col("lo")).join(counted, "bin", "left")
-              .select("bin", (F.col("lo") + (F.col("bin") - 1) * width).alias("lower"),
-                      (F.col("lo") + F.col("bin") * width).alias("upper"),
-                      F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
-    constant = rng.where((F.col("hi") == F.col("lo")) & (F.col("n") > 0)).select(
-        F.lit(1).alias("bin"), F.col("lo").alias("lower"), F.col("lo").alias("upper"),
-        F.col("n").cast("bigint").alias("count"))
-    return varied.unionByName(constant).orderBy("bin")
-
-
-def box_stats(df: DataFrame, y: str, x: str, factor: float = config.IQR_FACTOR) -> DataFrame:
-    """Quartiles, whiskers and outlier counts of ``y`` per non-null ``x``."""
-    vals = df.select(q(x).alias("x"), q(y).cast("double").alias("v")).where(
-        F.col("x").isNotNull() & _non_nan(F.col("v")))
-    quart = exact_quantiles(vals, ["x"], "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-    fences = quart.select("x", "n", "q1", "median", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
-    lo = F.col("q1") - factor * F.col("iqr")
-    hi = F.col("q3") + factor * F.col("iqr")
-    joined = vals.join(fences, "x")
-    per = joined.groupBy("x").agg(
-        F.first("n").alias("count"), F.first("q1").alias("q1"), F.first("median").alias("median"),
-        F.first("q3").alias("q3"), F.first("iqr").alias("iqr"),
-        F.min(F.when(F.col("v") >= lo, F.col("v"))).alias("lower_whisker"),
-        F.max(F.when(F.col("v") <= hi, F.col("v"))).alias("upper_whisker"),
-        F.count_if((F.col("v") < lo) | (F.col("v") > hi)).alias("outlier_count"))
-    return per.select("x", F.col("count").cast("bigint").alias("count"), "q1", "median", "q3", "iqr",
-                      "lower_whisker", "upper_whisker", "outlier_count").orderBy("x")
+    one bin holding every value. With a ``group``, each of its values (column
+    ``grp``, nulls as one) has all of these bins."""
+    keys = ["grp"] if group else []
+    vals = df.select(*([q(group).alias("grp")] if group else []), q(column).cast("double").alias("v")
+                     ).where(_non_nan(F.col("v")))
+    rng = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).where("lo is not null")
+    count = F.when(F.col("hi") > F.col("lo"), bins).otherwise(1)
+    width = (F.col("hi") - F.col("lo")) / count
+    place = F.when(width > 0, F.least(F.floor((F.col("v") - F.col("lo")) / width) + 1, count)).otherwise(1)
+    counted = (vals.crossJoin(F.broadcast(rng)).groupBy(*keys, place.cast("int").alias("bin"))
+               .agg(F.count(F.lit(1)).alias("count")))
+    frame = rng.select("lo", width.alias("width"), "hi", F.explode(F.sequence(F.lit(1), count)).alias("bin"))
+    if group:
+        frame = frame.crossJoin(vals.select("grp").distinct())
+    frame, counted = frame.alias("a"), counted.alias("b")
+    same = F.col("a.bin") == F.col("b.bin")
+    if group:
+        same = same & F.col("a.grp").eqNullSafe(F.col("b.grp"))
+    upper = F.when(F.col("width") > 0, F.col("lo") + F.col("a.bin") * F.col("width")).otherwise(F.col("hi"))
+    return (frame.join(counted, same, "left")
+            .select(*[F.col(f"a.{k}").alias(k) for k in keys], F.col("a.bin").alias("bin"),
+                    (F.col("lo") + (F.col("a.bin") - 1) * F.col("width")).alias("lower"), upper.alias("upper"),
+                    F.coalesce("count", F.lit(0)).cast("bigint").alias("count")).orderBy(*keys, "bin"))
+
+
+def box_stats(df: DataFrame, y: str, x: str, group: str | None = None,
+              factor: float = config.IQR_FACTOR) -> DataFrame:
+    """Quartiles, whiskers and outlier counts of ``y`` per non-null ``x`` and, if
+    given, per ``group`` (column ``grp``; a null group counts as one)."""
+    keys = ["x"] + (["grp"] if group else [])
+    vals = df.select(q(x).alias("x"), *([q(group).alias("grp")] if group else []), q(y).cast("double").alias("v")
+                     ).where(F.col("x").isNotNull() & _non_nan(F.col("v")))
+    quart = exact_quantiles(vals, keys, "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"]).withColumn(
+        "iqr", F.col("q3") - F.col("q1"))
+    # Repeated values are counted first, so a common x moves its distinct values only.
+    counted = vals.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c")).alias("a")
+    same = F.col("a.x") == F.col("b.x")
+    if group:
+        same = same & F.col("a.grp").eqNullSafe(F.col("b.grp"))
+    lo, hi = F.col("q1") - factor * F.col("iqr"), F.col("q3") + factor * F.col("iqr")
+    return (counted.join(quart.alias("b"), same)
+            .groupBy(*[F.col(f"b.{k}").alias(k) for k in keys], F.col("n").alias("count"), "q1", "median", "q3", "iqr")
+            .agg(F.min(F.when(F.col("v") >= lo, F.col("v"))).alias("lower_whisker"),
+                 F.max(F.when(F.col("v") <= hi, F.col("v"))).alias("upper_whisker"),
+                 F.sum(F.when((F.col("v") < lo) | (F.col("v") > hi), F.col("c")).otherwise(0)).alias("outlier_count"))
+            .orderBy(*keys))
 
 
 def correlation_heatmap(df: DataFrame, columns: Sequence[str], max_columns: int = 8) -> DataFrame:
@@ -160,7 +169,8 @@ def custom_chart(df: DataFrame, chart_type: str, x: str | None = None, y: str |
     """The data table of a chart the user picks. The request is checked
     against the schema first: an unknown chart type, a missing or unknown
     column, a text measure or an empty table is a ``ChartError``."""
-    kind = chart_type.strip().lower().replace(" ", "_").replace("-", "_")
+    kind = chart_type.strip().lower().replace(" ", "_").replace("-", "_").removesuffix("_chart").removesuffix("_plot")
+    group = None if group in (None, "None") else group
     if kind not in CHART_TYPES:
         raise ChartError(f"unknown chart type {chart_type!r}")
     names = [c for c in df.columns if c != ROW]
@@ -192,9 +202,10 @@ def custom_chart(df: DataFrame, chart_type: str, x: str | None = None, y: str |
         if x not in numeric:
             return (df.where(q(x).isNotNull()).groupBy(q(x).cast("string").alias("value"))
                     .agg(F.count(F.lit(1)).alias("count")).orderBy("value"))
-        return histogram(df, x)
+        return histogram(df, x, group=group)
     if kind == "box":
-        return box_stats(df, y, x) if x is not None else box_stats(df.withColumn("_all", F.lit("all")), y, "_all")
+        return box_stats(df, y, x, group) if x is not None else box_stats(
+            df.withColumn("_all", F.lit("all")), y, "_all", group)
     if kind == "scatter":
         return scatter_points(df, x, y, group)
     if kind in ("pie", "donut"):

@@ -42,6 +42,11 @@ def _names(*cols: str) -> Column:
     return F.array(*[F.lit(c) for c in cols])
 
 
+def _literal(name: str) -> str:
+    """A column name as part of a format string."""
+    return name.replace("%", "%%")
+
+
 def trend_findings(trend: DataFrame, time: str, metric: str) -> DataFrame:
     """A temporal finding from the first-to-last trend, when it exists."""
     chg = F.col("change_pct")
@@ -49,9 +54,9 @@ def trend_findings(trend: DataFrame, time: str, metric: str) -> DataFrame:
     return _finding(
         trend,
         finding_type=F.when(big < config.GROUP_DIFFERENCE_PCT, "TREND").otherwise("SIGNIFICANT_CHANGE"),
-        title=F.format_string(f"{metric} is %s over time (%.2f%%)", F.lower("direction"), chg),
+        title=F.format_string(f"{_literal(metric)} is %s over time (%.2f%%)", F.lower("direction"), chg),
         description=F.format_string(
-            f"{metric} moved from %s to %s between the first and last record by {time}, "
+            f"{_literal(metric)} moved from %s to %s between the first and last record by {_literal(time)}, "
             "a change of %.2f%%.", F.col("first_value").cast("string"), F.col("last_value").cast("string"), chg),
         severity=F.when(big >= 30, "High").when(big >= config.SIGNIFICANT_CHANGE_PCT, "Medium").otherwise("Info"),
         source_columns=_names(time, metric),
@@ -76,8 +81,8 @@ def spike_drop_findings(steps: DataFrame, time: str, metric: str) -> DataFrame:
     is_spike = F.col("kind") == "spike"
     return _finding(
         both, finding_type=F.lit("SIGNIFICANT_CHANGE"),
-        title=F.format_string(f"Largest %s in {metric}: %.2f%%", F.col("kind"), F.col("change_pct")),
-        description=F.format_string(f"{metric} went from %s to %s between %s and %s (%.2f%%).",
+        title=F.format_string(f"Largest %s in {_literal(metric)}: %.2f%%", F.col("kind"), F.col("change_pct")),
+        description=F.format_string(f"{_literal(metric)} went from %s to %s between %s and %s (%.2f%%).",
                                     "v0", "v1", F.col("t0").cast("string"), F.col("t1").cast("string"),
                                     F.col("change_pct")),
         severity=F.when(is_spike, "Medium").otherwise("High"), source_columns=_names(time, metric),
@@ -96,8 +101,8 @@ def outperformer_findings(extremes: DataFrame, group: str, metric: str) -> DataF
         .where(F.col("pct_above") >= config.GROUP_DIFFERENCE_PCT)
     return _finding(
         rows, finding_type=F.lit("COMPARISON"),
-        title=F.format_string(f"%s leads on {metric}", F.col("top_group")),
-        description=F.format_string(f"Mean {metric} of %s is %.2f, %.1f%% above the overall mean of %.2f.",
+        title=F.format_string(f"%s leads on {_literal(metric)}", F.col("top_group")),
+        description=F.format_string(f"Mean {_literal(metric)} of %s is %.2f, %.1f%% above the overall mean of %.2f.",
                                     "top_group", F.col("top_mean"), F.col("pct_above"), F.col("overall_mean")),
         severity=F.when(F.col("pct_above") >= 50, "High").otherwise("Medium"),
         source_columns=_names(group, metric),
@@ -114,8 +119,8 @@ def disparity_findings(extremes: DataFrame, group: str, metric: str) -> DataFram
         .where(F.col("ratio") >= 1.5)
     return _finding(
         rows, finding_type=F.lit("COMPARISON"),
-        title=F.format_string(f"Wide gap in {metric} across {group}"),
-        description=F.format_string(f"Mean {metric} of %s (%.2f) is %.2f times that of %s (%.2f).",
+        title=F.format_string(f"Wide gap in {_literal(metric)} across {_literal(group)}"),
+        description=F.format_string(f"Mean {_literal(metric)} of %s (%.2f) is %.2f times that of %s (%.2f).",
                                     "top_group", F.col("top_mean"), F.col("ratio"), "bottom_group",
                                     F.col("bottom_mean")),
         severity=F.when(F.col("ratio") >= 2.5, "High").otherwise("Medium"),

@@ -65,9 +65,8 @@ def record_run(spark: SparkSession, root: str, run: RunRecord, findings: DataFra
         F.col("confidence").cast("double"), "category", "description", "evidence", "source_columns",
         "supporting_values", F.lit(created).cast("timestamp_ntz").alias("created_at"))
      .write.mode("append").parquet(f"{root}/findings"))
-    if summary is not None:
-        spark.createDataFrame([(str(uuid.uuid4()), run.run_id, summary_type, summary, None, created)],
-                              SUMMARY_SCHEMA).write.mode("append").parquet(f"{root}/summaries")
+    summaries = [] if summary is None else [(str(uuid.uuid4()), run.run_id, summary_type, summary, None, created)]
+    spark.createDataFrame(summaries, SUMMARY_SCHEMA).write.mode("append").parquet(f"{root}/summaries")
     row = spark.createDataFrame([(run.run_id, run.run_code, run.username, run.file_name, run.file_type,
                                   run.sheet_name, run.domain, int(run.row_count), int(run.column_count),
                                   float(run.data_quality_score), run.status, run.metadata_json, created)],
@@ -144,9 +143,12 @@ def run_documents(runs: DataFrame, findings: DataFrame, summaries: DataFrame) ->
                F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss"))
         .otherwise(F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")).alias("created_at")),
         {"ignoreNullFields": "false"})
-    valid = F.from_json(F.col("metadata_json"), "map<string,string>").isNotNull() & \
-        F.trim(F.col("metadata_json")).startswith("{")
-    meta = F.when(valid, F.col("metadata_json")).otherwise(F.lit("null"))
+    # Parsed strictly and written anew, so that whatever is stored can't break the document.
+    # The parser stops behind the first value; inside brackets it also sees what follows.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("metadata_json"), F.lit("]")))
+    parsed = F.to_json(F.try_variant_get(listed, "$[0]", "variant"))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    meta = F.when(alone & parsed.startswith("{"), parsed).otherwise(F.lit("null"))
     find_json = F.to_json(F.transform(F.coalesce("_f", F.array()), lambda x: F.struct(
         x["finding_id"].alias("finding_id"), x["finding_type"].alias("finding_type"), x["title"].alias("title"),
         x["severity"].alias("severity"), x["confidence"].alias("confidence"), x["category"].alias("category"),

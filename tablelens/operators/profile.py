@@ -204,16 +204,12 @@ def numeric_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return wide.select(F.inline(cells))
 
 
-def numeric_statistics(df: DataFrame, columns: Sequence[str], *, max_bracket: int | None = None,
-                       max_group_size: int | None = None) -> DataFrame:
+def numeric_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Unrounded moments and exact quartiles per numeric column: the shared
     statistics frame that profiles, outlier checks and cleaning all read."""
     columns = list(columns)
     moments = numeric_moments(df, columns)
-    kwargs = {"max_group_size": max_group_size}
-    if max_bracket is not None:
-        kwargs["max_bracket"] = max_bracket
-    quarts = column_quantiles(df, columns, [0.25, 0.5, 0.75], ["q25", "median", "q75"], **kwargs)
+    quarts = column_quantiles(df, columns, [0.25, 0.5, 0.75], ["q25", "median", "q75"])
     return (moments.join(quarts.drop("n"), "column_name", "left")
             .withColumn("iqr", F.col("q75") - F.col("q25")))
 

@@ -1,19 +1,11 @@
 """Exact quantiles with linear interpolation, without one giant buffer.
 
-Spark's ``percentile`` is exact but merges every distinct value of a group
-into one buffer on one task, which does not survive a column of billions of
-distinct values. This operator gets the same answer in bounded memory:
-
-1. Count the values per group.
-2. While some group is larger than ``max_bracket``: narrow a value range
-   (bracket) around each wanted rank with ``percentile_approx`` over a fixed
-   grid of probabilities, then count exactly how many values fall below and
-   inside the new bracket. Each pass shrinks a bracket by about
-   ``grid / 3`` times.
-3. Inside the final brackets, count rows per distinct value (a shuffle that
-   combines repeats map-side, so a value held by a third of the rows costs
-   nothing), collect the sorted ``(value, count)`` pairs of each bracket and
-   walk their running count to the wanted ranks.
+Spark's ``percentile`` merges every distinct value of a group into one buffer on
+one task. Here rows are first counted per distinct value, which combines repeats
+map-side, so a value held by a third of the rows costs nothing. The values of a group
+fall into narrow slices in value order. Running totals over the slices tell which
+one holds a wanted rank, and only those slices are walked value by value. Every size
+takes this path, with one scan of the rows.
 
 The result equals ``percentile(v, p)``: with ``n`` values sorted ascending
 and ``pos = p * (n - 1)``, the value at rank ``floor(pos)`` plus the fraction
@@ -24,149 +16,62 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.session import cut_lineage
+SLICES_PER_E_FOLD = 1 << 14
 
-DEFAULT_MAX_BRACKET = 500_000
-GRID = 1000
-ACCURACY = 10_000
 
-
-def _rank_value(pairs: Column, below: Column, rank: Column) -> Column:
-    """Value at 0-based ``rank`` of a sorted array of (v, c) pairs whose
-    values are preceded by ``below`` smaller values."""
-    start = F.struct(below.cast("bigint").alias("cum"), F.lit(None).cast("double").alias("val"))
-
-    def step(acc, x):
-        cum = acc["cum"] + x["c"]
-        return F.struct(cum.alias("cum"),
-                        F.when(acc["val"].isNull() & (cum > rank), x["v"])
-                        .otherwise(acc["val"]).alias("val"))
-
-    return F.aggregate(pairs, start, step)["val"]
-
-
-def _interpolate(pairs: Column, below: Column, n: Column, p: float) -> Column:
-    pos = F.lit(p) * (n - F.lit(1))
-    r0 = F.floor(pos)
-    r1 = F.least(r0 + F.lit(1), n - F.lit(1))
-    frac = pos - r0
-    v0 = _rank_value(pairs, below, r0)
-    v1 = _rank_value(pairs, below, r1)
-    return F.when(n <= 0, F.lit(None).cast("double")).when(frac == 0, v0).otherwise(
-        v0 + (v1 - v0) * frac)
+def _slice_of(value: Column) -> Column:
+    """Number of a value's slice. It never falls as the value rises; NaN, the largest value, is in the last."""
+    size = F.floor(F.log1p(F.abs(value)) * SLICES_PER_E_FOLD)
+    return (F.when(F.isnan(value) | (value == float("inf")), F.lit(2**62)).when(value == float("-inf"), F.lit(-2**62))
+            .otherwise(F.signum(value).cast("bigint") * size))
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    names: Sequence[str] | None = None, *,
-                    max_bracket: int = DEFAULT_MAX_BRACKET, max_group_size: int | None = None) -> DataFrame:
+                    names: Sequence[str] | None = None) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per group of ``keys``.
 
     Nulls are skipped. Returns ``keys``, ``n`` (non-null count) and one double
     column per probability (named by ``names``, default ``q0, q1, ...``).
-    Groups with no values are absent. ``max_group_size`` is an upper bound
-    on the rows of any group (such as the table's row count) when the
-    caller knows one; it saves the counting pass that decides the method.
+    Groups with no values are absent; a null key is a group of its own.
     """
     keys = list(keys)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
-    base = (df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v"))
-            .where(F.col("_v").isNotNull()))
-    counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    if max_group_size is not None and max_group_size <= max_bracket:
-        largest = max_group_size
-    else:
-        largest = counts.agg(F.max("n")).first()[0] or 0
-
-    if largest <= max_bracket:
-        pairs = (base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-                 .groupBy(*keys)
-                 .agg(F.array_sort(F.collect_list(F.struct(F.col("_v").alias("v"),
-                                                           F.col("_c").alias("c")))).alias("_pairs"),
-                      F.sum("_c").alias("n")))
-        zero = F.lit(0)
-        return pairs.select(*keys, "n", *[
-            _interpolate(F.col("_pairs"), zero, F.col("n"), p).alias(nm)
-            for p, nm in zip(probs, names)])
-
-    return _bracketed(base, counts, keys, probs, names, max_bracket)
-
-
-def _bracketed(base: DataFrame, counts: DataFrame, keys: list[str], probs: Sequence[float],
-               names: list[str], max_bracket: int) -> DataFrame:
-    spark = base.sparkSession
-    targets = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "_pi int, _p double")
-    state = (counts.crossJoin(F.broadcast(targets))
-             .withColumn("_pos", F.col("_p") * (F.col("n") - 1))
-             .withColumn("_r0", F.floor("_pos"))
-             .withColumn("_r1", F.least(F.col("_r0") + 1, F.col("n") - 1))
-             .select(*keys, "n", "_pi", "_p", "_r0", "_r1",
-                     F.lit(None).cast("double").alias("_lo"), F.lit(None).cast("double").alias("_hi"),
-                     F.lit(0).cast("bigint").alias("_below"), F.col("n").alias("_inside")))
-    grid = [i / GRID for i in range(GRID + 1)]
-
-    def in_bracket(frame: DataFrame, st: DataFrame) -> DataFrame:
-        cond = ((F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo")))
-                & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))))
-        return frame.join(st, keys).where(cond)
-
-    for _ in range(8):
-        state = cut_lineage(state)
-        widest = state.agg(F.max("_inside")).first()[0] or 0
-        if widest <= max_bracket:
-            break
-        rows = in_bracket(base, state.select(*keys, "_pi", "_lo", "_hi"))
-        sketch = rows.groupBy(*keys, "_pi").agg(
-            F.percentile_approx("_v", grid, ACCURACY).alias("_g"))
-        frac0 = (F.col("_r0") - F.col("_below")) / F.col("_inside")
-        frac1 = (F.col("_r1") - F.col("_below") + 1) / F.col("_inside")
-        i0 = F.greatest(F.floor(frac0 * GRID) - 1, F.lit(0)).cast("int")
-        i1 = F.least(F.ceil(frac1 * GRID) + 1, F.lit(GRID)).cast("int")
-        proposal = (state.join(sketch, [*keys, "_pi"])
-                    .select(*keys, "_pi", F.element_at("_g", i0 + 1).alias("_nlo"),
-                            F.element_at("_g", i1 + 1).alias("_nhi")))
-        scan = in_bracket(base, state.select(*keys, "_pi", "_lo", "_hi").join(proposal, [*keys, "_pi"]))
-        recount = scan.groupBy(*keys, "_pi").agg(
-            F.count_if(F.col("_v") < F.col("_nlo")).alias("_add_below"),
-            F.count_if((F.col("_v") >= F.col("_nlo")) & (F.col("_v") <= F.col("_nhi"))).alias("_ninside"))
-        merged = state.join(proposal, [*keys, "_pi"]).join(recount, [*keys, "_pi"])
-        new_below = F.col("_below") + F.col("_add_below")
-        ok = (new_below <= F.col("_r0")) & (new_below + F.col("_ninside") > F.col("_r1")) \
-            & (F.col("_ninside") < F.col("_inside"))
-        state = merged.select(
-            *keys, "n", "_pi", "_p", "_r0", "_r1",
-            F.when(ok, F.col("_nlo")).otherwise(F.col("_lo")).alias("_lo"),
-            F.when(ok, F.col("_nhi")).otherwise(F.col("_hi")).alias("_hi"),
-            F.when(ok, new_below).otherwise(F.col("_below")).alias("_below"),
-            F.when(ok, F.col("_ninside")).otherwise(F.col("_inside")).alias("_inside"))
-
-    rows = in_bracket(base, state.select(*keys, "_pi", "_lo", "_hi"))
-    pairs = (rows.groupBy(*keys, "_pi", "_v").agg(F.count(F.lit(1)).alias("_c"))
-             .groupBy(*keys, "_pi")
-             .agg(F.array_sort(F.collect_list(F.struct(F.col("_v").alias("v"),
-                                                       F.col("_c").alias("c")))).alias("_pairs")))
-    solved = state.join(pairs, [*keys, "_pi"])
-    pos = F.col("_p") * (F.col("n") - 1)
-    frac = pos - F.col("_r0")
-    v0 = _rank_value(F.col("_pairs"), F.col("_below"), F.col("_r0"))
-    v1 = _rank_value(F.col("_pairs"), F.col("_below"), F.col("_r1"))
-    solved = solved.select(*keys, "n", "_pi",
-                           F.when(frac == 0, v0).otherwise(v0 + (v1 - v0) * frac).alias("_q"))
-    return solved.groupBy(*keys).agg(
-        F.first("n").alias("n"),
-        *[F.max(F.when(F.col("_pi") == i, F.col("_q"))).alias(nm) for i, nm in enumerate(names)])
+    counts = (df.select(*keys, F.col(value).cast("double").alias("_v")).where("_v is not null")
+              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_slice", _slice_of(F.col("_v"))))
+    position = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    ranks = [r for p in position for r in (F.floor(p), F.ceil(p))]
+    group = Window.partitionBy(*keys)
+    below = F.sum("_s").over(group.orderBy("_slice")) - F.col("_s")
+    slices = (counts.groupBy(*keys, "_slice").agg(F.sum("_c").alias("_s"))
+              .select(*keys, "_slice", "_s", below.alias("_below"), F.sum("_s").over(group).alias("n"))
+              .where(F.exists(F.array(*ranks), lambda r: (r >= F.col("_below")) & (r < F.col("_below") + F.col("_s")))))
+    wanted = slices.select(*[F.col(k).alias(f"_{i}") for i, k in enumerate(keys)], F.col("_slice").alias("_at"),
+                           "_below", "n")
+    same = F.col("_slice") == F.col("_at")
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_{i}"))
+    walked = counts.join(wanted, same).withColumn(
+        "_to", F.col("_below") + F.sum("_c").over(Window.partitionBy(*keys, "_slice").orderBy("_v")))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank >= F.col("_to") - F.col("_c")) & (rank < F.col("_to")), F.col("_v")))
+
+    found = walked.groupBy(*keys).agg(F.first("n").alias("n"), *[at(r).alias(f"_r{i}") for i, r in enumerate(ranks)])
+    low, high = [F.col(f"_r{2 * i}") for i in range(len(probs))], [F.col(f"_r{2 * i + 1}") for i in range(len(probs))]
+    return found.select(*keys, "n", *[
+        F.when(a == b, a).otherwise(a + (b - a) * (p - F.floor(p))).alias(name)
+        for a, b, p, name in zip(low, high, position, names)])
 
 
 def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                     names: Sequence[str] | None = None, *,
-                     max_bracket: int = DEFAULT_MAX_BRACKET, max_group_size: int | None = None) -> DataFrame:
+                     names: Sequence[str] | None = None) -> DataFrame:
     """Exact quantiles of several numeric columns, one row per column
     (``column_name``, ``n``, quantiles). NaN counts as missing."""
-    long = to_long_numeric(df, columns)
-    return exact_quantiles(long, ["column_name"], "value", probs, names, max_bracket=max_bracket,
-                           max_group_size=max_group_size)
+    return exact_quantiles(to_long_numeric(df, columns), ["column_name"], "value", probs, names)
 
 
 def to_long_numeric(df: DataFrame, columns: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:

@@ -155,7 +155,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], pairs_per_pass: in
             x, y = F.when(both, centred[i]), F.when(both, centred[j])
             aggs += [F.count(x).alias(f"n_{i}_{j}"), F.sum(x).alias(f"sx_{i}_{j}"), F.sum(y).alias(f"sy_{i}_{j}"),
                      F.sum(x * x).alias(f"sxx_{i}_{j}"), F.sum(y * y).alias(f"syy_{i}_{j}"),
-                     F.sum(x * y).alias(f"sxy_{i}_{j}")]
+                     F.sum(x * y).alias(f"sxy_{i}_{j}"),
+                     ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias(f"vary_{i}_{j}")]
         wide = df.agg(*aggs)
         cells = []
         for i, j in batch:
@@ -165,7 +166,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], pairs_per_pass: in
             cyy = F.col(f"syy_{i}_{j}") - sy * sy / n
             cxy = F.col(f"sxy_{i}_{j}") - sx * sy / n
             den = F.sqrt(cxx * cyy)
-            r = F.when((n >= 2) & (cxx > 0) & (cyy > 0) & (den > 0),
+            r = F.when((n >= 2) & F.col(f"vary_{i}_{j}") & (cxx > 0) & (cyy > 0) & (den > 0),
                        round_half_up(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cxy / den)), 4))
             for a, b in {(i, j), (j, i)}:
                 cells.append(F.struct(F.lit(columns[a]).alias("col_a"), F.lit(columns[b]).alias("col_b"),

@@ -124,6 +124,16 @@ def auto_charts(df: DataFrame, domain: str) -> tuple[DataFrame, dict[str, DataFr
     return cat, charts
 
 
+def sales_custom_chart(spark: SparkSession, root: str, chart_type: str = "Box Plot", x: str | None = "category",
+                       y: str | None = "sales_amount", group: str | None = "channel") -> DataFrame:
+    """The data table of a chart that a user configures over the cleaned sales feed."""
+    chart = V.custom_chart(C.clean_table(raw(spark, root, SALES)).cleaned, chart_type, x, y, group)
+    if "lower_whisker" not in chart.columns:
+        return chart
+    grp = F.col("grp") if "grp" in chart.columns else F.lit(None).cast("string").alias("grp")
+    return chart.select("x", grp, "count", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outlier_count")
+
+
 def sales_auto_charts(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue of the automatic charts of the cleaned sales feed, with the
     number of rows behind each chart."""

@@ -86,14 +86,27 @@ def admissions_cleaning_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_clean_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Clean the sales feed and write it as UTF-8 CSV with a header."""
+    """Clean the sales feed and write it as UTF-8 CSV with a header. Beside it go two reports as JSON lines:
+    rows before and after, and the values filled per column."""
     result = cleaned(spark, root, SALES)
     target = out or f"{warehouse_dir(spark)}/exports/sales_txn_clean"
     frame = result.cleaned.select(*[P.q(c) for c in data_columns(result.cleaned)])
     write_csv(result.cleaned, target)
+    C.cleaning_report(result).write.mode("overwrite").json(f"{target}_report")
+    C.missing_audit(result).write.mode("overwrite").json(f"{target}_filled")
     return frame
 
 
+def admissions_cleaned_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Every cleaned admission in source order beside the same row as stored (``raw_`` columns)."""
+    before = raw(spark, root, ADMISSIONS)
+    after = C.clean_table(before).cleaned
+    stored = before.select(ROW, *[P.q(c).alias(f"raw_{c}") for c in data_columns(before)])
+    columns = [P.q(c) for c in data_columns(after)]
+    return (after.join(stored, ROW).orderBy(ROW)
+            .select(F.col(ROW).alias("source_row"), *columns, *[c for c in stored.columns if c != ROW]))
+
+
 def sales_profile_diff(spark: SparkSession, root: str) -> DataFrame:
     """Raw against cleaned profile of the sales feed, column by column."""
     df = raw(spark, root, SALES)

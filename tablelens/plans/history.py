@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,18 +54,21 @@ def run_json_export(spark: SparkSession, root: str, out: str | None = None) -> D
     return docs
 
 
-def replay_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Append every stored run to an append-only history folder, children
-    first and run rows last, and report what landed per run."""
-    target = (out or f"{warehouse_dir(spark)}/history_replay/{uuid.uuid4().hex}").rstrip("/")
+def append_finished_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Append the newest completed audit, with its ranked findings and latest summary, to an append-only
+    history folder, then read it back and report what landed. No row if no audit was completed."""
+    target = (out or f"{warehouse_dir(spark)}/appended_audits/{uuid.uuid4().hex}").rstrip("/")
     runs, findings, summaries = _t(spark, root, RUNS), _t(spark, root, FINDINGS), _t(spark, root, SUMMARIES)
-    findings.write.mode("append").parquet(f"{target}/findings")
-    summaries.write.mode("append").parquet(f"{target}/summaries")
-    runs.withColumn("created_date", F.to_date("created_at")).write.mode("append") \
-        .partitionBy("created_date").parquet(f"{target}/runs")
-    r, f, s = H.read_history(spark, target)
-    return H.landed_per_run(r, f.join(r.select("run_id"), "run_id", "left_semi"),
-                            s.join(r.select("run_id"), "run_id", "left_semi"))
+    newest = runs.where("status = 'COMPLETED'").orderBy(F.desc("created_at"), "run_id").limit(1).collect()
+    if not newest:
+        return H.landed_per_run(*(t.limit(0) for t in (runs, findings, summaries)))
+    run = H.RunRecord(**{f.name: newest[0][f.name] for f in fields(H.RunRecord)})
+    summary = (summaries.where(F.col("run_id") == run.run_id)
+               .agg(F.max_by(F.struct("content", "summary_type"), F.struct("created_at", "record_id"))).first()[0])
+    H.record_run(spark, target, run, findings.where(F.col("run_id") == run.run_id),
+                 summary and summary["content"], summary["summary_type"] if summary else "DETERMINISTIC")
+    landed = H.read_history(spark, target)
+    return H.landed_per_run(*landed).where(F.col("run_id") == run.run_id)
 
 
 def streamed_history(spark: SparkSession, root: str) -> DataFrame:

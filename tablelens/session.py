@@ -14,19 +14,20 @@ _LOCAL_FALLBACK: dict[str, str] = {}
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
-
-    The setting is read from the session. Only when it is unset (a local test
-    session) a fresh folder under the system temporary directory is taken,
-    once per process, so lineage cuts still work there.
+    """The shared checkpoint folder: the one the session already uses, else the one that
+    ``spark.checkpoint.dir`` names. Without either, a local session gets a fresh temporary
+    folder, once per process; on a cluster that is an error, since executors share no local folder.
     """
-    current = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    current = context.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         import tempfile
 
         current = _LOCAL_FALLBACK.setdefault("dir", tempfile.mkdtemp(prefix="tablelens-ckpt-"))
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(current)
     return current.rstrip("/")
 
 
@@ -57,10 +58,13 @@ def cut_lineage(df, spark: SparkSession | None = None):
 def write_and_reread(df, spark: SparkSession | None = None):
     """Write a frame as Parquet under the shared checkpoint folder and
     continue from the written table: a reliable lineage cut (survives lost
-    executors) whose later scans read only the columns they need."""
+    executors) whose later scans read only the columns they need. The table
+    goes when the session's process ends."""
     spark = spark or df.sparkSession
     path = f"{checkpoint_dir(spark)}/tablelens-tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(folder)
     return spark.read.parquet(path)
 
 

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``root`` as they appear
-    (``name.parquet`` or ``name-*.parquet`` files), with the table's schema."""
+    """Stream the Parquet files of table ``name`` in ``root`` as they appear, with the table's schema: the part
+    files of a folder ``name.parquet``, or else a file of that name and later ``name-*.parquet`` files."""
     root = root.rstrip("/")
-    schema = spark.read.parquet(f"{root}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    table = spark.read.parquet(f"{root}/{name}.parquet")
+    reader = spark.readStream.schema(table.schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    if any(f"/{name}.parquet/" in f for f in table.inputFiles()[:1]):
+        return reader.parquet(f"{root}/{name}.parquet")
+    return reader.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}").parquet(root)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:

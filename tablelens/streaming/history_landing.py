@@ -1,8 +1,9 @@
 """Land audit-run records into the append-only history as they arrive.
 
-Findings and summaries stream into the history first; run rows stream in
-after them, so a landed run row marks a complete run. Children that arrive
-before their run are kept and simply not shown until the run lands. Each
+Run rows are taken in first but held back; then findings and summaries land, and
+only then the run rows held. A service writes a run's children before its run row, so
+a landed run row marks a complete run, even if more runs arrive meanwhile. Children
+that arrive before their run are kept and simply not shown until the run lands. Each
 stream uses Spark's file sink, whose commit log makes every record land
 exactly once across restarts from the same checkpoint.
 """
@@ -21,11 +22,15 @@ def land_history(spark: SparkSession, root: str, out: str | None = None) -> Data
     """Stream the runs, findings and summaries tables into ``out`` and show
     per run what has landed."""
     out = (out or f"{warehouse_dir(spark)}/streams/run_history").rstrip("/")
+    arrived = table_stream(spark, root, "audit_runs")
+    run_available(arrived.writeStream.format("parquet").option("path", f"{out}/arrived_runs"),
+                  f"{out}/_checkpoints/arrived_runs")
     for name, target in (("run_findings", "findings"), ("run_summaries", "summaries")):
         stream = table_stream(spark, root, name)
         run_available(stream.writeStream.format("parquet").option("path", f"{out}/{target}"),
                       f"{out}/_checkpoints/{target}")
-    runs = table_stream(spark, root, "audit_runs").withColumn("created_date", F.to_date("created_at"))
+    runs = (spark.readStream.schema(arrived.schema).parquet(f"{out}/arrived_runs")
+            .withColumn("created_date", F.to_date("created_at")))
     run_available(runs.writeStream.format("parquet").partitionBy("created_date").option("path", f"{out}/runs"),
                   f"{out}/_checkpoints/runs")
     r = spark.read.parquet(f"{out}/runs").drop("created_date")

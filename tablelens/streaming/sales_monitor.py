@@ -23,7 +23,8 @@ from tablelens.streaming.common import run_available, table_stream, write_batch
 
 
 def _fingerprint(df: DataFrame) -> F.Column:
-    return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
+    # As text a timestamp keeps its microseconds, which JSON would cut.
+    return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns]),
                             {"ignoreNullFields": "false"}), 256)
 
 

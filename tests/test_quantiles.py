@@ -1,4 +1,4 @@
-"""Exact quantiles: equal to Spark's percentile on both code paths."""
+"""Exact quantiles: equal to Spark's percentile, whatever the values and keys look like."""
 
 from __future__ import annotations
 
@@ -15,32 +15,42 @@ PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
 
 def _reference(df):
     arr = F.array(*[F.lit(p) for p in PROBS])
-    return {r.k: r.p for r in df.groupBy("k").agg(F.percentile("v", arr).alias("p")).collect()}
+    return {r.k: r.p for r in df.where("v is not null").groupBy("k").agg(F.percentile("v", arr).alias("p")).collect()}
 
 
-def _ours(df, **kw):
-    out = exact_quantiles(df, ["k"], "v", PROBS, **kw).collect()
+def _ours(df):
+    out = exact_quantiles(df, ["k"], "v", PROBS).collect()
     return {r.k: [r[f"q{i}"] for i in range(len(PROBS))] for r in out}
 
 
-def test_direct_and_bracketed_paths_match_percentile(spark):
+def _same(got, expected):
+    assert set(got) == set(expected)
+    for k in expected:
+        assert all(abs(a - b) <= 1e-9 * max(1, abs(b)) for a, b in zip(got[k], expected[k])), k
+
+
+def test_groups_match_percentile(spark):
     rnd = random.Random(7)
     rows = [("a" if i % 3 else "b", float(rnd.randint(-50, 500)) if i % 5 else 42.0) for i in range(6000)]
-    rows += [("single", 3.0), ("nulls", None), ("nulls", 1.0), ("nulls", 2.0)]
+    rows += [("common", 3.5 if i % 50 else rnd.random()) for i in range(5000)]
+    rows += [("narrow", 1e9 + i) for i in range(2000)] + [("wide", rnd.choice([-1, 1]) * 10.0 ** rnd.randint(-9, 9))
+                                                          for _ in range(500)]
+    rows += [("single", 3.0), ("nulls", None), ("nulls", 1.0), ("nulls", 2.0), ("only nulls", None), (None, 5.0)]
     df = spark.createDataFrame(rows, "k string, v double")
-    expected = _reference(df)
-    for got in (_ours(df), _ours(df, max_bracket=40)):
-        assert set(got) == set(expected)
-        for k in expected:
-            assert all(abs(a - b) < 1e-9 for a, b in zip(got[k], expected[k])), k
+    _same(_ours(df), _reference(df))
+
+
+def test_constant_key_and_empty_table(spark):
+    df = spark.range(20_000).select(F.lit(1).alias("k"), (F.col("id") % 5).cast("double").alias("v"))
+    _same(_ours(df), _reference(df))
+    assert _ours(df.limit(0)) == {}
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(st.integers(min_value=-1000, max_value=1000), min_size=1, max_size=60),
+@given(st.lists(st.floats(min_value=-1000, max_value=1000), min_size=1, max_size=60),
        st.integers(min_value=1, max_value=7))
 def test_partitioning_does_not_change_quantiles(spark, values, parts):
     df = spark.createDataFrame([("x", float(v)) for v in values], "k string, v double")
     a = _ours(df)
-    b = _ours(df.repartition(parts))
-    assert a == b
-    assert all(abs(x - y) < 1e-9 for x, y in zip(a["x"], _reference(df)["x"]))
+    assert a == _ours(df.repartition(parts))
+    _same(a, _reference(df))
