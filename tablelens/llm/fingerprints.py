@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablelens.llm.shingles import mix, shingles
+from tablelens.llm.ragged import slices
+from tablelens.llm.shingles import SLICE_BYTES, mix, shingles
 from tablelens.session import ship_python_code
 
 BINS = 256
@@ -25,6 +26,10 @@ CHANCE = 1 / 16  # that two unrelated hex digits agree
 
 def bin_values(texts: pa.Array) -> np.ndarray:
     """The full value of every bin of every text, without empty ones."""
+    return np.concatenate([_bin_values(part) for part in slices(texts, SLICE_BYTES)])
+
+
+def _bin_values(texts: pa.Array) -> np.ndarray:
     found = shingles(texts)
     values = np.full((len(texts), BINS), EMPTY, dtype=np.uint64)
     slot = np.repeat(np.arange(len(texts)), found.lengths) * BINS + (found.values % np.uint64(BINS)).astype(np.int64)

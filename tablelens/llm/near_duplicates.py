@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.llm.components import connected_components
-from tablelens.llm.shingles import distinct_shingles, mix, similarities
+from tablelens.llm.membership import possible_members
+from tablelens.llm.ragged import slices
+from tablelens.llm.shingles import SLICE_BYTES, distinct_shingles, mix, similarities
 from tablelens.session import ship_python_code, write_and_reread
 
 BANDS, BAND_REGISTERS = 30, 6
-TEXTS_AT_ONCE = 500
 
 
 def registers(texts: pa.Array, size: int) -> np.ndarray:
@@ -53,8 +54,7 @@ def registers(texts: pa.Array, size: int) -> np.ndarray:
 
 def band_hashes(texts: pa.Array, bands: int, width: int) -> np.ndarray:
     """One 64-bit hash per text and band."""
-    owner = np.concatenate([registers(texts[at:at + TEXTS_AT_ONCE], bands * width)
-                            for at in range(0, len(texts), TEXTS_AT_ONCE)] or [np.empty((0, bands * width), np.uint64)])
+    owner = np.concatenate([registers(part, bands * width) for part in slices(texts, SLICE_BYTES)])
     out = np.tile(np.arange(bands, dtype=np.uint64), (len(texts), 1))
     for register in range(width):
         out = mix(out + owner[:, register::width], register)
@@ -97,8 +97,9 @@ def verified_links(pairs: DataFrame, texts: DataFrame, threshold: float) -> Data
         for left, right in batches:
             yield pa.array(similarities(left, right))
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    few = write_and_reread(texts.join(involved, "id", "left_semi"))
+    # Most documents are in no pair; their texts stay where they are.
+    involved = possible_members(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
+    few = write_and_reread(texts.filter(involved(F.col("id"))))
     return (pairs.join(few.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(few.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .withColumn("similarity", similarity("text_a", "text_b"))
@@ -131,4 +132,9 @@ def without_near_duplicates(documents: DataFrame, *, key: str = "doc_id", text:
                             threshold: float = 0.8) -> DataFrame:
     """The documents that come first in their class, with all their columns."""
     classes = near_duplicate_classes(documents, key=key, text=text, threshold=threshold)
-    return documents.join(classes.filter(F.col(key) != F.col("class_id")).select(key), key, "left_anti")
+    others = write_and_reread(classes.filter(F.col(key) != F.col("class_id")).select(key))
+    # Only documents that may be among the others have to meet them in a join.
+    perhaps = F.coalesce(possible_members(others, key)(F.col(key)), F.lit(False))
+    marked = documents.withColumn("_perhaps", perhaps)
+    return (marked.filter("_perhaps").join(others, key, "left_anti").select(*documents.columns)
+            .union(marked.filter("not _perhaps").select(*documents.columns)))

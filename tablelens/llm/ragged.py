@@ -39,13 +39,18 @@ def join(lists: list[Ragged]) -> Ragged:
     return Ragged(np.concatenate([x.values for x in lists]), np.concatenate([x.lengths for x in lists]))
 
 
-def slices(texts: pa.Array, size: int = 1 << 23) -> Iterator[pa.Array]:
-    """Texts in groups of about ``size`` bytes, so that memory follows neither their number nor their lengths.
-    A longer text is a group of its own; without texts there is one empty group."""
-    before = np.concatenate([[0], np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))])
+def aligned_slices(*columns: pa.Array, size: int = 1 << 23) -> Iterator[list[pa.Array]]:
+    """Rows of text columns in groups of about ``size`` bytes, so that memory follows neither their number nor
+    their lengths. A longer row is a group of its own; without rows there is one empty group."""
+    lengths = sum(pc.binary_length(c).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)
+    before = np.concatenate([[0], np.cumsum(lengths)])
     starts = np.flatnonzero(np.diff(before[:-1] // size, prepend=-1)).tolist() or [0]
-    for start, stop in zip(starts, [*starts[1:], len(texts)]):
-        yield texts.slice(start, stop - start)
+    for start, stop in zip(starts, [*starts[1:], len(lengths)]):
+        yield [c.slice(start, stop - start) for c in columns]
+
+
+def slices(texts: pa.Array, size: int = 1 << 23) -> Iterator[pa.Array]:
+    return (part for part, in aligned_slices(texts, size=size))
 
 
 class Parts(NamedTuple):

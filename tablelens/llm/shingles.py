@@ -14,9 +14,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tablelens.llm.ragged import Ragged, cut
+from tablelens.llm.ragged import Ragged, aligned_slices, cut
 
 WIDTH = 5
+SLICE_BYTES = 1 << 21
 
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -70,6 +71,10 @@ def distinct_shingles(texts: pa.Array) -> Weighted:
 
 def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Exact Jaccard similarity of the shingle sets of each pair of texts."""
+    return np.concatenate([_similarities(*part) for part in aligned_slices(left, right, size=SLICE_BYTES)])
+
+
+def _similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
     a, b = distinct_shingles(left), distinct_shingles(right)
     text, values = np.concatenate([a.text, b.text]), np.concatenate([a.hash, b.hash])
     order = np.lexsort((values, text))
