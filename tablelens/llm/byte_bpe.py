@@ -246,7 +246,8 @@ def encoding_digests(df: DataFrame, text: str, rank_file: bytes) -> DataFrame:
         bpe = ByteBpe(rank_file)
         for texts in batches:
             rows = []
-            for ids in map(np.ndarray.tolist, bpe.encode(pa.array(texts, pa.string())).split()):
+            encoded = (ids for part in slices(pa.array(texts, pa.string())) for ids in bpe.encode(part).split())
+            for ids in map(np.ndarray.tolist, encoded):
                 rows.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
                              hashlib.sha256(bpe.decode(ids)).hexdigest()))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])

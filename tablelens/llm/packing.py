@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelens.llm.ragged import sliced_batches
 from tablelens.llm.word_bpe import WordBpe
 from tablelens.session import ship_python_code, write_and_reread
 
@@ -89,7 +90,7 @@ def tokenized_pieces(documents: DataFrame, key: str, text: str, vocabulary: byte
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, end, seen = WordBpe(vocabulary), np.uint32(end_id).tobytes(), np.zeros(capacity + 1, dtype=np.int64)
-        for batch in batches:
+        for batch in sliced_batches(batches, "_text"):
             ids = bpe.encode(batch.column("_text"))
             flat, stops = ids.values.astype("<u4").tobytes(), (4 * ids.ends).tolist()
             rows, columns = [], []

@@ -53,6 +53,15 @@ def slices(texts: pa.Array, size: int = 1 << 23) -> Iterator[pa.Array]:
     return (part for part, in aligned_slices(texts, size=size))
 
 
+def sliced_batches(batches: Iterator[pa.RecordBatch], text: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Batches cut by the size of a text column, so that what is made from one slice is gone before the next."""
+    for batch in batches:
+        start = 0
+        for texts in slices(batch.column(text), size):
+            yield batch.slice(start, len(texts))
+            start += len(texts)
+
+
 class Parts(NamedTuple):
     """Texts cut into parts: the distinct parts, each place's index into them, and places per text."""
 

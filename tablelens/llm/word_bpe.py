@@ -138,7 +138,8 @@ def token_counts(df: DataFrame, text: str, vocabulary: bytes, limit: int) -> Dat
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = WordBpe(vocabulary)
         for texts in batches:
-            yield pa.array(bpe.encode(texts).lengths.astype(np.int64))
+            # Only the lengths outlive a slice.
+            yield pa.array(np.concatenate([bpe.encode(part).lengths for part in slices(texts)]).astype(np.int64))
 
     return df.withColumns({"n_bytes": F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint"),
                            "n_tokens": count(F.col(text))}).withColumn("over_limit", F.col("n_tokens") > limit)
