@@ -26,7 +26,9 @@ from tablelens.operators import findings as FND
 from tablelens.operators import history as H
 from tablelens.operators import profile as P
 from tablelens.operators import stats as A
-from tablelens.operators.summary import digest_lines, quality_score_value
+from tablelens.operators.digest import digest_lines
+from tablelens.operators.summary import quality_score_value
+from tablelens.plans.charts import chart_choices
 from tablelens.session import new_run_code, warehouse_dir
 from tablelens.sources.sinks import write_json_documents, write_parquet
 from tablelens.sources.tables import data_columns
@@ -52,7 +54,7 @@ class AuditResult:
     run_id: str
     run_code: str
     rows_read: int
-    missing_cells_raw: int
+    raw_profile: dict
     cleaning: C.CleaningResult
     classes: dict[str, str]
     roles: list[Row]
@@ -75,7 +77,7 @@ class AuditResult:
     def summary_row(self) -> tuple:
         c = self.cleaning
         return (self.table_name, self.domain, self.rows_read, c.duplicates_removed, c.rows_after,
-                c.columns_before, self.missing_cells_raw, len(self.findings), self.score, self.run_code)
+                c.columns_before, self.raw_profile.get("missing_cells") or 0, len(self.findings), self.score, self.run_code)
 
 
 SUMMARY_SCHEMA = ("table_name string, domain string, rows_read bigint, duplicate_rows bigint, "
@@ -195,12 +197,11 @@ def audit_table(df: DataFrame, table_name: str, domain: str, *, forest: bool = F
                 username: str | None = None, file_type: str = "parquet", sheet_name: str | None = None,
                 record: bool = True) -> AuditResult:
     """Audit a table that carries ``_row`` and, if ``record``, write the
-    cleaned table, append the run to the history and export its JSON."""
+    cleaned table, append the run to the history and export its JSON. The
+    profile of the raw table is part of that record."""
     spark = df.sparkSession
     run_id, run_code = new_run_code()
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    cols = data_columns(df)
-    dtypes = {f.name: f.dataType for f in df.schema.fields}
     timings: dict[str, float] = {}
     clock = [time.perf_counter()]
 
@@ -209,10 +210,7 @@ def audit_table(df: DataFrame, table_name: str, domain: str, *, forest: bool = F
         timings[name] = round(now - clock[0], 3)
         clock[0] = now
 
-    raw_row = df.agg(F.count(F.lit(1)).alias("rows"),
-                     *[F.count_if(P.missing_cell(c, dtypes[c])).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    rows_read = int(raw_row["rows"])
-    missing_raw = int(sum(raw_row[f"m{i}"] for i in range(len(cols))))
+    raw_profile = P.dataset_profile(df, domain).first().asDict() if record else {}
     lap("raw_profile")
 
     result = C.clean_table(df)
@@ -244,23 +242,17 @@ def audit_table(df: DataFrame, table_name: str, domain: str, *, forest: bool = F
             r.column_name: (r.q25 - config.IQR_FACTOR * r.iqr, r.q75 + config.IQR_FACTOR * r.iqr)
             for r in stats.collect() if r.column_name in checked and r.iqr is not None and r.iqr > 0}
         outlier_rows = C.flag_outlier_rows(cleaned, fences=fences).where("is_outlier").count()
-        counts_by_class: dict[str, int] = {}
-        for k in cls.values():
-            counts_by_class[k] = counts_by_class.get(k, 0) + 1
-        worst = max(items, key=lambda r: r.score) if items else None
         digest = digest_lines(
-            domain=domain, file_name=table_name, rows_after=result.rows_after, columns_after=len(c_cols),
-            class_counts=counts_by_class, duplicates=result.duplicates_removed,
-            missing_handled=result.missing_handled, conversions=len(result.conversions.targets),
-            outlier_rows=outlier_rows, findings=[r.asDict() for r in findings], group_line=None,
-            trend_line=None, anomaly_total=len(items), issue_total=len(issues),
-            worst_outlier=(f"{worst.column_name} = {worst.value} at row {worst.source_row} "
-                           f"({worst.method}, score {worst.score})") if worst else None)
+            cls, {"duplicate rows removed": result.duplicates_removed,
+                  "missing cells handled": result.missing_handled,
+                  "columns converted": len(result.conversions.targets),
+                  "rows flagged as outliers": outlier_rows, "quality issues": len(issues)},
+            findings, items, facts=[] if findings else plain_facts(cleaned, choice))
         measures = A.numeric_summary(cleaned, nums[:4], stats=stats.where(F.col("column_name").isin(nums[:4]))
                                      ).collect() if nums else []
         lap("score_and_digest")
         audit = AuditResult(table_name=table_name, domain=domain, run_id=run_id, run_code=run_code,
-                            rows_read=rows_read, missing_cells_raw=missing_raw, cleaning=result,
+                            rows_read=result.rows_before, raw_profile=raw_profile, cleaning=result,
                             classes=cls, roles=roles, choice=choice, items=items, issues=issues,
                             findings=findings, missing_after=missing_after, score=score,
                             outlier_rows=outlier_rows, digest=digest, cleaned=cleaned, measures=measures,
@@ -278,6 +270,20 @@ def audit_table(df: DataFrame, table_name: str, domain: str, *, forest: bool = F
         cleaned.unpersist()
 
 
+def plain_facts(cleaned: DataFrame, choice: ColumnChoice) -> list[str]:
+    """The leading group and the overall trend in words, for tables in which nothing stands out."""
+    facts = []
+    if choice.group and choice.metric:
+        top = A.group_extremes(cleaned, choice.group, choice.metric).first()
+        if top and top.top_mean is not None:
+            facts.append(f"highest mean {choice.metric}: {top.top_group} ({top.top_mean:,.2f})")
+    if choice.time and choice.trend_metric:
+        trend = A.trend_summary(cleaned, choice.time, choice.trend_metric).first()
+        if trend and trend.change_pct is not None:
+            facts.append(f"{choice.trend_metric} changed by {trend.change_pct:.2f}% over {choice.time}")
+    return facts
+
+
 def record_audit(spark: SparkSession, audit: AuditResult, root: str, *, username: str | None,
                  file_type: str, sheet_name: str | None, created: dt.datetime) -> None:
     """Append the run, its ranked findings and its digest to the history."""
@@ -287,7 +293,8 @@ def record_audit(spark: SparkSession, audit: AuditResult, root: str, *, username
         "rank int, finding_id string, finding_type string, title string, severity string, confidence double, "
         "category string, description string, evidence string, source_columns array<string>, "
         "supporting_values string")
-    meta = json.dumps({"table": audit.table_name, "choice": audit.choice.__dict__,
+    meta = json.dumps({"table": audit.table_name, "raw_profile": audit.raw_profile,
+                       "choice": audit.choice.__dict__,
                        "conversions": audit.cleaning.conversions.targets,
                        "steps": audit.cleaning.steps}, sort_keys=True)
     run = H.RunRecord(run_id=audit.run_id, run_code=audit.run_code, username=username,
@@ -311,17 +318,7 @@ def export_run(spark: SparkSession, root: str, run_id: str, path: str) -> None:
 def scorecard_row(audit: AuditResult) -> tuple:
     """Size, score, main measure statistics, top findings, anomaly count and
     suggested charts of one audited table."""
-    cls = audit.classes
-    nums = [c for c, k in cls.items() if k == "numerical"]
-    cats = [c for c, k in cls.items() if k == "categorical"]
-    times = [c for c, k in cls.items() if k == "datetime"]
-    charts = []
-    if times and nums:
-        charts.append(f"line: {nums[0]} over {times[0]}")
-    if cats and nums:
-        charts.append(f"bar: {nums[0]} by {cats[0]}")
-    if len(nums) >= 2:
-        charts.append(f"heatmap: {', '.join(nums[:8])}")
+    charts = [takeaway for *_, takeaway in chart_choices(audit.roles, audit.domain)]
     measures = [(m.column_name, m.mean, m.median, m.min, m.max, m.std) for m in audit.measures]
     top = [f.title for f in audit.findings[:5]]
     return (audit.table_name, audit.domain, audit.cleaning.rows_after, audit.cleaning.columns_after,

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens import config
@@ -78,50 +80,54 @@ def ledger_type_pie(spark: SparkSession, root: str) -> DataFrame:
     return V.pie_shares(df, "txn_type")
 
 
-def auto_charts(df: DataFrame, domain: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The automatic chart set of a cleaned table: a trend line (time and
-    measure), group bars (category and measure), a histogram of the measure,
-    a scatter of the first two measures and a correlation heatmap of up to 8
-    measures, each when the column classes allow. Returns a catalogue and
-    the chart tables by id."""
-    spark = df.sparkSession
-    roles = P.column_roles(df, domain).collect()
-    dom = config.domain_for(domain)
-    nums = [r.column_name for r in roles if r.inferred_class == "numerical"]
-    cats = [r.column_name for r in roles if r.inferred_class == "categorical"]
-    times = [r.column_name for r in roles if r.inferred_class == "datetime"]
-    metric = next((c for c in nums if any(k in config.normalise_name(c) for k in dom.metric_keywords)),
-                  nums[0] if nums else None)
-    group = next((c for c in cats if any(k in config.normalise_name(c) for k in dom.group_keywords)),
-                 cats[0] if cats else None)
-    charts: dict[str, DataFrame] = {}
-    catalogue = []
+def chart_choices(roles: list[Row], domain: str) -> list[tuple]:
+    """The automatic charts that the column classes of a table allow, as rows of the chart catalogue: a trend
+    line (time and measure), group bars (category and measure), a histogram of the measure, a scatter of the
+    first two measures and a correlation heatmap."""
+    keywords = config.domain_for(domain)
+    nums, cats, times = ([r.column_name for r in roles if r.inferred_class == kind]
+                         for kind in ("numerical", "categorical", "datetime"))
+
+    def preferred(columns: list[str], words) -> str | None:
+        return next((c for c in columns if any(k in config.normalise_name(c) for k in words)),
+                    columns[0] if columns else None)
+
+    metric, group = preferred(nums, keywords.metric_keywords), preferred(cats, keywords.group_keywords)
+    choices = []
     if times and metric:
-        try:
-            charts["trend_line"] = V.line_series(df, times[0], metric)
-            catalogue.append(("trend_line", "line", times[0], metric, None,
-                              f"{metric} over {times[0]}"))
-        except V.ChartError:
-            pass
+        choices.append(("trend_line", "line", times[0], metric, None, f"{metric} over {times[0]}"))
     if group and metric:
-        try:
-            charts["group_bars"] = V.bar_means(df, group, metric, 15)
-            catalogue.append(("group_bars", "bar", group, metric, None, f"mean {metric} by {group}"))
-        except V.ChartError:
-            pass
+        choices.append(("group_bars", "bar", group, metric, None, f"mean {metric} by {group}"))
     if metric:
-        charts["distribution"] = V.histogram(df, metric, 30)
-        catalogue.append(("distribution", "histogram", metric, None, None, f"distribution of {metric}"))
+        choices.append(("distribution", "histogram", metric, None, None, f"distribution of {metric}"))
     if len(nums) >= 2:
-        charts["scatter"] = V.scatter_points(df, nums[0], nums[1], group)
-        catalogue.append(("scatter", "scatter", nums[0], nums[1], group, f"{nums[1]} against {nums[0]}"))
+        choices.append(("scatter", "scatter", nums[0], nums[1], group, f"{nums[1]} against {nums[0]}"))
     if len(nums) >= 3:
-        charts["heatmap"] = V.correlation_heatmap(df, nums)
-        catalogue.append(("heatmap", "heatmap", None, None, None,
-                          f"correlations among {min(len(nums), 8)} measures"))
-    cat = spark.createDataFrame(catalogue, "chart_id string, chart_type string, x string, y string, "
-                                           "grp string, takeaway string")
-    return cat, charts
+        choices.append(("heatmap", "heatmap", None, None, None, f"correlations among {min(len(nums), 8)} measures"))
+    return choices
+
+
+def auto_charts(df: DataFrame, domain: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The automatic charts of a cleaned table: a catalogue and the chart tables by id. A chart with nothing to
+    draw is left out of both."""
+    roles = P.column_roles(df, domain).collect()
+    draw = {
+        "trend_line": lambda x, y, group: V.line_series(df, x, y),
+        "group_bars": lambda x, y, group: V.bar_means(df, x, y, 15),
+        "distribution": lambda x, y, group: V.histogram(df, x, 30),
+        "scatter": lambda x, y, group: V.scatter_points(df, x, y, group),
+        "heatmap": lambda x, y, group: V.correlation_heatmap(
+            df, [r.column_name for r in roles if r.inferred_class == "numerical"]),
+    }
+    charts, catalogue = {}, []
+    for choice in chart_choices(roles, domain):
+        try:
+            charts[choice[0]] = draw[choice[0]](*choice[2:5])
+        except V.ChartError:
+            continue
+        catalogue.append(choice)
+    return df.sparkSession.createDataFrame(
+        catalogue, "chart_id string, chart_type string, x string, y string, grp string, takeaway string"), charts
 
 
 def sales_custom_chart(spark: SparkSession, root: str, chart_type: str = "Box Plot", x: str | None = "category",
@@ -135,13 +141,13 @@ def sales_custom_chart(spark: SparkSession, root: str, chart_type: str = "Box Pl
 
 
 def sales_auto_charts(spark: SparkSession, root: str) -> DataFrame:
-    """Catalogue of the automatic charts of the cleaned sales feed, with the
-    number of rows behind each chart."""
-    result = C.clean_table(raw(spark, root, SALES))
-    cleaned = result.cleaned
-    catalogue, charts = auto_charts(cleaned, DOMAIN_OF[SALES])
-    sizes = spark.createDataFrame([(k, v.count()) for k, v in charts.items()], "chart_id string, rows bigint")
-    return catalogue.join(sizes, "chart_id", "left")
+    """The automatic charts of the cleaned sales feed: every row of each chart table as JSON (``point``), beside
+    the chart's entry in the catalogue."""
+    catalogue, charts = auto_charts(C.clean_table(raw(spark, root, SALES)).cleaned, DOMAIN_OF[SALES])
+    points = [table.select(F.lit(chart_id).alias("chart_id"), F.to_json(F.struct(*table.columns)).alias("point"))
+              for chart_id, table in charts.items()]
+    empty = spark.createDataFrame([], "chart_id string, point string")
+    return catalogue.join(reduce(DataFrame.union, points, empty), "chart_id", "left")
 
 
 # Reference SQL (DuckDB) for the jobs above whose result SQL can state.

@@ -151,11 +151,23 @@ def upload_scores(clean: DataFrame) -> DataFrame:
                     F.coalesce("anomalies", F.lit(0)).alias("anomalies")))
 
 
+def append_new(rows: DataFrame, path: str, key: str, *partition: str) -> None:
+    """Append the rows whose key the table at ``path`` doesn't hold yet."""
+    try:
+        rows = rows.join(rows.sparkSession.read.parquet(path).select(key).distinct(), key, "left_anti")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    rows.write.mode("append").partitionBy(*partition).parquet(path)
+
+
 def audit_uploads(spark: SparkSession, root: str, history_root: str | None = None) -> DataFrame:
     """Audit every upload as the service does per upload: read and check it,
     clean and write each readable table, and record one run per file with
     its missing-value findings. Files already recorded in the history are
-    not audited again, so a stopped job resumes where it left off."""
+    not audited again. A run's id follows from its source and file, and every
+    table takes a run once, so a job stopped between two writes resumes
+    without repeating any."""
     base = warehouse_dir(spark)
     # One history per source folder, so resuming never mixes two sources.
     source_key = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
@@ -177,14 +189,16 @@ def audit_uploads(spark: SparkSession, root: str, history_root: str | None = Non
                 .join(todo.select("file_id", "username", "domain"), "file_id")
                 .withColumn("data_quality_score", F.when(F.col("status") == "ok", score))
                 .withColumn("ok", F.col("status") == "ok")
-                .withColumn("run_id", F.when(F.col("ok"), F.expr("uuid()")))
+                .withColumn("run_id", F.when(F.col("ok"), F.regexp_replace(
+                    F.md5(F.concat(F.lit(f"{source_key}/"), F.col("file_id").cast("string"))),
+                    "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")))
                 .withColumn("run_code", F.when(F.col("ok"), F.upper(F.substring(F.md5(F.col("run_id")), 1, 6)))))
     per_file = cut_lineage(per_file)
     ok = per_file.where("ok")
 
     # Cleaned tables, written long (file, row, column, cleaned text).
     clean = clean_all.select("file_id", "row_number", "position", "column_key", F.col("clean").alias("value"))
-    clean.write.mode("append").partitionBy("file_id").parquet(f"{hist}/cleaned_cells")
+    append_new(clean, f"{hist}/cleaned_cells", "file_id")
 
     # Findings: missing values per column of each file, ranked per file.
     miss = (clean_all.groupBy("file_id", "position", "column_key")
@@ -205,13 +219,13 @@ def audit_uploads(spark: SparkSession, root: str, history_root: str | None = Non
                         F.lit("MISSING_VALUES").alias("evidence"), F.array("column_key").alias("source_columns"),
                         F.to_json(F.struct(F.col("m").alias("missing"), F.col("n").alias("rows"))).alias("supporting_values"),
                         F.localtimestamp().cast("timestamp_ntz").alias("created_at")))
-    findings.write.mode("append").parquet(f"{hist}/findings")
+    append_new(findings, f"{hist}/findings", "run_id")
     summaries = ok.select(
         F.expr("uuid()").alias("record_id"), "run_id", F.lit("DETERMINISTIC").alias("summary_type"),
         F.format_string("%s: %d rows, %d columns, %d duplicate rows removed.", "file_name", "row_count",
                         "column_count", F.coalesce("duplicate_rows", F.lit(0))).alias("content"),
         F.lit(None).cast("string").alias("model_name"), F.localtimestamp().cast("timestamp_ntz").alias("created_at"))
-    summaries.write.mode("append").parquet(f"{hist}/summaries")
+    append_new(summaries, f"{hist}/summaries", "run_id")
     runs = ok.select(
         "run_id", "run_code", "username", "file_name", F.upper(F.expr("substring(extension, 2)")).alias("file_type"),
         F.col("sheet_read").alias("sheet_name"), "domain", F.col("rows_after").alias("row_count"),
@@ -219,8 +233,7 @@ def audit_uploads(spark: SparkSession, root: str, history_root: str | None = Non
         F.lit("COMPLETED").alias("status"),
         F.to_json(F.struct("file_id", "size_bytes", "duplicate_rows")).alias("metadata_json"),
         F.localtimestamp().cast("timestamp_ntz").alias("created_at"))
-    runs.withColumn("created_date", F.to_date("created_at")).write.mode("append") \
-        .partitionBy("created_date").parquet(f"{hist}/runs")
+    append_new(runs.withColumn("created_date", F.to_date("created_at")), f"{hist}/runs", "run_id", "created_date")
     # The processed list is written last: a file counts as audited only once
     # its run row has landed.
     per_file.select("file_id", "status", F.upper(F.expr("substring(extension, 2)")).alias("file_type"),

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tablelens.config import FIELD_TOKENS
 from tablelens.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from tablelens.functions.text import null_tokens
+from tablelens.sources.filebytes import unique_names
 from tablelens.sources.tables import ROW
 from tablelens.sources.uploads import encoding_report, upload_cells, upload_manifest
 
@@ -93,13 +94,20 @@ def _typed(df: DataFrame, types: dict[str, str]) -> DataFrame:
     return df.select(*cols)
 
 
+def unused_name(name: str, taken: set[str]) -> str:
+    """``name``, with as many leading underscores as it takes to differ from the lower-case names in ``taken``."""
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def read_csv_table(spark: SparkSession, paths: str | Sequence[str], tokens: Sequence[str] = FIELD_TOKENS
                    ) -> DataFrame:
     """Comma-separated files with a header as one typed table with ``_row``.
 
-    Each file is read whole (quoted fields may span lines), so a file is one
-    task and its rows keep their order; ``_row`` is the file's offset (files
-    in path order) plus the row's position in the file."""
+    A file in which a quoted field may span lines is read by one task, any
+    other is split. ``_row`` counts rows over files in path order. Header names
+    are trimmed; a repeated one gets .1, .2 and so on."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     # One scan of the text gives every file's first line (lines are numbered
     # in read order) and its encoding: UTF-8 when every line is valid UTF-8,
@@ -108,32 +116,35 @@ def read_csv_table(spark: SparkSession, paths: str | Sequence[str], tokens: Sequ
                                           F.monotonically_increasing_id().alias("_id"))
     firsts = lines.groupBy("path").agg(
         F.min_by(F.col("value").cast("binary"), "_id").alias("line"),
-        F.bool_and(F.is_valid_utf8("value")).alias("utf8")).collect()
-    groups: dict[tuple[tuple[str, ...], str], list[str]] = {}
+        F.bool_and(F.is_valid_utf8("value")).alias("utf8"),
+        # A field that goes on in the next line leaves an odd number of quotes.
+        F.bool_or(F.length(F.regexp_replace("value", '[^"]', "")) % 2 == 1).alias("spans")).collect()
+    groups: dict[tuple[tuple[str, ...], str, bool], list[str]] = {}
     for r in sorted(firsts, key=lambda r: r.path):
         encoding = "UTF-8" if r.utf8 else "ISO-8859-1"
         text = bytes(r.line or b"").decode("utf-8" if r.utf8 else "latin-1").lstrip("\ufeff")
         header = next(csv.reader([text]), [])
-        groups.setdefault((tuple(h.strip() for h in header), encoding), []).append(r.path)
+        groups.setdefault((tuple(unique_names(header)), encoding, r.spans), []).append(r.path)
+    taken = {c.lower() for header, *_ in groups for c in header}
+    path, block, place = (unused_name(c, taken) for c in ("_path", "_block", "_place"))
     frames = []
-    for (header, encoding), files in groups.items():
-        part = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    for (header, encoding, spans), files in groups.items():
+        part = (spark.read.option("header", True).option("multiLine", spans).option("escape", '"')
                 .option("mode", "PERMISSIVE").option("encoding", encoding).csv(files))
-        part = part.toDF(*header).select(*[F.col(f"`{c}`") for c in header],
-                                         F.col("_metadata.file_path").alias("_file"),
-                                         F.monotonically_increasing_id().alias("_id"))
-        frames.append(part)
+        frames.append(part.select("*", "_metadata.file_path", "_metadata.file_block_start",
+                                  F.monotonically_increasing_id()).toDF(*header, path, block, place))
     table = frames[0]
     for other in frames[1:]:
         table = table.unionByName(other, allowMissingColumns=True)
-    cols = [c for c in table.columns if c not in ("_file", "_id")]
-    cleaned = table.select(*[null_tokens(F.col(f"`{c}`"), tokens).alias(c) for c in cols], "_file", "_id")
-    per_file = cleaned.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    offsets = per_file.select("_file", "_first", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    positioned = (cleaned.join(F.broadcast(offsets), "_file")
+    cols = [c for c in table.columns if c not in (path, block, place)]
+    cleaned = table.select(*[null_tokens(F.col(f"`{c}`"), tokens).alias(c) for c in cols], path, block, place)
+    count, first, offset = (unused_name(c, taken) for c in ("_count", "_first", "_offset"))
+    blocks = cleaned.groupBy(path, block).agg(F.count(F.lit(1)).alias(count), F.min(place).alias(first))
+    offsets = blocks.select(path, block, first, F.coalesce(F.sum(count).over(
+        Window.orderBy(path, block).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(offset))
+    positioned = (cleaned.join(offsets, [path, block])
                   .select(*[F.col(f"`{c}`") for c in cols],
-                          (F.col("_offset") + F.col("_id") - F.col("_first")).alias(ROW)))
+                          (F.col(offset) + F.col(place) - F.col(first)).alias(ROW)))
     return _typed(positioned, infer_types(positioned, cols))
 
 

@@ -57,3 +57,24 @@ def test_file_encodings_from_paths(spark, tmp_path):
     got = {r.file_name: (r.encoding, r.has_bom, r.non_ascii) for r in file_encodings(spark, str(tmp_path)).collect()}
     assert got == {"a.csv": ("utf-8", False, False), "b.csv": ("utf-8", True, True),
                    "c.csv": ("latin-1", False, True)}
+
+
+def test_csv_headers_that_repeat_or_look_internal(spark, tmp_path):
+    # made-up file: a repeated header name and names that the reader uses itself
+    (tmp_path / "a.csv").write_text("a,a,_id,_path,_place\n1,2,3,x,5\n")
+    row = read_csv_table(spark, str(tmp_path)).first()
+    assert row.asDict() == {"a": 1, "a.1": 2, "_id": 3, "_path": "x", "_place": 5, "_row": 0}
+
+
+def test_large_csv_files_are_split_and_keep_row_positions(spark, tmp_path):
+    for name, first in (("a", 0), ("b", 300)):
+        (tmp_path / f"{name}.csv").write_text("n\n" + "".join(f"{first + i}\n" for i in range(300)))
+    before = {c: spark.conf.get(c) for c in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    for option in before:
+        spark.conf.set(option, "200")
+    try:
+        rows = read_csv_table(spark, str(tmp_path)).collect()
+    finally:
+        for option, value in before.items():
+            spark.conf.set(option, value)
+    assert len(rows) == 600 and all(r.n == r._row for r in rows)
