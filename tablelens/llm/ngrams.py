@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LETTER, CAPITAL, DIGIT, SPACE = map(ord, "aA0 ")
+LABEL_PARTS = 256
 
 
 def symbol_table(symbol: Callable[[str, str], int]) -> np.ndarray:
@@ -46,9 +47,12 @@ def learning_sample(known: DataFrame, documents: DataFrame, key: str, text: str,
     ``known`` has (id, label). The choice depends on ids alone, and only then are texts read: the chosen ids
     are few enough to go to every task, so no text is shuffled.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = (known.dropna().withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_label)
-              .select("id", "label"))
+    # A label may hold most of the rows: the first ones of each of its parts are found before those of all.
+    chosen = known.dropna().withColumn("part", F.pmod(F.xxhash64("id", "label"), F.lit(LABEL_PARTS)))
+    for group in (["label", "part"], ["label"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("id"), "id")
+        chosen = chosen.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_label)
+    chosen = chosen.select("id", "label")
     return (documents.select(F.col(key).alias("id"), F.col(text).alias("text")).dropna()
             .join(F.broadcast(chosen), "id"))
 
