@@ -86,12 +86,12 @@ def rare_categories(df: DataFrame, columns: Sequence[str], share_pct: float = co
                          round_half_up(F.lit(100.0) * F.col("count") / F.col("rows"), 2).alias("pct"))
 
 
-def group_aggregates(df: DataFrame, group: str, metric: str) -> DataFrame:
+def group_aggregates(df: DataFrame, group: str, metric: str, by: Sequence[str] = ()) -> DataFrame:
     """mean, sum, count, min and max of ``metric`` per non-null ``group``;
     groups without a metric value are left out."""
     v = q(metric).cast("double")
     return (df.where(q(group).isNotNull())
-            .groupBy(q(group).alias("group"))
+            .groupBy(*by, q(group).alias("group"))
             .agg(F.avg(v).alias("mean"), F.sum(v).alias("sum"), F.count(v).alias("count"),
                  F.min(v).alias("min"), F.max(v).alias("max"))
             .where(F.col("count") > 0))
@@ -106,17 +106,20 @@ def group_summary(df: DataFrame, group: str, metric: str, k: int = 10) -> DataFr
                       "mean", "sum", "count", "min", "max")
 
 
-def group_extremes(df: DataFrame, group: str, metric: str) -> DataFrame:
+def group_extremes(df: DataFrame, group: str, metric: str, by: Sequence[str] = ()) -> DataFrame:
     """Highest- and lowest-mean group out of all groups (ties by name) and
-    the mean over every row with a metric value; 2 places."""
-    aggs = group_aggregates(df, group, metric)
-    ext = aggs.agg(
+    the mean over every row with a metric value; 2 places. One row, or one
+    per table if ``df`` holds the rows of many and ``by`` names their key."""
+    aggs = group_aggregates(df, group, metric, by)
+    ext = aggs.groupBy(*by).agg(
         F.min_by(F.struct("group", "sum", "mean", "count"),
                  F.struct((-F.col("mean")).alias("m"), F.col("group").alias("g"))).alias("top"),
         F.min_by(F.struct("group", "sum", "mean", "count"),
                  F.struct(F.col("mean").alias("m"), F.col("group").alias("g"))).alias("bottom"))
-    overall = df.agg(F.avg(q(metric).cast("double")).alias("overall_mean"))
-    return ext.crossJoin(overall).where(F.col("top").isNotNull()).select(
+    overall = df.groupBy(*by).agg(F.avg(q(metric).cast("double")).alias("overall_mean"))
+    both = ext.join(overall, list(by)) if by else ext.crossJoin(overall)
+    return both.where(F.col("top").isNotNull()).select(
+        *by,
         F.col("top.group").alias("top_group"), round_half_up(F.col("top.sum"), 2).alias("top_sum"),
         round_half_up(F.col("top.mean"), 2).alias("top_mean"), F.col("top.count").alias("top_count"),
         F.col("bottom.group").alias("bottom_group"),
@@ -179,45 +182,49 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], pairs_per_pass: in
     return out.orderBy("_pos").drop("_pos")
 
 
-def trend_summary(df: DataFrame, time: str, metric: str) -> DataFrame:
+def trend_summary(df: DataFrame, time: str, metric: str, by: Sequence[str] = ()) -> DataFrame:
     """First and last row by time (ties by table position), the change in
-    percent and its direction. Needs two rows; no sort, two aggregates."""
+    percent and its direction. Needs two rows; no sort, two aggregates.
+    ``by`` names the key of tables whose rows ``df`` holds together."""
     v = q(metric).cast("double")
     rows = df.where(q(time).isNotNull() & v.isNotNull() & ~F.isnan(v)).select(
-        q(time).alias("_t"), v.alias("_v"), F.col(ROW))
+        *by, q(time).alias("_t"), v.alias("_v"), F.col(ROW))
     key = F.struct("_t", ROW)
-    agg = rows.agg(F.count(F.lit(1)).alias("points"),
+    agg = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("points"),
                    F.min_by(F.struct("_t", "_v"), key).alias("first"),
                    F.max_by(F.struct("_t", "_v"), key).alias("last"))
     change = F.when(F.col("first._v") == 0, F.lit(0.0)).otherwise(
         round_half_up(F.lit(100.0) * (F.col("last._v") - F.col("first._v")) / F.col("first._v"), 2))
     return agg.where(F.col("points") >= 2).select(
-        "points", F.col("first._t").alias("first_time"), F.col("first._v").alias("first_value"),
+        *by, "points", F.col("first._t").alias("first_time"), F.col("first._v").alias("first_value"),
         F.col("last._t").alias("last_time"), F.col("last._v").alias("last_value"),
         change.alias("change_pct"),
         F.when(change > config.TREND_STABLE_PCT, "Increasing")
         .when(change < -config.TREND_STABLE_PCT, "Decreasing").otherwise("Stable").alias("direction"))
 
 
-def step_changes(df: DataFrame, time: str, metric: str) -> DataFrame:
+def step_changes(df: DataFrame, time: str, metric: str, by: Sequence[str] = ()) -> DataFrame:
     """Largest rise and largest fall in percent between consecutive rows in
     time order (ties by table position); zero bases skipped; ties go to the
     earliest pair; needs 3 rows. Pairs come from a range-bucketed ``lag``,
-    so no window runs over the whole table on one task."""
+    so no window runs over the whole table on one task. ``by`` names the key
+    of tables whose rows ``df`` holds together; no pair spans two of them."""
     v = q(metric)
     rows = df.where(q(time).isNotNull() & v.isNotNull()
                     & (~F.isnan(v.cast("double")))).select(
-        q(time).alias("_t"), v.alias("_v"), F.col(ROW))
-    pairs = consecutive_pairs(rows, ["_t", ROW], ["_t", "_v", ROW])
+        *by, q(time).alias("_t"), v.alias("_v"), F.col(ROW))
+    pairs = consecutive_pairs(rows, [*by, "_t", ROW], [*by, "_t", "_v", ROW])
+    for key in by:
+        pairs = pairs.where(F.col(key) == F.col(f"prev_{key}"))
     base = F.col("prev__v").cast("double")
     change = round_half_up(F.lit(100.0) * (F.col("_v").cast("double") - base) / base, 2)
-    steps = pairs.select(F.when(base != 0, change).alias("chg"), F.col("prev__t").alias("ft"),
+    steps = pairs.select(*by, F.when(base != 0, change).alias("chg"), F.col("prev__t").alias("ft"),
                          F.col("_t").alias("tt"), F.col("prev__v").alias("fv"),
                          F.col("_v").alias("tv"), F.col("prev__t").alias("ot"),
                          F.col(f"prev_{ROW}").alias("orow"))
     vtype = dict(rows.dtypes)["_v"]
     item = F.struct("chg", "ft", "tt", "fv", "tv")
-    best = steps.agg(
+    best = steps.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_pairs"),
         F.min_by(F.when(F.col("chg") > 0, item), F.when(F.col("chg") > 0, F.struct(
             (-F.col("chg")).alias("c"), F.col("ot"), F.col("orow")))).alias("rise"),
@@ -225,7 +232,7 @@ def step_changes(df: DataFrame, time: str, metric: str) -> DataFrame:
             F.col("chg").alias("c"), F.col("ot"), F.col("orow")))).alias("fall"))
     # n rows give n - 1 pairs; three rows are needed.
     return best.where(F.col("_pairs") >= 2).select(
-        F.coalesce(F.col("rise.chg"), F.lit(0.0)).alias("rise_pct"),
+        *by, F.coalesce(F.col("rise.chg"), F.lit(0.0)).alias("rise_pct"),
         F.col("rise.ft").alias("rise_from_time"), F.col("rise.tt").alias("rise_to_time"),
         F.col("rise.fv").cast(vtype).alias("rise_from_value"), F.col("rise.tv").cast(vtype).alias("rise_to_value"),
         F.coalesce(F.col("fall.chg"), F.lit(0.0)).alias("fall_pct"),

@@ -7,7 +7,7 @@ import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens import config
@@ -16,11 +16,12 @@ from tablelens.functions.dates import parse_datetime
 from tablelens.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from tablelens.functions.text import null_tokens, standardize
 from tablelens.plans.common import UPLOADS
+from tablelens.operators.cell_findings import cell_anomalies, table_findings
 from tablelens.operators.quantiles import exact_quantiles
 from tablelens.operators.summary import quality_score_expr
-from tablelens.session import cut_lineage, warehouse_dir
+from tablelens.session import cut_lineage, warehouse_dir, write_and_reread
 from tablelens.sources import uploads as U
-from tablelens.sources.tables import read_table
+from tablelens.sources.tables import ROW, read_table
 
 
 def _uploads(spark: SparkSession, root: str) -> DataFrame:
@@ -106,49 +107,38 @@ def upload_duplicates(clean: DataFrame) -> DataFrame:
             .groupBy("file_id").agg(F.sum(F.col("_c") - 1).cast("bigint").alias("duplicate_rows")))
 
 
-def upload_scores(clean: DataFrame) -> DataFrame:
-    """Per readable upload: the 10-to-100 quality score of its cleaned table,
-    computed for all files together on long cells.
-
-    Rows repeating an earlier row (after cleaning) are dropped, numeric
-    gaps take the column median, text gaps the mode; what stays missing
-    (timestamps) counts against the score, as do the removed duplicates and
-    the first 10 IQR and z-score hits of each numeric column in row order.
-    ``clean`` is the output of ``cleaned_cells``."""
+def filled_cells(clean: DataFrame) -> DataFrame:
+    """The cleaned tables of all files as long cells: rows repeating an earlier
+    row (after cleaning) are dropped, numeric gaps take the column median,
+    text gaps the mode, or 'Unknown' in an empty column; gaps in timestamps
+    stay. ``clean`` is the output of ``cleaned_cells``."""
     sig = clean.groupBy("file_id", "row_number").agg(
         F.to_json(F.array_sort(F.collect_list(F.struct("position", "clean")))).alias("_sig"))
     first = sig.groupBy("file_id", "_sig").agg(F.min("row_number").alias("row_number"))
     kept = cut_lineage(clean.join(first.select("file_id", "row_number"), ["file_id", "row_number"], "left_semi"))
-    nums = kept.where(F.col("target") == "number").select(
-        "file_id", "position", "row_number", F.col("clean").cast("double").alias("v"))
-    med = exact_quantiles(nums, ["file_id", "position"], "v", [0.5], ["median"])
-    filled = cut_lineage(nums.join(med.select("file_id", "position", "median"), ["file_id", "position"], "left")
-                         .select("file_id", "position", "row_number", F.coalesce("v", "median").alias("v")))
-    quart = exact_quantiles(filled, ["file_id", "position"], "v", [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
-    moments = filled.groupBy("file_id", "position").agg(F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd"))
-    facts = quart.join(moments, ["file_id", "position"])
-    iqr = F.col("q75") - F.col("q25")
-    flagged = filled.join(facts, ["file_id", "position"]).select(
-        "file_id", "position", "row_number",
-        ((F.col("n") >= 3) & (iqr > 0) & ((F.col("v") < F.col("q25") - 1.5 * iqr)
-                                          | (F.col("v") > F.col("q75") + 1.5 * iqr))).alias("iqr_hit"),
-        ((F.col("n") >= 3) & (F.col("sd") > 0)
-         & (F.abs((F.col("v") - F.col("mean")) / F.col("sd")) > config.ZSCORE_THRESHOLD)).alias("z_hit"))
-    hits = (flagged.where("iqr_hit").select("file_id", "position", "row_number", F.lit("iqr").alias("m"))
-            .unionByName(flagged.where("z_hit").select("file_id", "position", "row_number", F.lit("z").alias("m"))))
-    w = Window.partitionBy("file_id", "position", "m").orderBy("row_number")
-    capped = (hits.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= config.IQR_ITEM_LIMIT)
-              .groupBy("file_id").agg(F.count(F.lit(1)).alias("anomalies")))
-    modes_all_null = kept.groupBy("file_id", "position", "target").agg(F.count("clean").alias("_nn"))
-    left_null = (kept.join(modes_all_null, ["file_id", "position", "target"])
-                 .where(F.col("clean").isNull() & ((F.col("target") == "timestamp")
-                                                   | ((F.col("target") == "number") & (F.col("_nn") == 0))))
-                 .groupBy("file_id").agg(F.count(F.lit(1)).alias("missing")))
-    shape = kept.groupBy("file_id").agg(F.count_distinct("row_number").alias("rows_after"),
-                                        F.count_distinct("position").alias("columns"))
-    return (shape.join(left_null, "file_id", "left").join(capped, "file_id", "left")
-            .select("file_id", "rows_after", "columns", F.coalesce("missing", F.lit(0)).alias("missing"),
-                    F.coalesce("anomalies", F.lit(0)).alias("anomalies")))
+    place = ["file_id", "position"]
+    nums = kept.where(F.col("target") == "number").select(*place, F.col("clean").cast("double").alias("v"))
+    medians = exact_quantiles(nums, place, "v", [0.5], ["median"]).select(*place, "median")
+    texts = kept.where(F.col("target").isNull() & F.col("clean").isNotNull()).groupBy(*place, "clean").count()
+    modes = texts.groupBy(*place).agg(F.min_by("clean", F.struct(-F.col("count"), "clean")).alias("mode"))
+    number = F.when(F.col("target") == "number", F.coalesce(F.col("clean").cast("double"), "median"))
+    return write_and_reread(
+        kept.join(medians, place, "left").join(modes, place, "left").select(
+            *place, F.col("column_key").alias("column_name"), F.col("row_number").alias(ROW), "target",
+            number.alias("number"),
+            F.when(F.col("target") == "number", number.cast("string")).when(F.col("target") == "timestamp", F.col("clean"))
+            .otherwise(F.coalesce("clean", "mode", F.lit("Unknown"))).alias("value")))
+
+
+def upload_scores(filled: DataFrame, items: DataFrame) -> DataFrame:
+    """What the quality score of each upload rests on: its rows and columns, the
+    cells still missing, and its anomaly items (the first IQR and z-score
+    hits of each numeric column in row order)."""
+    shape = filled.groupBy("file_id").agg(
+        F.count_distinct(ROW).alias("rows_after"), F.count_distinct("position").alias("columns"),
+        F.count_if(F.col("value").isNull()).alias("missing"))
+    hits = items.groupBy("file_id").agg(F.count(F.lit(1)).alias("anomalies"))
+    return shape.join(hits, "file_id", "left").withColumn("anomalies", F.coalesce("anomalies", F.lit(0)))
 
 
 def append_new(rows: DataFrame, path: str, key: str, *partition: str) -> None:
@@ -164,8 +154,8 @@ def append_new(rows: DataFrame, path: str, key: str, *partition: str) -> None:
 def audit_uploads(spark: SparkSession, root: str, history_root: str | None = None) -> DataFrame:
     """Audit every upload as the service does per upload: read and check it,
     clean and write each readable table, and record one run per file with
-    its missing-value findings. Files already recorded in the history are
-    not audited again. A run's id follows from its source and file, and every
+    its ranked findings of every kind. Files already recorded in the history
+    are not audited again. A run's id follows from its source and file, and every
     table takes a run once, so a job stopped between two writes resumes
     without repeating any."""
     base = warehouse_dir(spark)
@@ -181,7 +171,10 @@ def audit_uploads(spark: SparkSession, root: str, history_root: str | None = Non
                                      "left_semi"))
     clean_all = cut_lineage(cleaned_cells(cells))
     dups = upload_duplicates(clean_all)
-    scores = upload_scores(clean_all)
+    domains = todo.select("file_id", F.coalesce("domain", F.lit("")).alias("domain"))
+    tables = write_and_reread(filled_cells(clean_all).join(domains, "file_id"))
+    items = write_and_reread(cell_anomalies(tables))
+    scores = upload_scores(tables, items)
     score = quality_score_expr(
         F.col("missing"), F.col("rows_after") * F.col("columns"), F.coalesce("duplicate_rows", F.lit(0)),
         F.col("row_count"), F.col("anomalies"))
@@ -200,25 +193,14 @@ def audit_uploads(spark: SparkSession, root: str, history_root: str | None = Non
     clean = clean_all.select("file_id", "row_number", "position", "column_key", F.col("clean").alias("value"))
     append_new(clean, f"{hist}/cleaned_cells", "file_id")
 
-    # Findings: missing values per column of each file, ranked per file.
-    miss = (clean_all.groupBy("file_id", "position", "column_key")
-            .agg(F.count_if(F.col("clean").isNull()).alias("m"), F.count(F.lit(1)).alias("n"))
-            .where(F.col("m") > 0))
-    pct = F.round(F.lit(100.0) * F.col("m") / F.col("n"), 2)
-    sev = F.when(pct > config.MISSING_HIGH_PCT, "High").otherwise("Medium")
-    w = Window.partitionBy("file_id").orderBy(F.when(sev == "High", 0).otherwise(1), "position")
-    findings = (miss.join(ok.select("file_id", "run_id", "file_name"), "file_id")
-                .select(F.expr("uuid()").alias("record_id"), "run_id",
-                        F.row_number().over(w).cast("int").alias("rank"),
-                        F.format_string("FND_DQL_%03d", F.row_number().over(
-                            Window.partitionBy("file_id").orderBy("position"))).alias("finding_id"),
-                        F.lit("DATA_QUALITY").alias("finding_type"),
-                        F.format_string("missing values in %s", "column_key").alias("title"),
-                        sev.alias("severity"), F.lit(1.0).alias("confidence"), F.lit("Quality").alias("category"),
-                        F.format_string("%s has %.2f%% missing values.", F.col("column_key"), pct).alias("description"),
-                        F.lit("MISSING_VALUES").alias("evidence"), F.array("column_key").alias("source_columns"),
-                        F.to_json(F.struct(F.col("m").alias("missing"), F.col("n").alias("rows"))).alias("supporting_values"),
-                        F.localtimestamp().cast("timestamp_ntz").alias("created_at")))
+    # Missing values are those that cleaning found, before it filled any.
+    missing = (clean_all.groupBy("file_id", "position", F.col("column_key").alias("column_name"))
+               .agg(F.count_if(F.col("clean").isNull()).alias("missing"), F.count(F.lit(1)).alias("rows"))
+               .join(domains, "file_id"))
+    findings = (table_findings(tables, items, missing).join(ok.select("file_id", "run_id"), "file_id")
+                .select(F.expr("uuid()").alias("record_id"), "run_id", "rank", "finding_id", "finding_type", "title",
+                        "severity", "confidence", "category", "description", "evidence", "source_columns",
+                        "supporting_values", F.localtimestamp().cast("timestamp_ntz").alias("created_at")))
     append_new(findings, f"{hist}/findings", "run_id")
     summaries = ok.select(
         F.expr("uuid()").alias("record_id"), "run_id", F.lit("DETERMINISTIC").alias("summary_type"),

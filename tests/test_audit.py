@@ -6,11 +6,14 @@ import json
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from helpers import SALES_SAMPLE, SALES_SCHEMA, frame
+from tablelens.operators.cell_findings import cell_anomalies, table_findings
 from tablelens.operators.digest import digest_lines
 from tablelens.plans import uploads
 from tablelens.plans.audit import audit_table, scorecard_row
+from tablelens.sources.uploads import upload_cells
 
 
 def test_audit_writes_table_history_and_document(spark, tmp_path):
@@ -63,3 +66,28 @@ def test_upload_audit_resumes_after_a_stop_without_repeats(spark, tmp_path, monk
         assert len(runs) == 2 and {r.run_code for r in runs} == {r.run_code for r in done if r.run_code}
         for table, rows in (("summaries", 2), ("cleaned_cells", 10)):
             assert spark.read.parquet(f"{history}/{table}").count() == rows
+
+
+def test_uploads_get_the_findings_of_a_table_audit(spark):
+    # made-up sales and staff tables: a trend with jumps, a leading region, rare and constant values, a gap
+    sales = [("Region", "SalesAmount", "Units", "Date", "Note")] + [
+        ("North" if i % 3 else "South" if i % 2 else "East", 100 + 7 * i + (300 if i == 17 else 0), 5 + 2 * i,
+         f"2024-01-{i + 1:02d}", "" if i == 4 else f"n{i}") for i in range(28)] + [("West", 90, 61, "2024-02-01", "n28")]
+    staff = [("Team", "Salary", "Level")] + [("abc"[i % 3], 10 * (i % 3) + 5, 3) for i in range(12 * 3)]
+    tables = {1: (sales, "Sales & Retail"), 2: (staff, None)}
+    cells = uploads.cleaned_cells(upload_cells(spark.createDataFrame(
+        [(k, f"{k}.csv", None, bytearray("\n".join(",".join(map(str, r)) for r in rows).encode()))
+         for k, (rows, _) in tables.items()], "file_id bigint, file_name string, sheet_name string, content binary")))
+    domain = F.when(F.col("file_id") == 1, "Sales & Retail").otherwise("")
+    filled = uploads.filled_cells(cells).withColumn("domain", domain)
+    missing = cells.groupBy("file_id", domain.alias("domain"), "position", F.col("column_key").alias("column_name")).agg(
+        F.lit(0).alias("missing"), F.count("*").alias("rows"))
+    found = table_findings(filled, cell_anomalies(filled), missing).collect()
+    for k, (rows, name) in tables.items():
+        table = spark.createDataFrame([(i, *map(str, r)) for i, r in enumerate(rows[1:], 1)],
+                                      "_row bigint, " + ", ".join(f"{c} string" for c in rows[0]))
+        wanted = audit_table(table, "t", name, record=False).findings
+        facts = lambda r: (r.finding_type, r.title, r.description, r.severity, r.source_columns, r.priority)
+        assert [facts(r) for r in found if r.file_id == k] == [facts(r) for r in wanted]
+    assert {r.finding_type for r in found} >= {"SIGNIFICANT_CHANGE", "COMPARISON", "DISTRIBUTION", "CORRELATION",
+                                               "ANOMALY", "DATA_QUALITY", "DOMINANT_CATEGORY"}

@@ -91,14 +91,16 @@ def test_manifest_cells_and_encodings(spark):
 
 
 def test_upload_score_from_long_cells(spark):
+    from tablelens.operators.cell_findings import cell_anomalies
     from tablelens.operators.summary import quality_score_value
-    from tablelens.plans.uploads import cleaned_cells, upload_scores
+    from tablelens.plans.uploads import cleaned_cells, filled_cells, upload_scores
 
     # made-up upload: one repeated row, one missing amount, one date that
     # does not parse and one extreme amount
     data = (b"name,amount,day\na,1,2024-01-01\nb,2,2024-01-02\nb,2,2024-01-02\nc,,2024-01-03\n"
             b"d,3,2024-01-04\ne,100,TBD\n")
     uploads = spark.createDataFrame([(9, "u.csv", None, data)], UPLOAD_SCHEMA)
-    r = upload_scores(cleaned_cells(U.upload_cells(uploads))).first()
+    tables = filled_cells(cleaned_cells(U.upload_cells(uploads))).withColumn("domain", F.lit(""))
+    r = upload_scores(tables, cell_anomalies(tables)).first()
     assert (r.rows_after, r.columns, r.missing, r.anomalies) == (5, 3, 1, 1)
     assert quality_score_value(r.missing, r.rows_after * r.columns, 1, 6, r.anomalies) == 34.7
