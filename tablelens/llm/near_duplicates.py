@@ -10,6 +10,11 @@ Registers form bands. Documents that share a band meet its first and its last me
 in a random order of its own, not each other, so a group of any size costs two pairs
 per member and band. Candidate pairs are then verified on the whole texts, and linked
 documents form classes.
+
+That leaves members of larger bands that never met and are in different classes. An exact
+search settles them: two texts of similarity t share one of the rarest shingles of each,
+namely of all but a part t of its shingles, so only texts with such a shingle in common
+are compared. A passage that thousands of texts contain is thus no reason to compare them.
 """
 
 from __future__ import annotations
@@ -19,16 +24,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.llm.components import connected_components
 from tablelens.llm.membership import possible_members
 from tablelens.llm.ragged import slices
-from tablelens.llm.shingles import SLICE_BYTES, distinct_shingles, mix, similarities
+from tablelens.llm.shingles import SLICE_BYTES, distinct_shingles, mix, shingle_sets, similarities
 from tablelens.session import ship_python_code, write_and_reread
 
 BANDS, BAND_REGISTERS = 30, 6
+# In a band of up to three members, everyone meets everyone.
+ALL_MEET = 3
 
 
 def registers(texts: pa.Array, size: int) -> np.ndarray:
@@ -76,10 +83,15 @@ def signatures(documents: DataFrame, key: str, text: str) -> DataFrame:
             .select(F.col(key).alias("id"), F.unhex(F.md5(text)).alias("same"), bands(text).alias("bands")))
 
 
+def band_members(signed: DataFrame, *columns: str) -> DataFrame:
+    """A row per document and band, with the band's hash as ``bucket``."""
+    return signed.select("id", *columns, F.posexplode("bands").alias("band", "hash")).select(
+        "id", *columns, F.xxhash64("band", "hash").alias("bucket"))
+
+
 def candidate_pairs(signed: DataFrame) -> DataFrame:
     """Distinct pairs (a < b) of documents that share a band with its first or last member."""
-    members = signed.select("id", F.posexplode("bands").alias("band", "hash")).select(
-        "id", F.xxhash64("band", "hash").alias("bucket"))
+    members = band_members(signed)
     order = F.struct(F.xxhash64("id", "bucket").alias("order"), "id")
     leaders = (members.groupBy("bucket").agg(F.min(order).alias("first"), F.max(order).alias("last"))
                .filter("first.id <> last.id")
@@ -88,6 +100,46 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
             .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
 
 
+def unsettled(signed: DataFrame, classes: DataFrame) -> DataFrame:
+    """Documents (id, component) that share a band with one of another class which they may not have met."""
+    members = band_members(signed.join(classes.withColumnRenamed("node", "id"), "id", "left")
+                           .withColumn("component", F.coalesce("component", "id")), "component")
+    mixed = (members.groupBy("bucket")
+             .agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter((F.col("members") > ALL_MEET) & (F.col("low") != F.col("high"))))
+    return members.join(mixed, "bucket", "left_semi").select("id", "component").distinct()
+
+
+def rare_shingle_pairs(texts: DataFrame, threshold: float) -> DataFrame:
+    """Distinct pairs (a < b) among texts (id, component, text), with every pair of different components whose
+    shingles have a similarity of ``threshold`` or more."""
+    ship_python_code()
+
+    @F.arrow_udf("array<bigint>")
+    def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield shingle_sets(batch)
+
+    found = write_and_reread(texts.select("id", "component", sets("text").alias("shingles")))
+    each = found.select("id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    # A shingle of one text alone is the rarest there is and joins nothing, so it only has to be counted.
+    shared = each.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
+    of_text = Window.partitionBy("id")
+    rare = write_and_reread(
+        each.join(shared, "shingle")
+        .withColumn("left", F.count("*").over(of_text) - F.row_number().over(of_text.orderBy("texts", "shingle")) + 1)
+        .filter(F.col("left") >= F.col("size") * threshold - 1e-6).drop("texts"))
+    # Most texts with a shingle can be of one class already; only the others look for partners.
+    usual = (rare.groupBy("shingle").agg(F.mode("component").alias("usual"), F.min("component").alias("low"),
+                                         F.max("component").alias("high")).filter("low <> high"))
+    others = rare.join(usual.select("shingle", "usual"), "shingle").filter("component <> usual").drop("usual")
+    a, b = others.alias("a"), rare.alias("b")
+    # From their first common shingle on, both texts must have enough left for the overlap they need.
+    enough = F.least("a.left", "b.left") >= (F.col("a.size") + F.col("b.size")) * (threshold / (1 + threshold)) - 1e-6
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & enough)
+            .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
+
+
 def verified_links(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Keep pairs whose whole texts (id, text) have a shingle similarity of ``threshold`` or more."""
     ship_python_code()
@@ -120,8 +172,15 @@ def near_duplicate_classes(documents: DataFrame, *, key: str = "doc_id", text: s
     exact = write_and_reread(signed.select("id", "same").join(copies, "same").select("id", "first"))
     firsts = signed.join(copies.select("same", F.col("first").alias("id")), ["same", "id"])
     pairs = write_and_reread(candidate_pairs(firsts))
-    links = verified_links(pairs, documents.select(F.col(key).alias("id"), F.col(text).alias("text")), threshold)
-    classes = connected_components(links, "a", "b").withColumnRenamed("node", "first")
+    texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    links = write_and_reread(verified_links(pairs, texts, threshold))
+    classes = connected_components(links, "a", "b")
+    rest = write_and_reread(unsettled(firsts, classes))
+    maybe = texts.filter(possible_members(rest, "id")(F.col("id")))
+    more = write_and_reread(rare_shingle_pairs(maybe.join(rest, "id"), threshold))
+    if not more.isEmpty():
+        classes = connected_components(links.union(verified_links(more, texts, threshold)), "a", "b")
+    classes = classes.withColumnRenamed("node", "first")
     of_key = (exact.join(classes, "first", "left")
               .groupBy(F.col("id").alias(key)).agg(F.min(F.coalesce("component", "first")).alias("class_id")))
     return (documents.select(key).distinct().join(of_key, key, "left")

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tablelens.llm.ragged import Ragged, aligned_slices, cut
+from tablelens.llm.ragged import Ragged, aligned_slices, cut, slices
 
 WIDTH = 5
 SLICE_BYTES = 1 << 21
@@ -69,6 +69,16 @@ def distinct_shingles(texts: pa.Array) -> Weighted:
     return Weighted(text[new], values[new], np.diff(new, append=len(values)))
 
 
+def shingle_sets(texts: pa.Array) -> pa.Array:
+    """The distinct shingles of each text as a list."""
+    made = []
+    for part in slices(texts, SLICE_BYTES):
+        found = distinct_shingles(part)
+        ends = np.cumsum(np.bincount(found.text, minlength=len(part)))
+        made.append(pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(found.hash.view(np.int64))))
+    return pa.concat_arrays(made)
+
+
 def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Exact Jaccard similarity of the shingle sets of each pair of texts."""
     return np.concatenate([_similarities(*part) for part in aligned_slices(left, right, size=SLICE_BYTES)])

@@ -52,6 +52,17 @@ def test_classes_equal_brute_force(spark):
     assert near_duplicate_classes(df.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_many_texts_with_their_passage(spark):
+    """Made-up texts: a passage with a few words added, beside thousands of longer texts that contain it."""
+    pick = random.Random(11)
+    added = lambda n: " " + " ".join(f"v{pick.randrange(10**9)}" for _ in range(n))
+    passage = " ".join(f"w{i}" for i in range(104))
+    texts = [passage + added(10) for _ in range(10)] + [passage + added(pick.randint(30, 60)) for _ in range(4000)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(df).collect()}
+    assert got == {i: 0 if i < 10 else i for i in range(len(texts))}
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 70), (70, 50), (80, 80), (90, None)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}
