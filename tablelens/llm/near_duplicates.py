@@ -1,10 +1,12 @@
-"""Near-duplicate documents by ProbMinHash over weighted word shingles.
+"""Near-duplicate documents by ProbMinHash over word shingles.
 
-Each shingle of a text sends arrivals of a Poisson process whose rate is its count; an
+Each shingle of a text sends arrivals of a Poisson process whose rate is its weight; an
 arrival lands in a random register, and a register remembers the shingle that came
 first. Two texts agree in a register with the probability Jaccard similarity of their
 shingles. Arrivals only get later, so a text is finished as soon as no shingle's next
-one could still be the first anywhere.
+one could still be the first anywhere. Every distinct shingle weighs 1, as in the
+similarity that counts in the end. Texts that repeat shingles get further registers in
+which a shingle weighs as much as its number of occurrences.
 
 Registers form bands. Documents that share a band meet its first and its last member
 in a random order of its own, not each other, so a group of any size costs two pairs
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from tablelens.llm.components import connected_components
 from tablelens.llm.membership import possible_members
 from tablelens.llm.ragged import slices
-from tablelens.llm.shingles import SLICE_BYTES, distinct_shingles, mix, shingle_sets, similarities
+from tablelens.llm.shingles import SLICE_BYTES, Weighted, distinct_shingles, mix, shingle_sets, similarities
 from tablelens.session import ship_python_code, write_and_reread
 
 BANDS, BAND_REGISTERS = 30, 6
@@ -38,11 +40,11 @@ BANDS, BAND_REGISTERS = 30, 6
 ALL_MEET = 3
 
 
-def registers(texts: pa.Array, size: int) -> np.ndarray:
+def registers(weighted: Weighted, texts: int, size: int) -> np.ndarray:
     """The shingle that arrives first in each of ``size`` registers of each text."""
-    text, shingle, count = distinct_shingles(texts)
-    first, owner = np.full(len(texts) * size, np.inf), np.zeros(len(texts) * size, dtype=np.uint64)
-    last = np.full(len(texts), np.inf)
+    text, shingle, count = weighted
+    first, owner = np.full(texts * size, np.inf), np.zeros(texts * size, dtype=np.uint64)
+    last = np.full(texts, np.inf)
     time, turn = np.zeros(len(text)), 0
     while len(text):
         draw = mix(shingle, turn)
@@ -59,15 +61,29 @@ def registers(texts: pa.Array, size: int) -> np.ndarray:
     return owner.reshape(-1, size)
 
 
-def band_hashes(texts: pa.Array, bands: int, width: int) -> np.ndarray:
+def band_hashes(weighted: Weighted, texts: int, bands: int, width: int) -> np.ndarray:
     """One 64-bit hash per text and band."""
-    owner = np.concatenate([registers(part, bands * width) for part in slices(texts, SLICE_BYTES)])
-    out = np.tile(np.arange(bands, dtype=np.uint64), (len(texts), 1))
+    owner = registers(weighted, texts, bands * width)
+    out = np.tile(np.arange(bands, dtype=np.uint64), (texts, 1))
     for register in range(width):
         out = mix(out + owner[:, register::width], register)
     return out.view(np.int64)
 
 
+def all_bands(texts: pa.Array) -> pa.Array:
+    """The band hashes of each text: one set for its distinct shingles and, if some repeat, one for their counts."""
+    found = distinct_shingles(texts)
+    plain = band_hashes(found._replace(count=np.ones(len(found.text))), len(texts), BANDS, BAND_REGISTERS)
+    repeating = np.unique(found.text[found.count > 1])
+    theirs = np.isin(found.text, repeating)
+    counted = Weighted(np.searchsorted(repeating, found.text[theirs]), found.hash[theirs], found.count[theirs])
+    more = band_hashes(counted, len(repeating), BANDS, BAND_REGISTERS)
+    text = np.repeat(np.concatenate([np.arange(len(texts)), repeating]), BANDS)
+    ends = np.cumsum(np.bincount(text, minlength=len(texts)))
+    hashes = np.concatenate([plain.ravel(), more.ravel()])[np.argsort(text, kind="stable")]
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(hashes))
+
+
 def signatures(documents: DataFrame, key: str, text: str) -> DataFrame:
     """Per document: its key as ``id``, a digest of the whole text and the band hashes. Documents with a null or
     blank text are left out: there is nothing to compare."""
@@ -76,17 +92,15 @@ def signatures(documents: DataFrame, key: str, text: str) -> DataFrame:
     @F.arrow_udf("array<bigint>")
     def bands(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            made = band_hashes(texts, BANDS, BAND_REGISTERS)
-            yield pa.ListArray.from_arrays(np.arange(0, made.size + 1, BANDS, dtype=np.int32), pa.array(made.ravel()))
+            yield pa.concat_arrays([all_bands(part) for part in slices(texts, SLICE_BYTES)])
 
     return (documents.filter(F.col(text).rlike(r"\S"))
-            .select(F.col(key).alias("id"), F.unhex(F.md5(text)).alias("same"), bands(text).alias("bands")))
+            .select(F.col(key).alias("id"), F.unhex(F.md5(text)).alias("same"), F.array_distinct(bands(text)).alias("bands")))
 
 
 def band_members(signed: DataFrame, *columns: str) -> DataFrame:
     """A row per document and band, with the band's hash as ``bucket``."""
-    return signed.select("id", *columns, F.posexplode("bands").alias("band", "hash")).select(
-        "id", *columns, F.xxhash64("band", "hash").alias("bucket"))
+    return signed.select("id", *columns, F.explode("bands").alias("bucket"))
 
 
 def candidate_pairs(signed: DataFrame) -> DataFrame:

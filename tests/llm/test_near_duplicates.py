@@ -63,6 +63,18 @@ def test_near_duplicates_among_many_texts_with_their_passage(spark):
     assert got == {i: 0 if i < 10 else i for i in range(len(texts))}
 
 
+def test_repeated_lines_hide_no_near_duplicate(spark):
+    """Made-up texts in pairs; the second of each pair adds one line fifty times."""
+    pick = random.Random(3)
+    texts = []
+    for pair in range(20):
+        text = " ".join(f"w{pick.randrange(10**9)}" for _ in range(204))
+        texts += [text, text + 50 * (" " + " ".join(f"line{pair}x{i}" for i in range(10)))]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(df).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 70), (70, 50), (80, 80), (90, None)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}
