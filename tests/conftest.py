@@ -5,7 +5,6 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
@@ -49,35 +48,3 @@ def duck(sf001):
                  "audit_runs", "run_findings", "run_summaries", "app_users"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf001}/{name}.parquet')")
     return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _close(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
-        return a == b or abs(a - b) <= 1e-6 * max(1.0, abs(a), abs(b))
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
-    return a == b
-
-
-def rows_match(spark_rows, duck_rows) -> tuple[bool, str]:
-    """Order-insensitive comparison with a small tolerance for doubles."""
-    left = sorted((tuple(_norm(x) for x in r) for r in spark_rows), key=repr)
-    right = sorted((tuple(_norm(x) for x in r) for r in duck_rows), key=repr)
-    if len(left) != len(right):
-        return False, f"row counts differ: spark {len(left)} vs sql {len(right)}"
-    for a, b in zip(left, right):
-        if not _close(a, b):
-            return False, f"first difference:\n spark {a}\n sql   {b}"
-    return True, ""

@@ -6,7 +6,7 @@ import pytest
 
 from tablelens.plans import charts, cleaning, findings, history, profiling, statistics
 
-from conftest import rows_match
+from helpers import rows_match
 
 CASES = [
     (profiling.sales_missing_profile, profiling.SALES_MISSING_PROFILE_SQL),
