@@ -8,36 +8,42 @@ one could still be the first anywhere. Every distinct shingle weighs 1, as in th
 similarity that counts in the end. Texts that repeat shingles get further registers in
 which a shingle weighs as much as its number of occurrences.
 
-Registers form bands. Documents that share a band meet its first and its last member
-in a random order of its own, not each other, so a group of any size costs two pairs
-per member and band. Candidate pairs are then verified on the whole texts, and linked
-documents form classes.
-
-That leaves members of larger bands that never met and are in different classes. An exact
-search settles them: two texts of similarity t share one of the rarest shingles of each,
-namely of all but a part t of its shingles, so only texts with such a shingle in common
-are compared. A passage that thousands of texts contain is thus no reason to compare them.
+Registers form bands. Documents that share a band are candidates, but a group of
+thousands must not meet in pairs. So they meet in steps, and each step only brings
+together documents that are still in different classes:
+
+1. Each document meets one other: the first, in an order that all bands share, of all
+   those it shares a band with. That settles most groups at one pair per document.
+2. In each band, members meet its first and its last member in an order of its own.
+3. Members of larger bands that are still apart go through an exact search. Two texts of
+   similarity t share one of the rarest shingles of each, namely of all but a part t of its
+   shingles, so only texts with such a shingle in common and of fitting sizes are compared.
+   A passage that thousands of texts contain is thus no reason to compare them.
+
+Pairs are verified on the whole texts, and linked documents form classes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.llm.components import connected_components
 from tablelens.llm.membership import possible_members
-from tablelens.llm.ragged import slices
+from tablelens.llm.ragged import slices, small_batches
 from tablelens.llm.shingles import SLICE_BYTES, Weighted, distinct_shingles, mix, shingle_sets, similarities
 from tablelens.session import ship_python_code, write_and_reread
 
 BANDS, BAND_REGISTERS = 30, 6
 # In a band of up to three members, everyone meets everyone.
 ALL_MEET = 3
+# Texts are sorted into steps of size that grow by this factor.
+SIZE_STEP = 1.1
 
 
 def registers(weighted: Weighted, texts: int, size: int) -> np.ndarray:
@@ -98,26 +104,33 @@ def signatures(documents: DataFrame, key: str, text: str) -> DataFrame:
             .select(F.col(key).alias("id"), F.unhex(F.md5(text)).alias("same"), F.array_distinct(bands(text)).alias("bands")))
 
 
-def band_members(signed: DataFrame, *columns: str) -> DataFrame:
-    """A row per document and band, with the band's hash as ``bucket``."""
-    return signed.select("id", *columns, F.explode("bands").alias("bucket"))
+def shared_bands(signed: DataFrame) -> DataFrame:
+    """A row (bucket, id) per document and band that it shares with another document."""
+    members = signed.select("id", F.explode("bands").alias("bucket"))
+    return members.join(members.groupBy("bucket").count().filter("count > 1"), "bucket").select("bucket", "id")
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Distinct pairs (a < b) of documents that share a band with its first or last member."""
-    members = band_members(signed)
-    order = F.struct(F.xxhash64("id", "bucket").alias("order"), "id")
-    leaders = (members.groupBy("bucket").agg(F.min(order).alias("first"), F.max(order).alias("last"))
-               .filter("first.id <> last.id")
-               .select("bucket", F.explode(F.array("first.id", "last.id")).alias("leader")))
-    return (members.join(leaders, "bucket").filter("id <> leader")
-            .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
+def first_meetings(shared: DataFrame) -> DataFrame:
+    """At most one pair (a, b) per document: with the first of all documents it shares a band with."""
+    order = F.struct(F.xxhash64("id").alias("order"), "id")
+    leaders = shared.groupBy("bucket").agg(F.min(order).alias("first"))
+    return (shared.join(leaders, "bucket").groupBy("id").agg(F.min("first").alias("first"))
+            .filter("first.id <> id").select(F.col("id").alias("a"), F.col("first.id").alias("b")))
 
 
-def unsettled(signed: DataFrame, classes: DataFrame) -> DataFrame:
+def band_meetings(members: DataFrame) -> DataFrame:
+    """Distinct pairs (a < b) of members (bucket, id, component) of different classes, one of which is first or
+    last in a band of both."""
+    order = F.struct(F.xxhash64("id", "bucket").alias("order"), "id", "component")
+    leaders = (members.groupBy("bucket").agg(F.min(order).alias("first"), F.max(order).alias("last"),
+                                             F.min("component").alias("low"), F.max("component").alias("high"))
+               .filter("low <> high").select("bucket", F.explode(F.array("first", "last")).alias("leader")))
+    return (members.join(leaders, "bucket").filter("component <> leader.component")
+            .select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct())
+
+
+def unsettled(members: DataFrame) -> DataFrame:
     """Documents (id, component) that share a band with one of another class which they may not have met."""
-    members = band_members(signed.join(classes.withColumnRenamed("node", "id"), "id", "left")
-                           .withColumn("component", F.coalesce("component", "id")), "component")
     mixed = (members.groupBy("bucket")
              .agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
              .filter((F.col("members") > ALL_MEET) & (F.col("low") != F.col("high"))))
@@ -139,19 +152,29 @@ def rare_shingle_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     # A shingle of one text alone is the rarest there is and joins nothing, so it only has to be counted.
     shared = each.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
     of_text = Window.partitionBy("id")
-    rare = write_and_reread(
-        each.join(shared, "shingle")
-        .withColumn("left", F.count("*").over(of_text) - F.row_number().over(of_text.orderBy("texts", "shingle")) + 1)
-        .filter(F.col("left") >= F.col("size") * threshold - 1e-6).drop("texts"))
+    # ``left``: how many shingles a text can share from this one on. A pair needs an overlap of
+    # (size a + size b) * threshold / (1 + threshold), which bounds the sizes of possible partners.
+    rare = (each.join(shared, "shingle")
+            .withColumn("left", F.count("*").over(of_text) - F.row_number().over(of_text.orderBy("texts", "shingle")) + 1)
+            .filter(F.col("left") >= F.col("size") * threshold - 1e-6)
+            .withColumn("largest", F.col("left") * ((1 + threshold) / threshold) - F.col("size") + 1e-6))
     # Most texts with a shingle can be of one class already; only the others look for partners.
     usual = (rare.groupBy("shingle").agg(F.mode("component").alias("usual"), F.min("component").alias("low"),
-                                         F.max("component").alias("high")).filter("low <> high"))
-    others = rare.join(usual.select("shingle", "usual"), "shingle").filter("component <> usual").drop("usual")
-    a, b = others.alias("a"), rare.alias("b")
-    # From their first common shingle on, both texts must have enough left for the overlap they need.
-    enough = F.least("a.left", "b.left") >= (F.col("a.size") + F.col("b.size")) * (threshold / (1 + threshold)) - 1e-6
-    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & enough)
-            .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
+                                         F.max("component").alias("high")).filter("low <> high").select("shingle", "usual"))
+    rare = write_and_reread(rare.join(usual, "shingle").withColumn("other", F.expr("component <> usual"))
+                            .select("shingle", "id", "component", "size", "largest", "other"))
+    step = lambda size: F.floor(F.log(F.greatest(size, F.lit(1.0))) / math.log(SIZE_STEP))
+    smaller = rare.filter("largest >= size").withColumn("step", step(F.col("size").cast("double")))
+    larger = rare.withColumn("step", F.explode(F.sequence(
+        step(F.col("size") * threshold - 1e-6), step(F.least(F.col("size").cast("double"), "largest")))))
+    found_pairs = None
+    for a, b in ((smaller.filter("other"), larger), (smaller.filter("not other"), larger.filter("other"))):
+        a, b = a.alias("a"), b.alias("b")
+        fits = F.expr("a.shingle = b.shingle and a.step = b.step and a.component <> b.component "
+                      "and a.size <= b.largest and b.size <= a.largest")
+        pairs = a.join(b, fits).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
+        found_pairs = pairs if found_pairs is None else found_pairs.union(pairs)
+    return found_pairs.distinct()
 
 
 def verified_links(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -163,15 +186,22 @@ def verified_links(pairs: DataFrame, texts: DataFrame, threshold: float) -> Data
         for left, right in batches:
             yield pa.array(similarities(left, right))
 
-    # Most documents are in no pair; their texts stay where they are.
-    involved = possible_members(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
-    few = write_and_reread(texts.filter(involved(F.col("id"))))
-    return (pairs.join(few.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(few.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    return (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .withColumn("similarity", similarity("text_a", "text_b"))
             .filter(F.col("similarity") >= threshold).select("a", "b", "similarity"))
 
 
+def linked_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Classes (id, component) after uniting those with a link (a, b) between their members."""
+    end = lambda name: classes.select(F.col("id").alias(name), F.col("component").alias(f"class_{name}"))
+    united = connected_components(links.join(end("a"), "a").join(end("b"), "b").select("class_a", "class_b").distinct(),
+                                  "class_a", "class_b")
+    return write_and_reread(
+        classes.join(united.select(F.col("node").alias("component"), F.col("component").alias("united")), "component", "left")
+        .select("id", F.coalesce("united", "component").alias("component")))
+
+
 def near_duplicate_classes(documents: DataFrame, *, key: str = "doc_id", text: str = "text",
                            threshold: float = 0.8) -> DataFrame:
     """Group documents whose sets of five-word shingles have a Jaccard similarity of ``threshold`` or more.
@@ -184,18 +214,20 @@ def near_duplicate_classes(documents: DataFrame, *, key: str = "doc_id", text: s
     signed = write_and_reread(signatures(documents, key, text))
     copies = signed.groupBy("same").agg(F.min("id").alias("first"))
     exact = write_and_reread(signed.select("id", "same").join(copies, "same").select("id", "first"))
-    firsts = signed.join(copies.select("same", F.col("first").alias("id")), ["same", "id"])
-    pairs = write_and_reread(candidate_pairs(firsts))
-    texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    links = write_and_reread(verified_links(pairs, texts, threshold))
-    classes = connected_components(links, "a", "b")
-    rest = write_and_reread(unsettled(firsts, classes))
-    maybe = texts.filter(possible_members(rest, "id")(F.col("id")))
-    more = write_and_reread(rare_shingle_pairs(maybe.join(rest, "id"), threshold))
-    if not more.isEmpty():
-        classes = connected_components(links.union(verified_links(more, texts, threshold)), "a", "b")
-    classes = classes.withColumnRenamed("node", "first")
-    of_key = (exact.join(classes, "first", "left")
+    shared = write_and_reread(shared_bands(signed.join(copies.select("same", F.col("first").alias("id")), ["same", "id"])))
+    classes = write_and_reread(shared.select("id", F.col("id").alias("component")).distinct())
+    # Most documents share no band; their texts stay where they are.
+    few = possible_members(classes, "id")
+    with small_batches(documents.sparkSession):
+        texts = write_and_reread(documents.select(F.col(key).alias("id"), F.col(text).alias("text")).filter(few(F.col("id"))))
+        classes = linked_classes(classes, write_and_reread(verified_links(first_meetings(shared), texts, threshold)))
+        pairs = band_meetings(shared.join(classes, "id"))
+        classes = linked_classes(classes, write_and_reread(verified_links(pairs, texts, threshold)))
+        rest = write_and_reread(unsettled(shared.join(classes, "id")))
+        if not rest.isEmpty():
+            pairs = rare_shingle_pairs(texts.join(rest, "id"), threshold)
+            classes = linked_classes(classes, write_and_reread(verified_links(pairs, texts, threshold)))
+    of_key = (exact.join(classes.withColumnRenamed("id", "first"), "first", "left")
               .groupBy(F.col("id").alias(key)).agg(F.min(F.coalesce("component", "first")).alias("class_id")))
     return (documents.select(key).distinct().join(of_key, key, "left")
             .select(key, F.coalesce("class_id", key).alias("class_id")))
@@ -208,6 +240,5 @@ def without_near_duplicates(documents: DataFrame, *, key: str = "doc_id", text:
     others = write_and_reread(classes.filter(F.col(key) != F.col("class_id")).select(key))
     # Only documents that may be among the others have to meet them in a join.
     perhaps = F.coalesce(possible_members(others, key)(F.col(key)), F.lit(False))
-    marked = documents.withColumn("_perhaps", perhaps)
-    return (marked.filter("_perhaps").join(others, key, "left_anti").select(*documents.columns)
-            .union(marked.filter("not _perhaps").select(*documents.columns)))
+    return (documents.filter(perhaps).join(others, key, "left_anti").select(*documents.columns)
+            .union(documents.filter(~perhaps)))

@@ -4,11 +4,15 @@ texts as indices into their distinct parts."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Ragged(NamedTuple):
@@ -76,3 +80,14 @@ def cut(texts: pa.Array, pattern: str) -> Parts:
     lists = split(texts.fill_null(""), pattern=pattern)
     encoded = lists.flatten().dictionary_encode()
     return Parts(encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), lists.value_lengths().to_numpy())
+
+
+@contextmanager
+def small_batches(spark: SparkSession, size: int = 1 << 23) -> Iterator[None]:
+    """Jobs that run inside get batches of about ``size`` bytes at most, however long the texts of a row are."""
+    before = spark.conf.get(BATCH_BYTES)
+    spark.conf.set(BATCH_BYTES, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES, before)
