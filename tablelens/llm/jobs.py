@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.llm.byte_bpe import encoding_digests, vocabulary_file
+from tablelens.llm.divergence import source_divergence
 from tablelens.llm.language import language, learn_languages
 from tablelens.llm.near_duplicates import near_duplicate_classes
 from tablelens.llm.packing import pack_documents
@@ -81,3 +82,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return main_text(spark.read.parquet(table_path(folder, "pages")))
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, from each other and from the language."""
+    return source_divergence(_documents(spark, folder))
