@@ -15,6 +15,7 @@ from tablelens.llm.language import language, learn_languages
 from tablelens.llm.near_duplicates import near_duplicate_classes
 from tablelens.llm.packing import pack_documents
 from tablelens.llm.page_text import main_text
+from tablelens.llm.personal_data import learn_tagger, personal_data
 from tablelens.llm.quality import learn_quality, quality_score
 from tablelens.llm.vector_search import top_products
 from tablelens.llm.word_bpe import token_counts
@@ -87,3 +88,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language differ in their words, from each other and from the language."""
     return source_divergence(_documents(spark, folder))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document."""
+    documents = _documents(spark, folder)
+    found = personal_data(F.col("text"), learn_tagger(documents))
+    return documents.select("doc_id", found.alias("_found")).select("doc_id", "_found.*")
