@@ -28,11 +28,11 @@ WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SCALE, PRIOR = 1_000_000_000, 5
 # Counts that a task holds before it hands them on.
-HELD_COUNTS = 400_000
+HELD_COUNTS = 800_000
 # Up to so many doubtful chunks go to every task; more of them meet the texts in a shuffle.
 BROADCAST_CHUNKS = 500_000
 # Cells of a matrix of sources by terms.
-BLOCK_CELLS = 2_000_000
+BLOCK_CELLS = 250_000
 
 
 def terms_of(text: Column) -> Column:
@@ -49,12 +49,12 @@ def count_chunks(texts: DataFrame) -> DataFrame:
 
         def hand_on() -> Iterator[pa.RecordBatch]:
             for (lang, source), (times, docs) in found.items():
-                chunks = sorted(times)
+                chunks = list(times)
                 size = len(chunks) + 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * size), pa.array([source] * size),
                      pa.array([b"", *chunks], pa.binary()).cast(pa.string()),
-                     pa.array([0, *map(times.get, chunks)], pa.int64()), pa.array([0, *map(docs.get, chunks)], pa.int64())],
+                     pa.array([0, *times.values()], pa.int64()), pa.array([0, *map(docs.get, chunks)], pa.int64())],
                     ["lang", "source", "chunk", "n", "docs"])
             found.clear()
 
