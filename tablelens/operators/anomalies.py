@@ -212,12 +212,11 @@ def _items_one_pass(df: DataFrame, columns: Sequence[str], stats: DataFrame, iqr
 
 def anomaly_summary(df: DataFrame, columns: Sequence[str], *, limit: int = config.IQR_ITEM_LIMIT
                     ) -> DataFrame:
-    """Hits per method and column that have any, with per-method and overall totals:
-    ``capped_count`` counts at most ``limit`` hits of a column, ``total_count`` every one.
-    Totals are there, as zeros, even if nothing is an outlier."""
+    """Hits per method and column, with per-method and overall totals: ``capped_count`` counts at most ``limit`` hits
+    of a column, ``total_count`` every one. A column without outliers has zeros."""
     hits = (anomaly_items(df, columns, iqr_limit=None, z_limit=None).groupBy("method", "column_name")
             .agg(F.count(F.lit(1)).alias("total")).select("method", "column_name", "total"))
-    none = df.sparkSession.createDataFrame([("iqr", None, 0), ("zscore", None, 0)],
+    none = df.sparkSession.createDataFrame([(m, c, 0) for m in ("iqr", "zscore") for c in (None, *columns)],
                                            "method string, column_name string, total bigint")
     counted = hits.unionByName(none).withColumn("capped", F.least("total", F.lit(limit)))
     sums = [F.sum("capped").cast("bigint").alias("capped_count"), F.sum("total").cast("bigint").alias("total_count")]

@@ -56,6 +56,17 @@ def column_classes(counts: DataFrame) -> DataFrame:
         F.when(_in_domain(lambda d: _holds_any(name, d.metric_keywords)), 0).otherwise(1).alias("as_metric"))
 
 
+def column_facts(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """How often each value of each column occurs, and the column's class."""
+    counts = write_and_reread(cells.groupBy(*PLACE, "target", "value").count())
+    return counts, write_and_reread(column_classes(counts))
+
+
+def numerical_cells(cells: DataFrame, columns: DataFrame) -> DataFrame:
+    """Cells of measures; numbers that serve as identifiers or switches are none."""
+    return cells.join(columns.where("kind = 'numerical'").select(*PLACE), PLACE)
+
+
 def cell_anomalies(cells: DataFrame) -> DataFrame:
     """The first IQR and z-score hits of every numeric column in row order."""
     numbers = cells.where(F.col("number").isNotNull()).select(*PLACE, ROW, F.col("number").alias("value"))
@@ -106,13 +117,14 @@ def quality_issues(columns: DataFrame, numbers: DataFrame, missing: DataFrame) -
     return gaps.unionByName(constant).unionByName(unique)
 
 
-def table_findings(cells: DataFrame, items: DataFrame, missing: DataFrame) -> DataFrame:
+def table_findings(cells: DataFrame, items: DataFrame, missing: DataFrame,
+                   facts: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Ranked findings of every kind for every table. ``items`` are its anomaly items; ``missing`` counts the
-    missing cells and rows of each column. Identifier columns only count for quality issues."""
-    counts = write_and_reread(cells.groupBy(*PLACE, "target", "value").count())
-    columns = write_and_reread(column_classes(counts))
+    missing cells and rows of each column, and ``facts`` may pass in what ``column_facts`` gives. Identifier columns
+    only count for quality issues."""
+    counts, columns = facts or column_facts(cells)
     numerical = columns.where("kind = 'numerical'").select(*PLACE)
-    numbers = cells.join(numerical, PLACE).where(F.col("number").isNotNull())
+    numbers = numerical_cells(cells, columns).where(F.col("number").isNotNull())
 
     # Default columns of each table, then their values side by side.
     best = lambda kind, *order: F.min_by(F.struct("position", "column_name"),

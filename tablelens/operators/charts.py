@@ -194,14 +194,13 @@ def custom_chart(df: DataFrame, chart_type: str, x: str | None = None, y: str |
         raise ChartError("the table is empty")
     if kind == "line":
         return line_series(df, x, y, group)
-    if kind == "bar":
-        return bar_means(df, x, y)
-    if kind == "grouped_bar":
+    if kind in ("bar", "grouped_bar"):
         return bar_sums(df, x, y, group)
     if kind == "histogram":
         if x not in numeric:
-            return (df.where(q(x).isNotNull()).groupBy(q(x).cast("string").alias("value"))
-                    .agg(F.count(F.lit(1)).alias("count")).orderBy("value"))
+            keys = [q(group).alias("grp")] if group else []
+            return (df.where(q(x).isNotNull()).groupBy(*keys, q(x).cast("string").alias("value"))
+                    .agg(F.count(F.lit(1)).alias("count")).orderBy(*["grp"][:len(keys)], "value"))
         return histogram(df, x, group=group)
     if kind == "box":
         return box_stats(df, y, x, group) if x is not None else box_stats(

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from tablelens.config import HISTORY_PAGE_SIZE
 from tablelens.functions.numbers import round_half_up
+from tablelens.operators.sequence import consecutive_pairs
+from tablelens.session import write_and_reread
 
 RUN_SCHEMA = ("run_id string, run_code string, username string, file_name string, file_type string, "
               "sheet_name string, domain string, row_count bigint, column_count int, "
@@ -230,3 +232,33 @@ def landed_per_run(runs: DataFrame, findings: DataFrame, summaries: DataFrame) -
                     F.coalesce("finding_count", F.lit(0)).cast("bigint").alias("finding_count"),
                     F.coalesce("summary_count", F.lit(0)).cast("bigint").alias("summary_count"),
                     "max_rank", (F.coalesce("summary_count", F.lit(0)) > 0).alias("complete")))
+
+
+def finding_changes(runs: DataFrame, findings: DataFrame) -> DataFrame:
+    """What each audit of a file found anew, still or no longer, against the audit of it before.
+
+    Audits are completed runs of the same file and sheet (no sheet counts as one), in order of time and then id. A
+    finding is known by its type and its ``subject``, the columns it is about; of several with the same ones in a run,
+    the one of best rank speaks. ``change`` is ``new``, ``kept`` or ``resolved``; severities are null where a run
+    lacks the finding. The first audit of a file has nothing to compare."""
+    done = runs.where("status = 'COMPLETED'").select(
+        "run_id", "file_name", F.col("sheet_name").isNull().alias("no_sheet"), F.coalesce("sheet_name", F.lit("")).alias("sheet"),
+        "created_at")
+    same_file = ["file_name", "no_sheet", "sheet"]
+    pairs = write_and_reread(
+        consecutive_pairs(done, [*same_file, "created_at", "run_id"], [*same_file, "run_id"])
+        .where(" and ".join(f"{c} = prev_{c}" for c in same_file))
+        .select("run_id", F.col("prev_run_id").alias("previous_run_id")))
+    subject = F.coalesce(F.array_join("source_columns", ", "), F.lit(""))
+    known = (findings.withColumn("subject", subject).groupBy("run_id", "finding_type", "subject")
+             .agg(F.min_by("severity", F.struct("rank", "record_id")).alias("severity")))
+    now = pairs.join(known, "run_id").withColumns({"found": F.lit(1), "was": F.lit(0)})
+    before = (pairs.join(known.withColumnRenamed("run_id", "previous_run_id"), "previous_run_id")
+              .withColumns({"found": F.lit(0), "was": F.lit(1)}))
+    both = now.unionByName(before).groupBy("run_id", "previous_run_id", "finding_type", "subject").agg(
+        F.max("found").alias("found"), F.max("was").alias("was"),
+        F.max(F.when(F.col("found") == 1, F.col("severity"))).alias("severity"),
+        F.max(F.when(F.col("was") == 1, F.col("severity"))).alias("previous_severity"))
+    change = F.when(F.col("was") == 0, "new").when(F.col("found") == 0, "resolved").otherwise("kept")
+    return both.select("run_id", "previous_run_id", "finding_type", "subject", change.alias("change"), "severity",
+                       "previous_severity")

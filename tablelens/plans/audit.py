@@ -234,9 +234,8 @@ def audit_table(df: DataFrame, table_name: str, domain: str, *, forest: bool = F
         lap("anomalies_and_issues")
         findings = FND.rank_findings(collect_side_by_side(frames), domain).collect()
         lap("findings")
-        missing_after = int(sum(r.missing_count for r in missing_rows))
         cells = result.rows_after * len(c_cols)
-        score = quality_score_value(missing_after, cells, result.duplicates_removed, result.rows_before,
+        score = quality_score_value(result.missing_handled, cells, result.duplicates_removed, result.rows_before,
                                     len(items))
         fences = {} if stats is None else {
             r.column_name: (r.q25 - config.IQR_FACTOR * r.iqr, r.q75 + config.IQR_FACTOR * r.iqr)
@@ -254,7 +253,8 @@ def audit_table(df: DataFrame, table_name: str, domain: str, *, forest: bool = F
         audit = AuditResult(table_name=table_name, domain=domain, run_id=run_id, run_code=run_code,
                             rows_read=result.rows_before, raw_profile=raw_profile, cleaning=result,
                             classes=cls, roles=roles, choice=choice, items=items, issues=issues,
-                            findings=findings, missing_after=missing_after, score=score,
+                            findings=findings, score=score,
+                            missing_after=int(sum(r.missing_count for r in missing_rows)),
                             outlier_rows=outlier_rows, digest=digest, cleaned=cleaned, measures=measures,
                             timings=timings)
         if record:

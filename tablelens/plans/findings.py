@@ -115,11 +115,11 @@ def sales_ranked_findings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def employee_quality_score(spark: SparkSession, root: str) -> DataFrame:
-    """The 10-to-100 quality score of the staff export after cleaning."""
+    """The 10-to-100 quality score of the staff export. Missing cells are those that cleaning met before it filled any."""
     result = C.clean_table(raw(spark, root, EMPLOYEES))
     cleaned = result.cleaned
     cols = data_columns(cleaned)
-    missing = int(sum(cleaned.agg(*[F.count_if(F.col(f"`{c}`").isNull()) for c in cols]).first()))
+    missing = result.missing_handled
     numeric = C.numeric_columns(cleaned)
     anomalies = N.anomaly_items(cleaned, numeric).count() if result.rows_after > 1 else 0
     cells = result.rows_after * len(cols)

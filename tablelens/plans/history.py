@@ -39,6 +39,30 @@ def recent_runs(spark: SparkSession, root: str) -> DataFrame:
     return H.list_recent_runs(_t(spark, root, RUNS), _t(spark, root, FINDINGS), _t(spark, root, SUMMARIES))
 
 
+def changed_findings(spark: SparkSession, root: str) -> DataFrame:
+    """New, kept and resolved findings of every audit of a file against the one before."""
+    return H.finding_changes(_t(spark, root, RUNS), _t(spark, root, FINDINGS))
+
+
+CHANGED_FINDINGS_SQL = """
+WITH pairs AS (
+  SELECT * FROM (
+    SELECT run_id, lag(run_id) OVER (PARTITION BY file_name, sheet_name ORDER BY created_at, run_id) AS previous_run_id
+    FROM audit_runs WHERE status = 'COMPLETED')
+  WHERE previous_run_id IS NOT NULL),
+known AS (
+  SELECT run_id, finding_type, coalesce(array_to_string(source_columns, ', '), '') AS subject,
+         arg_min(severity, (rank, record_id)) AS severity
+  FROM run_findings GROUP BY ALL),
+now AS (SELECT p.*, k.finding_type, k.subject, k.severity FROM pairs p JOIN known k ON k.run_id = p.run_id),
+was AS (SELECT p.*, k.finding_type, k.subject, k.severity FROM pairs p JOIN known k ON k.run_id = p.previous_run_id)
+SELECT run_id, previous_run_id, finding_type, subject,
+       CASE WHEN was.severity IS NULL THEN 'new' WHEN now.severity IS NULL THEN 'resolved' ELSE 'kept' END AS change,
+       now.severity AS severity, was.severity AS previous_severity
+FROM now FULL JOIN was USING (run_id, previous_run_id, finding_type, subject)
+"""
+
+
 def run_detail(spark: SparkSession, root: str, run_ref: str | None = None) -> DataFrame:
     """One run by id or code (default: the earliest run) with its findings."""
     runs = _t(spark, root, RUNS)

@@ -16,13 +16,15 @@ from tablelens.functions.dates import parse_datetime
 from tablelens.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from tablelens.functions.text import null_tokens, standardize
 from tablelens.plans.common import UPLOADS
-from tablelens.operators.cell_findings import cell_anomalies, table_findings
+from tablelens.operators.cell_findings import PLACE, cell_anomalies, column_facts, numerical_cells, table_findings
 from tablelens.operators.quantiles import exact_quantiles
 from tablelens.operators.summary import quality_score_expr
 from tablelens.session import cut_lineage, warehouse_dir, write_and_reread
 from tablelens.sources import uploads as U
 from tablelens.sources.tables import ROW, read_table
 
+SHEET_BITS = 16
+
 
 def _uploads(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, UPLOADS, position=False)
@@ -111,7 +113,7 @@ def filled_cells(clean: DataFrame) -> DataFrame:
     """The cleaned tables of all files as long cells: rows repeating an earlier
     row (after cleaning) are dropped, numeric gaps take the column median,
     text gaps the mode, or 'Unknown' in an empty column; gaps in timestamps
-    stay. ``clean`` is the output of ``cleaned_cells``."""
+    stay. ``gap`` marks what was missing. ``clean`` is the output of ``cleaned_cells``."""
     sig = clean.groupBy("file_id", "row_number").agg(
         F.to_json(F.array_sort(F.collect_list(F.struct("position", "clean")))).alias("_sig"))
     first = sig.groupBy("file_id", "_sig").agg(F.min("row_number").alias("row_number"))
@@ -125,6 +127,7 @@ def filled_cells(clean: DataFrame) -> DataFrame:
     return write_and_reread(
         kept.join(medians, place, "left").join(modes, place, "left").select(
             *place, F.col("column_key").alias("column_name"), F.col("row_number").alias(ROW), "target",
+            F.col("clean").isNull().alias("gap"),
             number.alias("number"),
             F.when(F.col("target") == "number", number.cast("string")).when(F.col("target") == "timestamp", F.col("clean"))
             .otherwise(F.coalesce("clean", "mode", F.lit("Unknown"))).alias("value")))
@@ -132,11 +135,11 @@ def filled_cells(clean: DataFrame) -> DataFrame:
 
 def upload_scores(filled: DataFrame, items: DataFrame) -> DataFrame:
     """What the quality score of each upload rests on: its rows and columns, the
-    cells still missing, and its anomaly items (the first IQR and z-score
+    cells that were missing before the fills, and its anomaly items (the first IQR and z-score
     hits of each numeric column in row order)."""
     shape = filled.groupBy("file_id").agg(
         F.count_distinct(ROW).alias("rows_after"), F.count_distinct("position").alias("columns"),
-        F.count_if(F.col("value").isNull()).alias("missing"))
+        F.count_if("gap").alias("missing"))
     hits = items.groupBy("file_id").agg(F.count(F.lit(1)).alias("anomalies"))
     return shape.join(hits, "file_id", "left").withColumn("anomalies", F.coalesce("anomalies", F.lit(0)))
 
@@ -151,18 +154,58 @@ def append_new(rows: DataFrame, path: str, key: str, *partition: str) -> None:
     rows.write.mode("append").partitionBy(*partition).parquet(path)
 
 
+def source_name(root: str) -> str:
+    """A short name of a source folder. Each has a history of its own, so resuming never mixes two."""
+    return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def audit_uploads(spark: SparkSession, root: str, history_root: str | None = None) -> DataFrame:
-    """Audit every upload as the service does per upload: read and check it,
-    clean and write each readable table, and record one run per file with
-    its ranked findings of every kind. Files already recorded in the history
+    """Audit every upload as the service does per upload: read and check it, clean and write each readable
+    table, and record one run per file with its ranked findings of every kind."""
+    hist = history_root or f"{warehouse_dir(spark)}/upload_history/{source_name(root)}"
+    done = record_audits(_uploads(spark, root), hist.rstrip("/"), source_name(root))
+    of_ok = lambda c: F.when(F.col("status") == "ok", F.col(c)).alias(c)
+    return done.select("file_id", "status", "file_type", "sheet_read", of_ok("rows_read"), of_ok("column_count"),
+                       "duplicate_rows", "run_code").orderBy("file_id")
+
+
+def upload_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Per readable upload its ranked findings of every kind, as its recorded run holds them, and their number by type."""
+    audit_uploads(spark, root)
+    hist = f"{warehouse_dir(spark)}/upload_history/{source_name(root)}"
+    found = spark.read.parquet(f"{hist}/findings").select(
+        "run_id", F.struct("rank", "finding_type", "severity", "title", "source_columns").alias("f"))
+    of_type = lambda kind, name: F.count_if(F.col("f.finding_type") == kind).alias(name)
+    ranked = F.transform(F.array_sort(F.collect_list("f")), lambda f: F.struct(
+        *[f[c].alias(c) for c in ("finding_type", "severity", "title", "source_columns")]))
+    return (_processed(spark, hist).where("status = 'ok'").join(found, "run_id", "left").groupBy("file_id").agg(
+        of_type("DOMINANT_CATEGORY", "dominant_columns"), of_type("DISTRIBUTION", "rare_columns"),
+        of_type("CORRELATION", "correlated_pairs"), of_type("ANOMALY", "outlier_columns"),
+        of_type("DATA_QUALITY", "quality_issues"), ranked.alias("findings")))
+
+
+def audit_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """Audit every sheet of every readable workbook like an upload of its own, record a run for each, and return its
+    scorecard. A sheet without data rows, or a damaged one, has no figures."""
+    up = _uploads(spark, root).where(U.is_xlsx(F.col("file_name")))
+    books = cut_lineage(U.upload_manifest(up).where(F.size("sheets") > 0).select("file_id", F.posexplode("sheets").alias("place", "sheet")))
+    # A file has fewer than 2^16 sheets, so a number can stand for file and sheet.
+    sheets = (up.join(books, "file_id").withColumn("sheet_name", F.col("sheet"))
+              .withColumn("file_id", F.shiftleft("file_id", SHEET_BITS) + F.col("place")))
+    hist = f"{warehouse_dir(spark)}/sheet_history/{source_name(root)}"
+    done = record_audits(sheets, hist, f"{source_name(root)}/sheets")
+    return done.select(
+        F.shiftright("file_id", SHEET_BITS).alias("file_id"), F.col("sheet_read").alias("sheet_name"),
+        (F.pmod("file_id", F.lit(1 << SHEET_BITS)) + 1).cast("int").alias("sheet_position"), "column_count", "rows_read",
+        "duplicate_rows", "missing", "anomalies", "data_quality_score").withColumnRenamed("data_quality_score", "quality_score")
+
+
+def record_audits(up: DataFrame, hist: str, source_key: str) -> DataFrame:
+    """Audit uploads and record one run per readable table under ``hist``. Tables already recorded there
     are not audited again. A run's id follows from its source and file, and every
     table takes a run once, so a job stopped between two writes resumes
     without repeating any."""
-    base = warehouse_dir(spark)
-    # One history per source folder, so resuming never mixes two sources.
-    source_key = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    hist = (history_root or f"{base}/upload_history/{source_key}").rstrip("/")
-    up = _uploads(spark, root)
+    spark = up.sparkSession
     done = _processed(spark, hist)
     todo = up.join(done.select("file_id"), "file_id", "left_anti")
     # Decoding runs Python over file bytes; keep the manifest once.
@@ -173,7 +216,8 @@ def audit_uploads(spark: SparkSession, root: str, history_root: str | None = Non
     dups = upload_duplicates(clean_all)
     domains = todo.select("file_id", F.coalesce("domain", F.lit("")).alias("domain"))
     tables = write_and_reread(filled_cells(clean_all).join(domains, "file_id"))
-    items = write_and_reread(cell_anomalies(tables))
+    facts = column_facts(tables)
+    items = write_and_reread(cell_anomalies(numerical_cells(tables, facts[1])))
     scores = upload_scores(tables, items)
     score = quality_score_expr(
         F.col("missing"), F.col("rows_after") * F.col("columns"), F.coalesce("duplicate_rows", F.lit(0)),
@@ -193,11 +237,9 @@ def audit_uploads(spark: SparkSession, root: str, history_root: str | None = Non
     clean = clean_all.select("file_id", "row_number", "position", "column_key", F.col("clean").alias("value"))
     append_new(clean, f"{hist}/cleaned_cells", "file_id")
 
-    # Missing values are those that cleaning found, before it filled any.
-    missing = (clean_all.groupBy("file_id", "position", F.col("column_key").alias("column_name"))
-               .agg(F.count_if(F.col("clean").isNull()).alias("missing"), F.count(F.lit(1)).alias("rows"))
-               .join(domains, "file_id"))
-    findings = (table_findings(tables, items, missing).join(ok.select("file_id", "run_id"), "file_id")
+    # Like all findings, those on missing values speak of the cleaned table, where only times have gaps.
+    missing = tables.groupBy(*PLACE).agg(F.count_if(F.col("value").isNull()).alias("missing"), F.count(F.lit(1)).alias("rows"))
+    findings = (table_findings(tables, items, missing, facts).join(ok.select("file_id", "run_id"), "file_id")
                 .select(F.expr("uuid()").alias("record_id"), "run_id", "rank", "finding_id", "finding_type", "title",
                         "severity", "confidence", "category", "description", "evidence", "source_columns",
                         "supporting_values", F.localtimestamp().cast("timestamp_ntz").alias("created_at")))
@@ -219,19 +261,20 @@ def audit_uploads(spark: SparkSession, root: str, history_root: str | None = Non
     # The processed list is written last: a file counts as audited only once
     # its run row has landed.
     per_file.select("file_id", "status", F.upper(F.expr("substring(extension, 2)")).alias("file_type"),
-                    "sheet_read", F.when(F.col("ok"), F.col("row_count")).alias("rows_read"),
-                    F.when(F.col("ok"), F.col("column_count")).alias("column_count"),
+                    "sheet_read", F.col("row_count").alias("rows_read"), "column_count",
                     F.when(F.col("ok"), F.coalesce("duplicate_rows", F.lit(0))).cast("bigint").alias("duplicate_rows"),
-                    "run_code").write.mode("append").parquet(f"{hist}/processed")
-    return _processed(spark, hist).orderBy("file_id")
+                    "run_code", "run_id", "missing", "anomalies", F.col("data_quality_score").cast("double")).write.mode("append").parquet(f"{hist}/processed")
+    return _processed(spark, hist)
 
 
 def _processed(spark: SparkSession, hist: str) -> DataFrame:
     schema = ("file_id bigint, status string, file_type string, sheet_read string, rows_read bigint, "
-              "column_count int, duplicate_rows bigint, run_code string")
+              "column_count int, duplicate_rows bigint, run_code string, run_id string, missing bigint, anomalies bigint, data_quality_score double")
     try:
         return spark.read.schema(schema).parquet(f"{hist}/processed")
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

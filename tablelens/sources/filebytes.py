@@ -7,13 +7,20 @@ from __future__ import annotations
 import csv
 import io
 import re
+import struct
+import sys
 import zipfile
+import zlib
 from dataclasses import dataclass, field
 from xml.etree import ElementTree as ET
 
 SUPPORTED_EXTENSIONS = (".csv", ".xlsx", ".xls")
 WORKBOOK_EXTENSIONS = (".xlsx", ".xls")
 
+# What reading a damaged or encrypted workbook can raise.
+DAMAGE = (zipfile.BadZipFile, zlib.error, struct.error, ET.ParseError, LookupError, ValueError, EOFError, OSError,
+          RuntimeError)
+
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -71,6 +78,8 @@ def parse_csv(content: bytes) -> Table:
     LF). Blank lines are skipped. A file is unreadable when it has no header
     or a record has more fields than the header."""
     text, enc = decode(content)
+    # Fields may be of any length.
+    csv.field_size_limit(sys.maxsize)
     try:
         records = [r for r in csv.reader(io.StringIO(text, newline=""), strict=True) if r]
     except csv.Error:
@@ -120,20 +129,23 @@ def parse_workbook(content: bytes, requested: str | None) -> Table:
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         sheets = workbook_sheets(zf)
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError):
+    except DAMAGE:
         return Table("unreadable")
     if not sheets:
         return Table("unreadable")
     names = [s for s, _ in sheets]
     chosen = requested if requested in names else names[0]
-    part = dict(sheets)[chosen]
     try:
-        shared = []
-        if "xl/sharedStrings.xml" in zf.namelist():
-            shared = [_text_of(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iter(f"{_MAIN}si")]
-        sheet = ET.fromstring(zf.read(part))
-    except (KeyError, ET.ParseError):
+        return read_sheet(zf, dict(sheets)[chosen], chosen, names)
+    except DAMAGE:
         return Table("unreadable", sheets=names)
+
+
+def read_sheet(zf: zipfile.ZipFile, part: str, chosen: str, names: list[str]) -> Table:
+    shared = []
+    if "xl/sharedStrings.xml" in zf.namelist():
+        shared = [_text_of(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iter(f"{_MAIN}si")]
+    sheet = ET.fromstring(zf.read(part))
     grid: dict[int, dict[int, str | None]] = {}
     for row in sheet.iter(f"{_MAIN}row"):
         r = int(row.get("r", len(grid) + 1))

@@ -31,7 +31,9 @@ def _fingerprint(df: DataFrame) -> F.Column:
 def _seen(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "load_day date, fp string, batch_id bigint")
 
 

@@ -114,6 +114,7 @@ def test_custom_chart_validates_then_draws(spark):
         V.custom_chart(df, "radar", "cat", "amount")
     with pytest.raises(V.ChartError, match="not in the table"):
         V.custom_chart(df, "bar", "nope", "amount")
-    bars = [(r.x, r.mean_y) for r in V.custom_chart(df, "Bar", "cat", "amount").collect()]
-    assert bars == [("b", 3.0), ("a", 3.0)] or bars == [("a", 3.0), ("b", 3.0)]
+    assert [tuple(r) for r in V.custom_chart(df, "Bar", "cat", "amount").collect()] == [("a", 6.0), ("b", 3.0)]
+    assert [tuple(r) for r in V.custom_chart(df, "Bar Chart", "cat", "amount", "tag").collect()] == [("a", "x", 6.0), ("b", "y", 3.0)]
+    assert [tuple(r) for r in V.custom_chart(df, "histogram", "cat", group="tag").collect()] == [("x", "a", 2), ("y", "b", 1)]
     assert [r["count"] for r in V.custom_chart(df, "histogram", "tag").collect()] == [2, 1]

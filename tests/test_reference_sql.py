@@ -39,6 +39,7 @@ CASES = [
     (history.user_run_activity, history.USER_RUN_ACTIVITY_SQL),
     (history.recent_runs, history.RECENT_RUNS_SQL),
     (history.streamed_history, history.STREAMED_HISTORY_SQL),
+    (history.changed_findings, history.CHANGED_FINDINGS_SQL),
     (history.run_detail, history.EARLIEST_RUN_DETAIL_SQL),
     (statistics.ledger_amount_iqr_outliers, statistics.LEDGER_AMOUNT_IQR_OUTLIERS_SQL),
     (statistics.sales_iqr_outliers_capped, statistics.SALES_IQR_OUTLIERS_CAPPED_SQL),

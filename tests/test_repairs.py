@@ -33,7 +33,8 @@ def test_findings_take_any_column_name(spark):
 
 def test_anomaly_totals_without_outliers(spark):
     rows = N.anomaly_summary(frame(spark, [(1.0,), (2.0,), (3.0,)], "x double"), ["x"]).collect()
-    assert [tuple(r) for r in rows] == [("iqr", None, 0, 0), ("zscore", None, 0, 0), (None, None, 0, 0)]
+    assert [tuple(r) for r in rows] == [
+        ("iqr", "x", 0, 0), ("iqr", None, 0, 0), ("zscore", "x", 0, 0), ("zscore", None, 0, 0), (None, None, 0, 0)]
 
 
 def test_every_document_parses_whatever_the_metadata_holds(spark):

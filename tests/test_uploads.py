@@ -7,6 +7,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from tablelens.plans.uploads import audit_sheets, upload_findings
 from tablelens.sources import filebytes as FB
 from tablelens.sources import uploads as U
 
@@ -102,5 +103,39 @@ def test_upload_score_from_long_cells(spark):
     uploads = spark.createDataFrame([(9, "u.csv", None, data)], UPLOAD_SCHEMA)
     tables = filled_cells(cleaned_cells(U.upload_cells(uploads))).withColumn("domain", F.lit(""))
     r = upload_scores(tables, cell_anomalies(tables)).first()
-    assert (r.rows_after, r.columns, r.missing, r.anomalies) == (5, 3, 1, 1)
-    assert quality_score_value(r.missing, r.rows_after * r.columns, 1, 6, r.anomalies) == 34.7
+    assert (r.rows_after, r.columns, r.missing, r.anomalies) == (5, 3, 2, 1)
+    assert quality_score_value(r.missing, r.rows_after * r.columns, 1, 6, r.anomalies) == 18.0
+
+
+def test_damaged_files_are_rejected_not_raised():
+    # Made-up damage: bytes of a packed sheet overwritten, a text that isn't there, and a very long field.
+    book = _xlsx({"A": [["x", "y"], ["1", "2"]] * 50, "B": [["z"], ["3"]]})
+    for at in range(0, len(book), 7):
+        broken = bytearray(book)
+        broken[at:at + 5] = b"\xff\x00\xff\x00\xff"
+        assert FB.read_upload("a.xlsx", bytes(broken), None).status in ("ok", "no_rows", "unreadable")
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(book)) as old, zipfile.ZipFile(buf, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name).replace(b't="inlineStr"><is><t>x</t></is>', b't="s"><v>7</v>'))
+    assert FB.read_upload("a.xlsx", buf.getvalue(), None).status == "unreadable"
+    assert FB.read_upload("a.xlsx", buf.getvalue(), "B").status == "ok"
+    long = "x" * 200_000
+    assert FB.read_upload("a.csv", f"a,b\n{long},1\n".encode(), None).rows == [[long, "1"]]
+
+
+def test_every_sheet_has_a_scorecard(spark, tmp_path):
+    # Made-up workbook: one amount far off and a repeated row, a sheet with its header only, one without cells.
+    rows = [["name", "amount"]] + [[f"n{i % 7}", 10.0 + i % 5] for i in range(30)] + [["n1", 900.0], ["n1", 900.0], [None, 12.0]]
+    book = _xlsx({"Main": rows, "Head": [["only", "header"]], "None": []})
+    uploads = spark.createDataFrame(
+        [(7, "b.XLSX", "u", None, "Head", book), (8, "bad.xlsx", "u", None, None, bytearray(b"no workbook")), (9, "t.csv", "u", None, None, bytearray(b"a\n1\n"))],
+        "file_id bigint, file_name string, username string, domain string, sheet_name string, content binary")
+    uploads.write.parquet(f"{tmp_path}/upload_files.parquet")
+    got = {r.sheet_name: tuple(r)[2:] for r in audit_sheets(spark, str(tmp_path)).collect()}
+    left = len({tuple(r) for r in rows[1:]})
+    score = round(100 - min(50, 500 / (2 * left)) - min(30, 200 * (33 - left) / 33) - 2 * 2, 1)
+    assert got == {"Main": (1, 2, 33, 33 - left, 1, 2, score), "Head": (2, 2, 0, None, None, None, None),
+                   "None": (3, 0, 0, None, None, None, None)}
+    found = {r.file_id: r for r in upload_findings(spark, str(tmp_path)).collect()}
+    assert set(found) == {9} and found[9].quality_issues == 0
