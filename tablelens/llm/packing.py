@@ -104,11 +104,11 @@ def tokenized_pieces(documents: DataFrame, key: str, text: str, vocabulary: byte
                     seen[length] += 1
             made = np.array(columns, dtype=np.int64).reshape(-1, 5).T
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_key").take(pa.array(rows, pa.int64())), *map(pa.array, made),
+                [batch.column("_key").take(pa.array(rows, pa.int64())), pa.array(made[0], pa.int32()), *map(pa.array, made[1:]),
                  batch.column("_part").take(pa.array(rows, pa.int64()))],
                 ["_key", "piece", "start", "length", "ids_crc32", "number", "part"])
 
-    return kept.mapInArrow(pieces, f"_key {kind}, piece bigint, start bigint, length bigint, ids_crc32 bigint, "
+    return kept.mapInArrow(pieces, f"_key {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, "
                                    "number bigint, part int").withColumnRenamed("_key", key)
 
 
