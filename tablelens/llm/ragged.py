@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES, TEXT_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 23
 
 
 class Ragged(NamedTuple):
@@ -83,7 +83,7 @@ def cut(texts: pa.Array, pattern: str) -> Parts:
 
 
 @contextmanager
-def small_batches(spark: SparkSession, size: int = 1 << 23) -> Iterator[None]:
+def small_batches(spark: SparkSession, size: int = TEXT_BATCH) -> Iterator[None]:
     """Jobs that run inside get batches of about ``size`` bytes at most, however long the texts of a row are."""
     before = spark.conf.get(BATCH_BYTES)
     spark.conf.set(BATCH_BYTES, size)
