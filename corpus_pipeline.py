@@ -2,7 +2,8 @@
 one of each group of near-duplicates, and pack them into token sequences.
 
 Every stage takes ``(spark, docs, folder)`` and returns a table; its rows are
-written and reread as the next stage's ``docs``.
+written and reread as the next stage's ``docs``. Stages pass whole texts to Python, so
+they set the session's batches to a size in bytes that suits texts of any length.
 """
 
 from __future__ import annotations
@@ -16,18 +17,21 @@ from tablelens.llm.language import UNKNOWN, language, learn_languages
 from tablelens.llm.near_duplicates import without_near_duplicates
 from tablelens.llm.packing import pack_documents
 from tablelens.llm.quality import learn_quality, quality_score
+from tablelens.llm.ragged import BATCH_BYTES, TEXT_BATCH
 from tablelens.session import write_and_reread
 from tablelens.sources.tables import table_path
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier takes for good ones."""
+    spark.conf.set(BATCH_BYTES, TEXT_BATCH)
     model = learn_quality(docs, spark.read.parquet(table_path(folder, "labels")))
     return docs.filter(quality_score(F.col("text"), model) >= 0.5)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is one of those in the corpus, more likely than not."""
+    spark.conf.set(BATCH_BYTES, TEXT_BATCH)
     found = language(F.col("text"), learn_languages(docs))
     return (docs.withColumn("_found", found)
             .filter((F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= 0.5)).drop("_found"))
@@ -40,6 +44,7 @@ def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The place of every piece of a document in sequences of 4,096 tokens."""
+    spark.conf.set(BATCH_BYTES, TEXT_BATCH)
     return pack_documents(docs, vocabulary_file(WORD_VOCABULARY))
 
 
