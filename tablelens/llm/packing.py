@@ -90,7 +90,7 @@ def tokenized_pieces(documents: DataFrame, key: str, text: str, vocabulary: byte
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, end, seen = WordBpe(vocabulary), np.uint32(end_id).tobytes(), np.zeros(capacity + 1, dtype=np.int64)
-        for batch in sliced_batches(batches, "_text"):
+        for batch in sliced_batches(batches, "_text", 1 << 20):
             ids = bpe.encode(batch.column("_text"))
             flat, stops = ids.values.astype("<u4").tobytes(), (4 * ids.ends).tolist()
             rows, columns = [], []

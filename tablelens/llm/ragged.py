@@ -58,12 +58,14 @@ def slices(texts: pa.Array, size: int = 1 << 23) -> Iterator[pa.Array]:
 
 
 def sliced_batches(batches: Iterator[pa.RecordBatch], text: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """Batches cut by the size of a text column, so that what is made from one slice is gone before the next."""
+    """Batches cut by the size of a text column, so that what is made from one slice is gone before the next.
+    Arrow's pool keeps freed memory for itself, so it is told to give that back after every slice."""
     for batch in batches:
         start = 0
         for texts in slices(batch.column(text), size):
             yield batch.slice(start, len(texts))
             start += len(texts)
+            pa.default_memory_pool().release_unused()
 
 
 class Parts(NamedTuple):
