@@ -22,6 +22,12 @@ FIELD_TOKENS: tuple[str, ...] = tuple(t for t in MISSING_TOKENS if t != " ")
 # Extra tokens a CSV reader also treats as missing in uploaded files.
 CSV_EXTRA_MISSING_TOKENS: tuple[str, ...] = ("#N/A", "<NA>")
 
+# Whole fields of a comma-separated export that stand for a missing value.
+EXPORT_MISSING_TOKENS: tuple[str, ...] = (
+    "", " ", "NA", "N/A", "na", "n/a", "NULL", "null", "None", "none", "NaN", "nan", "-", "--", "?", "missing", "Missing",
+    "#N/A", "#N/A N/A", "#NA", "<NA>", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+
 # Lower-cased values that make a two-valued text column boolean.
 BOOLEAN_TOKENS: tuple[str, ...] = (
     "true", "false", "0", "1", "t", "f", "y", "n", "yes", "no",

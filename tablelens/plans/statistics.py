@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.functions.dates import parse_datetime
 from tablelens.functions.numbers import PLAIN_AMOUNT_PATTERN
-from tablelens.functions.text import standardize
+from tablelens.functions.text import standardize, trim_unicode
 from tablelens.operators import anomalies as N
 from tablelens.operators import stats as A
+from tablelens.operators.series import series_correlations
 from tablelens.plans.common import (
     ACCOUNT_MEASURES,
     ACCOUNTS,
@@ -57,6 +59,14 @@ def sales_amount_by_region(spark: SparkSession, root: str) -> DataFrame:
     return A.group_summary(frame, "region", "sales_amount", 10)
 
 
+def store_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Which stores sell in step: correlation of the daily units of every two stores."""
+    sales = raw(spark, root, SALES).select(
+        "store_code", parse_datetime(trim_unicode("txn_date")).cast("date").alias("day"), "units_sold")
+    return (series_correlations(sales, "store_code", "day", "units_sold")
+            .withColumnsRenamed({"name_a": "store_a", "name_b": "store_b"}))
+
+
 def _staff_salary(spark: SparkSession, root: str) -> DataFrame:
     df = raw(spark, root, EMPLOYEES)
     return df.select(standardize(F.col("department")).alias("department"), "salary", "join_date", ROW)

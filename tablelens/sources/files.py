@@ -3,9 +3,9 @@
 * ``read_files`` lists files with Spark's ``binaryFile`` source, giving the
   same ``(file_id, file_name, sheet_name, content)`` shape as uploads, so
   the manifest, encoding and sheet readers apply to files on disk too.
-* ``read_csv_table`` reads comma-separated files with Spark's CSV source
-  (header, quoted fields with line breaks), nulls the missing tokens, and
-  types each column with one aggregate: bigint, double, boolean or text.
+* ``read_csv_table`` reads comma-separated files (header, quoted fields with
+  line breaks), nulls the missing tokens, and types each column with one
+  aggregate: bigint, double, boolean or text.
   Files are grouped by header and encoding (UTF-8, else Latin-1) so that
   files with reordered columns are joined by name, not by position. Each
   row keeps its table position.
@@ -24,9 +24,13 @@ from tablelens.config import FIELD_TOKENS
 from tablelens.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from tablelens.functions.text import null_tokens
 from tablelens.sources.filebytes import unique_names
+from tablelens.sources.records import quoted_records
 from tablelens.sources.tables import ROW
 from tablelens.sources.uploads import encoding_report, upload_cells, upload_manifest
 
+# An odd run of quotes between other characters of plain text, as in 5" pipe. Quoted fields never hold one.
+LOOSE_QUOTE = r'[^,"]("")*"[^,"\r]'
+
 
 def read_files(spark: SparkSession, paths: str | Sequence[str], sheet_name: str | None = None) -> DataFrame:
     """Files under ``paths`` as rows of bytes with a stable id (the path's
@@ -87,10 +91,10 @@ def _typed(df: DataFrame, types: dict[str, str]) -> DataFrame:
         t = types[c]
         if t == "boolean":
             cols.append((F.lower(F.col(f"`{c}`")) == "true").alias(c))
-        elif t in ("bigint", "double"):
-            cols.append(v.try_cast(t).alias(c))
-        else:
+        elif t == "string":
             cols.append(F.col(f"`{c}`"))
+        else:
+            cols.append(v.try_cast(t).alias(c))
     return df.select(*cols)
 
 
@@ -101,34 +105,43 @@ def unused_name(name: str, taken: set[str]) -> str:
     return name
 
 
-def read_csv_table(spark: SparkSession, paths: str | Sequence[str], tokens: Sequence[str] = FIELD_TOKENS
-                   ) -> DataFrame:
+def read_csv_table(spark: SparkSession, paths: str | Sequence[str], tokens: Sequence[str] = FIELD_TOKENS,
+                   types: dict[str, str] | None = None) -> DataFrame:
     """Comma-separated files with a header as one typed table with ``_row``.
 
-    A file in which a quoted field may span lines is read by one task, any
-    other is split. ``_row`` counts rows over files in path order. Header names
-    are trimmed; a repeated one gets .1, .2 and so on."""
+    Many tasks share the reading of a file, even if its quoted fields span lines. Only one that does
+    so and also has a quote amid the plain text of a line, or an odd number of quotes in all, is read by one
+    task. ``_row`` counts rows over files in path order. Header names are trimmed; a repeated one gets .1, .2
+    and so on. ``types`` gives columns their Spark types, and values that don't fit are null; without it, the
+    values of each column decide."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     # One scan of the text gives every file's first line (lines are numbered
     # in read order) and its encoding: UTF-8 when every line is valid UTF-8,
     # else Latin-1, which reads any bytes.
     lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"), "value",
                                           F.monotonically_increasing_id().alias("_id"))
+    quotes = F.length(F.regexp_replace("value", '[^"]', ""))
     firsts = lines.groupBy("path").agg(
         F.min_by(F.col("value").cast("binary"), "_id").alias("line"),
         F.bool_and(F.is_valid_utf8("value")).alias("utf8"),
         # A field that goes on in the next line leaves an odd number of quotes.
-        F.bool_or(F.length(F.regexp_replace("value", '[^"]', "")) % 2 == 1).alias("spans")).collect()
-    groups: dict[tuple[tuple[str, ...], str, bool], list[str]] = {}
+        F.bool_or(quotes % 2 == 1).alias("spans"),
+        (F.bool_or(F.col("value").rlike(LOOSE_QUOTE)) | (F.sum(quotes) % 2 == 1)).alias("loose")).collect()
+    groups: dict[tuple[tuple[str, ...], str, bool, bool], list[str]] = {}
     for r in sorted(firsts, key=lambda r: r.path):
         encoding = "UTF-8" if r.utf8 else "ISO-8859-1"
         text = bytes(r.line or b"").decode("utf-8" if r.utf8 else "latin-1").lstrip("\ufeff")
         header = next(csv.reader([text]), [])
-        groups.setdefault((tuple(unique_names(header)), encoding, r.spans), []).append(r.path)
+        groups.setdefault((tuple(unique_names(header)), encoding, r.spans, r.loose), []).append(r.path)
     taken = {c.lower() for header, *_ in groups for c in header}
     path, block, place = (unused_name(c, taken) for c in ("_path", "_block", "_place"))
     frames = []
-    for (header, encoding, spans), files in groups.items():
+    for (header, encoding, spans, loose), files in groups.items():
+        if spans and not loose:
+            records = quoted_records(spark, files, encoding).where("split > 0 or place > 0")
+            frames.append(records.select(*[F.nullif(F.get("fields", F.lit(i)), F.lit("")) for i in range(len(header))],
+                                         "path", "split", "place").toDF(*header, path, block, place))
+            continue
         part = (spark.read.option("header", True).option("multiLine", spans).option("escape", '"')
                 .option("mode", "PERMISSIVE").option("encoding", encoding).csv(files))
         frames.append(part.select("*", "_metadata.file_path", "_metadata.file_block_start",
@@ -145,7 +158,7 @@ def read_csv_table(spark: SparkSession, paths: str | Sequence[str], tokens: Sequ
     positioned = (cleaned.join(offsets, [path, block])
                   .select(*[F.col(f"`{c}`") for c in cols],
                           (F.col(offset) + F.col(place) - F.col(first)).alias(ROW)))
-    return _typed(positioned, infer_types(positioned, cols))
+    return _typed(positioned, types or infer_types(positioned, cols))
 
 
 def read_workbook_table(spark: SparkSession, paths: str | Sequence[str], sheet_name: str | None = None,
