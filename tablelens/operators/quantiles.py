@@ -3,9 +3,11 @@
 Spark's ``percentile`` merges every distinct value of a group into one buffer on
 one task. Here rows are first counted per distinct value, which combines repeats
 map-side, so a value held by a third of the rows costs nothing. The values of a group
-fall into narrow slices in value order. Running totals over the slices tell which
-one holds a wanted rank, and only those slices are walked value by value. Every size
-takes this path, with one scan of the rows.
+fall into narrow slices in value order: a quantile sketch of its distinct values cuts them into
+shares of about equal size, and each share is cut evenly once more. So slices fit the
+values wherever they lie. Running totals over the slices tell which one holds a wanted
+rank, and only those slices are walked value by value. Every size takes this path, with
+one scan of the rows.
 
 The result equals ``percentile(v, p)``: with ``n`` values sorted ascending
 and ``pos = p * (n - 1)``, the value at rank ``floor(pos)`` plus the fraction
@@ -19,14 +21,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICES_PER_E_FOLD = 1 << 14
+SHARES, SLICES_PER_SHARE = 32, 1 << 12
 
 
-def _slice_of(value: Column) -> Column:
-    """Number of a value's slice. It never falls as the value rises; NaN, the largest value, is in the last."""
-    size = F.floor(F.log1p(F.abs(value)) * SLICES_PER_E_FOLD)
-    return (F.when(F.isnan(value) | (value == float("inf")), F.lit(2**62)).when(value == float("-inf"), F.lit(-2**62))
-            .otherwise(F.signum(value).cast("bigint") * size))
+def _slice_of(value: Column, cuts: Column) -> Column:
+    """Number of a value's slice among ascending ``cuts``. It never falls as the value rises. Values below the
+    first cut, from the last one on, and in shares without a finite width have one slice a share."""
+    share = F.size(F.filter(cuts, lambda cut: cut <= value))
+    low, high = F.get(cuts, share - 1), F.get(cuts, share)
+    part = F.floor((value - low) / F.nullif(high - low, F.lit(0.0)) * SLICES_PER_SHARE)
+    inner = F.when((high - low < float("inf")), F.least(part, F.lit(SLICES_PER_SHARE - 1)))
+    return share.cast("bigint") * SLICES_PER_SHARE + F.coalesce(inner, F.lit(0))
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
@@ -40,8 +45,14 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     keys = list(keys)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     counts = (df.select(*keys, F.col(value).cast("double").alias("_v")).where("_v is not null")
-              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-              .withColumn("_slice", _slice_of(F.col("_v"))))
+              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    shares = F.array(*[F.lit(i / SHARES) for i in range(SHARES + 1)])
+    cuts = counts.groupBy(*keys).agg(F.percentile_approx("_v", shares, 1000).alias("_cuts")).select(
+        *[F.col(k).alias(f"_{i}") for i, k in enumerate(keys)], "_cuts")
+    same = F.lit(True)
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_{i}"))
+    counts = counts.join(cuts, same).select(*keys, "_v", "_c", _slice_of(F.col("_v"), F.col("_cuts")).alias("_slice"))
     position = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
     ranks = [r for p in position for r in (F.floor(p), F.ceil(p))]
     group = Window.partitionBy(*keys)
@@ -51,10 +62,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
               .where(F.exists(F.array(*ranks), lambda r: (r >= F.col("_below")) & (r < F.col("_below") + F.col("_s")))))
     wanted = slices.select(*[F.col(k).alias(f"_{i}") for i, k in enumerate(keys)], F.col("_slice").alias("_at"),
                            "_below", "n")
-    same = F.col("_slice") == F.col("_at")
-    for i, k in enumerate(keys):
-        same = same & F.col(k).eqNullSafe(F.col(f"_{i}"))
-    walked = counts.join(wanted, same).withColumn(
+    walked = counts.join(wanted, same & (F.col("_slice") == F.col("_at"))).withColumn(
         "_to", F.col("_below") + F.sum("_c").over(Window.partitionBy(*keys, "_slice").orderBy("_v")))
 
     def at(rank: Column) -> Column:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablelens.operators.quantiles import exact_quantiles
+from tablelens.operators.quantiles import SHARES, _slice_of, exact_quantiles
 
 PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
 
@@ -40,6 +40,21 @@ def test_groups_match_percentile(spark):
     _same(_ours(df), _reference(df))
 
 
+def test_infinite_values_and_nan(spark):
+    rows = [("a", v) for v in [float("-inf"), -1.0, 0.0, 2.0, float("inf")]] + [("b", v) for v in [1.0, 5.0, float("nan")]]
+    got = _ours(spark.createDataFrame(rows, "k string, v double"))
+    assert got["a"][0] == float("-inf") and got["a"][3] == 0.0 and got["a"][6] == float("inf")
+    assert got["b"][0] == 1.0 and got["b"][3] == 5.0 and got["b"][6] != got["b"][6]
+
+
+def test_slices_fit_values_far_from_zero(spark):
+    seconds = spark.range(100_000).select((F.col("id") + 1_700_000_000).cast("double").alias("v"))
+    cuts = seconds.agg(F.percentile_approx("v", [i / SHARES for i in range(SHARES + 1)], 1000).alias("cuts"))
+    largest = (seconds.crossJoin(cuts).groupBy(_slice_of(F.col("v"), F.col("cuts")).alias("s")).count()
+               .agg(F.max("count")).first()[0])
+    assert largest <= 20
+
+
 def test_constant_key_and_empty_table(spark):
     df = spark.range(20_000).select(F.lit(1).alias("k"), (F.col("id") % 5).cast("double").alias("v"))
     _same(_ours(df), _reference(df))
