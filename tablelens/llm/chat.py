@@ -65,12 +65,16 @@ def format_windows(turns: DataFrame, budget: int = 4096, history: int = 1024, ta
               .withColumn("at", F.coalesce(F.sum("size").over(before), F.lit(0)))
               .withColumn("system", (F.col("no") == 0) & (F.col("role") == "system"))
               .withColumn("kept", F.max(F.when(F.col("system"), F.col("tokens")).otherwise(0)).over(whole))
-              .withColumn("longest", F.max("tokens").over(whole)))
+              .withColumn("long", F.col("tokens") > F.lit(budget - history) - F.col("kept"))
+              .withColumn("longest", F.max(F.when(~F.col("long"), F.col("tokens"))).over(whole))
+              .withColumn("long_before", F.coalesce(F.count_if("long").over(before), F.lit(0))))
     # Turns that start in the same cell of the running sum share a window. A cell is narrower than the
-    # room for new turns by the longest turn, so that the last one still fits.
+    # room for new turns by the longest turn that fits there, so that the last one still does. A turn that
+    # doesn't fit has a cell of its own between the turns before and after it.
     width = F.lit(budget - history) - F.col("kept") - F.col("longest") + 1
-    cell = F.when(width > 0, F.floor(F.col("tokens_before") / F.greatest(width, F.lit(1)))).otherwise(F.col("no"))
-    opened = (summed.withColumn("cell", cell.cast("bigint"))
+    cell = F.struct((2 * F.col("long_before") + F.col("long").cast("int")).alias("section"),
+                    F.when(F.col("long"), 0).otherwise(F.floor(F.col("tokens_before") / width)).alias("part"))
+    opened = (summed.withColumn("cell", cell)
               .withColumn("opening", F.min("tokens_before").over(Window.partitionBy("conv_id", "cell"))))
     turn = F.struct("no", "at", "tokens_before", "tokens", "system", "role", "head", "body", "cell", "opening")
     windows = (opened.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))

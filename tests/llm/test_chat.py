@@ -47,3 +47,13 @@ def test_digests(spark):
         whole = "".join(f"{role}\n{text}\n" for role, text in turns)
         assert (got[conv].n_turns, got[conv].turns_sha256) == (len(turns), hashlib.sha256(whole.encode()).hexdigest())
     assert conversation_digests(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_one_long_turn_stands_alone(spark):
+    # made-up conversation: short turns around one that exceeds the room for new turns
+    rows = [(1, i, "user" if i % 2 == 0 else "assistant", "word " * (3200 if i == 20 else 10)) for i in range(41)]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")
+    windows = format_windows(turns).orderBy("window").collect()
+    assert [w.n_new_turns for w in windows] == [20, 1, 20]
+    back = read_windows(format_windows(turns)).first()
+    assert [(t.role, t.text) for t in back.turns] == [(r[2], r[3]) for r in rows]
