@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.operators import clean as C
 from tablelens.operators import profile as P
+from tablelens.operators.labels import label_spellings, unite_labels
 from tablelens.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from tablelens.plans.common import (
+    ACCOUNTS,
     ADMISSIONS,
     EMPLOYEE_MEASURES,
     EMPLOYEES,
@@ -22,8 +27,8 @@ from tablelens.plans.common import (
     standardized,
 )
 from tablelens.plans.sqltext import num, std
-from tablelens.session import warehouse_dir
-from tablelens.sources.sinks import write_csv
+from tablelens.session import warehouse_dir, write_and_reread
+from tablelens.sources.sinks import write_csv, write_parquet
 from tablelens.sources.tables import ROW, data_columns
 
 
@@ -107,6 +112,28 @@ def admissions_cleaned_preview(spark: SparkSession, root: str) -> DataFrame:
             .select(F.col(ROW).alias("source_row"), *columns, *[c for c in stored.columns if c != ROW]))
 
 
+LABEL_COLUMNS = {
+    SALES: ["region", "category", "channel"],
+    ADMISSIONS: ["department", "diagnosis", "doctor", "ward", "gender"],
+    EMPLOYEES: ["department", "job_title", "location", "education", "gender", "attrition_risk"],
+    LEDGER: ["txn_type", "currency", "status", "branch", "channel"],
+    ACCOUNTS: ["segment", "branch", "risk_level", "account_status"],
+}
+
+
+def united_labels(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Unite the spellings of category labels in every business table, write the tables with their labels united, and return
+    each spelling with its label."""
+    out = out or f"{warehouse_dir(spark)}/united_labels/{uuid.uuid4().hex}"
+    found = []
+    for name, columns in LABEL_COLUMNS.items():
+        table = raw(spark, root, name)
+        spellings = write_and_reread(label_spellings(table, columns))
+        write_parquet(unite_labels(table, spellings, columns), f"{out}/{name}.parquet")
+        found.append(spellings.select(F.lit(name).alias("table_name"), *spellings.columns))
+    return reduce(DataFrame.unionByName, found)
+
+
 def sales_profile_diff(spark: SparkSession, root: str) -> DataFrame:
     """Raw against cleaned profile of the sales feed, column by column."""
     df = raw(spark, root, SALES)

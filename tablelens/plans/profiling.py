@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.operators import profile as P
+from tablelens.operators.references import references
 from tablelens.plans.common import (
     ACCOUNTS_COLUMNS,
     ADMISSIONS,
@@ -13,13 +16,22 @@ from tablelens.plans.common import (
     CLINICAL_MEASURES,
     EMPLOYEES,
     EMPLOYEES_COLUMNS,
+    FINDINGS,
     LEDGER,
     LEDGER_COLUMNS,
+    RUNS,
     SALES,
     SALES_COLUMNS,
+    SALES_MEASURES,
+    SUMMARIES,
+    UPLOADS,
+    USERS,
     raw,
 )
 from tablelens.plans.sqltext import missing_expr, num
+from tablelens.session import warehouse_dir
+from tablelens.sources.tables import read_table
+from tablelens.streaming.growing_profile import growing_profile
 
 
 def sales_missing_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -52,6 +64,18 @@ def sales_temporal_profile(spark: SparkSession, root: str) -> DataFrame:
     return P.temporal_profile(raw(spark, root, SALES))
 
 
+def table_references(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of the business and history tables that refer to a key of a table, and the references that lead nowhere."""
+    names = (*BUSINESS_TABLES, UPLOADS, RUNS, FINDINGS, SUMMARIES, USERS)
+    return references({name: read_table(spark, root, name, position=False) for name in names})
+
+
+def growing_sales_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Column profile of the sales feed as of the end of each load month, kept up to date by a stream."""
+    out = f"{warehouse_dir(spark)}/streams/sales_profile/{uuid.uuid4().hex}"
+    return growing_profile(spark, root, SALES, "loaded_at", SALES_MEASURES, out)
+
+
 def employee_column_classes(spark: SparkSession, root: str) -> DataFrame:
     """Semantic class of every raw staff column."""
     return P.classify_columns(raw(spark, root, EMPLOYEES), "Human Resources (HR)")
