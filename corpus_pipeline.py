@@ -33,8 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Documents whose language is one of those in the corpus, more likely than not."""
     spark.conf.set(BATCH_BYTES, TEXT_BATCH)
     found = language(F.col("text"), learn_languages(docs))
-    return (docs.withColumn("_found", found)
-            .filter((F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= 0.5)).drop("_found"))
+    return docs.filter((found["lang_pred"] != UNKNOWN) & (found["score"] >= 0.5))
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -252,6 +252,7 @@ def encoding_digests(df: DataFrame, text: str, rank_file: bytes) -> DataFrame:
                              hashlib.sha256(bpe.decode(ids)).hexdigest()))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    made = F.col("_digests")
-    return (df.withColumn("_digests", digests(F.col(text)))
-            .withColumns({c: made[c] for c in ("n_tokens", "ids_sha256", "decoded_sha256")}).drop("_digests"))
+    # A name longer than all others is free.
+    made = "_" * (1 + max(map(len, df.columns)))
+    return (df.withColumn(made, digests(F.col(text)))
+            .withColumns({c: F.col(made)[c] for c in ("n_tokens", "ids_sha256", "decoded_sha256")}).drop(made))

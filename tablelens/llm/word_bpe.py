@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
+from itertools import count, product
 
 import numpy as np
 import pyarrow as pa
@@ -53,10 +54,11 @@ class WordBpe:
         self.pair_keys = keys[self.pair_ranks]
         self.merged = np.array([vocab[a + b] for a, b in merges], dtype=np.int64)
         # Strings that the library takes as one token wherever they stand. No white space occurs inside
-        # a chunk, so a white-space letter per string can mark its place, and \n the end of a chunk.
-        self.special = {t["content"]: (mark, t["id"]) for t, mark in zip(spec["added_tokens"], "\t\r\v\f")}
+        # a chunk, so a tab and further white-space letters can mark the place of each, and \n the end of a chunk.
+        marks = ("\t" + "".join(more) for n in count() for more in product("\r\v\f", repeat=n))
+        self.special = {t["content"]: (mark, t["id"]) for t, mark in zip(spec["added_tokens"], marks)}
         self.split = regex.compile(
-            rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[\n\t\r\v\f]|[^{PYTHON_SPACE}\p{{L}}\p{{N}}]+")
+            rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|\n|\t[\r\v\f]*|[^{PYTHON_SPACE}\p{{L}}\p{{N}}]+")
 
     def encode(self, texts: pa.Array) -> Ragged:
         """Token ids of each text; a null text has none."""
