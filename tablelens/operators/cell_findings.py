@@ -70,7 +70,7 @@ def numerical_cells(cells: DataFrame, columns: DataFrame) -> DataFrame:
 def cell_anomalies(cells: DataFrame) -> DataFrame:
     """The first IQR and z-score hits of every numeric column in row order."""
     numbers = cells.where(F.col("number").isNotNull()).select(*PLACE, ROW, F.col("number").alias("value"))
-    quartiles = exact_quantiles(numbers, PLACE, "value", [0.25, 0.5, 0.75], ["q25", "median", "q75"])
+    quartiles = exact_quantiles(numbers, PLACE, "value", [0.25, 0.5, 0.75], ["q25", "median", "q75"], many_groups=True)
     moments = numbers.groupBy(*PLACE).agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"))
     v, iqr = F.col("value"), F.col("q75") - F.col("q25")
     outside = (iqr > 0) & ((v < F.col("q25") - config.IQR_FACTOR * iqr) | (v > F.col("q75") + config.IQR_FACTOR * iqr))

@@ -120,7 +120,7 @@ def box_stats(df: DataFrame, y: str, x: str, group: str | None = None,
     keys = ["x"] + (["grp"] if group else [])
     vals = df.select(q(x).alias("x"), *([q(group).alias("grp")] if group else []), q(y).cast("double").alias("v")
                      ).where(F.col("x").isNotNull() & _non_nan(F.col("v")))
-    quart = exact_quantiles(vals, keys, "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"]).withColumn(
+    quart = exact_quantiles(vals, keys, "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], many_groups=True).withColumn(
         "iqr", F.col("q3") - F.col("q1"))
     # Repeated values are counted first, so a common x moves its distinct values only.
     counted = vals.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c")).alias("a")

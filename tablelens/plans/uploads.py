@@ -120,7 +120,7 @@ def filled_cells(clean: DataFrame) -> DataFrame:
     kept = cut_lineage(clean.join(first.select("file_id", "row_number"), ["file_id", "row_number"], "left_semi"))
     place = ["file_id", "position"]
     nums = kept.where(F.col("target") == "number").select(*place, F.col("clean").cast("double").alias("v"))
-    medians = exact_quantiles(nums, place, "v", [0.5], ["median"]).select(*place, "median")
+    medians = exact_quantiles(nums, place, "v", [0.5], ["median"], many_groups=True).select(*place, "median")
     texts = kept.where(F.col("target").isNull() & F.col("clean").isNotNull()).groupBy(*place, "clean").count()
     modes = texts.groupBy(*place).agg(F.min_by("clean", F.struct(-F.col("count"), "clean")).alias("mode"))
     number = F.when(F.col("target") == "number", F.coalesce(F.col("clean").cast("double"), "median"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -69,3 +70,16 @@ def test_partitioning_does_not_change_quantiles(spark, values, parts):
     a = _ours(df)
     assert a == _ours(df.repartition(parts))
     _same(a, _reference(df))
+
+
+def test_cuts_may_differ_between_readings(spark, monkeypatch):
+    # A sketch taken again can cut elsewhere: here its cuts move with the clock, and no result is read twice.
+    take = F.percentile_approx
+    moved = F.udf(lambda cuts: [cut + shift for shift in [time.time_ns() // 1000 % 50] for cut in cuts], "array<double>")
+    monkeypatch.setattr("tablelens.operators.quantiles.F.percentile_approx", lambda *args: moved(take(*args)))
+    df = spark.range(3_000).select((F.col("id") % 3).alias("k"), (F.col("id") * 7 % 2_999).cast("double").alias("v"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        _same(_ours(df), _reference(df))
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
