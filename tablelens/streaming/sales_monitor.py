@@ -12,7 +12,6 @@ partition, so a replay after a stop counts nothing twice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,15 +27,6 @@ def _fingerprint(df: DataFrame) -> F.Column:
                             {"ignoreNullFields": "false"}), 256)
 
 
-def _seen(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], "load_day date, fp string, batch_id bigint")
-
-
 def monitor_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     spark = batch.sparkSession
     amount = standardize(F.col("sales_amount"))
@@ -44,27 +34,26 @@ def monitor_batch(batch: DataFrame, batch_id: int, out: str) -> None:
         F.to_date("loaded_at").alias("load_day"), _fingerprint(batch).alias("fp"),
         (amount.isNull() | ~amount.rlike(PLAIN_AMOUNT_PATTERN)).alias("bad_amount"),
         standardize(F.col("region")).isNull().alias("missing_region"))
-    days = rows.select("load_day").distinct()
-    day_list = [r.load_day for r in days.collect()]
-    earlier = (_seen(spark, f"{out}/fingerprints")
-               .where((F.col("batch_id") < batch_id) & F.col("load_day").isin(day_list))
-               .select("load_day", "fp").distinct().withColumn("_old", F.lit(True)))
-    per_fp = rows.groupBy("load_day", "fp").agg(F.count(F.lit(1)).alias("c"))
-    flagged = per_fp.join(earlier, ["load_day", "fp"], "left")
-    repeats = flagged.groupBy("load_day").agg(F.sum(
-        F.when(F.col("_old"), F.col("c")).otherwise(F.col("c") - 1)).alias("repeats"))
-    counts = rows.groupBy("load_day").agg(
+    # Equal rows share their flags, so the batch is read once and everything else comes from its fingerprints.
+    per_fp = rows.groupBy("load_day", "fp").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("bad_amount").alias("bad_amount"),
         F.count_if("missing_region").alias("missing_region"))
-    write_batch(counts.join(repeats, "load_day"), f"{out}/daily_counts", batch_id)
-    write_batch(per_fp.select("load_day", "fp").sortWithinPartitions("load_day", "fp"),
-                f"{out}/fingerprints", batch_id)
+    write_batch(per_fp.sortWithinPartitions("load_day", "fp"), f"{out}/fingerprints", batch_id)
+    seen = spark.read.parquet(f"{out}/fingerprints")
+    own = seen.where(F.col("batch_id") == batch_id).drop("batch_id")
+    day_list = [r.load_day for r in own.select("load_day").distinct().collect()]
+    earlier = (seen.where((F.col("batch_id") < batch_id) & F.col("load_day").isin(day_list))
+               .select("load_day", "fp").distinct().withColumn("_old", F.lit(True)))
+    daily = own.join(earlier, ["load_day", "fp"], "left").groupBy("load_day").agg(
+        F.sum("rows").alias("rows"), F.sum("bad_amount").alias("bad_amount"), F.sum("missing_region").alias("missing_region"),
+        F.sum(F.when(F.col("_old"), F.col("rows")).otherwise(F.col("rows") - 1)).alias("repeats"))
+    write_batch(daily, f"{out}/daily_counts", batch_id)
 
 
 def sales_load_quality(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the monitor over everything available and return per-day totals."""
     out = (out or f"{warehouse_dir(spark)}/streams/sales_load_quality").rstrip("/")
-    stream = table_stream(spark, root, "sales_txn", max_files=1)
+    stream = table_stream(spark, root, "sales_txn")
     run_available(stream.writeStream.foreachBatch(lambda df, bid: monitor_batch(df, bid, out)),
                   f"{out}/_checkpoint")
     daily = spark.read.parquet(f"{out}/daily_counts")

@@ -47,3 +47,12 @@ def test_history_landing_runs_exactly_once(spark, sf001, tmp_path):
     again = {r.run_id: (r.finding_count, r.summary_count) for r in land_history(spark, sf001, out).collect()}
     runs = spark.read.parquet(f"{sf001}/audit_runs.parquet").count()
     assert first == again and len(first) == runs
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    folder, out = str(tmp_path / "feed"), str(tmp_path / "monitor")
+    row = ("T1", "1.50", "North", dt.datetime(2024, 1, 1, 8))  # made-up sales row for the test
+    for name in ("sales_txn", "sales_txn-2", "sales_txn-3"):
+        _write_sales(spark, folder, [row], name)
+    assert [(r.rows, r.repeats) for r in sales_load_quality(spark, folder, out).collect()] == [(3, 2)]
+    assert len(glob.glob(f"{out}/daily_counts/batch_id=*")) == 1
