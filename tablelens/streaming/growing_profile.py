@@ -87,6 +87,6 @@ def growing_profile(spark: SparkSession, root: str, table: str, time_column: str
     def add_batch(rows: DataFrame, batch_id: int) -> None:
         write_batch(month_parts(rows, time_column, measures), f"{out}/parts", batch_id)
 
-    stream = table_stream(spark, root, table, max_files=1)
+    stream = table_stream(spark, root, table)
     run_available(stream.writeStream.foreachBatch(add_batch), f"{out}/_checkpoint")
     return profile_by_month(spark.read.parquet(f"{out}/parts"))

@@ -74,3 +74,11 @@ def test_estimates_stay_within_bounds_when_many_parts_merge(spark):
 def test_table_without_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert profile_by_month(month_parts(empty, "loaded_at", ["amount"])).collect() == []
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    for i, name in enumerate(("feed", "feed-2", "feed-3")):
+        _arrive(spark, tmp_path, name, [("a", float(i), dt.datetime(2024, 1, 1 + i))])
+    got = growing_profile(spark, str(tmp_path), "feed", "loaded_at", ["amount"], f"{tmp_path}/out").collect()
+    assert {r.rows for r in got} == {3}
+    assert len(glob.glob(f"{tmp_path}/out/parts/batch_id=*")) == 1
