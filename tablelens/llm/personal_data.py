@@ -5,8 +5,8 @@ for what they miss, such as a phone number without its country code or an addres
 "(at)" for the sign. It learns from the corpus: spans that the patterns find, in their
 context and partly rewritten in such other ways, are its labels.
 
-The tagger reads every stretch around a digit or an at sign, since none of these data lacks
-both. A stretch is cut into windows that overlap by half. Each window is decoded on its own;
+The tagger reads every stretch around a digit, an at sign or the word "at", since none of these data lacks
+all three. A stretch is cut into windows that overlap by half. Each window is decoded on its own;
 then the spans of all windows of a text are reconciled: overlapping ones of a kind become one, and
 a span stays if it passes the checks of its kind, cuts no word or number, and overlaps no earlier one.
 """
@@ -44,7 +44,7 @@ PATTERNS = {
 }
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-NEAR = re.compile(r"[0-9@]")
+NEAR = re.compile(r"[0-9@]|\bat\b", re.I)
 AT_WORD, DOT_WORD = re.compile(r"@|\bat\b"), re.compile(r"\.|\bdot\b")
 
 
@@ -107,7 +107,7 @@ def covered(spans: list[Span], length: int) -> np.ndarray:
 
 
 def stretches(text: str) -> Iterator[tuple[int, int]]:
-    """Parts of a text within REACH of a digit or an at sign."""
+    """Parts of a text within REACH of a digit, an at sign or the word."""
     start = end = None
     for match in NEAR.finditer(text):
         if end is None or match.start() - REACH > end:

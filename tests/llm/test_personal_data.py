@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablelens.llm.personal_data import learn_tagger, personal_data, plain_spans, written
+from tablelens.llm.personal_data import learn_tagger, personal_data, plain_spans, stretches, written
 from tablelens.llm.tagger import Tagger
 
 WORDS = "the note was sent before noon and nobody could find it later near our house".split()
@@ -81,6 +81,13 @@ def test_tagger_finds_other_ways_of_writing(spark):
         assert r.n_email + r.n_ip + r.n_card + r.n_phone == len(list(filter(None, base.split(","))))
 
 
+def test_addresses_in_words_are_read_whole():
+    address = "jane.doe at example dot com"
+    for text in (address, f"{'x ' * 99}{address}{' x' * 99}", f"{'x ' * 99}7 {address} 7"):
+        start = text.index(address)
+        assert any(a <= start and start + len(address) <= b for a, b in stretches(text))
+
+
 def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([("no data",), (None,)], "text string")
     assert learn_tagger(df) is None and learn_tagger(df.limit(0)) is None
