@@ -5,10 +5,13 @@ from __future__ import annotations
 import random
 import time
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tablelens.operators.anomalies import anomaly_items
+from tablelens.operators.profile import numeric_statistics
 from tablelens.operators.quantiles import SHARES, _slice_of, exact_quantiles
 
 PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
@@ -72,14 +75,23 @@ def test_partitioning_does_not_change_quantiles(spark, values, parts):
     _same(a, _reference(df))
 
 
-def test_cuts_may_differ_between_readings(spark, monkeypatch):
-    # A sketch taken again can cut elsewhere: here its cuts move with the clock, and no result is read twice.
+@pytest.fixture
+def moving_cuts(spark, monkeypatch):
+    """A sketch taken again can cut elsewhere: here its cuts move with the clock, and no result is read twice."""
     take = F.percentile_approx
     moved = F.udf(lambda cuts: [cut + shift for shift in [time.time_ns() // 1000 % 50] for cut in cuts], "array<double>")
     monkeypatch.setattr("tablelens.operators.quantiles.F.percentile_approx", lambda *args: moved(take(*args)))
-    df = spark.range(3_000).select((F.col("id") % 3).alias("k"), (F.col("id") * 7 % 2_999).cast("double").alias("v"))
     spark.conf.set("spark.sql.exchange.reuse", "false")
-    try:
-        _same(_ours(df), _reference(df))
-    finally:
-        spark.conf.unset("spark.sql.exchange.reuse")
+    yield
+    spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_cuts_may_differ_between_readings(spark, moving_cuts):
+    df = spark.range(3_000).select((F.col("id") % 3).alias("k"), (F.col("id") * 7 % 2_999).cast("double").alias("v"))
+    _same(_ours(df), _reference(df))
+
+
+def test_every_outlier_has_a_score(spark, moving_cuts):
+    df = spark.range(3_000).select(F.col("id").alias("_row"), F.when(F.col("id") % 500 == 0, 1e6).otherwise(F.col("id")).alias("v"))
+    items = anomaly_items(df, ["v"], stats=numeric_statistics(df, ["v"])).collect()
+    assert {i.method for i in items} == {"iqr", "zscore"} and all(i.score is not None for i in items)
