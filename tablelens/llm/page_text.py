@@ -5,7 +5,8 @@ its content, however often other pages quote it. All other text, with or without
 telling tag, joins the token stream of its page. The streams of a host's pages are laid
 end to end and their suffixes ranked by prefix doubling, as for a suffix array. Suffixes
 that agree in ``RUN`` tokens or more on distinct pages are boilerplate, and the tokens
-they cover go. Of a page without an article, the unique runs left are its text,
+they cover go. A large host is ranked in shards, and the runs that its shards have in common
+are found by a number for each run, so the result doesn't depend on the shards. Of a page without an article, the unique runs left are its text,
 unless their markup says menu, footer, advert, form or comment.
 """
 
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.session import ship_python_code
@@ -137,6 +138,23 @@ def covered_tokens(streams: list[list[str]]) -> list[np.ndarray]:
     return np.split(np.cumsum(edges)[:n] > 0, np.cumsum(sizes)[:-1])
 
 
+def first_runs(streams: list[list[str]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per page, where runs of ``RUN`` tokens start that no earlier page has, and a number for each, which is the same
+    wherever the run stands."""
+    runs = []
+    for blocks in streams:
+        number, step = pd.util.hash_array(np.array([t for b in blocks for t in (*b.split(" "), "\n")], dtype=object)), 1
+        while step < RUN:
+            mixed = (number ^ number >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
+            number, step = mixed[:-step] + number[step:], step * 2
+        runs.append(number.view(np.int64))
+    sizes = np.array([len(r) for r in runs], dtype=np.int64)
+    page = np.repeat(np.arange(len(runs)), sizes)
+    _, first, same = np.unique(np.concatenate([np.empty(0, dtype=np.int64), *runs]), return_index=True, return_inverse=True)
+    new = np.split(page[first][same] == page, np.cumsum(sizes)[:-1])
+    return [(np.flatnonzero(n), r[n]) for r, n in zip(runs, new)]
+
+
 def unique_runs(content: list[str], places: list[int], others: list[str], marked: list[bool],
                 covered: np.ndarray | None) -> str:
     """The text of a page in its order: the article, and what is left of unmarked other blocks without covered tokens."""
@@ -163,8 +181,8 @@ def main_text(pages: DataFrame, *, key: str = "page_id", url: str = "url", page:
     White space inside a block becomes one space; blocks are joined by a line break in page order. A page
     without text, an empty and a null one give an empty text. Pages of one host with the same text outside
     their articles count as one page, so a copy of a page isn't boilerplate. A page without a host in its URL
-    is compared with none. A host of more than ``SHARD_PAGES`` pages is cut into random shards; what it
-    repeats everywhere recurs in each. Repeated keys stay separate rows.
+    is compared with none. A host of more than ``SHARD_PAGES`` pages is cut into shards for many tasks, which
+    changes nothing in the result. Repeated keys stay separate rows.
     """
     ship_python_code()
 
@@ -190,13 +208,32 @@ def main_text(pages: DataFrame, *, key: str = "page_id", url: str = "url", page:
 
     repeated = dealt.groupBy("host", "shard").applyInPandas(cover, "host string, stream bigint, covered binary")
 
+    def first(shard: pd.DataFrame) -> pd.DataFrame:
+        places, runs = zip(*first_runs([list(x) for x in shard["others"]]))
+        return shard[["host", "shard", "stream"]].assign(places=places, runs=runs)
+
+    # A shard names each of its runs on one page only: where others of the shard have it too, it is covered already.
+    run = Window.partitionBy("host", "run")
+    across = (dealt.where("shards > 1").groupBy("host", "shard")
+              .applyInPandas(first, "host string, shard bigint, stream bigint, places array<int>, runs array<bigint>")
+              .select("host", "shard", "stream", F.inline(F.arrays_zip("places", "runs")).alias("place", "run"))
+              .withColumn("shared", F.min("shard").over(run) < F.max("shard").over(run)).where("shared")
+              .groupBy("host", "stream").agg(F.collect_list("place").alias("starts")))
+
+    def flags(covered: bytes | None, starts: np.ndarray | None) -> np.ndarray | None:
+        if covered is None:
+            return None
+        found = np.unpackbits(np.frombuffer(covered, dtype=np.uint8)).astype(bool)
+        if starts is not None:
+            found[(np.asarray(starts)[:, None] + np.arange(RUN)).ravel()] = True
+        return found
+
     @F.pandas_udf("string")
     def whole(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        for *parts, covered in batches:
-            flags = [None if c is None else np.unpackbits(np.frombuffer(c, dtype=np.uint8)).astype(bool) for c in covered]
-            yield pd.Series([unique_runs(*map(list, p), c) for *p, c in zip(*parts, flags)], dtype=object)
+        for *parts, covered, starts in batches:
+            yield pd.Series([unique_runs(*map(list, p), c) for *p, c in zip(*parts, map(flags, covered, starts))], dtype=object)
 
-    return (parsed.join(repeated, ["host", "stream"], "left")
+    return (parsed.join(repeated.join(across, ["host", "stream"], "left"), ["host", "stream"], "left")
             .select(F.col("_key").alias(key), F.col("_url").alias(url),
-                    whole("content", "places", "others", "marked", "covered").alias("text"))
+                    whole("content", "places", "others", "marked", "covered", "starts").alias("text"))
             .withColumn("n_chars", F.length("text").cast("bigint")))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
+from tablelens.llm import page_text
 from tablelens.llm.page_text import RUN, covered_tokens, main_text, page_blocks
 
 ARTICLE = ("<nav><a href='/'>Home</a></nav><article><header><h1>A &amp; B</h1></header><p>one<b>two</b>\n three&nbsp;four"
@@ -36,6 +39,16 @@ def test_a_short_article_does_not_hide_the_story_beside_it(spark):
         f"The story {i} begins.\nTeaser\nRead more.\nThe story ends {i}." for i in range(2)]
 
 
+@pytest.mark.parametrize("shard_pages", [1, 3, 20_000])
+def test_shards_of_a_host_change_nothing(spark, monkeypatch, shard_pages):
+    monkeypatch.setattr(page_text, "SHARD_PAGES", shard_pages)
+    # Made-up pages: each notice stands on two of them only, and one page repeats a line of its own.
+    notices = [" ".join(f"n{n}w{w}" for w in range(RUN + 2)) for n in range(6)]
+    own = " ".join(f"own{w}" for w in range(RUN))
+    pages = [(f"http://a.example/{i}", f"<p>{notices[i % 6]}</p><p>Story{i} ends.</p>" + f"<p>{own}</p>" * 2 * (i == 4)) for i in range(12)]
+    assert _text(spark, pages) == [f"Story{i} ends." + f"\n{own}" * 2 * (i == 4) for i in range(12)]
+
+
 def test_covered_tokens_equal_a_plain_search():
     pick = random.Random(6)
     pages = [[" ".join(pick.choices("abc", k=pick.randint(1, 12))) for _ in range(pick.randint(0, 4))] for _ in range(25)]
