@@ -115,18 +115,21 @@ def read_csv_table(spark: SparkSession, paths: str | Sequence[str], tokens: Sequ
     and so on. ``types`` gives columns their Spark types, and values that don't fit are null; without it, the
     values of each column decide."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    # One scan of the text gives every file's first line (lines are numbered
-    # in read order) and its encoding: UTF-8 when every line is valid UTF-8,
-    # else Latin-1, which reads any bytes.
+    # One scan of the text gives the number of every file's first line (lines are
+    # numbered in read order) and its encoding: UTF-8 when every line is valid UTF-8,
+    # else Latin-1, which reads any bytes. A second one picks the first lines; a text
+    # among the totals would make every task sort its lines.
     lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"), "value",
                                           F.monotonically_increasing_id().alias("_id"))
     quotes = F.length(F.regexp_replace("value", '[^"]', ""))
-    firsts = lines.groupBy("path").agg(
-        F.min_by(F.col("value").cast("binary"), "_id").alias("line"),
+    totals = lines.groupBy("path").agg(
+        F.min("_id").alias("_id"),
         F.bool_and(F.is_valid_utf8("value")).alias("utf8"),
         # A field that goes on in the next line leaves an odd number of quotes.
         F.bool_or(quotes % 2 == 1).alias("spans"),
-        (F.bool_or(F.col("value").rlike(LOOSE_QUOTE)) | (F.sum(quotes) % 2 == 1)).alias("loose")).collect()
+        (F.bool_or(F.col("value").rlike(LOOSE_QUOTE)) | (F.sum(quotes) % 2 == 1)).alias("loose"))
+    firsts = (lines.select("_id", F.col("value").cast("binary").alias("line")).join(F.broadcast(totals), "_id")
+              .drop("_id").collect())
     groups: dict[tuple[tuple[str, ...], str, bool, bool], list[str]] = {}
     for r in sorted(firsts, key=lambda r: r.path):
         encoding = "UTF-8" if r.utf8 else "ISO-8859-1"
@@ -155,7 +158,8 @@ def read_csv_table(spark: SparkSession, paths: str | Sequence[str], tokens: Sequ
     blocks = cleaned.groupBy(path, block).agg(F.count(F.lit(1)).alias(count), F.min(place).alias(first))
     offsets = blocks.select(path, block, first, F.coalesce(F.sum(count).over(
         Window.orderBy(path, block).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(offset))
-    positioned = (cleaned.join(offsets, [path, block])
+    # One row per split of a file goes to the records, which stay where they were read.
+    positioned = (cleaned.join(F.broadcast(offsets), [path, block])
                   .select(*[F.col(f"`{c}`") for c in cols],
                           (F.col(offset) + F.col(place) - F.col(first)).alias(ROW)))
     return _typed(positioned, types or infer_types(positioned, cols))

@@ -15,6 +15,21 @@ def test_csv_files_with_reordered_headers_join_by_name(spark, tmp_path):
     assert rows == [(0, 1, "x", 2.5), (1, 2, "y, z", None), (2, 3, "w", None), (3, 4, "two\nlines", 7.0)]
 
 
+def test_records_are_not_moved_to_get_their_positions(spark, tmp_path):
+    # made-up files
+    (tmp_path / "a.csv").write_text('id,name\n1,"two\nlines"\n2,x\n')
+    (tmp_path / "b.csv").write_text("id,name\n3,y\n")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)
+    try:
+        table = read_csv_table(spark, str(tmp_path))
+        assert [(r._row, r.id) for r in table.orderBy("_row").collect()] == [(0, 1), (1, 2), (2, 3)]
+        assert "SortMergeJoin" not in table._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_file_manifest_from_paths(spark, tmp_path):
     (tmp_path / "ok.csv").write_text("a,b\n1,2\n")
     (tmp_path / "empty.csv").write_text("")
