@@ -35,6 +35,14 @@ def test_conversion_picks_double_and_timestamp(spark):
     assert C.plan_conversions(df).targets == {"amount": "double", "day": "timestamp"}
 
 
+def test_rates_of_raw_text_equal_those_of_trimmed_text(spark):
+    rows = [(" 1", "\t2024-01-01 "), ("2.5\xa0", "NA"), (" - ", "5 Jan 2024\n"), (None, "x"), ("7", " ")]
+    df = frame(spark, rows, "amount string, day string")
+    rates = C.conversion_rates(df, standardize=True).collect()
+    assert rates == C.conversion_rates(C.standardize_text(df)).collect()
+    assert [(r.non_null, r.numeric_count, r.integer_count, r.parsed) for r in rates] == [(3, 3, 2, 0), (3, 0, 0, 2)]
+
+
 def test_drop_duplicates_keeps_first_and_is_idempotent(spark):
     rows = [("a", 1.0), ("b", math.nan), ("a", 1.0), ("b", math.nan), (None, None), (None, None)]
     df = frame(spark, rows, "s string, x double")

@@ -15,6 +15,13 @@ def test_trim_unicode_strips_tabs_and_no_break_spaces(spark):
     assert got == ["a b", "x", None]
 
 
+def test_trim_unicode_equals_pythons_strip(spark):
+    edges = ["", "a", "é", "~", " ", "\n", "\x1c", "\x85", "\xa0", "\u2003", "\x7f", "\x00", "\U0001f600"]
+    values = [f"{a}{inner}{b}" for a in edges for b in edges for inner in ("", "x", "a \n b")]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, s string")
+    assert [r[1] for r in df.select("i", trim_unicode("s")).orderBy("i").collect()] == [v.strip() for v in values]
+
+
 def test_standardize_nulls_tokens_and_keeps_case(spark):
     values = ["NA", " N/A ", "n/a", "null", "None", "NaN", "-", "--", "?", "missing", "Missing", " ", "",
               "Cardiology", " cardiology ", "NAN", "nA"]
