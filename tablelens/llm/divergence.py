@@ -1,12 +1,9 @@
 """How far the sources of a corpus differ in their words, per language.
 
-Texts are factored into chunks, the runs between ASCII white space. Tasks count chunks
-(``count_chunks``), each distinct chunk of the whole corpus is cut into terms once, and
-its terms are joined back to the counts. The numbers of occurrences add up exactly. The
-number of documents with a term does not, since a document can hold a term in several
-chunks ("word" and "word,"); but it lies between that of the term's commonest chunk and
-the sum over its chunks. Only terms whose bounds leave open whether they are common enough
-are counted document by document.
+Texts are factored into chunks: words in small letters, with their hyphens. Tasks count chunks (``count_chunks``),
+each distinct chunk of the whole corpus is cut into terms once, and its terms are joined back to the counts. The
+numbers of occurrences add up exactly. Those of documents would not, since a document can hold a term in several
+chunks ("word" and "word-play"), so a document counts for each of its terms instead.
 """
 
 from __future__ import annotations
@@ -22,26 +19,20 @@ from pyspark.sql import functions as F
 
 from tablelens.session import ship_python_code, write_and_reread
 
-# Runs of letters: ASCII letters and every character beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Terms are runs of letters: ASCII letters, here made small, and every character beyond ASCII. Hyphens join terms
+# to chunks; all other signs end a chunk, like white space. The table is for UTF-8, byte by byte.
+HYPHEN = b"-"
+FOLDED = bytes(c if c > 127 or c == ord(HYPHEN) else ord(chr(c).lower()) if chr(c).isalpha() else ord(" ") for c in range(256))
 SCALE, PRIOR = 1_000_000_000, 5
 # Counts that a task holds before it hands them on.
 HELD_COUNTS = 800_000
-# Up to so many doubtful chunks go to every task; more of them meet the texts in a shuffle.
-BROADCAST_CHUNKS = 500_000
 # Cells of a matrix of sources by terms.
 BLOCK_CELLS = 250_000
 
 
-def terms_of(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, CAPITALS, CAPITALS.lower()), F.lit(TERM), F.lit(0))
-
-
 def count_chunks(texts: DataFrame) -> DataFrame:
-    """Occurrences ``n`` and documents ``docs`` of each chunk by lang and source, as partial counts of the tasks.
-    Every pair of lang and source also has a row with the empty chunk, which no text holds."""
+    """Occurrences ``n`` of each chunk by lang and source, and the documents ``docs`` that hold it as a term, as partial
+    counts of the tasks. Every pair of lang and source also has a row with the empty chunk, which no text holds."""
     ship_python_code()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,12 +40,13 @@ def count_chunks(texts: DataFrame) -> DataFrame:
 
         def hand_on() -> Iterator[pa.RecordBatch]:
             for (lang, source), (times, docs) in found.items():
+                times.update(dict.fromkeys(docs, 0))
                 chunks = list(times)
                 size = len(chunks) + 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * size), pa.array([source] * size),
                      pa.array([b"", *chunks], pa.binary()).cast(pa.string()),
-                     pa.array([0, *times.values()], pa.int64()), pa.array([0, *map(docs.get, chunks)], pa.int64())],
+                     pa.array([0, *times.values()], pa.int64()), pa.array([0, *map(docs.__getitem__, chunks)], pa.int64())],
                     ["lang", "source", "chunk", "n", "docs"])
             found.clear()
 
@@ -62,10 +54,11 @@ def count_chunks(texts: DataFrame) -> DataFrame:
         for batch in batches:
             langs, sources, rows = (batch.column(i) for i in range(3))
             for lang, source, text in zip(langs.to_pylist(), sources.to_pylist(), rows.cast(pa.binary())):
-                words, (times, docs) = text.as_py().split(), found[lang, source]
+                words, (times, docs) = text.as_py().translate(FOLDED), found[lang, source]
+                chunks = words.split()
                 held -= len(times)
-                times.update(words)
-                docs.update(set(words))
+                times.update(chunks)
+                docs.update(set(words.replace(HYPHEN, b" ").split() if HYPHEN in words else chunks))
                 held += len(times)
                 if held > HELD_COUNTS:
                     yield from hand_on()
@@ -76,18 +69,6 @@ def count_chunks(texts: DataFrame) -> DataFrame:
         count, "lang string, source string, chunk string, n bigint, docs bigint")
 
 
-def exact_documents(texts: DataFrame, doubtful: DataFrame) -> DataFrame:
-    """Number of documents ``docs`` with each (lang, term), given its chunks (lang, chunk, term)."""
-    doubtful = write_and_reread(doubtful)
-    if doubtful.count() <= BROADCAST_CHUNKS:
-        doubtful = F.broadcast(doubtful)
-    # The number must be there before the text is taken apart, or every chunk would get its own.
-    numbered = texts.withColumn("text_number", F.monotonically_increasing_id())
-    chunks = numbered.select("lang", "text_number", F.explode(F.array_distinct(F.split("text", WHITE_SPACE))).alias("chunk"))
-    return (chunks.join(doubtful, ["lang", "chunk"]).select("lang", "term", "text_number").distinct()
-            .groupBy("lang", "term").agg(F.count("*").alias("docs")))
-
-
 def source_terms(texts: DataFrame, least_documents: int) -> tuple[DataFrame, DataFrame]:
     """From texts (lang, source, text): every (lang, source), and the occurrences ``count`` of each (lang, source,
     term), for terms in at least ``least_documents`` texts of their lang."""
@@ -95,18 +76,13 @@ def source_terms(texts: DataFrame, least_documents: int) -> tuple[DataFrame, Dat
                               .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
     groups = counts.filter("chunk = ''").select("lang", "source")
     chunks = counts.filter("chunk <> ''")
-    terms = write_and_reread(chunks.select("chunk").distinct().select("chunk", F.explode(terms_of(F.col("chunk"))).alias("term"))
-                             .groupBy("chunk", "term").agg(F.count("*").alias("times")))
+    terms = (chunks.select("chunk").distinct().select("chunk", F.explode(F.split("chunk", HYPHEN.decode())).alias("term"))
+             .filter("term <> ''").groupBy("chunk", "term").agg(F.count("*").alias("times")))
     by_source = write_and_reread(
         chunks.join(terms, "chunk").groupBy("lang", "source", "term")
-        .agg(F.sum(F.col("n") * F.col("times")).alias("count"), F.max("docs").alias("low"), F.sum("docs").alias("high")))
-    known = write_and_reread(by_source.groupBy("lang", "term").agg(F.sum("low").alias("low"), F.sum("high").alias("high"))
-                             .filter(F.col("high") >= least_documents))
-    kept = known.filter(F.col("low") >= least_documents).select("lang", "term")
-    open_terms = known.filter(F.col("low") < least_documents).select("lang", "term")
-    doubtful = (terms.select("chunk", "term").join(open_terms, "term").select("lang", "chunk", "term"))
-    settled = exact_documents(texts, doubtful).filter(F.col("docs") >= least_documents).select("lang", "term")
-    return groups, by_source.select("lang", "source", "term", "count").join(kept.union(settled), ["lang", "term"])
+        .agg(F.sum(F.col("n") * F.col("times")).alias("count"), F.sum("docs").alias("docs")))
+    kept = by_source.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= least_documents)
+    return groups, by_source.select("lang", "source", "term", "count").join(kept.select("lang", "term"), ["lang", "term"])
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:

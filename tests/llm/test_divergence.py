@@ -50,11 +50,10 @@ def _texts() -> list[tuple]:
     return rows + [(None, "en", "only null"), ("", "zz", "x"), ("1 2", "zz", "y"), ("a b a", "one", "s"), rows[0], rows[0]]
 
 
-@pytest.mark.parametrize("broadcast", [500_000, 0])
-def test_equals_plain_version(spark, monkeypatch, broadcast):
-    monkeypatch.setattr(divergence, "BROADCAST_CHUNKS", broadcast)
+@pytest.mark.parametrize("held", [500_000, 0])
+def test_equals_plain_version(spark, monkeypatch, held):
     monkeypatch.setattr(divergence, "BLOCK_CELLS", 30)
-    monkeypatch.setattr(divergence, "HELD_COUNTS", 50)
+    monkeypatch.setattr(divergence, "HELD_COUNTS", held)
     rows = _texts()
     df = spark.createDataFrame(rows, "text string, lang string, source string").repartition(5)
     got = source_divergence(df, least_documents=12, top_terms=5)
@@ -62,5 +61,11 @@ def test_equals_plain_version(spark, monkeypatch, broadcast):
     assert sorted(map(tuple, got.collect())) == _plain(rows, 12, 5)
 
 
+def test_texts_that_differ_in_case_and_signs_share_chunks(spark):
+    df = spark.createDataFrame([("Word, word! wo-Wo WORD. 12 34", "en", "a"), ("word;", "en", "a")], "text string, lang string, source string")
+    rows = {(r.chunk, r.n, r.docs) for r in divergence.count_chunks(df.coalesce(1)).collect()}
+    assert rows == {("", 0, 0), ("word", 4, 2), ("wo-wo", 1, 0), ("wo", 0, 1)}
+
+
 def test_no_documents(spark):
     assert source_divergence(spark.createDataFrame([], "text string, lang string, source string")).count() == 0
