@@ -57,3 +57,10 @@ def test_float_text_matches_shortest_round_trip_text(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(float_text("x")).collect()]
     assert got == [repr(v) for v in values]
+
+
+def test_dates_with_a_month_name_are_told_from_other_text(spark):
+    values = ["Mar 5, 2024", "TX0000000001", "May", "New York", "MAR-5, 2024", "", "ß", "Dec 31, 2023 10:20"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, s string")
+    got = [r[0] for r in df.orderBy("i").select(parse_datetime("s")).collect()]
+    assert got == [dt.datetime(2024, 3, 5), *[None] * 6, dt.datetime(2023, 12, 31, 10, 20)]
