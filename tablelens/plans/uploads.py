@@ -84,7 +84,8 @@ def cleaned_cells(cells: DataFrame) -> DataFrame:
     convert each column to numbers, else timestamps, when more than 80% of
     its non-null values parse. The converted value is kept as canonical
     text so that rows of any column types compare."""
-    std = cells.withColumn("v", standardize(F.col("value")))
+    # Cells may come from files, which are so decoded once.
+    std = write_and_reread(cells.withColumn("v", standardize(F.col("value"))))
     rates = std.groupBy("file_id", "position").agg(
         F.count("v").alias("_n"), F.count_if(F.col("v").rlike(DECIMAL_PATTERN)).alias("_d"),
         F.count(parse_datetime(F.col("v"))).alias("_t"))
@@ -100,24 +101,28 @@ def cleaned_cells(cells: DataFrame) -> DataFrame:
     return joined.withColumn("clean", canonical)
 
 
-def upload_duplicates(clean: DataFrame) -> DataFrame:
-    """Rows equal to an earlier row of the same file after cleaning
+def distinct_rows(clean: DataFrame) -> DataFrame:
+    """The first of the rows of each file that are equal after cleaning, and the number of its ``copies``, itself included
     (``clean`` is the output of ``cleaned_cells``)."""
     rows = clean.groupBy("file_id", "row_number").agg(
         F.to_json(F.array_sort(F.collect_list(F.struct("position", "clean")))).alias("_sig"))
-    return (rows.groupBy("file_id", "_sig").agg(F.count(F.lit(1)).alias("_c"))
-            .groupBy("file_id").agg(F.sum(F.col("_c") - 1).cast("bigint").alias("duplicate_rows")))
+    return write_and_reread(rows.groupBy("file_id", "_sig").agg(F.min("row_number").alias("row_number"), F.count(F.lit(1)).alias("copies"))
+                            .drop("_sig"))
 
 
-def filled_cells(clean: DataFrame) -> DataFrame:
+def upload_duplicates(rows: DataFrame) -> DataFrame:
+    """Number of rows equal to an earlier row of the same file, from its ``distinct_rows``."""
+    return rows.groupBy("file_id").agg(F.sum(F.col("copies") - 1).cast("bigint").alias("duplicate_rows"))
+
+
+def filled_cells(clean: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """The cleaned tables of all files as long cells: rows repeating an earlier
     row (after cleaning) are dropped, numeric gaps take the column median,
     text gaps the mode, or 'Unknown' in an empty column; gaps in timestamps
-    stay. ``gap`` marks what was missing. ``clean`` is the output of ``cleaned_cells``."""
-    sig = clean.groupBy("file_id", "row_number").agg(
-        F.to_json(F.array_sort(F.collect_list(F.struct("position", "clean")))).alias("_sig"))
-    first = sig.groupBy("file_id", "_sig").agg(F.min("row_number").alias("row_number"))
-    kept = cut_lineage(clean.join(first.select("file_id", "row_number"), ["file_id", "row_number"], "left_semi"))
+    stay. ``gap`` marks what was missing. ``clean`` is the output of ``cleaned_cells``;
+    ``rows`` may pass in its ``distinct_rows``."""
+    rows = rows if rows is not None else distinct_rows(clean)
+    kept = cut_lineage(clean.join(rows, ["file_id", "row_number"], "left_semi"))
     place = ["file_id", "position"]
     nums = kept.where(F.col("target") == "number").select(*place, F.col("clean").cast("double").alias("v"))
     medians = exact_quantiles(nums, place, "v", [0.5], ["median"], many_groups=True).select(*place, "median")
@@ -213,9 +218,10 @@ def record_audits(up: DataFrame, hist: str, source_key: str) -> DataFrame:
     cells = U.upload_cells(todo.join(manifest.where(F.col("status") == "ok").select("file_id"), "file_id",
                                      "left_semi"))
     clean_all = cut_lineage(cleaned_cells(cells))
-    dups = upload_duplicates(clean_all)
+    rows = distinct_rows(clean_all)
+    dups = upload_duplicates(rows)
     domains = todo.select("file_id", F.coalesce("domain", F.lit("")).alias("domain"))
-    tables = write_and_reread(filled_cells(clean_all).join(domains, "file_id"))
+    tables = write_and_reread(filled_cells(clean_all, rows).join(domains, "file_id"))
     facts = column_facts(tables)
     items = write_and_reread(cell_anomalies(numerical_cells(tables, facts[1])))
     scores = upload_scores(tables, items)

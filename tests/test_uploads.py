@@ -139,3 +139,13 @@ def test_every_sheet_has_a_scorecard(spark, tmp_path):
                    "None": (3, 0, 0, None, None, None, None)}
     found = {r.file_id: r for r in upload_findings(spark, str(tmp_path)).collect()}
     assert set(found) == {9} and found[9].quality_issues == 0
+
+
+def test_equal_rows_of_a_file_are_found_once_for_count_and_table(spark):
+    from tablelens.plans.uploads import distinct_rows, upload_duplicates
+
+    rows = [(1, 1, "a"), (1, 2, "b"), (1, 3, "a"), (1, 4, "a"), (2, 1, None), (2, 2, "a")]
+    clean = spark.createDataFrame([(f, r, 0, v) for f, r, v in rows], "file_id long, row_number long, position int, clean string")
+    found = distinct_rows(clean)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 3), (1, 2, 1), (2, 1, 1), (2, 2, 1)]
+    assert sorted(map(tuple, upload_duplicates(found).collect())) == [(1, 2), (2, 0)]
